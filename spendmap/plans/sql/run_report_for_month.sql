@@ -1,0 +1,5 @@
+SELECT category, product, count(*) AS cnt
+FROM feed_fields
+WHERE dt LIKE '2017-10-%'
+GROUP BY category, product
+QUALIFY row_number() OVER (PARTITION BY category ORDER BY cnt DESC, product) <= 10
