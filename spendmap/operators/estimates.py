@@ -16,7 +16,6 @@ from spendmap.session import materialize
 
 # HyperLogLog with 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
-DAILY_SKETCHES = "dt string, category string, sketch binary"
 
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -75,25 +74,25 @@ def frequent_products(purchases: DataFrame, one_in: int = 200, counters: int = 2
     if counters <= one_in:
         raise ValueError("There must be more counters than one_in.")
     product = ["category", "product"]
+    layout = pa.schema({"category": pa.string(), "product": pa.string(), "est_cnt": pa.int64()})
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, seen = None, 0
+        kept, seen = layout.empty_table(), 0
         for batch in batches:
             seen += batch.num_rows
-            rows = pa.Table.from_batches([batch] + ([] if kept is None else kept.to_batches()))
+            rows = pa.concat_tables([kept, pa.table(batch.columns, schema=layout)])
             sums = rows.group_by(product, use_threads=False).aggregate([("est_cnt", "sum")])
             counts = sums["est_cnt_sum"]
             if len(counts) > counters:
                 counts = pc.subtract(counts, counts.sort("descending")[counters])
-            kept = pa.table([*sums.select(product).columns, counts], schema=batch.schema)
+            kept = pa.table([*sums.select(product).columns, counts], schema=layout)
             kept = kept.filter(pc.greater(counts, 0))
-        if kept is not None:
-            yield from kept.to_batches()
-            # The row without a product carries the task's number of purchases.
-            yield pa.RecordBatch.from_pylist([{"est_cnt": seen}], kept.schema)
+        yield from kept.to_batches()
+        # The row without a product carries the task's number of purchases.
+        yield pa.RecordBatch.from_pylist([{"est_cnt": seen}], layout)
 
     ones = records.of_products(purchases).select(*product, F.lit(1).cast("bigint").alias("est_cnt"))
-    summaries = ones.mapInArrow(summarize, ones.schema)
+    summaries = ones.mapInArrow(summarize, "category string, product string, est_cnt bigint")
     merged = materialize(summaries.groupBy(*product).agg(F.sum("est_cnt").alias("est_cnt")))
     total = sum(row.est_cnt for row in merged.where(F.col("product").isNull()).collect())
     return records.of_products(merged).where(F.col("est_cnt") >= total / one_in - total / counters)

@@ -3,3 +3,50 @@
 ``data_dir`` holds the tables that ``spendmap.sources.inputs`` describes. A job that stores
 something does so in a new workspace in the shared folder, and returns what it reads back.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spendmap.plans import (
+    analytics,
+    blocks,
+    dimensions,
+    estimates,
+    geography,
+    landing,
+    learning,
+    publishing,
+    records,
+    reports,
+    streams,
+)
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (
+    reports,
+    records,
+    dimensions,
+    blocks,
+    geography,
+    landing,
+    publishing,
+    analytics,
+    estimates,
+    learning,
+    streams,
+)
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every ready-made job by the name of its function."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -39,7 +39,7 @@ def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     together = empty_frame(spark, _ALL_REPORTS)
     for name, table in tables.items():
-        labelled = table.withColumn("report", F.lit(name.removeprefix("top_")))
+        labelled = table.drop("pos").withColumn("report", F.lit(name.removeprefix("top_")))
         together = together.unionByName(labelled, allowMissingColumns=True)
     return together
 

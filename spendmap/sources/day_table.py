@@ -45,9 +45,9 @@ class DayTable:
         writer = stored.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite", partitionBy="dt")
 
-    def has_merged(self, batch: str) -> bool:
-        """Whether the batch of that name has been applied in full."""
-        return self._files.exists(self._note("applied", batch))
+    def has_read(self, batch: str) -> bool:
+        """Whether a merge of that name has got far enough not to read its changes again."""
+        return any(self._files.exists(self._note(state, batch)) for state in ("staged", "applied"))
 
     def merge(self, batch: str, changes: DataFrame, combine: Combine) -> None:
         """Replace the days in ``changes`` with ``combine(stored rows, changes)``, exactly once.
@@ -55,7 +55,7 @@ class DayTable:
         The merged days are staged before any of them is replaced. After a stop in between, the
         next attempt copies from that stage and does not merge into half-replaced days.
         """
-        if self.has_merged(batch):
+        if self._files.exists(self._note("applied", batch)):
             return
         staged_note = self._note("staged", batch)
         resuming = self._files.exists(staged_note)

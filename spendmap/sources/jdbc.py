@@ -27,17 +27,18 @@ class Database:
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def at(cls, spark: SparkSession, url: str, user: str | None = None) -> Database:
+        """A database whose password, if it needs one, comes from the environment."""
+        login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
+        return cls(spark, url, {key: value for key, value in login.items() if value})
+
     @classmethod
     def configured(cls, spark: SparkSession) -> Database:
         """The database that the session's settings name, or the embedded one if they name none."""
-        url = spark.conf.get(URL_SETTING, None)
-        if not url:
-            return cls.embedded(spark)
-        login = {
-            "user": spark.conf.get(USER_SETTING, None),
-            "password": os.environ.get(PASSWORD_VARIABLE),
-        }
-        return cls(spark, url, {key: value for key, value in login.items() if value})
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls.at(spark, url, spark.conf.get(USER_SETTING, None))
+        return cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession, name: str = "spendmap") -> Database:

@@ -42,9 +42,10 @@ class Ledger:
             log.write.parquet(self._path("log", step), mode="overwrite")
         if snapshot is not None:
             snapshot.write.parquet(self._path("snapshot", step), mode="overwrite")
-            self._own_snapshots.append(self._path("snapshot", step))
         self._files.write_note(f"{self.folder}/commits/{step}")
-        while len(self._own_snapshots) > SNAPSHOTS_KEPT:
+        if snapshot is not None:
+            self._own_snapshots.append(self._path("snapshot", step))
+        if len(self._own_snapshots) > SNAPSHOTS_KEPT:
             self._files.discard_own(self._own_snapshots.pop(0))
 
     def log(self, schema: str, as_of: int | None = None) -> DataFrame:

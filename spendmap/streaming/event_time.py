@@ -21,7 +21,7 @@ from spendmap.operators.clients import VISIT_GAP
 from spendmap.session import empty_frame
 from spendmap.sources.day_table import DayTable
 from spendmap.sources.ledger import Ledger
-from spendmap.streaming.job import StreamJob, batch_name, unless_committed
+from spendmap.streaming.job import StreamJob, batch_name, skip, unless_committed
 
 MAX_EARLY = HOUR
 MAX_LATE = DAY
@@ -81,7 +81,10 @@ class CategoryWindows(StreamJob):
         return self.spark.read.schema(schemas.FEED).parquet(self._set_aside)
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        self._totals.merge(batch_name(changed, batch_id), changed, self._newer_of)
+        name = batch_name(changed, batch_id)
+        if self._totals.has_read(name):
+            skip(changed)
+        self._totals.merge(name, changed, self._newer_of)
 
     def _newer_of(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         """A window's count grows with every change, so the higher count marks the newer totals."""

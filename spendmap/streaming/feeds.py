@@ -20,9 +20,9 @@ _MIN_LINES_PER_FILE = 20_000
 
 
 def text_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The ``line`` stream of the text files that appear in a folder."""
+    """The ``line`` stream of the text files that appear in a folder. Only a line feed ends a line."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).toDF("line")
+    return reader.text(folder, lineSep="\n").toDF("line")
 
 
 def stamped_feed(

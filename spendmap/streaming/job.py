@@ -84,15 +84,20 @@ def batch_name(batch: DataFrame, batch_id: int) -> str:
     return f"{query_id}-{batch_id}"
 
 
-def unless_committed(ledger: Ledger, handle: BatchHandler) -> BatchHandler:
-    """Guard against the batch that Spark offers again after a stop just before its own commit.
+def skip(batch: DataFrame) -> None:
+    """Pass over a batch that Spark offers again because it stopped just before its own commit.
 
-    Such a batch is still computed, because that is what brings the query's state up to date.
+    The batch is still computed, because that is what brings the query's state up to date.
     """
+    batch.write.format("noop").mode("append").save()
+
+
+def unless_committed(ledger: Ledger, handle: BatchHandler) -> BatchHandler:
+    """Wrap a handler so that it only sees the batches that ``ledger`` does not have yet."""
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
         if ledger.has(batch_id):
-            batch.write.format("noop").mode("append").save()
+            skip(batch)
         else:
             handle(batch, batch_id)
 
