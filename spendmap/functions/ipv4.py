@@ -16,6 +16,7 @@ PLACEHOLDER_ADDRESS = "0.0.0.0"
 # /31 and /32 blocks have no address between their first and their last.
 LONGEST_PREFIX_WITH_HOSTS = 30
 
+_ADDRESS_SHAPE = r"\A\d{1,3}+\.\d{1,3}+\.\d{1,3}+\.\d{1,3}+\z"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _DOTTED = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
 ADDRESS_PATTERN = rf"\A{_DOTTED}\z"
@@ -39,7 +40,19 @@ def is_client(text: ColumnOrName = "client_ip") -> Column:
 
 def address_number(text: ColumnOrName) -> Column:
     """The number of a dotted address, or null if the text is not one."""
-    return F.when(is_address(text), _dotted_to_number(text))
+    text = as_column(text)
+    octets = [
+        F.substring_index(text, ".", 1),
+        F.substring_index(F.substring_index(text, ".", 2), ".", -1),
+        F.substring_index(F.substring_index(text, ".", -2), ".", 1),
+        F.substring_index(text, ".", -1),
+    ]
+    # This runs for every purchase. Cutting by substring_index is three times faster than
+    # split_part, and a look-up that fails beyond 255 is faster than the exact pattern.
+    in_range = F.expr("sequence(0L, 255L)")
+    a, b, c, d = (F.get(in_range, octet.cast("int")) for octet in octets)
+    number = F.shiftleft(a, 24) + F.shiftleft(b, 16) + F.shiftleft(c, 8) + d
+    return F.when(text.rlike(_ADDRESS_SHAPE), number)
 
 
 def address_text(number: ColumnOrName) -> Column:
@@ -51,7 +64,7 @@ def address_text(number: ColumnOrName) -> Column:
 
 def block_address(block: ColumnOrName) -> Column:
     """The address of a block as written, host bits included; null for an invalid block."""
-    return F.when(is_block(block), _dotted_to_number(F.substring_index(block, "/", 1)))
+    return F.when(is_block(block), address_number(F.substring_index(block, "/", 1)))
 
 
 def prefix_length(block: ColumnOrName) -> Column:
@@ -78,12 +91,3 @@ def last_address(number: ColumnOrName, prefix_len: ColumnOrName) -> Column:
 def block_text(low_num: ColumnOrName, prefix_len: ColumnOrName) -> Column:
     """The canonical ``first address/prefix length`` form of a block."""
     return F.concat(address_text(low_num), F.lit("/"), as_column(prefix_len).cast("string"))
-
-
-def _dotted_to_number(text: ColumnOrName) -> Column:
-    """Cut by ``substring_index``, which scans bytes and is three times faster than splitting."""
-    first = F.substring_index(text, ".", 1).cast("bigint")
-    second = F.substring_index(F.substring_index(text, ".", 2), ".", -1).cast("bigint")
-    third = F.substring_index(F.substring_index(text, ".", -2), ".", 1).cast("bigint")
-    fourth = F.substring_index(text, ".", -1).cast("bigint")
-    return F.shiftleft(first, 24) + F.shiftleft(second, 16) + F.shiftleft(third, 8) + fourth

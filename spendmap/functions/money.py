@@ -17,6 +17,8 @@ CENTS_TYPE = "decimal(38,0)"
 # Below this amount a double tells all whole-cent values apart with digits to spare.
 _EXACT_CENTS_LIMIT = 1e12
 
+_PART_BITS = 20
+
 
 def is_finite(number: ColumnOrName) -> Column:
     """Whether a double is neither NaN nor infinite. Spark orders NaN above infinity."""
@@ -26,8 +28,9 @@ def is_finite(number: ColumnOrName) -> Column:
 def parse_price(text: ColumnOrName) -> Column:
     """A finite decimal number, with sign, exponent and surrounding spaces allowed; else null."""
     text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(PRICE_PATTERN) & is_finite(number), number)
+    # The remainder keeps a finite number and makes NaN of an overflow, without parsing twice.
+    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(PRICE_PATTERN), finite)
 
 
 def format_price(price: ColumnOrName) -> Column:
@@ -51,8 +54,19 @@ def cents(price: ColumnOrName = "price") -> Column:
 
 
 def sum_cents(price: ColumnOrName = "price") -> Column:
-    """Aggregate: the exact total in cents, null if no price counts. Such totals add up exactly."""
-    return F.sum(cents(price).cast("decimal(18,0)"))
+    """Aggregate: the exact total in cents, null if no price counts. Such totals add up exactly.
+
+    One bigint could overflow and a decimal is slow to add to, so each third of a price's 60 bits
+    is summed on its own. That is safe for eight trillion rows per group at any price.
+    """
+    value, base = cents(price), 1 << _PART_BITS
+    parts = [
+        F.shiftright(value, 2 * _PART_BITS),
+        F.shiftright(value, _PART_BITS).bitwiseAND(base - 1),
+        value.bitwiseAND(base - 1),
+    ]
+    high, middle, low = (F.sum(part).cast("decimal(19,0)") for part in parts)
+    return ((high * base + middle) * base + low).cast(CENTS_TYPE)
 
 
 def amount(total_cents: ColumnOrName) -> Column:

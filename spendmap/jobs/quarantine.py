@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendmap.functions import times
 from spendmap.operators import records
+from spendmap.sources.files import Files
 
 _SOUND = (
     "line_no bigint, product string, price double, purchased_at timestamp_ntz, "
@@ -29,14 +30,15 @@ class ValidatedFeed:
         is_sound = F.col("status") == records.SOUND
         checked = records.check_lines(lines).withColumn("purchased_at", times.parse_time())
         typed = ["product", "price", "purchased_at", "category", "client_ip"]
-        checked.select(
+        routed = checked.select(
             "line_no",
             *[F.when(is_sound, F.col(name)).alias(name) for name in typed],
             *[F.when(~is_sound, F.col(name)).alias(name) for name in ("line", "status")],
             F.when(is_sound, "purchases").otherwise("quarantine").alias("output"),
-        ).write.option("partitionOverwriteMode", "static").parquet(
-            self.folder, mode="overwrite", partitionBy="output"
         )
+        Files(self.spark, self.folder).require_only(self.folder, "output=")
+        writer = routed.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.folder, mode="overwrite", partitionBy="output")
 
     def purchases(self) -> DataFrame:
         """The sound lines, typed."""

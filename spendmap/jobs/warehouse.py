@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmap import schemas
-from spendmap.operators import blocks, geolocation, reports
+from spendmap.operators import address_space, blocks, reports
 from spendmap.sources import catalog, delimited, dimension_files
 from spendmap.sources.jdbc import Database
 from spendmap.sources.landing import LandingZone
@@ -73,7 +73,7 @@ class Warehouse:
 
     def rebuild_reports(self, purchases: DataFrame, ranges: DataFrame, countries: DataFrame) -> None:
         """Recreate the three ``REPORT_TABLES``."""
-        by_id = geolocation.range_locator(ranges)
+        by_id = address_space.range_locator(ranges)
         self.rebuild("top_categories", reports.top_categories(purchases))
         self.rebuild("top_products", reports.top_products(purchases))
         self.rebuild("top_countries", reports.top_countries(purchases, by_id, countries))

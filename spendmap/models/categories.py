@@ -67,8 +67,8 @@ class CategoryModel:
         return cls(spark.read.schema(_RULES).parquet(folder))
 
     def save(self, folder: str) -> None:
-        """Store the model, replacing any earlier one in that folder."""
-        self.rules.write.parquet(folder, mode="overwrite")
+        """Store the model in a new folder."""
+        self.rules.write.parquet(folder)
 
     def predict(self, purchases: DataFrame) -> DataFrame:
         """Add ``predicted_category``, from ``product`` and ``price`` alone."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendmap.functions import money, times
 from spendmap.operators import reports
+from spendmap.operators.derived import with_derived
 
 # The most frequent categories get a dimension each. All others share a few more, by hash.
 NAMED_CATEGORIES = 64
@@ -35,24 +36,18 @@ def main_categories(purchases: DataFrame, count: int = NAMED_CATEGORIES) -> list
 
 
 def category_shares(purchases: DataFrame, key: str, named: Sequence[str]) -> DataFrame:
-    """Per ``key``, its number of purchases as ``basis`` and the array of their ``shares`` by category."""
+    """Per ``key``, its number of purchases as ``basis`` and their ``shares`` by category."""
     own_place = F.array_position(F.lit(list(named)).cast("array<string>"), F.col("category"))
     shared_place = len(named) + 1 + F.pmod(F.xxhash64("category"), F.lit(SHARED_DIMENSIONS))
-    place = F.coalesce(F.nullif(own_place, F.lit(0)), shared_place).cast("int")
-    shares = F.transform(
-        F.sequence(F.lit(1), F.lit(len(named) + SHARED_DIMENSIONS)),
-        lambda i: F.coalesce(F.try_element_at("counts", i), F.lit(0)) / F.col("basis"),
-    )
-    return (
-        purchases.groupBy(key, place.alias("place"))
-        .count()
-        .groupBy(key)
-        .agg(
-            F.sum("count").alias("basis"),
-            F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("counts"),
-        )
-        .select(key, "basis", shares.alias("shares"))
-    )
+    placed = purchases.withColumn("place", F.coalesce(F.nullif(own_place, F.lit(0)), shared_place))
+    places = list(range(1, len(named) + SHARED_DIMENSIONS + 1))
+    wide = placed.groupBy(key).pivot("place", places).count()
+
+    counts = F.transform(F.array(*map(str, places)), lambda count: F.coalesce(count, F.lit(0)))
+    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+    totalled = with_derived(with_derived(wide, "counts", counts), "basis", total)
+    shares = F.transform("counts", lambda count: count / F.col("basis"))
+    return totalled.select(key, "basis", shares.alias("shares"))
 
 
 def habits(purchases: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from spendmap.functions import ipv4
 from spendmap.models import features
 from spendmap.operators import blocks, records
 from spendmap.operators.block_index import BlockIndex
+from spendmap.operators.derived import with_required
 from spendmap.session import materialize
 
 
@@ -23,7 +24,7 @@ def score_proxies(purchases: DataFrame, networks: DataFrame, hold_out_one_in: in
     flagged = blocks.valid_blocks(networks.where(F.col("is_anonymous_proxy") == 1))
     addresses = materialize(
         BlockIndex.build(flagged, F.lit(True))
-        .attach(_behaviour(purchases), "ip_num", "is_proxy")
+        .attach_to_totals(_behaviour(purchases), "ip_num", "is_proxy")
         .fillna(False, ["is_proxy"])
         .withColumn("held_out", F.col("ip_num") % hold_out_one_in == 0)
         .withColumn("label", F.col("is_proxy").cast("double"))
@@ -39,7 +40,7 @@ def score_proxies(purchases: DataFrame, networks: DataFrame, hold_out_one_in: in
 
 
 def _behaviour(purchases: DataFrame) -> DataFrame:
-    numbered = records.with_required(purchases, "ip_num", ipv4.address_number("client_ip"))
+    numbered = with_required(purchases, "ip_num", ipv4.address_number("client_ip"))
     numbered = numbered.where(F.col("ip_num") != 0)
     shares = features.category_shares(numbered, "ip_num", features.main_categories(purchases))
     habits = F.array(

@@ -5,76 +5,106 @@ product's share of that category's buyers. Tastes are smoothed towards everyone'
 
     score = products bought in the category * share in the category + smoothing * share overall.
 
-The score falls with popularity within every category, and among all categories that a client
-has not touched. Its best ``k`` are therefore among the first ``k`` unbought products of each of
-its own categories and of the overall list, so the result is exact without scoring all pairs.
+Think of one *shelf* per category and one for all products, each in order of popularity. The
+score falls along a category's shelf, and along the overall shelf for the categories a client has
+not touched. Its best ``k`` are therefore among the first ``k`` unbought products on its own
+shelves, so the result is exact without scoring every client against every product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmap.models import features
 from spendmap.operators import ranking, records
+from spendmap.operators.derived import with_required
 from spendmap.operators.joins import Dimension
 from spendmap.session import materialize
 
 _PRODUCT = ["category", "product"]
 _CHOICE = ["client_ip", *_PRODUCT]
 
-# Positions are listed in pages, so that a client who bought everything builds no huge array.
-_PAGE = 1024
+# A category's shelf is numbered after its best seller's overall place, which is at least 1.
+_OVERALL_SHELF = 0
+
+# What a client has bought from a shelf is kept as one bit mask per page of this many places.
+_PAGE = 64
 
 
 def recommend(purchases: DataFrame, k: int = 10, smoothing: float = 3.0) -> DataFrame:
     """For every client, the ``k`` best products it has not bought; ``pos`` 1 is the best."""
-    usable = records.from_clients(purchases).where(features.has_category() & (F.col("product") != ""))
-    bought = materialize(usable.select(*_CHOICE).distinct())
-    lists = Dimension.of(_best_seller_lists(bought), "shelf", "place")
-
-    # The overall list is the shelf with the empty name, which no category has.
-    shelves = F.explode(F.array("category", F.lit("")))
-    tastes = bought.select("client_ip", shelves.alias("shelf")).groupBy("client_ip", "shelf").count()
-    depth = F.col("count") + k
-    places = tastes.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE)))).withColumn(
-        "place", F.explode(F.sequence("page", F.least(depth, F.col("page") + _PAGE - 1)))
-    )
+    named = purchases.where(features.has_category() & (F.col("product") != ""))
+    bought = materialize(records.from_clients(named).select(*_CHOICE).distinct())
+    products = Dimension.of(_shelved_products(bought), *_PRODUCT)
 
-    # A product found on both shelves keeps the score from its category, which is the full one.
-    # If it is too far down that shelf to be found there, its full score is out of reach as well.
-    own_taste = F.when(F.col("shelf") != "", F.col("count") * F.col("share")).otherwise(0.0)
-    offers = lists.attach(places, "inner").select(
-        *_CHOICE, (own_taste + smoothing * F.col("overall_share")).alias("score")
+    spots = F.expr(
+        "inline(array(struct(category_shelf AS shelf, category_place AS place), "
+        f"struct({_OVERALL_SHELF}L AS shelf, id AS place)))"
     )
-    unbought = (
-        offers.unionByName(bought, allowMissingColumns=True)
-        .groupBy(*_CHOICE)
-        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_bought"))
-        .where(~F.col("is_bought"))
+    taken = products.attach(bought, "inner").select("client_ip", spots)
+    on_shelves = products.rows.select(spots, "id", "category_share", "overall_share")
+    offers = Dimension(on_shelves, ["shelf", "place"], products.is_small).attach(
+        _first_free_places(taken, k), "inner"
     )
-    best = ranking.top_k_per_group(unbought, ["client_ip"], [F.desc("score"), *_PRODUCT], k)
-    return best.select("client_ip", "pos", *_PRODUCT)
+
+    # Only a category's shelf gives the full score. A product of one of the client's categories
+    # that is offered by the overall shelf alone has k better ones before it, so it cannot matter.
+    taste = F.when(F.col("shelf") != _OVERALL_SHELF, F.col("taken") * F.col("category_share"))
+    score = F.coalesce(taste, F.lit(0.0)) + smoothing * F.col("overall_share")
+    scored = offers.groupBy("client_ip", "id").agg(F.max(score).alias("score"))
+    best = ranking.top_k_per_group(scored, ["client_ip"], [F.desc("score"), "id"], k)
+    return products.keyed_by("id").attach(best, "inner").select("client_ip", "pos", *_PRODUCT)
 
 
 def with_hits(recommendations: DataFrame, later_purchases: DataFrame) -> DataFrame:
     """Add ``hit``: whether the client went on to buy the recommended product."""
-    hits = later_purchases.select(*_CHOICE).distinct().withColumn("hit", F.lit(True))
+    choices = with_required(later_purchases, "choice", F.struct(*_CHOICE))
+    hits = choices.select("choice.*").distinct().withColumn("hit", F.lit(True))
     judged = recommendations.join(hits, _CHOICE, "left").fillna(False, ["hit"])
     return judged.select(*recommendations.columns, "hit")
 
 
-def _best_seller_lists(bought: DataFrame) -> DataFrame:
-    """Each product's ``place`` and ``share`` by buyers, on its category's shelf and the overall one."""
+def _shelved_products(bought: DataFrame) -> DataFrame:
+    """Each product's place and share of buyers, in its category and, as ``id``, overall."""
     buyers = bought.groupBy(*_PRODUCT).agg(F.count("*").alias("buyers"))
-    shelved = buyers.withColumn("shelf", F.explode(F.array("category", F.lit(""))))
-    ranked = ranking.with_running_totals(
-        shelved, ["shelf"], [F.desc("buyers"), *_PRODUCT], places=F.lit(1), buyers="buyers"
-    )
-    return ranked.select(
-        "shelf",
-        F.col("running_places").alias("place"),
+    overall = ranking.number_rows(buyers, [F.desc("buyers"), *_PRODUCT]).withColumnRenamed("pos", "id")
+    all_buyers = overall.agg(F.sum("buyers")).collect()[0][0]
+    shelves = overall.groupBy("category").agg(F.min("id").alias("category_shelf"))
+    ranked = ranking.with_running_totals(overall, ["category"], ["id"], place=F.lit(1), buyers="buyers")
+    return ranked.join(shelves, "category").select(
         *_PRODUCT,
-        (F.col("buyers") / F.col("total_buyers")).alias("share"),
-        (F.col("buyers") / bought.count()).alias("overall_share"),
+        "id",
+        (F.col("buyers") / F.lit(all_buyers)).alias("overall_share"),
+        "category_shelf",
+        F.col("running_place").alias("category_place"),
+        (F.col("buyers") / F.col("total_buyers")).alias("category_share"),
+    )
+
+
+def _first_free_places(taken: DataFrame, k: int) -> DataFrame:
+    """Each client's first ``k`` unbought places per shelf, and how many it has ``taken`` there.
+
+    Even a client that bought everything is only one row per page by the time it is shuffled.
+    Each page answers for the places up to the client's next page, as far as they can be needed.
+    """
+    bit = F.expr(f"shiftleft(1L, int(place % {_PAGE}))")
+    page = (F.col("place") - F.col("place") % _PAGE).alias("page")
+    pages = taken.groupBy("client_ip", "shelf", page).agg(F.bit_or(bit).alias("mask"))
+
+    along = Window.partitionBy("client_ip", "shelf").orderBy("page")
+    whole_shelf = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bought = F.sum(F.bit_count("mask"))
+    stretch = {
+        "taken": bought.over(whole_shelf),
+        "start": F.when(F.row_number().over(along) == 1, 1).otherwise(F.col("page")),
+        "stop": F.least(F.lead("page").over(along) - 1, bought.over(along) + k),
+    }
+    return (
+        pages.repartition("client_ip")
+        .withColumns(stretch)
+        .where("start <= stop")
+        .withColumn("place", F.explode(F.sequence("start", "stop")))
+        .where((page != F.col("page")) | (F.col("mask").bitwiseAND(bit) == 0))
+        .select("client_ip", "shelf", "place", "taken")
     )

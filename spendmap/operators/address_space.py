@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from spendmap.functions import ipv4
 from spendmap.functions.columns import ColumnOrName
-from spendmap.operators import blocks, geolocation
+from spendmap.operators import blocks, geolocation, ranking
 from spendmap.operators.block_index import BlockIndex
-from spendmap.session import materialize
-
-# Runs are ordered within each /16. A /16 has at most 65,536 of them, and there are 65,536 /16s.
-_SECTOR_BITS = 16
+from spendmap.operators.geolocation import UNKNOWN_GEO_ID, Locator
 
 
 def label_runs(labelled_blocks: DataFrame, label: ColumnOrName) -> DataFrame:
@@ -30,15 +27,19 @@ def label_runs(labelled_blocks: DataFrame, label: ColumnOrName) -> DataFrame:
         .distinct()
     )
     at_origin = F.col("low_num") == 0
-    sides = index.attach(edges, "low_num", "label")
-    sides = index.attach(sides, F.when(~at_origin, F.col("low_num") - 1), "label_before")
+    sides = index.attach_to_totals(edges, "low_num", "label")
+    sides = index.attach_to_totals(sides, F.when(~at_origin, F.col("low_num") - 1), "label_before")
     starts = sides.where(at_origin | ~F.col("label").eqNullSafe(F.col("label_before")))
-    return _with_run_ends(materialize(starts.select("low_num", "label")))
+
+    runs = ranking.number_rows(starts.select("low_num", "label"), ["low_num"])
+    ends = runs.select(F.col("pos") - 1, F.col("low_num") - 1).toDF("pos", "high_num")
+    high_num = F.coalesce("high_num", F.lit(ipv4.ADDRESS_COUNT - 1))
+    return runs.join(ends, "pos", "left").select("low_num", high_num.alias("high_num"), "label")
 
 
 def flatten_ranges(networks: DataFrame) -> DataFrame:
     """The fewest disjoint ranges that give every address the same geo id as ``networks`` do."""
-    runs = label_runs(blocks.valid_blocks(blocks.resolve_geo_ids(networks)), "geo_id")
+    runs = label_runs(blocks.located_blocks(networks), "geo_id")
     return runs.where(F.col("label").isNotNull()).withColumnRenamed("label", "geo_id")
 
 
@@ -65,6 +66,15 @@ def to_cidr_blocks(ranges: DataFrame) -> DataFrame:
     )
 
 
+def range_locator(ranges: DataFrame) -> Locator:
+    """Locate by the ``low_num``, ``high_num`` and ``geoname_id`` of a range table or range file.
+
+    Ranges that are whole blocks may nest and repeat. Any others must be disjoint.
+    """
+    as_blocks = to_cidr_blocks(ranges.select("low_num", "high_num", "geoname_id"))
+    return Locator(BlockIndex.build(as_blocks, "geoname_id"), "geo_id", UNKNOWN_GEO_ID)
+
+
 def aggregate_blocks(networks: DataFrame) -> DataFrame:
     """The fewest disjoint CIDR blocks that give every address the same geo id as ``networks`` do."""
     return to_cidr_blocks(flatten_ranges(networks)).select(
@@ -76,13 +86,13 @@ def aggregate_blocks(networks: DataFrame) -> DataFrame:
 
 def uncovered_ranges(purchases: DataFrame, networks: DataFrame) -> DataFrame:
     """Every gap between the located blocks, with the purchases, addresses and spend lost in it."""
-    runs = label_runs(blocks.valid_blocks(blocks.resolve_geo_ids(networks)), F.lit(True))
+    runs = label_runs(blocks.located_blocks(networks), F.lit(True))
     gaps = runs.where(F.col("label").isNull()).select(
         "low_num", "high_num", F.col("low_num").alias("gap")
     )
     index = BlockIndex.build(to_cidr_blocks(gaps), "gap")
     lost = (
-        index.attach(geolocation.address_number_totals(purchases), "ip_num", "gap")
+        index.attach_to_totals(geolocation.address_number_totals(purchases), "ip_num", "gap")
         .groupBy("gap")
         .agg(
             F.sum("cnt").alias("cnt"), F.count("*").alias("addresses"), F.sum("cents").alias("cents")
@@ -90,15 +100,3 @@ def uncovered_ranges(purchases: DataFrame, networks: DataFrame) -> DataFrame:
     )
     report = gaps.join(lost, "gap", "left").fillna(0, ["cnt", "addresses"]).drop("gap")
     return geolocation.as_spend(report)
-
-
-def _with_run_ends(starts: DataFrame) -> DataFrame:
-    """End each run just before the next one, which may start in a later sector."""
-    starts = starts.withColumn("sector", F.shiftright("low_num", _SECTOR_BITS))
-    first_of_next = F.lead(F.min("low_num"), 1, ipv4.ADDRESS_COUNT).over(Window.orderBy("sector"))
-    sectors = starts.groupBy("sector").agg(first_of_next.alias("after_sector"))
-    next_in_sector = F.lead("low_num").over(Window.partitionBy("sector").orderBy("low_num"))
-    high_num = F.coalesce(next_in_sector, "after_sector") - 1
-    return starts.join(F.broadcast(sectors), "sector").select(
-        "low_num", high_num.alias("high_num"), "label"
-    )

@@ -43,7 +43,7 @@ def bought_together(
     support = max(min_baskets, math.ceil(basket_count / one_in))
 
     counts = items.groupBy(*_PRODUCT).agg(F.count("*").alias("own")).where(F.col("own") >= support)
-    frequent = Dimension.of(ranking.with_position(counts, [], _PRODUCT), *_PRODUCT)
+    frequent = Dimension.of(ranking.number_rows(counts, _PRODUCT), *_PRODUCT)
     # No list is longer than the number of frequent products: one_in times the mean basket size.
     baskets = (
         frequent.attach(items, "inner")
@@ -54,7 +54,7 @@ def bought_together(
     pairs = _count_pairs(baskets, frequent.rows.count() + 1, cells_per_band)
     pairs = materialize(pairs.where(F.col("baskets") >= support))
 
-    by_position = Dimension(frequent.rows, ["pos"], frequent.is_small)
+    by_position = frequent.keyed_by("pos")
     for side in "ab":
         names = {column: f"{column}_{side}" for column in frequent.rows.columns}
         pairs = by_position.renamed(**names).attach(pairs, "inner")

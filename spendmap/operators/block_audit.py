@@ -51,7 +51,7 @@ def find_overlaps(networks: DataFrame, strict: bool = False) -> DataFrame:
     ancestors. With ``strict``, any overlap raises ``OverlappingBlocksError``.
     """
     distinct = (
-        blocks.valid_blocks(blocks.resolve_geo_ids(networks))
+        blocks.located_blocks(networks)
         .groupBy("low_num", "prefix_len")
         .agg(
             F.count("*").alias("listings"),

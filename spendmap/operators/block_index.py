@@ -11,15 +11,15 @@ The index has at most eight cells per block, plus the 65,536 cells of the widest
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmap.functions import ipv4
 from spendmap.functions.columns import ColumnOrName, as_column
 from spendmap.operators.joins import Dimension
+from spendmap.session import materialize
 
 LEVEL_STEP = 4
 WIDEST_LEVEL = 16
@@ -28,45 +28,39 @@ LEVELS = tuple(range(ipv4.ADDRESS_BITS, WIDEST_LEVEL - 1, -LEVEL_STEP))
 
 @dataclass(frozen=True)
 class BlockIndex:
-    """Labelled blocks, prepared once for any number of lookups."""
+    """Labelled blocks, prepared once for any number of lookups.
+
+    Addresses may be any bigint of up to 57 bits, so one index can hold many copies of the
+    32-bit space side by side.
+    """
 
     cells: Dimension
-    scope: Sequence[str]
     hosts_only: bool
 
     @classmethod
-    def build(
-        cls,
-        blocks: DataFrame,
-        label: ColumnOrName,
-        *,
-        scope: Sequence[str] = (),
-        hosts_only: bool = False,
-    ) -> BlockIndex:
+    def build(cls, blocks: DataFrame, label: ColumnOrName, hosts_only: bool = False) -> BlockIndex:
         """Index ``blocks`` by their ``low_num`` and ``prefix_len``.
 
-        A block listed more than once takes its smallest ``label``. A row only meets blocks that
-        share its ``scope`` columns. With ``hosts_only``, a block does not hold its own first
-        and last address, which may then fall to a wider block.
+        A block listed more than once takes its smallest ``label``. With ``hosts_only``, a block
+        does not hold its own first and last address, which may then fall to a wider block.
         """
-        distinct = blocks.groupBy(*scope, "low_num", "prefix_len").agg(F.min(label).alias("label"))
+        distinct = blocks.groupBy("low_num", "prefix_len").agg(F.min(label).alias("label"))
         steps_up = F.ceil(F.col("prefix_len") / LEVEL_STEP).cast("int")
-        cell_size = ipv4.block_size("level")
-        cells = distinct.withColumns(
-            {
-                "high_num": ipv4.last_address("low_num", "prefix_len"),
-                "level": F.greatest(steps_up * LEVEL_STEP, F.lit(WIDEST_LEVEL)),
-            }
-        ).withColumn("address", F.explode(F.sequence("low_num", "high_num", cell_size)))
+        levelled = distinct.select(
+            "*",
+            ipv4.last_address("low_num", "prefix_len").alias("high_num"),
+            F.greatest(steps_up * LEVEL_STEP, F.lit(WIDEST_LEVEL)).alias("level"),
+        )
+        cell_starts = F.sequence("low_num", "high_num", ipv4.block_size("level"))
+        cells = levelled.withColumn("address", F.explode(cell_starts))
         if hosts_only:
             first, last = F.col("address"), ipv4.last_address("address", "level")
-            one_of_each_place = F.array_distinct(F.array(first, F.least(first + 1, last), last))
-            cells = cells.withColumn("address", F.explode(one_of_each_place)).where(
-                (F.col("address") > F.col("low_num")) & (F.col("address") < F.col("high_num"))
-            )
-        key = _cell_key(F.col("address"), F.col("level"), hosts_only).alias("cell")
-        narrowest = cells.groupBy(*scope, key).agg(F.max_by("label", "prefix_len").alias("label"))
-        return cls(Dimension.of(narrowest, *scope, "cell"), tuple(scope), hosts_only)
+            one_of_each_place = F.explode(F.array(first, F.least(first + 1, last), last))
+            cells = cells.withColumn("address", one_of_each_place)
+            cells = cells.where("low_num < address AND address < high_num")
+        key = F.expr(_cell_key("address", "level", hosts_only)).alias("cell")
+        narrowest = cells.groupBy(key).agg(F.max_by("label", "prefix_len").alias("label"))
+        return cls(Dimension.of(narrowest, "cell"), hosts_only)
 
     def attach(self, rows: DataFrame, address: ColumnOrName, name: str) -> DataFrame:
         """Add the label for each row's ``address`` number as column ``name``; null on a miss."""
@@ -75,60 +69,60 @@ class BlockIndex:
             labelled = self._probe_in_place(probes)
         else:
             labelled = self._probe_distinct_addresses(probes)
-        return labelled.select(*rows.columns, F.col("_label").alias(name))
+        return labelled.drop("_address").withColumnRenamed("_label", name)
+
+    def attach_to_totals(self, totals: DataFrame, address: ColumnOrName, name: str) -> DataFrame:
+        """``attach`` for the result of an aggregation.
+
+        A lookup by shuffle reads its rows several times. That is cheap for a stored table, so
+        totals are stored first instead of being added up again each time.
+        """
+        return self.attach(totals if self.cells.is_small else materialize(totals), address, name)
 
     def as_sql(self, view: str, address: str) -> str:
         """Publish the cells as a temporary view; return SQL for the label of an address number."""
-        if self.scope or self.hosts_only:
-            raise ValueError("Only a whole-block index without a scope can be used from SQL.")
         self._joinable_cells().createOrReplaceTempView(view)
-        probes = [
-            f"(SELECT max(label) FROM {view} WHERE cell = "
-            f"shiftright({address} + {ipv4.ADDRESS_COUNT}, {ipv4.ADDRESS_BITS - level}))"
-            for level in LEVELS
-        ]
+        probes = [f"(SELECT max(label) FROM {view} WHERE cell = {k})" for k in self._keys(address)]
         return f"coalesce({', '.join(probes)})"
 
-    def _joinable_cells(self) -> DataFrame:
-        return self.cells.rows.hint("broadcast" if self.cells.is_small else "merge")
-
     def _probe_in_place(self, probes: DataFrame) -> DataFrame:
         """One join per level. A small index is broadcast once and the rows are not shuffled."""
-        cells = self._joinable_cells()
-        keys = {f"_cell_{level}": self._key_at(level) for level in LEVELS}
-        probes = probes.withColumns(keys)
-        for key in keys:
-            level_cells = cells.toDF(*self.scope, key, f"{key}_label")
-            probes = probes.join(level_cells, [*self.scope, key], "left")
-        return probes.withColumn("_label", F.coalesce(*[f"{key}_label" for key in keys]))
+        cells, joined, labels = self._joinable_cells(), probes, []
+        for level, key in zip(LEVELS, self._keys("_address"), strict=True):
+            labels.append(f"_label_{level}")
+            level_cells = cells.toDF(f"_cell_{level}", labels[-1])
+            joined = joined.join(level_cells, F.expr(f"_cell_{level} = {key}"), "left")
+        return joined.select(*probes.columns, F.coalesce(*labels).alias("_label"))
 
     def _probe_distinct_addresses(self, probes: DataFrame) -> DataFrame:
-        """Look each address up once by shuffle. No cell meets more than 65,536 of them."""
-        address = [*self.scope, "_address"]
-        cells_around = F.posexplode(F.array(*[self._key_at(level) for level in LEVELS]))
+        """Look each address up once, by shuffle. No cell meets more than 65,536 of them."""
+        cells_around = F.posexplode(F.array(*map(F.expr, self._keys("_address"))))
         labels = (
-            probes.select(*address)
+            probes.select("_address")
             .distinct()
-            .select(*address, cells_around.alias("width", "cell"))
-            .join(self._joinable_cells(), list(self.cells.keys))
-            .groupBy(*address)
+            .select("_address", cells_around.alias("width", "cell"))
+            .join(self._joinable_cells(), "cell")
+            .groupBy("_address")
             .agg(F.min_by("label", "width").alias("_label"))
         )
-        return Dimension.of(labels, *address).attach(probes)
+        return Dimension.of(labels, "_address").attach(probes)
+
+    def _joinable_cells(self) -> DataFrame:
+        return self.cells.rows.hint("broadcast" if self.cells.is_small else "merge")
 
-    def _key_at(self, level: int) -> Column:
-        return _cell_key(F.col("_address"), F.lit(level), self.hosts_only)
+    def _keys(self, address: str) -> list[str]:
+        return [_cell_key(address, level, self.hosts_only) for level in LEVELS]
 
 
-def _cell_key(address: Column, level: Column, hosts_only: bool) -> Column:
-    """The address's prefix behind a leading 1 bit, which keeps the levels apart.
+def _cell_key(address: str, level: str | int, hosts_only: bool) -> str:
+    """SQL for the address's prefix, followed by six bits that hold the level.
 
-    A host range ends one address short of a cell's edge, so host indexes also tell a cell's
-    first address, its last address and its inside apart.
+    A host range ends one address short of a cell's edge, so host indexes use the two lowest
+    bits to tell a cell's first address, its last address and its inside apart.
     """
-    key = F.call_function("shiftright", address + ipv4.ADDRESS_COUNT, ipv4.ADDRESS_BITS - level)
+    host_bits = f"{ipv4.ADDRESS_BITS} - {level}"
+    key = f"shiftleft(shiftright({address}, {host_bits}), 6) + {level}"
     if not hosts_only:
         return key
-    last_offset = ipv4.block_size(level) - 1
-    offset = address.bitwiseAND(last_offset)
-    return key * 3 + F.when(offset == 0, 0).when(offset == last_offset, 2).otherwise(1)
+    last = f"(shiftleft(1L, {host_bits}) - 1)"
+    return f"{key} + CASE {address} & {last} WHEN 0 THEN 1 WHEN {last} THEN 2 ELSE 0 END"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendmap.functions import ipv4
 from spendmap.operators import ranking
+from spendmap.operators.derived import with_derived
 from spendmap.schemas import GEO_ID_FIELDS
 
 
@@ -31,12 +32,13 @@ def name_networks(networks: DataFrame, countries: DataFrame) -> DataFrame:
 
 def with_numeric_bounds(rows: DataFrame, block: str = "network") -> DataFrame:
     """Add ``prefix_len`` and the inclusive ``low_num`` and ``high_num``; null for invalid blocks."""
-    parts = {"_address": ipv4.block_address(block), "prefix_len": ipv4.prefix_length(block)}
+    parsed = with_derived(rows, "_address", ipv4.block_address(block))
+    length = F.when(F.col("_address").isNotNull(), F.substring_index(block, "/", -1).cast("int"))
     bounds = {
         "low_num": ipv4.first_address("_address", "prefix_len"),
         "high_num": ipv4.last_address("_address", "prefix_len"),
     }
-    return rows.withColumns(parts).withColumns(bounds).drop("_address")
+    return parsed.withColumn("prefix_len", length).withColumns(bounds).drop("_address")
 
 
 def with_cidr_bounds(rows: DataFrame, block: str = "network") -> DataFrame:
@@ -64,12 +66,17 @@ def with_cidr_bounds(rows: DataFrame, block: str = "network") -> DataFrame:
 
 def valid_blocks(rows: DataFrame) -> DataFrame:
     """The rows whose ``network`` is a valid block, with its numeric bounds."""
-    return with_numeric_bounds(rows.where(ipv4.is_block("network")))
+    return with_numeric_bounds(rows).where(F.col("prefix_len").isNotNull())
+
+
+def located_blocks(networks: DataFrame) -> DataFrame:
+    """The valid blocks that have a location, with their ``geo_id`` and numeric bounds."""
+    return valid_blocks(resolve_geo_ids(networks))
 
 
 def ip_ranges(networks: DataFrame) -> DataFrame:
     """The range table: every valid block with a location, repeats and overlaps included."""
-    return valid_blocks(resolve_geo_ids(networks)).select(
+    return located_blocks(networks).select(
         "network",
         ipv4.address_text("low_num").alias("low"),
         ipv4.address_text("high_num").alias("high"),
@@ -103,4 +110,4 @@ def country_ranges(networks: DataFrame, countries: DataFrame) -> DataFrame:
         )
     )
     order = ["low_num", "high_num", "country", "network"]
-    return ranking.with_position(hosts, [], order).select("pos", *hosts.columns)
+    return ranking.number_rows(hosts, order).select("pos", *hosts.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendmap.functions import money, times
 from spendmap.operators import geolocation, records
+from spendmap.operators.derived import with_required
 
 VISIT_GAP = 30 * times.MINUTE
 
@@ -82,7 +83,7 @@ def retention(purchases: DataFrame) -> DataFrame:
     visits = records.from_clients(purchases).select("client_ip", "dt").distinct()
     first_day = F.min("day").over(Window.partitionBy("client_ip"))
     active = (
-        records.with_required(visits, "day", times.parse_date("dt"))
+        with_required(visits, "day", times.parse_date("dt"))
         .withColumn("cohort_date", first_day)
         .groupBy("cohort_date", F.datediff("day", "cohort_date").alias("days_later"))
         .agg(F.count("*").alias("active"))

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from spendmap.operators.derived import with_derived
 from spendmap.session import as_struct
 
 FIELDS_PER_LINE = 6
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _SPACE_AND_CONTROLS = "".join(map(chr, range(ord(" ") + 1)))
 _INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
@@ -34,8 +35,9 @@ def complete_lines(lines: DataFrame, field_count: int = FIELDS_PER_LINE) -> Data
 
     Empty fields at the end do not count, so a line whose last value is blank is incomplete.
     """
-    trimmed = F.rtrim(F.btrim("line", F.lit(_SPACE_AND_CONTROLS)), F.lit(","))
-    return lines.withColumn("fields", F.split(trimmed, ",")).where(F.size("fields") == field_count)
+    trimmed = F.regexp_replace(F.btrim("line", F.lit(_SPACE_AND_CONTROLS)), r"(?<!,),+\z", "")
+    split = with_derived(lines, "fields", F.split(trimmed, ","))
+    return split.where(F.size("fields") == field_count)
 
 
 def block_labels(lines: DataFrame, header: str | None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendmap.functions import money, times
 from spendmap.operators import records
+from spendmap.operators.derived import with_required
 from spendmap.operators.geolocation import Locator
 from spendmap.session import materialize
 
@@ -36,7 +37,7 @@ def daily_client_sketches(purchases: DataFrame) -> DataFrame:
         .groupBy("dt", "category")
         .agg(_client_sketch().alias("sketch"))
     )
-    return records.with_required(sketches, "day", times.parse_date("dt")).drop("day")
+    return with_required(sketches, "day", times.parse_date("dt")).drop("day")
 
 
 def rolling_clients(sketches: DataFrame, days: int = 7) -> DataFrame:

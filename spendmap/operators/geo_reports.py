@@ -67,11 +67,11 @@ def category_mix(purchases: DataFrame, by_id: Locator) -> DataFrame:
 def top_networks(purchases: DataFrame, networks: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     """Each geo id's highest-spending blocks. A purchase belongs to the block that located it."""
     index = BlockIndex.build(
-        blocks.valid_blocks(blocks.resolve_geo_ids(networks)),
+        blocks.located_blocks(networks),
         F.struct("geo_id", "low_num", "prefix_len"),
     )
     per_block = (
-        index.attach(geolocation.address_number_totals(purchases), "ip_num", "match")
+        index.attach_to_totals(geolocation.address_number_totals(purchases), "ip_num", "match")
         .where(F.col("match").isNotNull())
         .groupBy("match.geo_id", "match.low_num", "match.prefix_len")
         .agg(
@@ -93,7 +93,8 @@ def lookup_coverage(purchases: DataFrame, networks: DataFrame, countries: DataFr
     any_block = BlockIndex.build(blocks.valid_blocks(networks), F.lit(True))
     by_id = geolocation.geo_id_locator(networks).index
     addresses = records.with_ip_number(address_totals(purchases, "dt"))
-    located = by_id.attach(any_block.attach(addresses, "ip_num", "listed"), "ip_num", "geo_id")
+    listed = any_block.attach_to_totals(addresses, "ip_num", "listed")
+    located = by_id.attach_to_totals(listed, "ip_num", "geo_id")
 
     address = F.coalesce("client_ip", F.lit(""))
     lookup_fault = (
@@ -113,7 +114,7 @@ def lookup_coverage(purchases: DataFrame, networks: DataFrame, countries: DataFr
 
 def compare_locators(purchases: DataFrame, one: Locator, other: Locator) -> DataFrame:
     """Purchases and spend for every pair of places that two locators give the same purchase."""
-    located = other.locate(one.locate(address_totals(purchases)))
+    located = other.locate_totals(one.locate_totals(address_totals(purchases)))
     return as_spend(roll_up(located, one.column, other.column))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendmap.functions import ipv4, money, times
 from spendmap.operators import blocks, records
 from spendmap.operators.block_index import BlockIndex
+from spendmap.operators.derived import with_required
 
 UNKNOWN_GEO_ID = 0
 UNKNOWN_COUNTRY = ""
@@ -27,25 +28,25 @@ class Locator:
 
     index: BlockIndex
     column: str
-    miss: int | str | None
+    miss: int | str
 
     def locate(self, rows: DataFrame, address: str = "client_ip") -> DataFrame:
         """Add this locator's column to every row of a table or stream, by its dotted address."""
-        found = self.index.attach(rows, ipv4.address_number(address), self.column)
-        return found.withColumn(self.column, F.coalesce(self.column, F.lit(self.miss)))
+        return self._or_miss(self.index.attach(rows, ipv4.address_number(address), self.column))
 
+    def locate_totals(self, totals: DataFrame) -> DataFrame:
+        """``locate`` for rows that were aggregated per ``client_ip``."""
+        address = ipv4.address_number("client_ip")
+        return self._or_miss(self.index.attach_to_totals(totals, address, self.column))
 
-def geo_id_locator(networks: DataFrame, *scope: str, column: str = "geo_id") -> Locator:
-    """Locate by id. Rows only meet blocks that share their ``scope`` columns."""
-    located = blocks.valid_blocks(blocks.resolve_geo_ids(networks))
-    return Locator(BlockIndex.build(located, "geo_id", scope=scope), column, UNKNOWN_GEO_ID)
+    def _or_miss(self, found: DataFrame) -> DataFrame:
+        return found.fillna(self.miss, [self.column])
 
 
-def range_locator(ranges: DataFrame) -> Locator:
-    """Locate by id from a stored range table or range file, whose ranges are whole blocks."""
-    host_bits = F.bit_count(F.col("high_num") - F.col("low_num"))
-    as_blocks = ranges.withColumn("prefix_len", ipv4.ADDRESS_BITS - host_bits)
-    return Locator(BlockIndex.build(as_blocks, "geoname_id"), "geo_id", UNKNOWN_GEO_ID)
+def geo_id_locator(networks: DataFrame, column: str = "geo_id") -> Locator:
+    """Locate by id."""
+    index = BlockIndex.build(blocks.located_blocks(networks), "geo_id")
+    return Locator(index, column, UNKNOWN_GEO_ID)
 
 
 def country_locator(named_networks: DataFrame) -> Locator:
@@ -80,7 +81,7 @@ def address_totals(purchases: DataFrame, *keys: str) -> DataFrame:
 def address_number_totals(purchases: DataFrame) -> DataFrame:
     """``cnt`` and ``cents`` per valid address, as ``ip_num``, however it was written."""
     number = ipv4.address_number("client_ip")
-    return roll_up(records.with_required(address_totals(purchases), "ip_num", number), "ip_num")
+    return roll_up(with_required(address_totals(purchases), "ip_num", number), "ip_num")
 
 
 def roll_up(totals: DataFrame, *keys: str) -> DataFrame:

@@ -39,6 +39,10 @@ class Dimension:
         rows = materialize(rows)
         return cls(rows, keys, fits_broadcast(rows))
 
+    def keyed_by(self, *keys: str) -> Dimension:
+        """The same table, to be joined on other columns that are unique as well."""
+        return Dimension(self.rows, keys, self.is_small)
+
     def renamed(self, **new_names: str) -> Dimension:
         """The same table with some columns renamed, to be joined in another role."""
         keys = [new_names.get(key, key) for key in self.keys]

@@ -23,15 +23,15 @@ def product_graph(purchases: DataFrame, gap: int = VISIT_GAP) -> tuple[Dimension
     """
     used = records.with_seconds(records.of_products(records.from_clients(purchases)))
     counts = used.groupBy("category", "product").agg(F.count("*").alias("purchases"))
-    numbered = ranking.with_position(counts, [], ["category", "product"])
+    numbered = ranking.number_rows(counts, ["category", "product"])
     products = Dimension.of(numbered.withColumnRenamed("pos", "id"), "category", "product")
 
     # Copies of a purchase are neighbours with the same product, so they make no edge.
     events = products.attach(used, "inner").select("client_ip", "seconds", "id").distinct()
     steps = _with_next_event(events).where(
-        (F.col("next.id") != F.col("id")) & (F.col("next.seconds") - F.col("seconds") <= gap)
+        (F.col("next_id") != F.col("id")) & (F.col("next_seconds") - F.col("seconds") <= gap)
     )
-    edges = steps.groupBy(F.col("id").alias("src"), F.col("next.id").alias("dst"))
+    edges = steps.groupBy(F.col("id").alias("src"), F.col("next_id").alias("dst"))
     return products, materialize(edges.agg(F.count("*").alias("weight")))
 
 
@@ -49,7 +49,7 @@ def families(purchases: DataFrame, min_steps: int = 3, one_in: int = 20) -> Data
     once in ``one_in`` purchases of either. A family is named after its smallest member.
     """
     products, edges = product_graph(purchases)
-    by_id = Dimension(products.rows, ["id"], products.is_small)
+    by_id = products.keyed_by("id")
     volumes = Dimension(products.rows.select("id", "purchases"), ["id"], products.is_small)
 
     pairs = (
@@ -74,17 +74,25 @@ def families(purchases: DataFrame, min_steps: int = 3, one_in: int = 20) -> Data
 
 
 def _with_next_event(events: DataFrame) -> DataFrame:
-    """Pair each event with its client's ``next`` one: within slots first, then across their ends."""
+    """Add the time and product of the client's next event.
 
-    def link(rows: DataFrame, order: WindowSpec) -> DataFrame:
-        return rows.withColumn("next", F.lead(F.struct("seconds", "id")).over(order))
+    Events are first linked within their slots. Only the two ends of each slot then meet the
+    ends of the client's other slots, while the events between them stay where they are.
+    """
 
-    in_slot = Window.partitionBy("client_ip", "slot").orderBy("seconds", "id")
-    inside = (
-        link(events.withColumn("slot", times.slot("seconds", _SLOT_SECONDS)), in_slot)
-        .withColumn("opens_slot", F.row_number().over(in_slot) == 1)
-        .withColumn("closes_slot", F.col("next").isNull())
+    def link(rows: DataFrame, order: WindowSpec) -> DataFrame:
+        return rows.withColumns(
+            {
+                f"next_{name}": F.coalesce(f"next_{name}", F.lead(name).over(order))
+                for name in ("seconds", "id")
+            }
+        )
+
+    unknown = F.lit(None).cast("bigint")
+    slotted = events.withColumns(
+        {"slot": times.slot("seconds", _SLOT_SECONDS), "next_seconds": unknown, "next_id": unknown}
     )
-    ends = inside.where(F.col("opens_slot") | F.col("closes_slot"))
-    across = link(ends, Window.partitionBy("client_ip").orderBy("seconds", "id"))
-    return inside.where(~F.col("closes_slot")).union(across.where("closes_slot"))
+    in_slot = Window.partitionBy("client_ip", "slot").orderBy("seconds", "id")
+    is_inner = (F.row_number().over(in_slot) > 1) & F.lead("id").over(in_slot).isNotNull()
+    inside = link(slotted.withColumn("is_inner", is_inner), in_slot)
+    return link(inside.withColumn("slot", F.when(F.col("is_inner"), F.col("slot"))), in_slot)

@@ -1,4 +1,4 @@
-"""Measures of what distorts the reports: implausible prices, repeats and late arrivals."""
+"""Measures of what distorts the reports: implausible prices, repeats, late and lost lines."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from spendmap.functions import money, times
 from spendmap.operators import ranking, records
+from spendmap.operators.derived import with_required
 from spendmap.operators.joins import Dimension
+from spendmap.operators.reports import REPORT_SIZE
+from spendmap.session import materialize
 
 QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 DELAY_QUANTILES = {"median_delay": Fraction(1, 2), "p99_delay": Fraction(99, 100)}
@@ -18,7 +21,7 @@ DELAY_QUANTILES = {"median_delay": Fraction(1, 2), "p99_delay": Fraction(99, 100
 def price_outliers(purchases: DataFrame, min_purchases: int = 20, reach: int = 3) -> DataFrame:
     """Purchases priced over ``reach`` interquartile ranges outside their product's quartiles."""
     product = ["category", "product"]
-    priced = records.with_required(records.of_products(purchases), "cents", money.cents())
+    priced = with_required(records.of_products(purchases), "cents", money.cents())
     histogram = priced.groupBy(*product, "cents").agg(F.count("*").alias("cnt"))
     quartiles = ranking.exact_quantiles(
         histogram, product, "cents", QUARTILES, F.sum("cnt").alias("purchases")
@@ -72,3 +75,51 @@ def feed_lateness(lines: DataFrame) -> DataFrame:
     )
     counts = [F.col("lines").alias("cnt"), "early_cnt", "after_day_cnt"]
     return summary.select("event_date", *counts, *DELAY_QUANTILES, "max_delay")
+
+
+def midnight_rankings(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
+    """Each event date's final top categories, beside what a report run at midnight would have said.
+
+    ``midnight_pos`` is null for a category that such a report would have left out.
+    """
+    timed = with_required(records.parse_purchases(lines), "event_date", times.parse_time().cast("date"))
+    in_time = F.col("received_at").cast("date") <= F.col("event_date")
+    counts = (
+        timed.where(F.col("category").isNotNull())
+        .groupBy("event_date", "category")
+        .agg(F.count("*").alias("cnt"), F.count_if(in_time).alias("midnight_cnt"))
+    )
+    counts = materialize(counts)
+
+    def leaders(count: str) -> DataFrame:
+        seen = counts.where(F.col(count) > 0)
+        return ranking.top_k_per_group(seen, ["event_date"], [F.desc(count), "category"], k)
+
+    early = leaders("midnight_cnt").select("event_date", "category", F.col("pos").alias("midnight_pos"))
+    compared = leaders("cnt").join(early, ["event_date", "category"], "left")
+    return compared.select("event_date", "category", "cnt", "pos", "midnight_cnt", "midnight_pos")
+
+
+def reconcile_landing(sent: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per day, the lines ``sent`` and ``landed``, and how many are ``missing`` or ``surplus``.
+
+    ``landed`` has the ``dt`` of each line's folder, so a misfiled line is missing from one day
+    and surplus in another. Copies of a line are counted, not merged.
+    """
+
+    def side(lines: DataFrame, is_sent: bool) -> DataFrame:
+        return lines.select("dt", "line", F.lit(is_sent).alias("is_sent"))
+
+    per_line = (
+        side(records.with_event_day(sent), True)
+        .union(side(landed, False))
+        .groupBy("dt", "line")
+        .agg(F.count_if("is_sent").alias("sent"), F.count_if(~F.col("is_sent")).alias("landed"))
+    )
+    matched = F.least("sent", "landed")
+    return per_line.groupBy("dt").agg(
+        F.sum("sent").alias("sent"),
+        F.sum("landed").alias("landed"),
+        F.sum(F.col("sent") - matched).alias("missing"),
+        F.sum(F.col("landed") - matched).alias("surplus"),
+    )

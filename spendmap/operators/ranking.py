@@ -42,6 +42,24 @@ def slice_in_order(rows: DataFrame, order: Order, slices: int | None = None) ->
     return tagged.repartitionByRange(*count, *order, "_origin").drop("_origin")
 
 
+def number_rows(rows: DataFrame, order: Order) -> DataFrame:
+    """Number the whole table from 1 in a bigint ``pos``, without gaps.
+
+    Each slice sorts and numbers its own rows, and is then shifted by the sizes of those before.
+    """
+    in_order = slice_in_order(rows, order).sortWithinPartitions(*order)
+    local = {"_slice": F.spark_partition_id(), "pos": F.monotonically_increasing_id()}
+    slices = materialize(in_order.withColumns(local))
+    per_slice = slices.groupBy("_slice").agg(F.min("pos"), F.count("*"))
+    extents = {index: (first, count) for index, first, count in per_slice.collect()}
+    shifts, next_pos = [], 1
+    for index in range(max(extents, default=0) + 1):
+        first, count = extents.get(index, (0, 0))
+        shifts.append(f"{next_pos - first}L")
+        next_pos += count
+    return slices.select(*rows.columns, F.expr(f"pos + array({', '.join(shifts)})[_slice] AS pos"))
+
+
 def with_running_totals(
     rows: DataFrame, group: Sequence[str], order: Order, **weights: ColumnOrName
 ) -> DataFrame:
@@ -85,7 +103,7 @@ def with_running_totals(
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """Number all rows of each group from 1 in a bigint ``pos``; no group numbers the whole table."""
+    """Number all rows of each group from 1 in a bigint ``pos``."""
     numbered = with_running_totals(rows, group, order, rows_seen=F.lit(1))
     return numbered.select(*rows.columns, F.col("running_rows_seen").alias("pos"))
 

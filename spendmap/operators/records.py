@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmap.functions import feed, ipv4, times
+from spendmap.operators.derived import with_required
 from spendmap.schemas import PURCHASE_FIELDS
 
 SOUND = "ok"
@@ -80,15 +81,6 @@ def with_ip_number(rows: DataFrame, address: str = "client_ip") -> DataFrame:
     return rows.withColumn("ip_num", ipv4.address_number(address))
 
 
-def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column and keep the rows in which it is not null, computing it only once.
-
-    Spark would copy a costly parse into a plain null filter, and push that filter beneath any
-    aggregation that was meant to save parsing. It does neither across an explode.
-    """
-    return rows.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
-
-
 def with_seconds(purchases: DataFrame) -> DataFrame:
     """The purchases with a valid ``datetime``, which is added as ``seconds`` since 1970."""
     return with_required(purchases, "seconds", times.parse_seconds())

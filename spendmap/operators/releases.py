@@ -9,7 +9,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmap.operators import blocks, geolocation
+from spendmap.functions import ipv4
+from spendmap.operators import blocks
+from spendmap.operators.block_index import BlockIndex
+from spendmap.operators.geolocation import UNKNOWN_GEO_ID
 from spendmap.schemas import FLAG_FIELDS, GEO_ID_FIELDS
 from spendmap.session import small_frame
 
@@ -52,16 +55,26 @@ def with_release_in_force(rows: DataFrame, day: Column, dates: Sequence[date]) -
 
 
 class ReleaseLocator:
-    """The id rule over several releases, each applying from its date until the next one."""
+    """The id rule over several releases, each applying from its date until the next one.
+
+    Every release gets its own copy of the address space within a single index.
+    """
 
     def __init__(self, releases: DataFrame, dates: Sequence[date] | None = None) -> None:
         self.dates = release_dates(releases) if dates is None else list(dates)
-        in_use = releases.where(F.col("release_date").isin(self.dates))
-        self._by_id = geolocation.geo_id_locator(in_use, "release_date")
+        in_use = blocks.located_blocks(releases.where(F.col("release_date").isin(self.dates)))
+        placed = in_use.withColumn("low_num", _in_own_space(F.col("low_num")))
+        self._index = BlockIndex.build(placed, "geo_id")
 
     def locate(self, rows: DataFrame, day: Column) -> DataFrame:
         """Add the ``release_date`` in force on each row's ``day``, and the ``geo_id`` by it."""
-        return self._by_id.locate(with_release_in_force(rows, day, self.dates))
+        dated = with_release_in_force(rows, day, self.dates)
+        address = _in_own_space(ipv4.address_number("client_ip"))
+        return self._index.attach(dated, address, "geo_id").fillna(UNKNOWN_GEO_ID, ["geo_id"])
+
+
+def _in_own_space(address: Column) -> Column:
+    return F.unix_date("release_date").cast("bigint") * ipv4.ADDRESS_COUNT + address
 
 
 def diff_releases(releases: DataFrame) -> DataFrame:

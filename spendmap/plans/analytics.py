@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmap.operators import baskets, clients, product_paths, quality, trends
+from spendmap.operators import baskets, clients, product_paths, quality, repair, trends
 from spendmap.sources.inputs import Inputs
 
 
@@ -43,6 +43,16 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_lateness(Inputs(spark, data_dir).purchase_lines)
 
 
+def midnight_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late lines change each day's top categories after a report run at midnight."""
+    return quality.midnight_rankings(Inputs(spark, data_dir).purchase_lines)
+
+
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings that split a category's count, each with the usual one."""
+    return repair.category_spellings(Inputs(spark, data_dir).purchases)
+
+
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's purchases grouped into visits."""
     return clients.sessions(Inputs(spark, data_dir).purchases)

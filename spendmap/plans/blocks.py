@@ -91,6 +91,12 @@ def scan_ip_ranges_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_files.read_range_file(spark, _export_ranges(spark, data_dir))
 
 
+def locate_by_range_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with its geo id, looked up in the exported range file alone."""
+    ranges = dimension_files.read_range_file(spark, _export_ranges(spark, data_dir))
+    return address_space.range_locator(ranges).locate(Inputs(spark, data_dir).purchases)
+
+
 def audit_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects of the block table."""
     inputs = Inputs(spark, data_dir)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmap.operators import quality
 from spendmap.plans._workspace import land, new_workspace, replay_with_restart
 from spendmap.session import small_frame
 from spendmap.sources.inputs import Inputs
@@ -69,6 +70,12 @@ def scan_sequencefile(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pattern(spark, zone.pattern()).select("line")
 
 
+def reconcile_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the feed, then check every day folder against it for lost and surplus lines."""
+    lines = Inputs(spark, data_dir).purchase_lines
+    return quality.reconcile_landing(lines, land(lines, new_workspace(spark), SEQUENCE).read())
+
+
 def register_purchase_table(
     spark: SparkSession, data_dir: str, days: Sequence[str] = FIRST_WEEK
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmap.jobs import daily_tables
 from spendmap.jobs.quarantine import ValidatedFeed
-from spendmap.operators import geolocation, records
+from spendmap.operators import geolocation, records, repair
 from spendmap.plans._workspace import new_workspace
 from spendmap.sources import synthetic
 from spendmap.sources.inputs import Inputs
@@ -51,6 +51,11 @@ def validate_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.statuses()
 
 
+def repair_shifted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that validation would quarantine only for a comma in the product name."""
+    return repair.repair_shifted_lines(Inputs(spark, data_dir).purchase_lines.drop("received_at"))
+
+
 def enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed as a typed, located table partitioned by day."""
     inputs = Inputs(spark, data_dir)

@@ -15,10 +15,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Intermediate results in the shared folder go when the plans that use them do.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Landed files are small, and the default cost of 4 MB each would pack too few into a task.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Streams and iterations repeat their plans, which then keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendmap.session import as_struct, cached, empty_frame
-from spendmap.sources.files import Files, unique_name
+from spendmap.sources.files import Files
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -58,19 +58,17 @@ class DayTable:
         if self._files.exists(self._note("applied", batch)):
             return
         staged_note = self._note("staged", batch)
-        resuming = self._files.exists(staged_note)
-        if resuming:
+        if self._files.exists(staged_note):
             stage = self._files.read_note(staged_note)
         else:
-            stage = f"{self.folder}/_merges/rows/{unique_name()}"
+            stage = self._files.new_own_folder(f"{self.folder}/_merges/rows")
             with cached(changes):
                 days = [row.dt for row in changes.select("dt").distinct().collect()]
                 combine(self.read(days), changes).to(self.schema).write.parquet(stage)
             self._files.write_note(staged_note, stage)
         self.replace_days(self.spark.read.schema(self.schema).parquet(stage))
         self._files.move(staged_note, self._note("applied", batch))
-        if not resuming:
-            self._files.discard_own(stage)
+        self._files.discard_if_own(stage)
 
     def _note(self, state: str, batch: str) -> str:
         return f"{self.folder}/_merges/{state}/{batch}"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendmap.sources.catalog import quote_name
+from spendmap.sources.files import Files
 
 # Quotes are doubled, as other CSV tools expect, and spaces and line breaks are kept.
 _WRITE_OPTIONS = {
@@ -17,11 +18,12 @@ _WRITE_OPTIONS = {
 
 # A null is written as nothing and empty text as "". Spark's reader only keeps the two apart if
 # its null marker is some other text, so it is given one that no file holds.
-_READ_OPTIONS = _WRITE_OPTIONS | {"nullValue": "￿null￿", "multiLine": "true"}
+_READ_OPTIONS = _WRITE_OPTIONS | {"nullValue": "\uffffnull\uffff", "multiLine": "true"}
 
 
 def write_folder(rows: DataFrame, folder: str) -> None:
-    """Replace the contents of a folder with ``rows``."""
+    """Store ``rows`` in a folder that is new, empty or holds nothing but an earlier report."""
+    Files(rows.sparkSession, folder).require_only(folder, "part-")
     rows.write.options(**_WRITE_OPTIONS).csv(folder, mode="overwrite")
 
 
@@ -33,6 +35,6 @@ def read_folder(spark: SparkSession, folder: str, schema: str | StructType) -> D
 def rebuild_table(rows: DataFrame, table: str, location: str) -> DataFrame:
     """Drop a catalog table, create it anew at ``location`` with ``rows``, and return it."""
     spark = rows.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
     write_folder(rows, location)
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
     return spark.catalog.createTable(table, location, "csv", rows.schema, **_READ_OPTIONS)

@@ -47,8 +47,8 @@ def read_named_networks(spark: SparkSession, blocks_path: str, locations_path: s
 
 
 def write_range_file(ranges: DataFrame, folder: str) -> None:
-    """Export the range table in one total order. Every part starts with the header."""
-    blocks.sort_ranges(ranges).write.csv(folder, mode="overwrite", header=True)
+    """Export the range table to a new folder in one total order, each part with the header."""
+    blocks.sort_ranges(ranges).write.csv(folder, header=True)
 
 
 def read_range_file(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
@@ -76,4 +76,4 @@ def read_range_file(spark: SparkSession, path: str, numbered: bool = False) -> D
         F.monotonically_increasing_id().alias("read_as"),
     )
     order = ["file_name", "file_block_start", "read_as"]
-    return ranking.with_position(placed, [], order).select("pos", *fields)
+    return ranking.number_rows(placed, order).select("pos", *fields)

@@ -37,6 +37,7 @@ class Files:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     @property
     def is_local(self) -> bool:
@@ -103,6 +104,20 @@ class Files:
         finally:
             stream.close()
 
-    def discard_own(self, folder: str) -> None:
-        """Delete a working folder. Only for one that the caller has itself created in this run."""
-        self._fs.delete(self._path(folder), True)
+    def require_only(self, folder: str, prefix: str) -> None:
+        """Fail if a folder that is about to be overwritten holds anything but earlier output."""
+        for entry in self.glob(f"{folder}/*"):
+            if not entry.name.startswith(prefix):
+                raise FileExistsError(f"Will not replace {folder}, which holds {entry.name}.")
+
+    def new_own_folder(self, parent: str) -> str:
+        """The path for a working folder that has never existed before."""
+        folder = f"{parent}/{unique_name()}"
+        self._own_folders.add(folder)
+        return folder
+
+    def discard_if_own(self, folder: str) -> None:
+        """Delete a folder if it came from this object's ``new_own_folder``; leave any other."""
+        if folder in self._own_folders:
+            self._own_folders.remove(folder)
+            self._fs.delete(self._path(folder), True)

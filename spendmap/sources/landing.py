@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+import posixpath
 import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
@@ -24,14 +25,17 @@ from pyspark.sql import functions as F
 from spendmap.operators import records
 from spendmap.session import small_frame
 from spendmap.sources import line_files
-from spendmap.sources.files import Entry, Files, unique_name
+from spendmap.sources.files import Entry, Files
 from spendmap.sources.line_files import SEQUENCE, LineFormat
 
 UNDATED = "undated"
 ALL_FILES = f"{{[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9],{UNDATED}}}/*"
 
 BULK_LINES_PER_FILE = 2_000_000
-COMPACT_FILE_BYTES = 256 * 1024 * 1024
+COMPACT_FILE_BYTES = 128 * 1024 * 1024
+
+# A day with more than a core's share of the lines is split further, but not below this.
+_MIN_LINES_PER_TASK = 25_000
 
 Day = str | None
 
@@ -40,10 +44,13 @@ Day = str | None
 class _Staged:
     """New files waiting in a folder of their own, and the day to which each belongs."""
 
-    name: str
     folder: str
     days: Mapping[Entry, Day]
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.folder)
+
 
 class LandingZone:
     """Appends may run beside a backfill or a compaction, but those two not beside each other."""
@@ -124,37 +131,40 @@ class LandingZone:
         than its share. Leaving one line of room per task therefore makes the limit exact.
         """
         tasks = max(1, lines_per_file // 10)
-        share = lines_per_file - tasks + 1
         dated = records.with_event_day(lines.select("line"))
-        file_counts = {
-            day: 1 if count <= lines_per_file else math.ceil(count / share)
-            for day, count in _lines_per_day(dated).items()
-        }
+        counts = _lines_per_day(dated)
+        per_core = sum(counts.values()) / self.spark.sparkContext.defaultParallelism
+
+        def files_for(count: int) -> int:
+            to_fit = count / (lines_per_file - tasks + 1) if count > lines_per_file else 1
+            to_share_out = count / max(per_core, _MIN_LINES_PER_TASK)
+            return math.ceil(max(to_fit, to_share_out))
+
+        file_counts = {day: files_for(count) for day, count in counts.items()}
         return self._stage(dated.coalesce(tasks), file_counts)
 
     def _stage(self, dated: DataFrame, file_counts: Mapping[Day, int]) -> _Staged:
         """Write all days in one shuffle, with one task per file, however large a day is."""
-        name = unique_name()
-        folder = f"{self._work}/staging/{name}"
+        folder = self._files.new_own_folder(f"{self._work}/staging")
         day_of_part: list[Day] = []
         layout = []
         for day, count in file_counts.items():
             layout.append((day, len(day_of_part), count))
             day_of_part += [day] * count
         if not layout:
-            return _Staged(name, folder, {})
+            return _Staged(folder, {})
 
         parts = small_frame(self.spark, layout, "day string, first_part int, parts int")
         turn = F.monotonically_increasing_id() % F.col("parts")
         dealt = (
-            dated.join(parts, F.col("dt").eqNullSafe(F.col("day")))
+            dated.join(F.broadcast(parts), F.col("dt").eqNullSafe(F.col("day")))
             # Sorted in full, so that a repeated task deals every line to the same file again.
             .sortWithinPartitions("first_part", "line")
             .withColumn("part", (F.col("first_part") + turn).cast("int"))
         )
         self.line_format.write(dealt.repartitionById(len(day_of_part), "part"), folder)
         written = [file for file in self._files.glob(f"{folder}/part-*") if file.size]
-        return _Staged(name, folder, {file: day_of_part[_part_number(file)] for file in written})
+        return _Staged(folder, {file: day_of_part[_part_number(file)] for file in written})
 
     def _count_lines(self, staged: _Staged) -> dict[Day, int]:
         lines = line_files.read_files(self.spark, list(staged.days), self.line_format)
@@ -179,7 +189,7 @@ class LandingZone:
         ]
         self._files.write_note(self._journal(kind, "pending", name), json.dumps(retire + publish))
         self._finish(kind, name)
-        self._files.discard_own(staged.folder)
+        self._files.discard_if_own(staged.folder)
 
     def _finish_pending(self, kind: str) -> None:
         for entry in self._files.glob(self._journal(kind, "pending", "*")):

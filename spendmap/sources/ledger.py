@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ class Ledger:
 
     def has(self, step: int) -> bool:
         """Whether a step is committed."""
-        return self._files.exists(f"{self.folder}/commits/{step}")
+        return self._files.exists(self._note(step))
 
     def last_step(self) -> int | None:
         """The latest committed step, if there is one."""
@@ -39,14 +41,20 @@ class Ledger:
     ) -> None:
         """Add rows to the log and replace the snapshot, as one change."""
         if log is not None:
-            log.write.parquet(self._path("log", step), mode="overwrite")
-        if snapshot is not None:
-            snapshot.write.parquet(self._path("snapshot", step), mode="overwrite")
-        self._files.write_note(f"{self.folder}/commits/{step}")
-        if snapshot is not None:
-            self._own_snapshots.append(self._path("snapshot", step))
+            log.write.parquet(f"{self.folder}/log/step={step}", mode="overwrite")
+        if snapshot is None:
+            self._files.write_note(self._note(step))
+            return
+        folder = self._files.new_own_folder(f"{self.folder}/snapshots")
+        try:
+            snapshot.write.parquet(folder)
+            self._files.write_note(self._note(step), posixpath.basename(folder))
+        finally:
+            if not self.has(step):
+                self._files.discard_if_own(folder)
+        self._own_snapshots.append(folder)
         if len(self._own_snapshots) > SNAPSHOTS_KEPT:
-            self._files.discard_own(self._own_snapshots.pop(0))
+            self._files.discard_if_own(self._own_snapshots.pop(0))
 
     def log(self, schema: str, as_of: int | None = None) -> DataFrame:
         """The rows logged up to a committed step, by default the latest."""
@@ -61,7 +69,8 @@ class Ledger:
         step = self.last_step() if as_of is None else as_of
         if step is None or not self.has(step):
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._path("snapshot", step))
+        name = self._files.read_note(self._note(step))
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/snapshots/{name}")
 
-    def _path(self, table: str, step: int) -> str:
-        return f"{self.folder}/{table}/step={step}"
+    def _note(self, step: int) -> str:
+        return f"{self.folder}/commits/{step}"

@@ -96,6 +96,8 @@ class PurchaseTable:
     def _storage(self) -> str:
         if not isinstance(self.zone.line_format, SequenceFiles):
             return r"USING text OPTIONS (lineSep '\n')"
+        if self._spark.conf.get("spark.sql.catalogImplementation") != "hive":
+            raise RuntimeError("A table over SequenceFiles needs a session with Hive support.")
         return (
             "ROW FORMAT SERDE 'org.apache.hadoop.hive.serde2.lazy.LazySimpleSerDe' "
             "WITH SERDEPROPERTIES ('serialization.last.column.takes.rest' = 'true') "

@@ -52,5 +52,5 @@ def generate_purchases(
 
 def _numbered_senders(networks: DataFrame) -> DataFrame:
     hosts = blocks.with_cidr_bounds(networks.select("network").where(ipv4.is_block("network")))
-    numbered = ranking.with_position(hosts.select("host_low_num"), [], ["host_low_num"])
+    numbered = ranking.number_rows(hosts.select("host_low_num"), ["host_low_num"])
     return numbered.select("pos", ipv4.address_text("host_low_num").alias("client_ip"))

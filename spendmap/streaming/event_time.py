@@ -18,6 +18,7 @@ from spendmap.functions import money, times
 from spendmap.functions.times import DAY, HOUR, MINUTE
 from spendmap.operators import records
 from spendmap.operators.clients import VISIT_GAP
+from spendmap.operators.derived import with_required
 from spendmap.session import empty_frame
 from spendmap.sources.day_table import DayTable
 from spendmap.sources.ledger import Ledger
@@ -36,7 +37,7 @@ def is_timely(datetime_text: Column) -> Column:
 def timely_purchases(feed: DataFrame) -> DataFrame:
     """The timely lines as purchases, with their time in a watermarked ``event_time`` read as UTC."""
     event_time = F.when(is_timely(F.col("datetime")), times.parse_instant())
-    timely = records.with_required(records.parse_purchases(feed), "event_time", event_time)
+    timely = with_required(records.parse_purchases(feed), "event_time", event_time)
     return timely.withWatermark("event_time", f"{MAX_EARLY + MAX_LATE + 1} seconds")
 
 

@@ -89,11 +89,11 @@ NETWORK_LINES = [
     ",,,,,",
     "#9.0.0.0/8,1,,,0,0",
     NETWORK_HEADER,
-    "﻿" + NETWORK_HEADER,
+    "\ufeff" + NETWORK_HEADER,
 ]
 COUNTRY_HEADER = "geoname_id,locale_code,continent_code,continent_name,iso_code,country_name"
 COUNTRY_LINES = [
-    "﻿" + COUNTRY_HEADER,
+    "\ufeff" + COUNTRY_HEADER,
     "1,en,EU,Europe,AL,Alba",
     '2,en,EU,Europe,FI,"The ""Free"", Isles"',
     '2,en,EU,Europe,FI,"Free Isles"',
@@ -105,7 +105,7 @@ COUNTRY_LINES = [
     "6,en,EU",
     "",
     COUNTRY_HEADER,
-    "﻿" + COUNTRY_HEADER,
+    "\ufeff" + COUNTRY_HEADER,
 ]
 
 

@@ -64,7 +64,7 @@ def test_the_id_rule_finds_the_narrowest_block(spark, either_join, tangled_block
     addresses = edge_addresses + [0x0A010203] * 1000
     expected = bag((dotted(address), search(ranges, address)) for address in addresses)
     from_blocks = geolocation.geo_id_locator(networks)
-    from_range_table = geolocation.range_locator(blocks.ip_ranges(networks))
+    from_range_table = address_space.range_locator(blocks.ip_ranges(networks))
     assert from_blocks.index.cells.is_small == (either_join == "broadcast")
     assert bag(from_blocks.locate(clients(spark, addresses))) == expected
     assert bag(from_range_table.locate(clients(spark, addresses))) == expected
@@ -78,6 +78,14 @@ def test_the_name_rule_passes_block_ends_on(spark, either_join, tangled_blocks,
     assert bag(by_name.locate(clients(spark, edge_addresses))) == bag(expected)
 
 
+def test_a_range_file_may_hold_ranges_that_are_no_blocks(spark):
+    ranges = [(3, 3, 1), (4, 1000, 2), (1002, 2**31 + 5, 3)]
+    table = small_frame(spark, ranges, "low_num bigint, high_num bigint, geoname_id bigint")
+    addresses = [*range(1100), 2**31 + 5, 2**31 + 6]
+    located = address_space.range_locator(table).locate(clients(spark, addresses))
+    assert bag(located) == bag((dotted(address), search(ranges, address)) for address in addresses)
+
+
 def test_purchases_are_located_by_hash_joins_without_a_shuffle(sample, capsys):
     located = geolocation.geo_id_locator(sample.networks).locate(sample.purchases).select("geo_id")
     located.collect()

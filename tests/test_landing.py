@@ -1,9 +1,13 @@
 """The landing zone and the purchase table over it, including stops at the worst moments."""
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 
+from spendmap.operators import quality
 from spendmap.sources.files import Files, unique_name
 from spendmap.sources.landing import LandingZone
 from spendmap.sources.line_files import FORMATS, TEXT, TextFiles, read_pattern
@@ -130,6 +134,15 @@ def test_compaction_replaces_nothing_if_lines_go_missing(text_zone, lines, monke
     assert text_zone.files_by_day() == before
 
 
+def test_reconciling_finds_lost_doubled_and_misfiled_lines(text_zone, lines, tmp_path):
+    text_zone.backfill(lines.where("line NOT IN ('no date', 'x,2,2017-09-31')"))
+    # Made-up damage: a second empty line, and a dated line in the wrong folder.
+    (tmp_path / "events/undated/stray.txt").write_text("\nx,2,2017-09-31\n")
+    assert bag(quality.reconcile_landing(lines, text_zone.read())) == bag(
+        [("2017-10-01", 2, 2, 0, 0), ("2017-09-31", 1, 0, 1, 0), (None, 2, 3, 1, 2)]
+    )
+
+
 def test_the_purchase_table_shows_attached_days_and_owns_no_files(spark, text_zone, lines):
     text_zone.backfill(lines)
     landed = text_zone.files_by_day()
@@ -163,3 +176,21 @@ def test_new_days_are_attached_once_and_impossible_ones_never(text_zone, lines):
     assert bag(table.attach_new_days()) == bag([("2017-10-01", "added", 2), rejected])
     text_zone.append(lines, "late")
     assert bag(table.attach_new_days()) == bag([("2017-10-01", "known", 4), rejected])
+
+
+def test_a_session_with_hive_support_declares_the_table_over_sequence_files(spark, lines, tmp_path):
+    """The catalog kind is fixed per process, so the command runs in one of its own."""
+    zone = LandingZone(spark, str(tmp_path / "events"))
+    zone.backfill(lines)
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": "--conf spark.sql.catalogImplementation=hive pyspark-shell",
+    }
+    command = [sys.executable, "-m", "spendmap", "attach", zone.root, "--database", "shop"]
+    done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=300)
+    assert done.stdout.decode().splitlines() == ["2017-09-31 rejected 0", "2017-10-01 added 2"]
+
+
+def test_other_sessions_refuse_a_table_over_sequence_files(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="Hive support"):
+        PurchaseTable(LandingZone(spark, str(tmp_path / "events")), "shop").declare()

@@ -44,7 +44,7 @@ def test_running_totals_continue_across_slices(weighted, weighted_rows, many_par
 def test_copies_are_spread_out_and_take_consecutive_positions(spark, many_partitions):
     copies = spark.range(4000, numPartitions=8).select(F.lit("same").alias("text"))
     assert largest_partition(ranking.slice_in_order(copies, ["text"])) <= 1000
-    positions = ranking.with_position(copies, [], ["text"])
+    positions = ranking.number_rows(copies, ["text"])
     assert sorted(row.pos for row in positions.collect()) == list(range(1, 4001))
 
 

@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from spendmap.jobs.quarantine import ValidatedFeed
-from spendmap.operators import records
+from spendmap.operators import records, repair
+from spendmap.plans import records as jobs
 from spendmap.schemas import NUMBERED_LINES
 from spendmap.session import small_frame
 from spendmap.sources.inputs import Inputs
 from spendmap.sources.synthetic import generate_purchases
 from spendmap.streaming.feeds import text_feed
-from tests.support import bag, column_of, line, networks_of
+from tests.support import bag, column_of, line, networks_of, purchase, purchases_of
 
 WEEK = datetime(2017, 10, 1), datetime(2017, 10, 8)
 
@@ -65,6 +66,29 @@ def test_every_line_ends_in_one_output_also_after_a_rerun(spark, tmp_path):
     assert outputs.quarantined().isEmpty()
 
 
+def test_only_lines_broken_by_a_comma_in_the_name_are_repaired(spark):
+    names = ['"pen, large"', "a,b,c", "issue 2017-10-04,5", ","]
+    hopeless = [line(), line() + ",extra", line(product="a,b", price="x"), "a,b,c,d,e,f", ""]
+    hopeless += [line(product="a,b", client="junk"), line(category="a,b")]
+    lines = column_of(spark, [line(product=name) + ",retry" for name in names] + hopeless)
+    expected = [purchase(product=name)[:5] for name in names]
+    assert repair.repair_shifted_lines(lines).collect() == expected
+
+
+def test_repair_recovers_the_samples_names_with_commas(spark, sample_dir):
+    repaired = jobs.repair_shifted_lines(spark, sample_dir).collect()
+    statuses = dict(jobs.validate_purchase_lines(spark, sample_dir).collect())
+    assert repaired
+    assert all("," in row.product and statuses[row.line_no] != "ok" for row in repaired)
+
+
+def test_stray_spellings_point_to_the_most_frequent_one(spark):
+    strays = ["Décor", " décor ", "de\u0301cor", "toys"]
+    categories = [*strays, "décor", "décor", "Toys", "decor", "", None]
+    found = repair.category_spellings(purchases_of(spark, [purchase(category=c) for c in categories]))
+    assert bag(found) == bag(zip(strays, ["décor"] * 3 + ["Toys"], [1] * 4, strict=True))
+
+
 def test_generated_purchases_are_even_and_survive_the_wire_format(spark):
     networks = networks_of(spark, [("10.0.0.9/24", 1), ("192.0.2.8/31", 2), ("junk", 3)])
     generated = generate_purchases(networks, 8000, *WEEK)

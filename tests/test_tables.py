@@ -50,9 +50,18 @@ def test_a_report_table_is_plain_text_and_is_replaced_by_a_rerun(spark, warehous
     assert "".join(file.read_text() for file in data_files(tmp_path / "report")) == "pens,3\n"
 
 
+def test_other_peoples_files_are_neither_overwritten_nor_discarded(spark, warehouse, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report/notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        warehouse.rebuild("report", spark.range(1))
+    Files(spark, str(tmp_path)).discard_if_own(str(tmp_path / "report"))
+    assert (tmp_path / "report/notes.txt").read_text() == "keep"
+
+
 def test_loading_a_dimension_keeps_earlier_rows(warehouse, tmp_path):
     csv = tmp_path / "locations.csv"
-    csv.write_text(f'﻿{COUNTRY_HEADER}\r\n7,en,NA,,,"Isles, ""Free"""\r\n', encoding="utf-8")
+    csv.write_text(f'\ufeff{COUNTRY_HEADER}\r\n7,en,NA,,,"Isles, ""Free"""\r\n', encoding="utf-8")
     warehouse.load_countries(str(csv))
     loaded = warehouse.load_countries(str(csv))
     assert loaded.collect() == [(7, "en", "NA", None, None, 'Isles, "Free"')] * 2
@@ -158,7 +167,8 @@ def test_a_ledger_hides_unfinished_steps_and_prunes_only_its_own(spark, tmp_path
     assert book.snapshot("id bigint").collect() == [(1,)]
     commit(book, 2)
     assert sorted(book.log("id bigint").collect()) == [(0,), (1,), (2,)]
-    assert {folder.name for folder in tmp_path.glob("snapshot/*")} == {"step=0", "step=2"}
+    left = spark.read.parquet(*map(str, tmp_path.glob("snapshots/*")))
+    assert sorted(left.collect()) == [(0,), (2,)]
 
 
 def test_the_block_history_resumes_and_ignores_repeats(spark, awkward_dir, tmp_path, monkeypatch):
@@ -166,7 +176,7 @@ def test_the_block_history_resumes_and_ignores_repeats(spark, awkward_dir, tmp_p
     unbroken, stopped = (BlockHistory(spark, str(tmp_path / name)) for name in "ab")
     unbroken.catch_up(releases)
     with monkeypatch.context() as patch, pytest.raises(PlannedStop):
-        stop_at_call(patch, Files, "write_note", lambda path: path.endswith("20171004"))
+        stop_at_call(patch, Files, "write_note", lambda path, _: path.endswith("20171004"))
         stopped.catch_up(releases)
     for _ in range(2):
         stopped.catch_up(releases)
