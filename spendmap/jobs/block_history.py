@@ -15,7 +15,7 @@ _PERIODS = "network string, valid_from date, valid_to date, geo_id bigint"
 
 
 class BlockHistory:
-    """A slowly changing dimension. A merge appends closed periods and rewrites only the open ones."""
+    """A slowly changing dimension. A merge appends closed periods and rewrites only open ones."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._ledger = Ledger(spark, folder)

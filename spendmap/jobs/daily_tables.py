@@ -16,7 +16,7 @@ from spendmap.streaming.job import StreamJob, batch_name
 
 
 def store_days(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the days that ``rows`` hold in the table at ``folder``, and return the whole table."""
+    """Replace the days that ``rows`` hold in the table at ``folder``, and return all of it."""
     table = DayTable(rows.sparkSession, folder, rows.schema.toNullable())
     table.replace_days(rows)
     return table.read()

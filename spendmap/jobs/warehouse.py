@@ -69,9 +69,12 @@ class Warehouse:
 
     def rebuild_ip_ranges(self, networks: DataFrame) -> DataFrame:
         """Recreate the table of numeric ranges, each of its files in address order."""
-        return self.rebuild("ip_ranges", blocks.sort_ranges_within_files(blocks.ip_ranges(networks)))
+        ranges = blocks.ip_ranges(networks)
+        return self.rebuild("ip_ranges", blocks.sort_ranges_within_files(ranges))
 
-    def rebuild_reports(self, purchases: DataFrame, ranges: DataFrame, countries: DataFrame) -> None:
+    def rebuild_reports(
+        self, purchases: DataFrame, ranges: DataFrame, countries: DataFrame
+    ) -> None:
         """Recreate the three ``REPORT_TABLES``."""
         by_id = address_space.range_locator(ranges)
         self.rebuild("top_categories", reports.top_categories(purchases))

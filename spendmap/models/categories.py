@@ -93,5 +93,6 @@ def _winners(votes: DataFrame, keys: list[str]) -> DataFrame:
     order = [F.desc("votes"), "category"]
     known = votes.dropna(subset=keys) if keys else votes
     totals = known.groupBy(*keys, "category").agg(F.sum("votes").alias("votes"))
-    best = ranking.top_k_per_group(totals, keys, order, 1) if keys else ranking.top_k(totals, order, 1)
-    return best.select(*keys, "category")
+    if not keys:
+        return ranking.top_k(totals, order, 1).select("category")
+    return ranking.top_k_per_group(totals, keys, order, 1).select(*keys, "category")

@@ -38,12 +38,13 @@ def forecast_demand(purchases: DataFrame, day: date, k: int = reports.REPORT_SIZ
         F.sum("cnt").alias("cnt"), F.sum(in_last_week).alias("last_week")
     )
     weights = F.posexplode(F.lit(_hour_weights(_pooled_counts(history)).tolist()))
+    hour = F.col("hour").cast("bigint") + first_hour
     return (
         reports.rank_categories(levels, k)
         .select("category", "last_week", weights.alias("hour", "weight"))
         .select(
             "category",
-            times.from_seconds((F.col("hour").cast("bigint") + first_hour) * HOUR).alias("hour_start"),
+            times.from_seconds(hour * HOUR).alias("hour_start"),
             (F.col("last_week") * F.col("weight")).alias("forecast"),
         )
     )

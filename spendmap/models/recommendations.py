@@ -61,17 +61,20 @@ def with_hits(recommendations: DataFrame, later_purchases: DataFrame) -> DataFra
     """Add ``hit``: whether the client went on to buy the recommended product."""
     choices = with_required(later_purchases, "choice", F.struct(*_CHOICE))
     hits = choices.select("choice.*").distinct().withColumn("hit", F.lit(True))
-    judged = recommendations.join(hits, _CHOICE, "left").fillna(False, ["hit"])
-    return judged.select(*recommendations.columns, "hit")
+    marked = recommendations.join(hits, _CHOICE, "left").fillna(False, ["hit"])
+    return marked.select(*recommendations.columns, "hit")
 
 
 def _shelved_products(bought: DataFrame) -> DataFrame:
     """Each product's place and share of buyers, in its category and, as ``id``, overall."""
     buyers = bought.groupBy(*_PRODUCT).agg(F.count("*").alias("buyers"))
-    overall = ranking.number_rows(buyers, [F.desc("buyers"), *_PRODUCT]).withColumnRenamed("pos", "id")
+    numbered = ranking.number_rows(buyers, [F.desc("buyers"), *_PRODUCT])
+    overall = numbered.withColumnRenamed("pos", "id")
     all_buyers = overall.agg(F.sum("buyers")).collect()[0][0]
     shelves = overall.groupBy("category").agg(F.min("id").alias("category_shelf"))
-    ranked = ranking.with_running_totals(overall, ["category"], ["id"], place=F.lit(1), buyers="buyers")
+    ranked = ranking.with_running_totals(
+        overall, ["category"], ["id"], place=F.lit(1), buyers="buyers"
+    )
     return ranked.join(shelves, "category").select(
         *_PRODUCT,
         "id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmap.functions import ipv4
@@ -21,7 +21,7 @@ def label_runs(labelled_blocks: DataFrame, label: ColumnOrName) -> DataFrame:
     index = BlockIndex.build(labelled_blocks, label)
     origin = labelled_blocks.sparkSession.range(1, numPartitions=1)
     edges = (
-        labelled_blocks.select(F.explode(F.array("low_num", F.col("high_num") + 1)).alias("low_num"))
+        labelled_blocks.selectExpr("explode(array(low_num, high_num + 1)) AS low_num")
         .union(origin)
         .where(F.col("low_num") < ipv4.ADDRESS_COUNT)
         .distinct()
@@ -56,7 +56,9 @@ def to_cidr_blocks(ranges: DataFrame) -> DataFrame:
     def is_right_sibling(start: Column) -> Column:
         return start.bitwiseAND(size) != 0
 
-    unmerged = F.array(F.when(is_right_sibling(first), first), F.when(~is_right_sibling(last), last))
+    unmerged = F.array(
+        F.when(is_right_sibling(first), first), F.when(~is_right_sibling(last), last)
+    )
     return (
         ranges.withColumn("prefix_len", F.explode(F.sequence(F.lit(0), F.lit(ipv4.ADDRESS_BITS))))
         .where(first <= last)
@@ -76,7 +78,7 @@ def range_locator(ranges: DataFrame) -> Locator:
 
 
 def aggregate_blocks(networks: DataFrame) -> DataFrame:
-    """The fewest disjoint CIDR blocks that give every address the same geo id as ``networks`` do."""
+    """The fewest disjoint blocks that give every address the same geo id as ``networks`` do."""
     return to_cidr_blocks(flatten_ranges(networks)).select(
         ipv4.block_text("low_num", "prefix_len").alias("network"),
         "geo_id",
@@ -91,12 +93,7 @@ def uncovered_ranges(purchases: DataFrame, networks: DataFrame) -> DataFrame:
         "low_num", "high_num", F.col("low_num").alias("gap")
     )
     index = BlockIndex.build(to_cidr_blocks(gaps), "gap")
-    lost = (
-        index.attach_to_totals(geolocation.address_number_totals(purchases), "ip_num", "gap")
-        .groupBy("gap")
-        .agg(
-            F.sum("cnt").alias("cnt"), F.count("*").alias("addresses"), F.sum("cents").alias("cents")
-        )
-    )
+    placed = index.attach_to_totals(geolocation.address_number_totals(purchases), "ip_num", "gap")
+    lost = geolocation.roll_up_addresses(placed, "gap")
     report = gaps.join(lost, "gap", "left").fillna(0, ["cnt", "addresses"]).drop("gap")
     return geolocation.as_spend(report)

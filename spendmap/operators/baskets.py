@@ -65,7 +65,7 @@ def bought_together(
 
 
 def _count_pairs(baskets: DataFrame, width: int, cells_per_band: int) -> DataFrame:
-    """How many of the ascending ``items`` lists hold each ``pos_a < pos_b``, all below ``width``."""
+    """How many of the sorted ``items`` lists hold each ``pos_a < pos_b``, all below ``width``."""
     height = min(width, max(1, cells_per_band // width))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

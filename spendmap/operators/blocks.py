@@ -17,7 +17,7 @@ def best_geo_id() -> Column:
 
 
 def resolve_geo_ids(networks: DataFrame) -> DataFrame:
-    """Reduce the three location ids to the best one, as ``geo_id``; blocks with none are left out."""
+    """Reduce the three location ids to the best one, as ``geo_id``; blocks with none drop out."""
     resolved = networks.withColumn("geo_id", best_geo_id()).drop(*GEO_ID_FIELDS)
     return resolved.where(F.col("geo_id").isNotNull())
 
@@ -31,7 +31,7 @@ def name_networks(networks: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def with_numeric_bounds(rows: DataFrame, block: str = "network") -> DataFrame:
-    """Add ``prefix_len`` and the inclusive ``low_num`` and ``high_num``; null for invalid blocks."""
+    """Add ``prefix_len`` and the inclusive ``low_num`` and ``high_num``; null if invalid."""
     parsed = with_derived(rows, "_address", ipv4.block_address(block))
     length = F.when(F.col("_address").isNotNull(), F.substring_index(block, "/", -1).cast("int"))
     bounds = {

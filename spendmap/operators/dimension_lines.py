@@ -46,7 +46,7 @@ def block_labels(lines: DataFrame, header: str | None) -> DataFrame:
 
 
 def location_labels(lines: DataFrame, header: str | None) -> DataFrame:
-    """``geoname_id`` and the name as ``label``, both as text, of a location file's complete lines."""
+    """``geoname_id`` and the name as ``label``, as text, of a location file's complete lines."""
     return _labels(lines, header, id_field=0, label_field=FIELDS_PER_LINE - 1)
 
 

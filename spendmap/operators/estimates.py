@@ -41,7 +41,7 @@ def daily_client_sketches(purchases: DataFrame) -> DataFrame:
 
 
 def rolling_clients(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """Distinct clients of each sketched day, and of the ``days`` ending on it, from sketches alone."""
+    """Distinct clients of each sketched day and of the ``days`` ending on it, from sketches."""
     age = F.col("age")
     own_day = F.max(F.when(age == 0, F.hll_sketch_estimate("sketch")))
     period = F.hll_sketch_estimate(F.hll_union_agg("sketch"))

@@ -41,7 +41,9 @@ def daily_top_countries(
     return as_spend(leaders.select("dt", "geo_id", "country_name", "cents", "pos"))
 
 
-def top_products_by_country(purchases: DataFrame, by_id: Locator, k: int = REPORT_SIZE) -> DataFrame:
+def top_products_by_country(
+    purchases: DataFrame, by_id: Locator, k: int = REPORT_SIZE
+) -> DataFrame:
     """The most frequently purchased products of every geo id."""
     located = by_id.locate(records.of_products(purchases))
     counts = located.groupBy("geo_id", "category", "product").agg(F.count("*").alias("cnt"))
@@ -49,7 +51,7 @@ def top_products_by_country(purchases: DataFrame, by_id: Locator, k: int = REPOR
 
 
 def category_mix(purchases: DataFrame, by_id: Locator) -> DataFrame:
-    """Each category's ``share`` of a country's purchases, and its ``lift`` over the share overall."""
+    """Each category's ``share`` of a country's purchases, and its ``lift`` over that overall."""
     located = by_id.locate(purchases.where(F.col("category").isNotNull()))
     counts = materialize(located.groupBy("geo_id", "category").agg(F.count("*").alias("cnt")))
     overall = counts.agg(F.sum("cnt")).collect()[0][0]
@@ -66,17 +68,12 @@ def category_mix(purchases: DataFrame, by_id: Locator) -> DataFrame:
 
 def top_networks(purchases: DataFrame, networks: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     """Each geo id's highest-spending blocks. A purchase belongs to the block that located it."""
-    index = BlockIndex.build(
-        blocks.located_blocks(networks),
-        F.struct("geo_id", "low_num", "prefix_len"),
-    )
+    block = ["geo_id", "low_num", "prefix_len"]
+    index = BlockIndex.build(blocks.located_blocks(networks), F.struct(*block))
+    located = index.attach_to_totals(geolocation.address_number_totals(purchases), "ip_num", "hit")
+    matched = located.where(F.col("hit").isNotNull()).select("hit.*", "cnt", "cents")
     per_block = (
-        index.attach_to_totals(geolocation.address_number_totals(purchases), "ip_num", "match")
-        .where(F.col("match").isNotNull())
-        .groupBy("match.geo_id", "match.low_num", "match.prefix_len")
-        .agg(
-            F.sum("cnt").alias("cnt"), F.count("*").alias("addresses"), F.sum("cents").alias("cents")
-        )
+        geolocation.roll_up_addresses(matched, *block)
         .withColumn("block", ipv4.block_text("low_num", "prefix_len"))
         .select("geo_id", "block", "cnt", "addresses", "cents")
     )

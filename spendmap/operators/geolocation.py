@@ -91,6 +91,13 @@ def roll_up(totals: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def roll_up_addresses(totals: DataFrame, *keys: str) -> DataFrame:
+    """``roll_up`` for one row per address, which also counts the ``addresses``."""
+    return totals.groupBy(*keys).agg(
+        F.sum("cnt").alias("cnt"), F.count("*").alias("addresses"), F.sum("cents").alias("cents")
+    )
+
+
 def as_spend(totals: DataFrame, name: str = "spend") -> DataFrame:
     """Turn the exact ``cents`` column into the double that reports show, in the same place."""
     return totals.withColumn("cents", money.amount("cents")).withColumnRenamed("cents", name)

@@ -65,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). They never add edges, and even a long chain takes only a
     logarithmic number of passes to become a star around its smallest node.
     """
-    ordered = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    ordered = edges.select(F.greatest("src", "dst"), F.least("src", "dst")).toDF("high", "low")
     stars = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
     is_small = fits_broadcast(stars)
 

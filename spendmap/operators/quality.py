@@ -82,7 +82,8 @@ def midnight_rankings(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
 
     ``midnight_pos`` is null for a category that such a report would have left out.
     """
-    timed = with_required(records.parse_purchases(lines), "event_date", times.parse_time().cast("date"))
+    event_date = times.parse_time().cast("date")
+    timed = with_required(records.parse_purchases(lines), "event_date", event_date)
     in_time = F.col("received_at").cast("date") <= F.col("event_date")
     counts = (
         timed.where(F.col("category").isNotNull())
@@ -95,7 +96,7 @@ def midnight_rankings(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
         seen = counts.where(F.col(count) > 0)
         return ranking.top_k_per_group(seen, ["event_date"], [F.desc(count), "category"], k)
 
-    early = leaders("midnight_cnt").select("event_date", "category", F.col("pos").alias("midnight_pos"))
+    early = leaders("midnight_cnt").selectExpr("event_date", "category", "pos AS midnight_pos")
     compared = leaders("cnt").join(early, ["event_date", "category"], "left")
     return compared.select("event_date", "category", "cnt", "pos", "midnight_cnt", "midnight_pos")
 

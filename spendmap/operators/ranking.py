@@ -63,7 +63,7 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
 def with_running_totals(
     rows: DataFrame, group: Sequence[str], order: Order, **weights: ColumnOrName
 ) -> DataFrame:
-    """For each named weight add ``running_<name>``, up to this row, and its group's ``total_<name>``.
+    """For each named weight add ``running_<name>``, up to the row, and a group ``total_<name>``.
 
     The rows are cut into even, consecutive slices, and each slice sums its own rows. Only the
     first and last group of a slice can continue elsewhere, so the corrections that are

@@ -69,7 +69,9 @@ def top_countries(
     return rank_geo_ids(totals, countries, k).drop("geo_id")
 
 
-def top_countries_by_name(purchases: DataFrame, by_name: Locator, k: int = REPORT_SIZE) -> DataFrame:
+def top_countries_by_name(
+    purchases: DataFrame, by_name: Locator, k: int = REPORT_SIZE
+) -> DataFrame:
     """The highest-spending countries by the name rule. All misses compete as the empty name."""
     totals = totals_by_place(purchases, by_name).select("country", "cents")
     return geolocation.as_spend(ranking.top_k(totals, [F.desc("cents"), "country"], k), "value")

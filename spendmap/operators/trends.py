@@ -83,7 +83,7 @@ def hourly_trend(purchases: DataFrame) -> DataFrame:
 
 
 def demand_spikes(purchases: DataFrame, min_count: int = 10, factor: int = 4) -> DataFrame:
-    """The hours in which a category sold over ``factor`` times its hourly mean of the day before."""
+    """The hours in which a category sold over ``factor`` times its mean of the 24 hours before."""
     day_before = Window.partitionBy("category").orderBy("hour").rangeBetween(-HOURS_PER_DAY, -1)
     count, previous = F.col("cnt"), F.col("previous_cnt")
     hour_start = times.from_seconds(F.col("hour") * HOUR)

@@ -18,7 +18,7 @@ def approx_clients_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a client sketch per day and category, and estimate daily and weekly clients from them."""
+    """Store a sketch per day and category, and estimate daily and weekly clients from them."""
     sketches = estimates.daily_client_sketches(Inputs(spark, data_dir).purchases)
     stored = daily_tables.store_days(sketches, new_workspace(spark).path("client_sketches"))
     return estimates.rolling_clients(stored)

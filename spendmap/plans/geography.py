@@ -65,7 +65,9 @@ def daily_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's ten highest-spending countries in a table partitioned by day."""
     inputs, folder = Inputs(spark, data_dir), new_workspace(spark).path("daily_top_countries")
     by_id = geo_id_locator(inputs.networks)
-    return daily_tables.refresh_daily_top_countries(inputs.purchases, by_id, inputs.countries, folder)
+    return daily_tables.refresh_daily_top_countries(
+        inputs.purchases, by_id, inputs.countries, folder
+    )
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

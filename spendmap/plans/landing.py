@@ -40,7 +40,8 @@ def stream_route_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into day folders of text, and count the lines that reach each folder."""
     workspace = new_workspace(spark)
     job = LandFeed(LandingZone(spark, workspace.path("events"), TEXT), workspace.path("landing"))
-    return _count_by_day(replay_with_restart(Inputs(spark, data_dir).purchase_lines, workspace, job))
+    landed = replay_with_restart(Inputs(spark, data_dir).purchase_lines, workspace, job)
+    return _count_by_day(landed)
 
 
 def stream_roll_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,9 @@ def stream_roll_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_and_scan_month(spark: SparkSession, data_dir: str, month: str = "2017/10") -> DataFrame:
+def backfill_and_scan_month(
+    spark: SparkSession, data_dir: str, month: str = "2017/10"
+) -> DataFrame:
     """Backfill the feed into day folders of SequenceFiles, and read one month back by pattern."""
     zone = land(Inputs(spark, data_dir).purchase_lines, new_workspace(spark), SEQUENCE)
     return zone.read(f"{month}/*/*")

@@ -107,7 +107,7 @@ def export_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the feed's top categories to a database table, then replace them with the purchases'."""
+    """Publish the feed's top categories to a database, then replace them with the purchases'."""
     database, table = Database.configured(spark), "categories" + new_workspace(spark).suffix
     for report in _category_reports(Inputs(spark, data_dir)):
         database.replace(report, table)

@@ -41,5 +41,7 @@ def statement_for(job: str) -> str:
 
 def _statements(folder: Traversable) -> dict[str, Traversable]:
     return {
-        file.name.removesuffix(".sql"): file for file in folder.iterdir() if file.name.endswith(".sql")
+        file.name.removesuffix(".sql"): file
+        for file in folder.iterdir()
+        if file.name.endswith(".sql")
     }

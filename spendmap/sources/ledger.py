@@ -15,7 +15,7 @@ SNAPSHOTS_KEPT = 10
 
 
 class Ledger:
-    """Two Parquet tables that change together: a *log* that grows and a *snapshot* that is replaced.
+    """Two Parquet tables that change together: a growing *log* and a replaceable *snapshot*.
 
     A step writes folders of its own and then a commit note. Readers ignore steps without a note,
     so a step that stops half-way is invisible and can simply be run again. One writer at a time.

@@ -89,7 +89,9 @@ SEQUENCE = SequenceFiles()
 FORMATS: dict[str, LineFormat] = {"sequence": SEQUENCE, "text": TEXT}
 
 
-def read_pattern(spark: SparkSession, pattern: str, line_format: LineFormat = SEQUENCE) -> DataFrame:
+def read_pattern(
+    spark: SparkSession, pattern: str, line_format: LineFormat = SEQUENCE
+) -> DataFrame:
     """``path`` and ``line`` of every line in the files that match; no other file is opened."""
     files = Files(spark, pattern).glob(pattern)
     if not files:

@@ -42,7 +42,7 @@ _ADDRESS_FUNCTIONS = {
 
 
 def register_ip_functions(spark: SparkSession) -> None:
-    """Register ``ipToNum`` (also ``ipToLong``), ``numToIp``, ``blockSize``, ``lowIp``, ``highIp``."""
+    """Register ``ipToNum``, ``ipToLong``, ``numToIp``, ``blockSize``, ``lowIp`` and ``highIp``."""
     for signature, body in _ADDRESS_FUNCTIONS.items():
         _define(spark, signature, body)
 

@@ -1,4 +1,4 @@
-"""Rules that judge a line by the lines received just before it: resends and bursts.
+"""Rules that compare a line with the lines received just before it: resends and bursts.
 
 State kept per text or per client would send all of a flooding sender's lines through one task,
 just when these rules matter most. Instead, each batch is joined by the short tail of the feed
@@ -69,7 +69,7 @@ class _LookBackJob(StreamJob):
 
 
 class DropResends(_LookBackJob):
-    """Appends every line unless the same text, kept or not, came at most ``within`` seconds before."""
+    """Appends each line unless its text, kept or not, came at most ``within`` seconds before."""
 
     _TAIL = _FINDINGS = schemas.FEED
 
@@ -81,7 +81,7 @@ class DropResends(_LookBackJob):
         return feed.select("line_no", "received_at", "line")
 
     def _thin_out(self, lines: DataFrame) -> DataFrame:
-        """Within one slot only a text's first line can be kept, and only its last reaches beyond."""
+        """In one slot only a text's first line can be kept, and only its last reaches beyond."""
         slot = times.slot(times.to_seconds("received_at"), self.within)
         return lines.groupBy("line", slot.alias("slot")).agg(
             F.min(F.struct("received_at", "is_new", "line_no")).alias("opener"),

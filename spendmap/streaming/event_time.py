@@ -1,7 +1,7 @@
 """Windows and visits by the time written in each line, with watermarks that drop nothing.
 
 Senders' clocks can be wrong by years, and one such line would push a watermark past all real
-data. Lines are therefore first judged against their own time of arrival. Among the timely ones,
+data. Lines are therefore first checked against their own time of arrival. Among the timely ones,
 event time is out of order by at most the width of that tolerance, which makes a watermark of
 that width exact: it only expires state that no later line can touch.
 """
@@ -35,7 +35,7 @@ def is_timely(datetime_text: Column) -> Column:
 
 
 def timely_purchases(feed: DataFrame) -> DataFrame:
-    """The timely lines as purchases, with their time in a watermarked ``event_time`` read as UTC."""
+    """The timely lines as purchases, with a watermarked ``event_time`` that is read as UTC."""
     event_time = F.when(is_timely(F.col("datetime")), times.parse_instant())
     timely = with_required(records.parse_purchases(feed), "event_time", event_time)
     return timely.withWatermark("event_time", f"{MAX_EARLY + MAX_LATE + 1} seconds")
@@ -102,7 +102,9 @@ class LiveSessions(StreamJob):
     as of the same batch, so it never shows a visit beside its successor.
     """
 
-    _SESSIONS = "client_ip string, session_start timestamp_ntz, session_end timestamp_ntz, cnt bigint"
+    _SESSIONS = (
+        "client_ip string, session_start timestamp_ntz, session_end timestamp_ntz, cnt bigint"
+    )
 
     def __init__(
         self, spark: SparkSession, folder: str, gap: int = VISIT_GAP, publish_every: int = 30
@@ -129,7 +131,8 @@ class LiveSessions(StreamJob):
         step = self._open.last_step()
         if step is None:
             return empty_frame(self.spark, self._SESSIONS)
-        return self._closed.log(self._SESSIONS, step).union(self._open.snapshot(self._SESSIONS, step))
+        closed = self._closed.log(self._SESSIONS, step)
+        return closed.union(self._open.snapshot(self._SESSIONS, step))
 
     def _store_closed(self, visits: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % self.publish_every == 0:

@@ -19,8 +19,10 @@ _MAX_LINES_PER_FILE = 1_000_000
 _MIN_LINES_PER_FILE = 20_000
 
 
-def text_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The ``line`` stream of the text files that appear in a folder. Only a line feed ends a line."""
+def text_feed(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The ``line`` stream of the text files that appear in a folder, cut at line feeds only."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(folder, lineSep="\n").toDF("line")
 
@@ -28,7 +30,7 @@ def text_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER
 def stamped_feed(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The ``line_no``, ``received_at``, ``line`` stream of the Parquet files that appear in a folder."""
+    """The stream of ``line_no``, ``received_at`` and ``line`` from a folder of Parquet files."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.schema(schemas.FEED).parquet(folder)
 
@@ -73,7 +75,7 @@ class FeedReplay:
             self._files.move(part.path, f"{self._inbox}/{part.name}")
 
     def play(self, job: StreamJob, batches: int | None = None) -> None:
-        """Release ``batches``, run ``job`` from its saved progress until it has caught up, and stop."""
+        """Release ``batches``, and run ``job`` from its saved progress until it has caught up."""
         self.release(batches)
         # State is never repartitioned, and each partition costs a commit per batch.
         setting = "spark.sql.shuffle.partitions"

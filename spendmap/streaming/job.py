@@ -56,7 +56,7 @@ class StreamJob(ABC):
         settings = _SETTINGS | (_MOUNTED_STORAGE_SETTINGS if is_mounted else {})
         with using_settings(feed.sparkSession, settings):
             return [
-                writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(name)).start()
+                writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
                 for name, writer in self.writers(feed).items()
             ]
 

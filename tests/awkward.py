@@ -28,15 +28,16 @@ ODD_TEXTS = ["", " ", " pen ", "PEN", "\\N", "null", '12"', '""', "a\\b", "#1",
 ODD_TEXTS += ["é", "tab\tbed", "issue 2018-01-01", "x" * 40_000, "a b", "one, two"]
 ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -0.001, 0.125, 1.005, 2.675, -7.5]
 ODD_PRICES += [1e-9, 123456789012.345, 4e15, 1e16, 1e22]
-ODD_PRICE_TEXTS = ["", "NaN", "Infinity", "$5.00", "1e999", " 5 ", "+.5", "5.", "1e2", "1.2.3", "5d"]
-ODD_PRICE_TEXTS += ["0x10", "\t5", "５", "-0.005", "1e16", "1_0"]
+ODD_PRICE_TEXTS = ["", "NaN", "Infinity", "$5.00", "1e999", " 5 ", "+.5", "5.", "1e2", "1.2.3"]
+ODD_PRICE_TEXTS += ["5d", "0x10", "\t5", "５", "-0.005", "1e16", "1_0"]
 ODD_TIMES = ["", "2017-09-31 10:00:00", "2017-10-01 24:00:00", "2017-10-01T10:00:00", "2017-10-01"]
-ODD_TIMES += ["2017-10-01 10:00:60", " 2017-10-01 10:00:00", "2017-10-01 10:00:00.5", "2017-1-1 1:1:1"]
-ODD_TIMES += ["2017-03-12 02:30:00", "2017-11-05 01:30:00", "1969-12-31 23:59:59"]
+ODD_TIMES += ["2017-10-01 10:00:60", " 2017-10-01 10:00:00", "2017-10-01 10:00:00.5"]
+ODD_TIMES += ["2017-1-1 1:1:1", "2017-03-12 02:30:00", "2017-11-05 01:30:00", "1969-12-31 23:59:59"]
 ODD_TIMES += ["0000-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"]
 ODD_DAYS = [None, "", "_x", "2017-09-31", "0000-01-01", "2017-10-1", "a/b=c", "1970-01-01"]
-ADDRESSES = ["1.0.0.0", "1.0.0.5", "1.0.0.255", "1.0.1.0", "001.000.000.005", "10.0.0.0", "10.1.0.0"]
-ADDRESSES += ["10.1.2.0", "10.1.2.8", "10.1.2.9", "10.1.2.10", "10.1.2.127", "10.1.2.255", "10.9.9.9"]
+ADDRESSES = ["1.0.0.0", "1.0.0.5", "1.0.0.255", "1.0.1.0", "001.000.000.005"]
+ADDRESSES += ["10.0.0.0", "10.1.0.0", "10.1.2.0", "10.1.2.8", "10.1.2.9", "10.1.2.10"]
+ADDRESSES += ["10.1.2.127", "10.1.2.255", "10.9.9.9"]
 ADDRESSES += ["10.255.255.255", "192.0.2.4", "192.0.2.5", "192.0.2.7", "200.0.0.1", "201.0.0.1"]
 ADDRESSES += ["202.0.0.1", "203.0.0.1", "255.255.255.255", "0.0.0.0", "00.0.0.0", "9.9.9.9"]
 ODD_ADDRESSES = ["", "1.2", "1.2.3.4.5", "256.0.0.1", "::1", " 1.0.0.5", "1.0.0.5:80", "１.0.0.5"]

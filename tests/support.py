@@ -88,7 +88,7 @@ class PlannedStop(Exception):
 
 
 def stop_at_call(monkeypatch, owner, method, when=lambda *arguments: True, after=False):
-    """Make a method raise ``PlannedStop`` on calls that ``when`` accepts, before or after its work."""
+    """Make a method stop on the calls that ``when`` accepts, before or ``after`` its work."""
     original = getattr(owner, method)
 
     def stopping(self, *arguments, **options):

@@ -72,7 +72,7 @@ def test_price_quantiles(spark, data_dir):
         if row.category is not None and is_finite(row.price):
             prices[row.category].append(row.price)
     found = jobs.approx_price_quantiles(spark, data_dir).collect()
-    assert {row.category: row.cnt for row in found} == {key: len(own) for key, own in prices.items()}
+    assert {row.category: row.cnt for row in found} == {key: len(prices[key]) for key in prices}
     for row in found:
         ordered, slack = sorted(prices[row.category]), 0.002 * row.cnt + 1
         for name, q in estimates.PRICE_QUANTILES.items():
@@ -81,7 +81,9 @@ def test_price_quantiles(spark, data_dir):
             assert first - slack <= q * row.cnt <= last + slack
 
 
-@pytest.mark.parametrize(("key", "ascending"), [("id", True), ("product", True), ("product", False)])
+@pytest.mark.parametrize(
+    ("key", "ascending"), [("id", True), ("product", True), ("product", False)]
+)
 def test_frequent_products_are_found_under_a_long_tail_in_any_order(spark, key, ascending):
     slot = F.col("id") % 1000
     product = (
@@ -90,7 +92,7 @@ def test_frequent_products_are_found_under_a_long_tail_in_any_order(spark, key,
         .when(slot < 307, "c too rare")
         .otherwise(F.concat(F.lit("tail "), "id"))
     )
-    rows = spark.range(100_000).select("id", F.lit("toys").alias("category"), product.alias("product"))
+    rows = spark.range(100_000).withColumns({"category": F.lit("toys"), "product": product})
     unnamed = spark.range(50_000).select("id", F.lit("toys"), F.lit(None).cast("string"))
     ordered = rows.union(unnamed).repartition(2).sortWithinPartitions(key, ascending=ascending)
     found = estimates.frequent_products(ordered)
@@ -103,7 +105,8 @@ def test_frequent_products_are_found_under_a_long_tail_in_any_order(spark, key,
 def test_frequent_products(spark, data_dir):
     pairs = Inputs(spark, data_dir).purchases.select("category", "product").dropna()
     counts = Counter(map(tuple, pairs.collect()))
-    found = {row[:2]: row.est_cnt for row in jobs.approx_frequent_products(spark, data_dir).collect()}
+    frequent = jobs.approx_frequent_products(spark, data_dir)
+    found = {row[:2]: row.est_cnt for row in frequent.collect()}
     total = counts.total()
     assert {pair for pair, count in counts.items() if count >= total / 200} <= set(found)
     for pair, estimate in found.items():

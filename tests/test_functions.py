@@ -25,7 +25,7 @@ def test_addresses_convert_both_ways(spark, numbers):
     assert evaluate(spark, ipv4.address_text("value"), numbers, "value bigint") == texts
 
 
-def test_every_spelling_of_an_octet_is_judged_by_its_value(spark):
+def test_every_spelling_of_an_octet_counts_by_its_value(spark):
     octets = [f"{value:0{width}d}" for width in (1, 2, 3) for value in range(10**width)]
     found = evaluate(spark, ipv4.address_number("value"), [f"0.0.0.{octet}" for octet in octets])
     assert found == [int(octet) if int(octet) < 256 else None for octet in octets]

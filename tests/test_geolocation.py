@@ -26,8 +26,8 @@ def tangled_blocks():
     rng = random.Random(3)
     centres = [0, 0x0A010203, 0x7FFFFFFF, 0xC0000200, 0xFFFFFFFF]
     return [
-        (f"{dotted(rng.choice(centres) ^ rng.getrandbits(34 - length))}/{length}", rng.randint(1, 4))
-        for length in [*range(4, 33)] * 8
+        (f"{dotted(rng.choice(centres) ^ rng.getrandbits(34 - bits))}/{bits}", rng.randint(1, 4))
+        for bits in [*range(4, 33)] * 8
     ]
 
 
@@ -43,7 +43,11 @@ def spans(listed):
 
 
 def search(ranges, address, margin=0, miss=0):
-    around = [(high - low, label) for low, high, label in ranges if low + margin <= address <= high - margin]
+    around = [
+        (high - low, label)
+        for low, high, label in ranges
+        if low + margin <= address <= high - margin
+    ]
     return min(around, default=(0, miss))[1]
 
 
@@ -72,7 +76,8 @@ def test_the_id_rule_finds_the_narrowest_block(spark, either_join, tangled_block
 
 def test_the_name_rule_passes_block_ends_on(spark, either_join, tangled_blocks, edge_addresses):
     named = [(text, f"land {label}") for text, label in [*tangled_blocks, ("0.0.0.0/0", 9)]]
-    by_name = geolocation.country_locator(small_frame(spark, named, "network string, country string"))
+    table = small_frame(spark, named, "network string, country string")
+    by_name = geolocation.country_locator(table)
     ranges = spans(named)
     expected = [(dotted(address), search(ranges, address, 1, "")) for address in edge_addresses]
     assert bag(by_name.locate(clients(spark, edge_addresses))) == bag(expected)
@@ -108,7 +113,8 @@ def test_the_two_country_reports_follow_their_own_rules(spark):
     every_id = reports.top_countries(purchases, by_id, countries)
     assert bag(every_id) == bag([("Alba", 3.0), ("Alba", 4.0), ("Tiny", 8.0)])
     assert reports.top_countries(purchases, by_id, countries, k=2).collect() == [("Tiny", 8.0)]
-    assert reports.top_countries_by_name(purchases, by_name).collect() == [("", 58.0), ("Alba", 5.0)]
+    every_name = reports.top_countries_by_name(purchases, by_name)
+    assert every_name.collect() == [("", 58.0), ("Alba", 5.0)]
 
 
 def test_sql_can_call_the_address_functions(spark):

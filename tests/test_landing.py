@@ -59,7 +59,7 @@ def test_files_roll_at_the_line_limit_even_if_all_lines_are_equal(spark, zone):
     assert file_counts(zone) == {"2017-10-01": 11, "2017-10-02": 1}
 
 
-def test_a_backfill_replaces_only_its_own_days_and_deletes_nothing(spark, text_zone, lines, tmp_path):
+def test_a_backfill_replaces_only_its_days_and_deletes_nothing(spark, text_zone, lines, tmp_path):
     text_zone.backfill(lines)
     text_zone.backfill(column_of(spark, ["new 2017-10-01"]))
     assert bag(text_zone.read()) == bag([("2017-10-01", "new 2017-10-01"), *DATED[2:]])

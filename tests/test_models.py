@@ -75,7 +75,8 @@ def test_the_forecast_beats_a_flat_one_without_seeing_its_day(sample, history):
 
     timed = [row for row in history if len(row.datetime or "") == 19]
     actual = Counter((row.category, row.datetime[:13]) for row in timed)
-    last_week = Counter(row.category for row in timed if "2017-10-01" <= row.datetime < "2017-10-08")
+    recent = [row for row in timed if "2017-10-01" <= row.datetime < "2017-10-08"]
+    last_week = Counter(row.category for row in recent)
     error = flat_error = 0
     for category, hour, expected in forecast:
         seen = actual[category, f"{hour:%Y-%m-%d %H}"]

@@ -85,7 +85,8 @@ def test_repair_recovers_the_samples_names_with_commas(spark, sample_dir):
 def test_stray_spellings_point_to_the_most_frequent_one(spark):
     strays = ["Décor", " décor ", "de\u0301cor", "toys"]
     categories = [*strays, "décor", "décor", "Toys", "decor", "", None]
-    found = repair.category_spellings(purchases_of(spark, [purchase(category=c) for c in categories]))
+    purchases = purchases_of(spark, [purchase(category=name) for name in categories])
+    found = repair.category_spellings(purchases)
     assert bag(found) == bag(zip(strays, ["décor"] * 3 + ["Toys"], [1] * 4, strict=True))
 
 

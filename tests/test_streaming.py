@@ -76,7 +76,8 @@ def test_a_crash_between_output_and_progress_changes_nothing(
     inputs, folder = Inputs(spark, awkward_dir), str(tmp_path / "job")
     replay = FeedReplay(inputs.purchase_lines, str(tmp_path / "replay"), batches=4)
     replay.play(make_job(inputs, folder), batches=1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="PlannedStop"):
+    crash = pytest.raises(StreamingQueryException, match="PlannedStop")
+    with monkeypatch.context() as patch, crash:
         stop_at_call(patch, *last_write, after=True)
         replay.play(make_job(inputs, folder))
     restarted = make_job(inputs, folder)
@@ -94,7 +95,8 @@ def test_a_replay_arrives_in_order_and_in_bounded_batches(spark, sample, tmp_pat
     writer = replay.stream().writeStream.foreachBatch(note).trigger(availableNow=True)
     writer.start().awaitTermination()
     assert len(batches) == 5
-    assert sum(batches, []) == sorted(sample.purchase_lines.select("received_at", "line_no").collect())
+    archived = sample.purchase_lines.select("received_at", "line_no").collect()
+    assert sum(batches, []) == sorted(archived)
 
 
 def test_a_running_stream_closes_its_files_at_every_interval(spark, tmp_path):

@@ -136,7 +136,11 @@ def test_a_batch_counts_once_and_changes_only_its_days(spark, tmp_path):
     for _ in range(2):
         totals.add("late", purchases_of(spark, [purchase(product=None), purchase(price=None)]))
     assert bag(totals.result().drop("category")) == bag(
-        [("2017-10-02", None, 2, 2.0), ("2017-10-02", "pen", 1, None), ("2017-10-03", "pen", 1, 1.0)]
+        [
+            ("2017-10-02", None, 2, 2.0),
+            ("2017-10-02", "pen", 1, None),
+            ("2017-10-03", "pen", 1, 1.0),
+        ]
     )
     assert data_files(tmp_path / "totals/dt=2017-10-03") == untouched
 
