@@ -43,7 +43,7 @@ def flag_unusual_clients(
         .where(F.col("score") >= threshold)
     )
     located = geolocation.geo_id_locator(networks).locate(flagged)
-    return geolocation.access_locator(networks).locate(located)
+    return geolocation.access_locator(networks).locate(located, costly=True)
 
 
 def _signals() -> dict[str, Column]:

@@ -72,13 +72,14 @@ class CategoryModel:
 
     def predict(self, purchases: DataFrame) -> DataFrame:
         """Add ``predicted_category``, from ``product`` and ``price`` alone."""
-        is_small = fits_broadcast(self.rules)
+        all_fit = fits_broadcast(self.rules)
         scored, guesses = purchases.withColumn("band", _band()), []
         for kind, keys in _RULE_KEYS.items():
             rules = self.rules.where(F.col("kind") == kind)
             if keys:
                 answers = rules.select(*keys, F.col("category").alias(f"by_{kind}"))
-                scored = Dimension(answers, keys, is_small).attach(scored)
+                lookup = Dimension(answers, keys, all_fit or fits_broadcast(answers))
+                scored = lookup.attach(scored, costly=True)
                 guesses.append(F.col(f"by_{kind}"))
             else:
                 guesses += [F.lit(rule.category) for rule in rules.collect()]

@@ -24,7 +24,7 @@ def score_proxies(purchases: DataFrame, networks: DataFrame, hold_out_one_in: in
     flagged = blocks.valid_blocks(networks.where(F.col("is_anonymous_proxy") == 1))
     addresses = materialize(
         BlockIndex.build(flagged, F.lit(True))
-        .attach_to_totals(_behaviour(purchases), "ip_num", "is_proxy")
+        .attach(_behaviour(purchases), "ip_num", "is_proxy", costly=True)
         .fillna(False, ["is_proxy"])
         .withColumn("held_out", F.col("ip_num") % hold_out_one_in == 0)
         .withColumn("label", F.col("is_proxy").cast("double"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spendmap.models import features
 from spendmap.operators import ranking, records
-from spendmap.operators.derived import with_required
+from spendmap.operators.derived import with_derived
 from spendmap.operators.joins import Dimension
 from spendmap.session import materialize
 
@@ -45,7 +45,7 @@ def recommend(purchases: DataFrame, k: int = 10, smoothing: float = 3.0) -> Data
     taken = products.attach(bought, "inner").select("client_ip", spots)
     on_shelves = products.rows.select(spots, "id", "category_share", "overall_share")
     offers = Dimension(on_shelves, ["shelf", "place"], products.is_small).attach(
-        _first_free_places(taken, k), "inner"
+        _first_free_places(taken, k), "inner", costly=True
     )
 
     # Only a category's shelf gives the full score. A product of one of the client's categories
@@ -54,12 +54,13 @@ def recommend(purchases: DataFrame, k: int = 10, smoothing: float = 3.0) -> Data
     score = F.coalesce(taste, F.lit(0.0)) + smoothing * F.col("overall_share")
     scored = offers.groupBy("client_ip", "id").agg(F.max(score).alias("score"))
     best = ranking.top_k_per_group(scored, ["client_ip"], [F.desc("score"), "id"], k)
-    return products.keyed_by("id").attach(best, "inner").select("client_ip", "pos", *_PRODUCT)
+    described = products.keyed_by("id").attach(best, "inner", costly=True)
+    return described.select("client_ip", "pos", *_PRODUCT)
 
 
 def with_hits(recommendations: DataFrame, later_purchases: DataFrame) -> DataFrame:
     """Add ``hit``: whether the client went on to buy the recommended product."""
-    choices = with_required(later_purchases, "choice", F.struct(*_CHOICE))
+    choices = with_derived(later_purchases, "choice", F.struct(*_CHOICE))
     hits = choices.select("choice.*").distinct().withColumn("hit", F.lit(True))
     marked = recommendations.join(hits, _CHOICE, "left").fillna(False, ["hit"])
     return marked.select(*recommendations.columns, "hit")

@@ -27,8 +27,9 @@ def label_runs(labelled_blocks: DataFrame, label: ColumnOrName) -> DataFrame:
         .distinct()
     )
     at_origin = F.col("low_num") == 0
-    sides = index.attach_to_totals(edges, "low_num", "label")
-    sides = index.attach_to_totals(sides, F.when(~at_origin, F.col("low_num") - 1), "label_before")
+    just_before = F.when(~at_origin, F.col("low_num") - 1)
+    sides = index.attach(edges, "low_num", "label", costly=True)
+    sides = index.attach(sides, just_before, "label_before", costly=True)
     starts = sides.where(at_origin | ~F.col("label").eqNullSafe(F.col("label_before")))
 
     runs = ranking.number_rows(starts.select("low_num", "label"), ["low_num"])
@@ -93,7 +94,8 @@ def uncovered_ranges(purchases: DataFrame, networks: DataFrame) -> DataFrame:
         "low_num", "high_num", F.col("low_num").alias("gap")
     )
     index = BlockIndex.build(to_cidr_blocks(gaps), "gap")
-    placed = index.attach_to_totals(geolocation.address_number_totals(purchases), "ip_num", "gap")
+    addresses = geolocation.address_number_totals(purchases)
+    placed = index.attach(addresses, "ip_num", "gap", costly=True)
     lost = geolocation.roll_up_addresses(placed, "gap")
     report = gaps.join(lost, "gap", "left").fillna(0, ["cnt", "addresses"]).drop("gap")
     return geolocation.as_spend(report)

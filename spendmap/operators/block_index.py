@@ -62,23 +62,20 @@ class BlockIndex:
         narrowest = cells.groupBy(key).agg(F.max_by("label", "prefix_len").alias("label"))
         return cls(Dimension.of(narrowest, "cell"), hosts_only)
 
-    def attach(self, rows: DataFrame, address: ColumnOrName, name: str) -> DataFrame:
-        """Add the label for each row's ``address`` number as column ``name``; null on a miss."""
+    def attach(
+        self, rows: DataFrame, address: ColumnOrName, name: str, costly: bool = False
+    ) -> DataFrame:
+        """Add the label for each row's ``address`` number as column ``name``; null on a miss.
+
+        ``costly`` rows are stored first if the index is too large for them to be read only once.
+        """
         probes = rows.withColumn("_address", as_column(address).cast("bigint"))
         if self.cells.is_small or rows.isStreaming:
             labelled = self._probe_in_place(probes)
         else:
-            labelled = self._probe_distinct_addresses(probes)
+            labelled = self._probe_distinct_addresses(materialize(probes) if costly else probes)
         return labelled.drop("_address").withColumnRenamed("_label", name)
 
-    def attach_to_totals(self, totals: DataFrame, address: ColumnOrName, name: str) -> DataFrame:
-        """``attach`` for the result of an aggregation.
-
-        A lookup by shuffle reads its rows several times. That is cheap for a stored table, so
-        totals are stored first instead of being added up again each time.
-        """
-        return self.attach(totals if self.cells.is_small else materialize(totals), address, name)
-
     def as_sql(self, view: str, address: str) -> str:
         """Publish the cells as a temporary view; return SQL for the label of an address number."""
         self._joinable_cells().createOrReplaceTempView(view)

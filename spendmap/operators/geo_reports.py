@@ -70,7 +70,8 @@ def top_networks(purchases: DataFrame, networks: DataFrame, k: int = REPORT_SIZE
     """Each geo id's highest-spending blocks. A purchase belongs to the block that located it."""
     block = ["geo_id", "low_num", "prefix_len"]
     index = BlockIndex.build(blocks.located_blocks(networks), F.struct(*block))
-    located = index.attach_to_totals(geolocation.address_number_totals(purchases), "ip_num", "hit")
+    addresses = geolocation.address_number_totals(purchases)
+    located = index.attach(addresses, "ip_num", "hit", costly=True)
     matched = located.where(F.col("hit").isNotNull()).select("hit.*", "cnt", "cents")
     per_block = (
         geolocation.roll_up_addresses(matched, *block)
@@ -90,8 +91,8 @@ def lookup_coverage(purchases: DataFrame, networks: DataFrame, countries: DataFr
     any_block = BlockIndex.build(blocks.valid_blocks(networks), F.lit(True))
     by_id = geolocation.geo_id_locator(networks).index
     addresses = records.with_ip_number(address_totals(purchases, "dt"))
-    listed = any_block.attach_to_totals(addresses, "ip_num", "listed")
-    located = by_id.attach_to_totals(listed, "ip_num", "geo_id")
+    listed = any_block.attach(addresses, "ip_num", "listed", costly=True)
+    located = by_id.attach(listed, "ip_num", "geo_id", costly=True)
 
     address = F.coalesce("client_ip", F.lit(""))
     lookup_fault = (
@@ -111,7 +112,7 @@ def lookup_coverage(purchases: DataFrame, networks: DataFrame, countries: DataFr
 
 def compare_locators(purchases: DataFrame, one: Locator, other: Locator) -> DataFrame:
     """Purchases and spend for every pair of places that two locators give the same purchase."""
-    located = other.locate_totals(one.locate_totals(address_totals(purchases)))
+    located = other.locate(one.locate(address_totals(purchases), costly=True), costly=True)
     return as_spend(roll_up(located, one.column, other.column))
 
 

@@ -16,6 +16,7 @@ from spendmap.functions import ipv4, money, times
 from spendmap.operators import blocks, records
 from spendmap.operators.block_index import BlockIndex
 from spendmap.operators.derived import with_required
+from spendmap.operators.joins import Dimension, fits_broadcast
 
 UNKNOWN_GEO_ID = 0
 UNKNOWN_COUNTRY = ""
@@ -30,16 +31,9 @@ class Locator:
     column: str
     miss: int | str
 
-    def locate(self, rows: DataFrame, address: str = "client_ip") -> DataFrame:
-        """Add this locator's column to every row of a table or stream, by its dotted address."""
-        return self._or_miss(self.index.attach(rows, ipv4.address_number(address), self.column))
-
-    def locate_totals(self, totals: DataFrame) -> DataFrame:
-        """``locate`` for rows that were aggregated per ``client_ip``."""
-        address = ipv4.address_number("client_ip")
-        return self._or_miss(self.index.attach_to_totals(totals, address, self.column))
-
-    def _or_miss(self, found: DataFrame) -> DataFrame:
+    def locate(self, rows: DataFrame, costly: bool = False) -> DataFrame:
+        """Add this locator's column to every row of a table or stream, by its ``client_ip``."""
+        found = self.index.attach(rows, ipv4.address_number("client_ip"), self.column, costly)
         return found.fillna(self.miss, [self.column])
 
 
@@ -115,7 +109,9 @@ def enrich_lines(lines: DataFrame, networks: DataFrame, countries: DataFrame) ->
     """Numbered feed lines as typed, dated and located purchases that need no further lookup."""
     purchases = records.parse_purchases(records.with_event_day(lines))
     located = geo_id_locator(networks).locate(purchases)
-    return with_place_names(located, countries, "continent_name", "country_name").select(
+    places = countries.select(F.col("geoname_id").alias("geo_id"), "continent_name", "country_name")
+    named = Dimension(places, ["geo_id"], fits_broadcast(places)).attach(located, costly=True)
+    return named.select(
         "line_no",
         "product",
         "price",

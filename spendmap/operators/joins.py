@@ -48,12 +48,18 @@ class Dimension:
         keys = [new_names.get(key, key) for key in self.keys]
         return Dimension(self.rows.withColumnsRenamed(new_names), keys, self.is_small)
 
-    def attach(self, facts: DataFrame, how: JoinType = "left") -> DataFrame:
-        """Join onto ``facts``, whose key columns have the same names and types."""
+    def attach(self, facts: DataFrame, how: JoinType = "left", costly: bool = False) -> DataFrame:
+        """Join onto ``facts``, whose key columns have the same names and types.
+
+        A small dimension is broadcast. Of a large one only the rows of the hottest keys are, and
+        just the other facts are shuffled. That reads the facts three times, so ``costly`` ones,
+        which come from more than a scan, are stored first.
+        """
         keys = list(self.keys)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
 
+        facts = materialize(facts) if costly else facts
         key_hash = F.xxhash64(*keys)
         hot = F.broadcast(_most_frequent(facts, key_hash))
 
@@ -69,12 +75,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the broadcast limit.
 
     Spark's own estimates are unreliable after an explode, so this counts the actual bytes.
-    A session that has switched automatic broadcasts off gets none from here either.
     """
-    settings = rows.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = _size(F.struct(*rows.columns), rows.schema)
     return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) < limit
 

@@ -26,7 +26,7 @@ def count_by_product(purchases: DataFrame) -> DataFrame:
 
 def totals_by_place(purchases: DataFrame, locator: Locator, *keys: str) -> DataFrame:
     """``cnt`` and ``cents`` per ``keys`` and value of the locator's column, misses included."""
-    located = locator.locate_totals(geolocation.address_totals(purchases, *keys))
+    located = locator.locate(geolocation.address_totals(purchases, *keys), costly=True)
     return geolocation.roll_up(located, *keys, locator.column)
 
 

@@ -6,6 +6,8 @@ to an embedded one, which only works where Spark runs in a single process.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,12 @@ from spendmap.jobs.report_runner import REPORT_SCHEMAS, ReportRequest
 from spendmap.jobs.warehouse import Warehouse
 from spendmap.operators import geolocation, records, reports
 from spendmap.plans._workspace import land, new_workspace, restore
-from spendmap.session import empty_frame
 from spendmap.sources.inputs import Inputs
 from spendmap.sources.jdbc import Database
 from spendmap.sources.landing import LandingZone
 from spendmap.sources.line_files import SEQUENCE, TEXT
 from spendmap.streaming.feeds import FeedReplay
 
-_ALL_REPORTS = (
-    "report string, category string, product string, country_name string, cnt bigint, value double"
-)
-
 
 def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the feed to the database, and give the three reports together."""
@@ -37,11 +34,8 @@ def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = warehouse.publish_feed(
         replay.stream(), zone, inputs.networks, inputs.countries, workspace, database
     )
-    together = empty_frame(spark, _ALL_REPORTS)
-    for name, table in tables.items():
-        labelled = table.drop("pos").withColumn("report", F.lit(name.removeprefix("top_")))
-        together = together.unionByName(labelled, allowMissingColumns=True)
-    return together
+    together = _together({name.removeprefix("top_"): table for name, table in tables.items()})
+    return together.select("report", "category", "product", "country_name", "cnt", "value")
 
 
 def run_report_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,23 +52,17 @@ def run_report_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_report_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed and replace a database table with ``top10countries``, by the raw files."""
-    inputs = Inputs(spark, data_dir)
     workspace, zone = _landed_feed(spark, data_dir)
-    request = ReportRequest(
-        "top10countries",
-        zone.pattern(),
-        blocks_file=restore(inputs.network_lines, workspace, "blocks.csv"),
-        locations_file=restore(inputs.country_lines, workspace, "locations.csv"),
-    )
-    return _publish(request, workspace)
+    files = _dimension_files(Inputs(spark, data_dir), workspace)
+    return _publish(ReportRequest("top10countries", zone.pattern(), *files), workspace)
 
 
-def run_report_for_month(
-    spark: SparkSession, data_dir: str, name: str = "Top10Products", month: str = "2017/10"
-) -> DataFrame:
-    """Land the feed and publish a report, named in any case, over one month's files only."""
+def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed once, publish every report by its name, and give their tables together."""
     workspace, zone = _landed_feed(spark, data_dir)
-    return _publish(ReportRequest(name, zone.pattern(f"{month}/*/*")), workspace)
+    files = _dimension_files(Inputs(spark, data_dir), workspace)
+    requests = [ReportRequest(name, zone.pattern(), *files) for name in REPORT_SCHEMAS]
+    return _together({request.report: _publish(request, workspace) for request in requests})
 
 
 def run_report_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
@@ -133,6 +121,16 @@ def _landed_feed(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Landing
     return workspace, land(Inputs(spark, data_dir).purchase_lines, workspace, SEQUENCE)
 
 
+def _dimension_files(inputs: Inputs, workspace: Warehouse) -> tuple[str, str]:
+    blocks_file = restore(inputs.network_lines, workspace, "blocks.csv")
+    return blocks_file, restore(inputs.country_lines, workspace, "locations.csv")
+
+
+def _together(tables: dict[str, DataFrame]) -> DataFrame:
+    labelled = [table.select(F.lit(name).alias("report"), "*") for name, table in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+
+
 def _publish(request: ReportRequest, workspace: Warehouse) -> DataFrame:
     database, table = Database.configured(workspace.spark), request.report + workspace.suffix
     report_runner.run_report(request, database, table)

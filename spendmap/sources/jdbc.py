@@ -1,22 +1,30 @@
-"""Publishing reports to a relational database over JDBC."""
+"""Publishing reports to a relational database over JDBC.
+
+Spark's JDBC writer repeats a task whose executor was lost, even if the task had committed its
+rows. Tasks therefore only ever fill a table that can be started afresh, and its rows are counted.
+"""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendmap.session import empty_frame, materialize, runs_in_one_process
 from spendmap.sources import delimited
+from spendmap.sources.files import unique_name
 
 URL_SETTING = "spark.spendmap.jdbc.url"
 USER_SETTING = "spark.spendmap.jdbc.user"
 PASSWORD_VARIABLE = "SPENDMAP_JDBC_PASSWORD"
 
 DEFAULT_WRITERS = 8
+WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -63,18 +71,35 @@ class Database:
 
         The rows are computed first. A report that fails, or takes hours, leaves the old table up.
         """
-        self._write(materialize(rows), table, "overwrite", writers)
+        rows = materialize(rows)
+        expected = rows.count()
+        for _ in range(WRITE_ATTEMPTS):
+            self._write(rows, table, "overwrite", writers)
+            if self.read(table).count() == expected:
+                return
+        raise RuntimeError(f"Table {table} does not hold the {expected} rows written to it.")
 
     def append(self, rows: DataFrame, table: str, writers: int = DEFAULT_WRITERS) -> None:
         """Insert into a table that must exist, keeping its definition and its rows.
 
-        Every writer inserts in one transaction, so a writer lost part-way leaves nothing behind.
+        The rows go to a staging table first and from there to the target in one statement, so
+        they arrive all together and exactly once.
         """
-        present = {name.lower() for name in self.read(table).columns}
+        present = {name.lower(): name for name in self.read(table).columns}
         missing = [name for name in rows.columns if name.lower() not in present]
         if missing:
             raise ValueError(f"Table {table} has no column {', '.join(missing)}.")
-        self._write(materialize(rows), table, "append", writers)
+        names = [present[name.lower()] for name in rows.columns]
+        staging = f"spendmap_{unique_name()}"
+        self.replace(rows.toDF(*names), staging, writers)
+        with closing(self._connect()) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            columns = ", ".join(quote + name.replace(quote, 2 * quote) + quote for name in names)
+            run = connection.createStatement().executeUpdate
+            try:
+                run(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            finally:
+                run(f"DROP TABLE {staging}")
 
     def export_folder(
         self, folder: str, schema: str | StructType, table: str, replace: bool = False
@@ -88,6 +113,11 @@ class Database:
         """A published report table."""
         return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
 
+    def _connect(self) -> JavaObject:
+        properties = self.spark._jvm.java.util.Properties()
+        properties.update(self.properties)
+        return self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
     def _write(self, rows: DataFrame, table: str, mode: str, writers: int) -> None:
         writer = rows.write.option("numPartitions", writers)
         writer.jdbc(self.url, table, mode, dict(self.properties))

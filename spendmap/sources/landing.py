@@ -184,8 +184,8 @@ class LandingZone:
             for file in files
         ]
         publish = [
-            (file.path, f"{self.folder(day)}/events-{staged.name}-{_part_number(file)}{suffix}")
-            for file, day in staged.days.items()
+            (file.path, f"{self.folder(day)}/events-{staged.name}-{number}{suffix}")
+            for number, (file, day) in enumerate(staged.days.items())
         ]
         self._files.write_note(self._journal(kind, "pending", name), json.dumps(retire + publish))
         self._finish(kind, name)
@@ -215,8 +215,11 @@ def _with_folder_day(lines: DataFrame) -> DataFrame:
 
 
 def _lines_per_day(dated: DataFrame) -> dict[Day, int]:
-    """One number per folder, which is less than the file listing that any read has to hold."""
-    return dict(dated.groupBy("dt").count().collect())
+    """One number per folder, which is less than the file listing that any read has to hold.
+
+    The smallest day comes first, because Spark computes the first SequenceFile of a job twice.
+    """
+    return dict(sorted(dated.groupBy("dt").count().collect(), key=lambda row: row["count"]))
 
 
 def _part_number(file: Entry) -> int:

@@ -10,13 +10,17 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmap.operators.dimension_lines import BYTE_ORDER_MARK
 from spendmap.session import empty_frame
 from spendmap.sources.files import Entry, Files
 
 log = logging.getLogger(__name__)
 
+# Small files are packed into tasks by count, so spare tasks are left to even out their sizes.
 BYTES_PER_TASK = 128 * 1024 * 1024
+TASKS_PER_CORE = 4
 
+_IDS_PER_PARTITION = 1 << 33
 _MAPREDUCE = "org.apache.hadoop.mapreduce.lib"
 
 
@@ -38,7 +42,11 @@ class TextFiles:
     suffix = ".txt"
 
     def write(self, lines: DataFrame, folder: str) -> None:
-        lines.select("line").write.text(folder, lineSep="\n")
+        """Readers drop a byte-order mark that opens a file, so such a line gets a spare one."""
+        line = F.col("line")
+        opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+        spare = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+        lines.select(F.concat_ws("", spare, line)).write.text(folder, lineSep="\n")
 
     def scan(self, spark: SparkSession, paths: Sequence[str], size: int) -> DataFrame:
         text = spark.read.text(list(paths), lineSep="\n")
@@ -80,8 +88,8 @@ class SequenceFiles:
             F.input_file_name().alias("path"),
             F.substring("bytes", 1, F.col("length")).cast("string").alias("line"),
         )
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_TASK))
-        return lines.coalesce(tasks)
+        for_all_cores = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        return lines.coalesce(max(for_all_cores, math.ceil(size / BYTES_PER_TASK)))
 
 
 TEXT = TextFiles()

@@ -51,6 +51,11 @@ def test_lines_land_unchanged_in_their_own_day_and_only_once(zone, lines, tmp_pa
     assert folders == {"2017/10/01", "2017/09/31", "undated"}
 
 
+def test_a_byte_order_mark_is_part_of_its_line(spark, zone):
+    zone.append(column_of(spark, ["\ufeffmarked"] * 2), "first")
+    assert zone.read().collect() == [(None, "\ufeffmarked")] * 2
+
+
 def test_files_roll_at_the_line_limit_even_if_all_lines_are_equal(spark, zone):
     zone.append(column_of(spark, ["2017-10-01"] * 500 + ["2017-10-02"] * 50), "first", 50)
     sizes = zone.read(with_path=True).groupBy("dt", "path").count().collect()

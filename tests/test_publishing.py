@@ -76,6 +76,20 @@ def test_an_export_needs_its_table_and_keeps_existing_rows(spark, database, tmp_
     assert bag(database.read("categories")) == bag(rows * 2)
 
 
+def test_rows_committed_twice_by_a_repeated_task_are_appended_once(spark, database, monkeypatch):
+    earlier = small_frame(spark, [(1, "bath", "checked")], "CNT int, CATEGORY string, NOTE string")
+    writer = earlier.write.option("createTableColumnTypes", "CATEGORY VARCHAR(20)")
+    writer.jdbc(database.url, "categories")
+    write, copies = jdbc.Database._write, iter([2, 1])
+
+    def write_with_a_lost_executor(self, rows, table, mode, writers):
+        write(self, rows.union(rows) if next(copies) == 2 else rows, table, mode, writers)
+
+    monkeypatch.setattr(jdbc.Database, "_write", write_with_a_lost_executor)
+    database.append(small_frame(spark, [(None, 2)], schemas.CATEGORY_REPORT), "categories")
+    assert bag(database.read("categories")) == bag([(1, "bath", "checked"), (2, None, None)])
+
+
 def test_the_database_comes_from_settings_and_hides_its_password(spark, monkeypatch):
     # Made-up address and login; nothing connects to them.
     monkeypatch.setenv(jdbc.PASSWORD_VARIABLE, "made-up")

@@ -88,5 +88,5 @@ def test_broadcasts_are_decided_by_measured_bytes(spark):
     with using_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert fits_broadcast(column_of(spark, ["x"] * 10))
         assert not fits_broadcast(column_of(spark, ["x" * 2000]))
-    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with using_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
         assert not fits_broadcast(column_of(spark, ["x"]))
