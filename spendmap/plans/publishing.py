@@ -41,27 +41,27 @@ def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_report_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed and replace a database table with report ``top10categories``."""
     workspace, zone = _landed_feed(spark, data_dir)
-    return _publish(ReportRequest("top10categories", zone.pattern()), workspace)
+    return _publish(_request("top10categories", zone), workspace)
 
 
 def run_report_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed and replace a database table with report ``top10products``."""
     workspace, zone = _landed_feed(spark, data_dir)
-    return _publish(ReportRequest("top10products", zone.pattern()), workspace)
+    return _publish(_request("top10products", zone), workspace)
 
 
 def run_report_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed and replace a database table with ``top10countries``, by the raw files."""
     workspace, zone = _landed_feed(spark, data_dir)
     files = _dimension_files(Inputs(spark, data_dir), workspace)
-    return _publish(ReportRequest("top10countries", zone.pattern(), *files), workspace)
+    return _publish(_request("top10countries", zone, *files), workspace)
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed once, publish every report by its name, and give their tables together."""
     workspace, zone = _landed_feed(spark, data_dir)
     files = _dimension_files(Inputs(spark, data_dir), workspace)
-    requests = [ReportRequest(name, zone.pattern(), *files) for name in REPORT_SCHEMAS]
+    requests = [_request(name, zone, *files) for name in REPORT_SCHEMAS]
     return _together({request.report: _publish(request, workspace) for request in requests})
 
 
@@ -69,7 +69,7 @@ def run_report_append(spark: SparkSession, data_dir: str, runs: int = 2) -> Data
     """Land the feed and add report ``top10categories`` to one database table on every run."""
     database = Database.configured(spark)
     workspace, zone = _landed_feed(spark, data_dir)
-    request = ReportRequest("top10categories", zone.pattern())
+    request = _request("top10categories", zone)
     table = request.report + workspace.suffix
     database.create_table(table, REPORT_SCHEMAS[request.report])
     for _ in range(runs):
@@ -131,6 +131,10 @@ def _together(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
+def _request(name: str, zone: LandingZone, *dimension_files: str) -> ReportRequest:
+    return ReportRequest(name, zone.pattern(), *dimension_files, allow_empty=True)
+
+
 def _publish(request: ReportRequest, workspace: Warehouse) -> DataFrame:
     database, table = Database.configured(workspace.spark), request.report + workspace.suffix
     report_runner.run_report(request, database, table)

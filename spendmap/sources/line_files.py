@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from typing import Protocol
@@ -14,8 +13,6 @@ from spendmap.operators.dimension_lines import BYTE_ORDER_MARK
 from spendmap.session import empty_frame
 from spendmap.sources.files import Entry, Files
 
-log = logging.getLogger(__name__)
-
 # Small files are packed into tasks by count, so spare tasks are left to even out their sizes.
 BYTES_PER_TASK = 128 * 1024 * 1024
 TASKS_PER_CORE = 4
@@ -98,12 +95,12 @@ FORMATS: dict[str, LineFormat] = {"sequence": SEQUENCE, "text": TEXT}
 
 
 def read_pattern(
-    spark: SparkSession, pattern: str, line_format: LineFormat = SEQUENCE
+    spark: SparkSession, pattern: str, line_format: LineFormat = SEQUENCE, required: bool = False
 ) -> DataFrame:
     """``path`` and ``line`` of every line in the files that match; no other file is opened."""
     files = Files(spark, pattern).glob(pattern)
-    if not files:
-        log.warning("No file matches %s.", pattern)
+    if required and not files:
+        raise FileNotFoundError(f"No file matches {pattern}.")
     return _scan(spark, [pattern], files, line_format)
 
 

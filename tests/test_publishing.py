@@ -57,10 +57,12 @@ def test_a_faulty_request_lists_the_reports(arguments, capsys):
     assert choices in capsys.readouterr().err
 
 
-def test_a_failed_strict_report_leaves_the_old_table(files, database):
+def test_a_failed_report_leaves_the_old_table(files, database):
     run_report(ReportRequest("top10categories", *files), database)
     with pytest.raises(SparkRuntimeException, match="unreadable price"):
         run_report(ReportRequest("top10categories", *files, strict=True), database)
+    with pytest.raises(FileNotFoundError, match="No file matches"):
+        run_report(ReportRequest("top10categories", files[0] + ".typo"), database)
     assert database.read("top10categories").collect() == [("office", 2)]
 
 
