@@ -10,6 +10,8 @@ from spendmap.functions.columns import ColumnOrName
 from spendmap.schemas import PURCHASE_FIELDS
 
 SEPARATOR = ","
+
+# The shape of the date under which a line is filed.
 DAY_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmap.operators.releases import advance_periods, release_dates, release_of
-from spendmap.session import cached
+from spendmap.session import materialize
 from spendmap.sources.ledger import Ledger
 
 _PERIODS = "network string, valid_from date, valid_to date, geo_id bigint"
@@ -27,9 +27,9 @@ class BlockHistory:
             return
         if (self._ledger.last_step() or 0) > step:
             raise ValueError(f"The release of {day} is older than the last one merged.")
-        with cached(advance_periods(self._ledger.snapshot(_PERIODS), release, day)) as periods:
-            is_open = F.col("valid_to").isNull()
-            self._ledger.commit(step, log=periods.where(~is_open), snapshot=periods.where(is_open))
+        periods = materialize(advance_periods(self._ledger.snapshot(_PERIODS), release, day))
+        is_open = F.col("valid_to").isNull()
+        self._ledger.commit(step, log=periods.where(~is_open), snapshot=periods.where(is_open))
 
     def catch_up(self, releases: DataFrame) -> None:
         """Merge every release that is not merged yet, oldest first."""

@@ -13,6 +13,7 @@ from spendmap.functions import money, times
 from spendmap.operators import geolocation, records
 from spendmap.operators.derived import with_required
 
+# The longest pause within one shopping visit.
 VISIT_GAP = 30 * times.MINUTE
 
 

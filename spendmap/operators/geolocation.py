@@ -18,6 +18,7 @@ from spendmap.operators.block_index import BlockIndex
 from spendmap.operators.derived import with_required
 from spendmap.operators.joins import Dimension, fits_broadcast
 
+# What each kind of lookup gives for an address that no block holds.
 UNKNOWN_GEO_ID = 0
 UNKNOWN_COUNTRY = ""
 UNMATCHED_ACCESS = "unmatched"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spendmap.operators import geolocation, ranking, records
 from spendmap.operators.geolocation import Locator
 
+# How many places a ranking has unless the caller asks for another number.
 REPORT_SIZE = 10
 
 
@@ -46,9 +47,11 @@ def rank_geo_ids(totals: DataFrame, countries: DataFrame, k: int = REPORT_SIZE)
     Ids compete before they are named. Unlocated spend and ids that ``countries`` does not list
     take up places and then drop out, so fewer than ``k`` rows may remain.
     """
-    leaders = ranking.top_k(totals, [F.desc("cents"), "geo_id"], k)
+    order = [F.desc("cents"), "geo_id"]
+    leaders = ranking.top_k(totals, order, k)
     named = geolocation.with_place_names(leaders, countries, "country_name", how="inner")
-    return geolocation.as_spend(named.select("geo_id", "country_name", "cents"), "value")
+    in_order = ranking.top_k(named, order, k).select("geo_id", "country_name", "cents")
+    return geolocation.as_spend(in_order, "value")
 
 
 def top_categories(purchases: DataFrame, k: int = REPORT_SIZE) -> DataFrame:

@@ -17,6 +17,7 @@ from spendmap.sources.purchase_table import PurchaseTable
 from spendmap.streaming.feeds import FeedReplay, text_feed
 from spendmap.streaming.landing import LandFeed
 
+# The days that a new purchase table starts with: 2017-10-01 to 2017-10-07.
 FIRST_WEEK = tuple(f"2017-10-{day:02d}" for day in range(1, 8))
 
 

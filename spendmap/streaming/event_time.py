@@ -24,6 +24,7 @@ from spendmap.sources.day_table import DayTable
 from spendmap.sources.ledger import Ledger
 from spendmap.streaming.job import StreamJob, batch_name, skip, unless_committed
 
+# How long before and after its own time a line may be received and still count as timely.
 MAX_EARLY = HOUR
 MAX_LATE = DAY
 
@@ -121,8 +122,10 @@ class LiveSessions(StreamJob):
         store = unless_committed(self._closed, self._store_closed)
         return {"sessions": visits.writeStream.outputMode("append").foreachBatch(store)}
 
-    def run(self, feed: DataFrame, interval: str | None = None) -> None:
-        super().run(feed, interval)
+    def run(
+        self, feed: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> None:
+        super().run(feed, interval, partitions)
         if self._closed.last_step() is not None:
             saved = self.spark.read.format("state-metadata").load(self.checkpoint("sessions"))
             self._store_open(saved.first().maxBatchId)

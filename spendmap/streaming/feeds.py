@@ -8,10 +8,10 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmap import schemas
-from spendmap.session import using_settings
 from spendmap.sources.files import Files
 from spendmap.streaming.job import StreamJob
 
+# The bound on intake: a batch takes up at most this many new files.
 FILES_PER_BATCH = 1000
 
 # A replay cuts files of this many lines, or smaller ones if it needs them to fill its batches.
@@ -77,8 +77,5 @@ class FeedReplay:
     def play(self, job: StreamJob, batches: int | None = None) -> None:
         """Release ``batches``, and run ``job`` from its saved progress until it has caught up."""
         self.release(batches)
-        # State is never repartitioned, and each partition costs a commit per batch.
-        setting = "spark.sql.shuffle.partitions"
-        partitions = min(int(self.spark.conf.get(setting)), 2 * self.files_per_batch)
-        with using_settings(self.spark, {setting: str(partitions)}):
-            job.run(self.stream())
+        usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        job.run(self.stream(), partitions=min(usual, 2 * self.files_per_batch))

@@ -12,6 +12,7 @@ from spendmap.session import using_settings
 from spendmap.sources.files import Files
 from spendmap.sources.ledger import Ledger
 
+# How often a running job takes a batch, and so how long a landed file stays open at most.
 DEFAULT_INTERVAL = "10 seconds"
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -48,21 +49,35 @@ class StreamJob(ABC):
         """What the job has published so far."""
 
     def start(
-        self, feed: DataFrame, interval: str | None = DEFAULT_INTERVAL
+        self,
+        feed: DataFrame,
+        interval: str | None = DEFAULT_INTERVAL,
+        partitions: int | None = None,
     ) -> list[StreamingQuery]:
-        """Run a batch every ``interval``. Without one, stop after the input that is there now."""
+        """Run a batch every ``interval``. Without one, stop after the input that is there now.
+
+        ``partitions`` overrides the session's shuffle partitions. State keeps the number with
+        which it first started, and each of its partitions costs a commit per batch.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        is_mounted = Files(self.spark, self.folder).is_local
-        settings = _SETTINGS | (_MOUNTED_STORAGE_SETTINGS if is_mounted else {})
+        settings = dict(_SETTINGS)
+        if Files(self.spark, self.folder).is_local:
+            settings |= _MOUNTED_STORAGE_SETTINGS
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        writers = self.writers(feed)
+        # A query copies the session's settings when it starts.
         with using_settings(feed.sparkSession, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
-                for name, writer in self.writers(feed).items()
+                for name, writer in writers.items()
             ]
 
-    def run(self, feed: DataFrame, interval: str | None = None) -> None:
+    def run(
+        self, feed: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> None:
         """Start the job and wait for it. If one of its queries fails, the others are stopped."""
-        queries = self.start(feed, interval)
+        queries = self.start(feed, interval, partitions)
         try:
             running = queries
             while running:

@@ -1,11 +1,15 @@
 """Every ready-made job that SQL can state returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spendmap.plans import all_jobs
 from spendmap.plans.sql import checked_jobs, statement_for
 from tests.support import bag, duck
 
+JOBS_AT_ONCE = 4
+
 # One job for each way of storing, iterating or learning, which is where no rows could break it.
 JOBS_WITH_STATE = [
     "approx_frequent_products",
@@ -37,16 +41,39 @@ JOBS_WITH_STATE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The future columns and rows of every selected case.
+
+    On tables this small a job leaves most cores idle, so several run at once, each in a session
+    of its own.
+    """
+
+    def run(job, data_dir):
+        result = all_jobs()[job](spark.newSession(), data_dir)
+        return result.columns, result.collect()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {
+        (job, tables): pool.submit(run, job, request.getfixturevalue(tables))
+        for job, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", checked_jobs())
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_job_matches_its_statement(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    result = all_jobs()[job](spark, data_dir)
-    expected = duck(data_dir).execute(statement_for(job))
-    assert result.columns == [column[0] for column in expected.description]
-    assert bag(result) == bag(expected.fetchall())
+def test_job_matches_its_statement(request, outcomes, tables, job):
+    expected = duck(request.getfixturevalue(tables)).execute(statement_for(job))
+    columns, rows = outcomes.pop((job, tables)).result()
+    assert columns == [column[0] for column in expected.description]
+    assert bag(rows) == bag(expected.fetchall())
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_STATE)
-def test_empty_tables_give_no_rows(spark, empty_dir, job):
-    assert all_jobs()[job](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_empty_tables_give_no_rows(outcomes, tables, job):
+    _, rows = outcomes.pop((job, tables)).result()
+    assert rows == []
