@@ -9,17 +9,40 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from spendmap import plans
+from spendmap.jobs.daily_tables import DailyProductTotals
 from spendmap.jobs.report_runner import REPORT_SCHEMAS, ReportRequest, run_report
-from spendmap.operators import records
+from spendmap.jobs.warehouse import Warehouse, publish_feed
+from spendmap.operators import geolocation, records
 from spendmap.session import build_session
 from spendmap.sources import dimension_files, synthetic
+from spendmap.sources.inputs import Inputs
 from spendmap.sources.jdbc import PASSWORD_VARIABLE, Database
 from spendmap.sources.landing import ALL_FILES, COMPACT_FILE_BYTES, LandingZone
 from spendmap.sources.line_files import FORMATS, TEXT
 from spendmap.sources.purchase_table import PurchaseTable
-from spendmap.streaming.feeds import FILES_PER_BATCH, text_feed
-from spendmap.streaming.job import DEFAULT_INTERVAL
+from spendmap.streaming.arrivals import BurstAlerts, DropResends
+from spendmap.streaming.event_time import CategoryWindows, LiveSessions
+from spendmap.streaming.feeds import FILES_PER_BATCH, stamped_feed, text_feed
+from spendmap.streaming.geolocation import LiveGeolocation
+from spendmap.streaming.job import DEFAULT_INTERVAL, StreamJob
 from spendmap.streaming.landing import ROLL_AFTER_LINES, LandFeed
+from spendmap.streaming.rankings import LiveTopCategories, LiveTopCountries, LiveTopProducts
+
+_STREAM_JOBS: dict[str, Callable[[Inputs, str], StreamJob]] = {
+    "top-categories": lambda tables, folder: LiveTopCategories(tables.spark, folder),
+    "top-products": lambda tables, folder: LiveTopProducts(tables.spark, folder),
+    "top-countries": lambda tables, folder: LiveTopCountries(
+        geolocation.geo_id_locator(tables.networks), tables.countries, folder
+    ),
+    "geolocation": lambda tables, folder: LiveGeolocation(
+        tables.spark, lambda: tables.network_releases, folder
+    ),
+    "windows": lambda tables, folder: CategoryWindows(tables.spark, folder),
+    "sessions": lambda tables, folder: LiveSessions(tables.spark, folder),
+    "resends": lambda tables, folder: DropResends(tables.spark, folder),
+    "bursts": lambda tables, folder: BurstAlerts(tables.spark, folder),
+    "daily-totals": lambda tables, folder: DailyProductTotals(tables.spark, folder),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -52,10 +75,33 @@ def _land(options: Namespace) -> None:
     job.run(feed, None if options.once else options.interval)
 
 
+def _publish(options: Namespace) -> None:
+    """Land what has arrived, rebuild the three report tables and export them to a database."""
+    zone = _zone(options)
+    tables = Inputs(zone.spark, options.tables)
+    publish_feed(
+        text_feed(zone.spark, options.inbox),
+        zone,
+        tables.networks,
+        tables.countries,
+        Warehouse(zone.spark, options.database, options.warehouse),
+        Database.at(zone.spark, options.url, options.user),
+    )
+
+
+def _stream(options: Namespace) -> None:
+    """Run a streaming job over the Parquet files of stamped lines that appear in a folder."""
+    spark = build_session()
+    job = _STREAM_JOBS[options.job](Inputs(spark, options.tables), options.folder)
+    feed = stamped_feed(spark, options.inbox, options.files_per_batch)
+    job.run(feed, None if options.once else options.interval)
+    job.result().show(truncate=60)
+
+
 def _backfill(options: Namespace) -> None:
     """Replace days of the landing zone with the lines of some text files."""
     zone = _zone(options)
-    zone.backfill(zone.spark.read.text(options.source).toDF("line"))
+    zone.backfill(zone.spark.read.text(options.source, lineSep="\n").toDF("line"))
 
 
 def _compact(options: Namespace) -> None:
@@ -119,20 +165,29 @@ def _parser() -> ArgumentParser:
     report.add_argument("pattern", nargs="?", help="such as /events/2017/10/*/*")
     report.add_argument("--blocks", help="the block CSV file, for top10countries")
     report.add_argument("--locations", help="the location CSV file, for top10countries")
-    report.add_argument("--url", help="the database's JDBC address")
-    report.add_argument("--user", help=f"its password is read from {PASSWORD_VARIABLE}")
+    _add_login_options(report, required=False)
     report.add_argument("--table", help="by default the report's name")
     report.add_argument("--append", action="store_true", help="add to an existing table")
     report.add_argument("--strict", action="store_true", help="fail on a short line or bad price")
 
     land = zone_command("land", _land)
-    land.add_argument("--inbox", required=True, help="the folder that the collector fills")
+    _add_stream_options(land)
     land.add_argument("--progress", required=True, help="where to save progress for restarts")
-    land.add_argument("--interval", default=DEFAULT_INTERVAL)
-    land.add_argument("--once", action="store_true", help="stop after the files that are there")
-    land.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     land.add_argument("--lines-per-file", type=int, default=ROLL_AFTER_LINES)
 
+    publish = zone_command("publish", _publish)
+    publish.add_argument("--inbox", required=True, help="the folder that the collector fills")
+    publish.add_argument("--tables", default=".", help="the folder with networks and countries")
+    publish.add_argument("--database", required=True, help="the catalog database")
+    publish.add_argument("--warehouse", required=True, help="the folder for its tables")
+    _add_login_options(publish, required=True)
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("folder", help="where the job keeps its progress and its output")
+    stream.add_argument("--tables", default=".", help="the folder with the tables for lookups")
+    _add_stream_options(stream)
+
     zone_command("backfill", _backfill).add_argument("source", help="text files or a pattern")
 
     compact = zone_command("compact", _compact)
@@ -158,3 +213,15 @@ def _parser() -> ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output", help="a new folder for the result as Parquet; else it is shown")
     return parser
+
+
+def _add_stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--inbox", required=True, help="the folder that the collector fills")
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    parser.add_argument("--interval", default=DEFAULT_INTERVAL)
+    parser.add_argument("--once", action="store_true", help="stop after the files that are there")
+
+
+def _add_login_options(parser: ArgumentParser, required: bool) -> None:
+    parser.add_argument("--url", required=required, help="the JDBC address to publish to")
+    parser.add_argument("--user", help=f"its password is read from {PASSWORD_VARIABLE}")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendmap import schemas
 from spendmap.operators import address_space, blocks, reports
 from spendmap.sources import catalog, delimited, dimension_files
+from spendmap.sources.files import Files
 from spendmap.sources.jdbc import Database
 from spendmap.sources.landing import LandingZone
 from spendmap.sources.purchase_table import PurchaseTable
@@ -34,8 +35,8 @@ class Warehouse:
     suffix: str = ""
 
     def path(self, name: str) -> str:
-        """Where the table or job of that name keeps its files."""
-        return f"{self.folder}/{name}"
+        """Where a table or job keeps its files, in the absolute form that catalogs need."""
+        return Files(self.spark, self.folder).qualify(f"{self.folder}/{name}")
 
     def table(self, name: str) -> str:
         """A table's full catalog name."""

@@ -7,8 +7,8 @@ saved is a table of rules, so scoring is a few many-to-one joins at any number o
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from spendmap.models import features
 from spendmap.operators import ranking
 from spendmap.operators.joins import Dimension, fits_broadcast
-from spendmap.session import materialize
+from spendmap.session import empty_frame, materialize
 
 # Prices are banded in steps of 3%, and a purchase also votes, more weakly, in the bands nearby.
 BAND_WIDTH = 0.03
 VOTES_BY_DISTANCE = (32, 24, 12, 4, 1, 1)
 
+HOLD_OUT_ONE_IN = 5
+
 # The kinds of rule and what each is keyed on, in the order in which they are tried.
 _RULE_KEYS = {
     "name_and_price": ["product", "band"],
@@ -40,26 +42,20 @@ class CategoryModel:
 
     @classmethod
     def train(cls, purchases: DataFrame) -> CategoryModel:
-        """Learn from the purchases that have a category."""
+        """Learn from the purchases that have a category. Prices are used only if they help."""
+        is_held_out = F.xxhash64(*purchases.columns) % HOLD_OUT_ONE_IN == 0
         counts = materialize(
             purchases.where(features.has_category())
             .groupBy("product", _band().alias("band"), "category")
-            .agg(F.count("*").alias("votes"))
-        )
-        reach = len(VOTES_BY_DISTANCE) - 1
-        smoothed = counts.withColumn(
-            "distance", F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
-        ).withColumns(
-            {
-                "band": F.col("band") + F.col("distance"),
-                "votes": F.col("votes") * F.lit(list(VOTES_BY_DISTANCE))[F.abs("distance")],
-            }
+            .agg(F.count("*").alias("votes"), F.count_if(is_held_out).alias("held_out"))
         )
-        rules = [
-            _winners(smoothed if "band" in keys else counts, keys).withColumn("kind", F.lit(kind))
-            for kind, keys in _RULE_KEYS.items()
-        ]
-        return cls(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rules))
+        with_prices = _prices_help(counts)
+        rules = empty_frame(purchases.sparkSession, _RULES)
+        for kind, keys in _RULE_KEYS.items():
+            if with_prices or "band" not in keys:
+                found = _winners(counts, keys).select(F.lit(kind).alias("kind"), *keys, "category")
+                rules = rules.unionByName(found, allowMissingColumns=True)
+        return cls(rules)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> CategoryModel:
@@ -90,10 +86,39 @@ def _band() -> Column:
     return F.floor(features.log_price() / BAND_WIDTH)
 
 
-def _winners(votes: DataFrame, keys: list[str]) -> DataFrame:
+def _prices_help(counts: DataFrame) -> bool:
+    """Whether rules with prices get clearly more held-out purchases right than names alone."""
+    trial = counts.withColumn("votes", F.col("votes") - F.col("held_out"))
+
+    def right_by(kind: str) -> DataFrame:
+        return _winners(trial, _RULE_KEYS[kind]).agg(F.lit(kind), F.sum("held_out")).fillna(0)
+
+    right = dict(right_by("name_and_price").union(right_by("name")).collect())
+    return right["name_and_price"] > right["name"] + 3 * math.sqrt(right["name"])
+
+
+def _winners(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """For each value of ``keys``, the category with the most votes, and its held-out purchases."""
+    known = counts.dropna(subset=keys) if keys else counts
+    totals = (
+        (_with_nearby_bands(known) if "band" in keys else known)
+        .groupBy(*keys, "category")
+        .agg(F.sum("votes").alias("votes"), F.sum("held_out").alias("held_out"))
+        .where(F.col("votes") > 0)
+    )
     order = [F.desc("votes"), "category"]
-    known = votes.dropna(subset=keys) if keys else votes
-    totals = known.groupBy(*keys, "category").agg(F.sum("votes").alias("votes"))
     if not keys:
-        return ranking.top_k(totals, order, 1).select("category")
-    return ranking.top_k_per_group(totals, keys, order, 1).select(*keys, "category")
+        return ranking.top_k(totals, order, 1)
+    return ranking.top_k_per_group(totals, keys, order, 1)
+
+
+def _with_nearby_bands(counts: DataFrame) -> DataFrame:
+    reach, distance = len(VOTES_BY_DISTANCE) - 1, F.col("distance")
+    spread = counts.withColumn("distance", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+    return spread.withColumns(
+        {
+            "band": F.col("band") + distance,
+            "votes": F.col("votes") * F.lit(list(VOTES_BY_DISTANCE))[F.abs(distance)],
+            "held_out": F.when(distance == 0, F.col("held_out")).otherwise(0),
+        }
+    )

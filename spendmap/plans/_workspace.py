@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendmap.jobs.warehouse import Warehouse
 from spendmap.session import shared_folder
 from spendmap.sources import dimension_files
-from spendmap.sources.files import Files, unique_name
+from spendmap.sources.files import unique_name
 from spendmap.sources.landing import LandingZone
 from spendmap.sources.line_files import LineFormat
 from spendmap.streaming.feeds import FeedReplay
@@ -19,8 +19,7 @@ DATABASE = "spendmap"
 def new_workspace(spark: SparkSession) -> Warehouse:
     """A warehouse in the shared folder that no other run uses."""
     run = unique_name()
-    folder = f"{shared_folder(spark)}/{DATABASE}/{run}"
-    return Warehouse(spark, DATABASE, Files(spark, folder).qualify(folder), f"_{run}")
+    return Warehouse(spark, DATABASE, f"{shared_folder(spark)}/{DATABASE}/{run}", f"_{run}")
 
 
 def land(lines: DataFrame, workspace: Warehouse, line_format: LineFormat) -> LandingZone:

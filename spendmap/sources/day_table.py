@@ -53,21 +53,23 @@ class DayTable:
         """Replace the days in ``changes`` with ``combine(stored rows, changes)``, exactly once.
 
         The merged days are staged before any of them is replaced. After a stop in between, the
-        next attempt copies from that stage and does not merge into half-replaced days.
+        next merge first copies from that stage, so nothing is merged into half-replaced days.
         """
-        if self._files.exists(self._note("applied", batch)):
+        for note in self._files.glob(self._note("staged", "*")):
+            self._apply(note.name)
+        if self.has_read(batch):
             return
-        staged_note = self._note("staged", batch)
-        if self._files.exists(staged_note):
-            stage = self._files.read_note(staged_note)
-        else:
-            stage = self._files.new_own_folder(f"{self.folder}/_merges/rows")
-            with cached(changes):
-                days = [row.dt for row in changes.select("dt").distinct().collect()]
-                combine(self.read(days), changes).to(self.schema).write.parquet(stage)
-            self._files.write_note(staged_note, stage)
+        stage = self._files.new_own_folder(f"{self.folder}/_merges/rows")
+        with cached(changes):
+            days = [row.dt for row in changes.select("dt").distinct().collect()]
+            combine(self.read(days), changes).to(self.schema).write.parquet(stage)
+        self._files.write_note(self._note("staged", batch), stage)
+        self._apply(batch)
+
+    def _apply(self, batch: str) -> None:
+        stage = self._files.read_note(self._note("staged", batch))
         self.replace_days(self.spark.read.schema(self.schema).parquet(stage))
-        self._files.move(staged_note, self._note("applied", batch))
+        self._files.move(self._note("staged", batch), self._note("applied", batch))
         self._files.discard_if_own(stage)
 
     def _note(self, state: str, batch: str) -> str:

@@ -108,9 +108,14 @@ def skip(batch: DataFrame) -> None:
 
 
 def unless_committed(ledger: Ledger, handle: BatchHandler) -> BatchHandler:
-    """Wrap a handler so that it only sees the batches that ``ledger`` does not have yet."""
+    """Wrap a handler so that it only sees the batches that ``ledger`` does not have yet.
+
+    Output that was kept while the progress was reset, or the other way around, stops the query.
+    """
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
+        if ledger.has(batch_id + 1) or (batch_id > 0 and not ledger.has(batch_id - 1)):
+            raise RuntimeError(f"{ledger.folder} does not belong to the saved progress.")
         if ledger.has(batch_id):
             skip(batch)
         else:

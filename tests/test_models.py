@@ -1,6 +1,7 @@
 """The models beat simple baselines on data they were not trained on."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -53,7 +54,10 @@ def test_prices_tell_categories_better_than_names_alone(spark, sample_dir, histo
 def test_a_saved_category_model_falls_back_step_by_step(spark, tmp_path, either_join):
     training = [("pen", "office", 2.0)] * 3 + [("pen", "gifts", 90.0)] + [("ball", "toys", 9.0)] * 5
     training += [("pen", "", 90.0)] * 9 + [(None, "odd", math.nan)]
-    rows = [purchase(product=name, category=kind, price=price) for name, kind, price in training]
+    rows = [
+        purchase(product=name, category=kind, price=price, after=second)
+        for second, (name, kind, price) in enumerate(training * 1000)
+    ]
     CategoryModel.train(purchases_of(spark, rows)).save(str(tmp_path / "model"))
     expected = [
         ("pen", 88.0, "gifts"),
@@ -67,6 +71,19 @@ def test_a_saved_category_model_falls_back_step_by_step(spark, tmp_path, either_
     assert bag(CategoryModel.load(spark, str(tmp_path / "model")).predict(asked)) == bag(expected)
 
 
+def test_prices_that_say_nothing_are_not_used(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [
+        purchase(product=f"item {i % 100}", category=kind, price=rng.uniform(1, 100))
+        for i, kind in enumerate(["toys"] * 2000 + ["bath"] * 1000)
+    ]
+    purchases = purchases_of(spark, rows)
+    trained = CategoryModel.train(purchases)
+    trained.save(str(tmp_path / "model"))
+    for model in (trained, CategoryModel.load(spark, str(tmp_path / "model"))):
+        assert {row.predicted_category for row in model.predict(purchases).collect()} == {"toys"}
+
+
 def test_the_forecast_beats_a_flat_one_without_seeing_its_day(sample, history):
     forecast = demand.forecast_demand(sample.purchases, date(2017, 10, 8)).collect()
     before = sample.purchases.where("datetime < '2017-10-08'")

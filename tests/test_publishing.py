@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException, SparkRuntimeException
 from spendmap import cli, schemas
 from spendmap.jobs.report_runner import REPORT_SCHEMAS, ReportRequest, run_report
 from spendmap.jobs.warehouse import Warehouse, publish_feed
+from spendmap.plans.sql import statement_for
 from spendmap.session import small_frame, using_settings
 from spendmap.sources import delimited, jdbc
 from spendmap.sources.files import unique_name
@@ -14,7 +15,16 @@ from spendmap.sources.landing import LandingZone
 from spendmap.sources.line_files import TEXT
 from spendmap.streaming.feeds import text_feed
 from tests.awkward import COUNTRY_HEADER, NETWORK_HEADER
-from tests.support import PlannedStop, bag, column_of, countries_of, line, networks_of, stop_at_call
+from tests.support import (
+    PlannedStop,
+    bag,
+    column_of,
+    countries_of,
+    duck,
+    line,
+    networks_of,
+    stop_at_call,
+)
 
 REPORT_ROWS = {
     "top10categories": ("office", 2),
@@ -137,6 +147,27 @@ def test_the_command_line_goes_from_generated_lines_to_a_report(files, database,
     assert database.read("top10categories").count() == 10
 
 
+def test_the_command_line_publishes_backfilled_and_new_lines(sample_dir, database, tmp_path):
+    for folder, text in (("old", line(after=-86_400)), ("inbox", line())):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "lines.txt").write_text(text + "\n")
+    zone = [f"{tmp_path}/events", "--format", "text"]
+    sources = ["--inbox", f"{tmp_path}/inbox", "--tables", sample_dir]
+    catalog = ["--database", f"shop_{unique_name()}", "--warehouse", f"{tmp_path}/warehouse"]
+    cli.main(["backfill", *zone, f"{tmp_path}/old"])
+    cli.main(["publish", *zone, *sources, *catalog, "--url", database.url])
+    assert database.read("top_categories").collect() == [("office", 2)]
+
+
+def test_the_command_line_runs_a_streaming_job(sample, tmp_path, capsys):
+    sample.purchase_lines.write.parquet(f"{tmp_path}/inbox")
+    options = ["--inbox", f"{tmp_path}/inbox", "--tables", sample.folder, "--once"]
+    cli.main(["stream", "top-countries", f"{tmp_path}/job", *options])
+    expected = duck(sample.folder).execute(statement_for("stream_top_countries")).fetchall()
+    shown = capsys.readouterr().out
+    assert all(f"{value}|" in shown for _, _, value in expected)
+
+
 def test_the_command_line_lists_and_runs_ready_made_jobs(spark, sample_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "count_by_category" in capsys.readouterr().out

@@ -85,6 +85,14 @@ def test_a_crash_between_output_and_progress_changes_nothing(
     assert bag(restarted.result()) == bag(duck(awkward_dir).execute(statement_for(name)).fetchall())
 
 
+def test_output_from_other_progress_is_not_built_upon(spark, tmp_path, deliver):
+    leftover = Ledger(spark, str(tmp_path / "job/report"))
+    for step in (0, 1):
+        leftover.commit(step)
+    with pytest.raises(StreamingQueryException, match="does not belong to the saved progress"):
+        deliver(LiveTopCategories(spark, str(tmp_path / "job")), (0, line()))
+
+
 def test_a_replay_arrives_in_order_and_in_bounded_batches(spark, sample, tmp_path):
     replay, batches = FeedReplay(sample.purchase_lines, str(tmp_path), batches=5), []
     replay.release()

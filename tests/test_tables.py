@@ -152,8 +152,9 @@ def test_a_stopped_merge_is_applied_exactly_once(spark, tmp_path, monkeypatch, d
     with monkeypatch.context() as patch, pytest.raises(PlannedStop):
         stop_at_call(patch, DayTable, "replace_days", after=days_were_replaced)
         totals.add("late", purchases_of(spark, batch))
-    totals.add("late", purchases_of(spark, batch))
-    assert totals.result().select("cnt", "spend").collect() == [(2, 2.0)]
+    for name in ("meanwhile", "late"):
+        totals.add(name, purchases_of(spark, batch))
+    assert totals.result().select("cnt", "spend").collect() == [(3, 3.0)]
 
 
 def test_a_ledger_hides_unfinished_steps_and_prunes_only_its_own(spark, tmp_path, monkeypatch):
