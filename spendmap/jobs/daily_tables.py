@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendmap.functions import money
-from spendmap.operators import geo_reports, geolocation, records
+from spendmap.operators import geo_reports, records
 from spendmap.operators.geolocation import Locator
+from spendmap.operators.totals import as_spend, roll_up, totals_by
 from spendmap.sources.day_table import DayTable, is_one_of
 from spendmap.streaming.job import StreamJob, batch_name
 
@@ -50,20 +51,17 @@ class DailyProductTotals(StreamJob):
 
     def add(self, batch: str, purchases: DataFrame) -> None:
         """Upsert purchases into the days they belong to. A ``batch`` name counts only once."""
-        changes = purchases.groupBy(*self._KEY).agg(
-            F.count("*").alias("cnt"), money.sum_cents().alias("cents")
-        )
-        self.table.merge(batch, changes, self._sum_of)
+        self.table.merge(batch, totals_by(purchases, *self._KEY), self._sum_of)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         purchases = records.parse_purchases(records.with_event_day(feed))
         return {"totals": purchases.select(*self._KEY, "price").writeStream.foreachBatch(self._add)}
 
     def result(self) -> DataFrame:
-        return geolocation.as_spend(self.table.read())
+        return as_spend(self.table.read())
 
     def _add(self, purchases: DataFrame, batch_id: int) -> None:
         self.add(batch_name(purchases, batch_id), purchases)
 
     def _sum_of(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return geolocation.roll_up(changes.unionByName(stored), *self._KEY)
+        return roll_up(changes.unionByName(stored), *self._KEY)

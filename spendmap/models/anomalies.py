@@ -15,6 +15,9 @@ _DEVIATIONS_TO_P90 = 1.2816
 # Signals are logarithms. However alike most clients are, a deviation counts as at least 40%.
 _MIN_DEVIATION = 0.4
 
+# One odd price is a typing error, not a habit.
+_MIN_PURCHASES_FOR_PRICES = 3
+
 
 def flag_unusual_clients(
     purchases: DataFrame, networks: DataFrame, threshold: float = 4.0
@@ -49,10 +52,11 @@ def flag_unusual_clients(
 def _signals() -> dict[str, Column]:
     """Each signal grows with suspicion. Added constants keep a few purchases from proving much."""
     count, at_night = F.col("cnt"), F.col(features.DAY_BANDS[0])
+    price_level = F.when(count >= _MIN_PURCHASES_FOR_PRICES, F.col("mean_log_price"))
     return {
         "volume": F.ln(count),
         "speed": F.ln("peak_per_minute"),
-        "high_prices": F.col("mean_log_price"),
-        "low_prices": F.when(count >= 3, -F.col("mean_log_price")),
+        "high_prices": price_level,
+        "low_prices": -price_level,
         "night_hours": F.ln((at_night + 1) / (count - at_night + 10)),
     }

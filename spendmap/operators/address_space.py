@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from spendmap.functions import ipv4
 from spendmap.functions.columns import ColumnOrName
-from spendmap.operators import blocks, geolocation, ranking
+from spendmap.operators import blocks, ranking
 from spendmap.operators.block_index import BlockIndex
 from spendmap.operators.geolocation import UNKNOWN_GEO_ID, Locator
+from spendmap.operators.totals import address_number_totals, as_spend, roll_up_addresses
 
 
 def label_runs(labelled_blocks: DataFrame, label: ColumnOrName) -> DataFrame:
@@ -94,8 +95,8 @@ def uncovered_ranges(purchases: DataFrame, networks: DataFrame) -> DataFrame:
         "low_num", "high_num", F.col("low_num").alias("gap")
     )
     index = BlockIndex.build(to_cidr_blocks(gaps), "gap")
-    addresses = geolocation.address_number_totals(purchases)
+    addresses = address_number_totals(purchases)
     placed = index.attach(addresses, "ip_num", "gap", costly=True)
-    lost = geolocation.roll_up_addresses(placed, "gap")
+    lost = roll_up_addresses(placed, "gap")
     report = gaps.join(lost, "gap", "left").fillna(0, ["cnt", "addresses"]).drop("gap")
-    return geolocation.as_spend(report)
+    return as_spend(report)

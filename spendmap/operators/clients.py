@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmap.functions import money, times
-from spendmap.operators import geolocation, records
+from spendmap.operators import records
 from spendmap.operators.derived import with_required
+from spendmap.operators.totals import address_totals
 
 # The longest pause within one shopping visit.
 VISIT_GAP = 30 * times.MINUTE
@@ -53,7 +54,7 @@ def profiles(purchases: DataFrame) -> DataFrame:
     own = records.from_clients(purchases)
     rank = F.when(F.col("category").isNotNull(), F.struct(-F.col("cnt"), "category"))
     buying = (
-        geolocation.address_totals(own, "category")
+        address_totals(own, "category")
         .groupBy("client_ip")
         .agg(
             F.sum("cnt").alias("cnt"),

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from spendmap.functions import ipv4
 from spendmap.operators import blocks, geolocation, ranking, records
 from spendmap.operators.block_index import BlockIndex
-from spendmap.operators.geolocation import Locator, address_totals, as_spend, roll_up
+from spendmap.operators.geolocation import Locator
 from spendmap.operators.reports import REPORT_SIZE, totals_by_place
+from spendmap.operators.totals import (
+    address_number_totals,
+    address_totals,
+    as_spend,
+    roll_up,
+    roll_up_addresses,
+)
 from spendmap.session import materialize
 
 
@@ -70,11 +77,11 @@ def top_networks(purchases: DataFrame, networks: DataFrame, k: int = REPORT_SIZE
     """Each geo id's highest-spending blocks. A purchase belongs to the block that located it."""
     block = ["geo_id", "low_num", "prefix_len"]
     index = BlockIndex.build(blocks.located_blocks(networks), F.struct(*block))
-    addresses = geolocation.address_number_totals(purchases)
+    addresses = address_number_totals(purchases)
     located = index.attach(addresses, "ip_num", "hit", costly=True)
     matched = located.where(F.col("hit").isNotNull()).select("hit.*", "cnt", "cents")
     per_block = (
-        geolocation.roll_up_addresses(matched, *block)
+        roll_up_addresses(matched, *block)
         .withColumn("block", ipv4.block_text("low_num", "prefix_len"))
         .select("geo_id", "block", "cnt", "addresses", "cents")
     )

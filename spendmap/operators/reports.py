@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendmap.operators import geolocation, ranking, records
 from spendmap.operators.geolocation import Locator
+from spendmap.operators.totals import address_totals, as_spend, roll_up
 
 # How many places a ranking has unless the caller asks for another number.
 REPORT_SIZE = 10
@@ -27,8 +28,8 @@ def count_by_product(purchases: DataFrame) -> DataFrame:
 
 def totals_by_place(purchases: DataFrame, locator: Locator, *keys: str) -> DataFrame:
     """``cnt`` and ``cents`` per ``keys`` and value of the locator's column, misses included."""
-    located = locator.locate(geolocation.address_totals(purchases, *keys), costly=True)
-    return geolocation.roll_up(located, *keys, locator.column)
+    located = locator.locate(address_totals(purchases, *keys), costly=True)
+    return roll_up(located, *keys, locator.column)
 
 
 def rank_categories(counts: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
@@ -51,7 +52,7 @@ def rank_geo_ids(totals: DataFrame, countries: DataFrame, k: int = REPORT_SIZE)
     leaders = ranking.top_k(totals, order, k)
     named = geolocation.with_place_names(leaders, countries, "country_name", how="inner")
     in_order = ranking.top_k(named, order, k).select("geo_id", "country_name", "cents")
-    return geolocation.as_spend(in_order, "value")
+    return as_spend(in_order, "value")
 
 
 def top_categories(purchases: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
@@ -77,4 +78,4 @@ def top_countries_by_name(
 ) -> DataFrame:
     """The highest-spending countries by the name rule. All misses compete as the empty name."""
     totals = totals_by_place(purchases, by_name).select("country", "cents")
-    return geolocation.as_spend(ranking.top_k(totals, [F.desc("cents"), "country"], k), "value")
+    return as_spend(ranking.top_k(totals, [F.desc("cents"), "country"], k), "value")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmap.functions import ipv4
-from spendmap.operators import geolocation, records
+from spendmap.operators import records
+from spendmap.operators.totals import address_number_totals
 from spendmap.session import materialize, small_frame
 
 _SPLIT_LENGTH = 16
@@ -22,7 +23,7 @@ def heavy_subnets(purchases: DataFrame, one_in: int = 200) -> DataFrame:
     prefix length do. Spark finds these candidates, first among the wide subnets and then inside
     the heavy /16s alone. What is left to settle is a list of at most ``33 * one_in`` rows.
     """
-    totals = geolocation.address_number_totals(records.from_clients(purchases))
+    totals = address_number_totals(records.from_clients(purchases))
     addresses = materialize(totals.select("ip_num", "cnt"))
     total = addresses.agg(F.sum("cnt")).collect()[0][0] or 0
     threshold = max(1, -(-total // one_in))

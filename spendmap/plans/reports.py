@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmap.operators import blocks, geolocation, ranking, records, reports
+from spendmap.operators.totals import as_spend
 from spendmap.plans._workspace import new_workspace
 from spendmap.sources.inputs import Inputs
 
@@ -51,7 +52,7 @@ def spend_by_geo_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend of every geo id, with all that cannot be located under id 0."""
     inputs = Inputs(spark, data_dir)
     totals = reports.totals_by_place(inputs.purchases, geolocation.geo_id_locator(inputs.networks))
-    return geolocation.as_spend(totals.drop("cnt"), "value")
+    return as_spend(totals.drop("cnt"), "value")
 
 
 def spend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def spend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     by_name = geolocation.country_locator(blocks.name_networks(inputs.networks, inputs.countries))
     totals = reports.totals_by_place(inputs.purchases, by_name)
-    return geolocation.as_spend(totals.drop("cnt"), "value")
+    return as_spend(totals.drop("cnt"), "value")
 
 
 def join_topk_countries(spark: SparkSession, data_dir: str) -> DataFrame:

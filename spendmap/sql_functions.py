@@ -51,7 +51,8 @@ def register_ip_to_geo(networks: DataFrame) -> None:
     """Register ``ipToGeo``, the id rule over ``networks`` as they are now; a miss gives 0.
 
     Its body probes the block index in subqueries, which Spark plans as the same hash joins that
-    the DataFrame lookup uses. Register it again to take up a changed block table.
+    the DataFrame lookup uses. If the index is too large to broadcast these joins shuffle, so
+    group by address before calling it. Register it again to take up a changed block table.
     """
     spark = networks.sparkSession
     register_ip_functions(spark)

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spendmap import schemas
 from spendmap.functions import money
-from spendmap.operators import geolocation, records, reports
+from spendmap.operators import records, reports
 from spendmap.operators.geolocation import Locator
 from spendmap.operators.reports import REPORT_SIZE
+from spendmap.operators.totals import roll_up
 from spendmap.sources.ledger import Ledger
 from spendmap.streaming.job import StreamJob, unless_committed
 
@@ -95,6 +96,6 @@ class LiveTopCountries(StreamJob):
         if not self._totals.has(batch_id):
             added = reports.totals_by_place(records.from_clients(purchases), self.by_id)
             both = added.unionByName(self._totals.snapshot(self._TOTALS, batch_id - 1))
-            self._totals.commit(batch_id, snapshot=geolocation.roll_up(both, "geo_id"))
+            self._totals.commit(batch_id, snapshot=roll_up(both, "geo_id"))
         totals = self._totals.snapshot(self._TOTALS, batch_id)
         self._report.commit(batch_id, snapshot=reports.rank_geo_ids(totals, self.countries, self.k))

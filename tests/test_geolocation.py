@@ -8,6 +8,7 @@ import pytest
 from spendmap import sql_functions
 from spendmap.operators import address_space, block_audit, blocks, geolocation, reports
 from spendmap.session import small_frame
+from spendmap.streaming.feeds import text_feed
 from tests.support import (
     bag,
     column_of,
@@ -83,6 +84,15 @@ def test_the_name_rule_passes_block_ends_on(spark, either_join, tangled_blocks,
     assert bag(by_name.locate(clients(spark, edge_addresses))) == bag(expected)
 
 
+def test_a_stream_is_located_like_a_table(spark, either_join, tmp_path):
+    (tmp_path / "addresses.txt").write_text("1.0.0.5\njunk\n")
+    by_id = geolocation.geo_id_locator(networks_of(spark, [("1.0.0.0/24", 7)]))
+    located = by_id.locate(text_feed(spark, str(tmp_path)).toDF("client_ip"))
+    writer = located.writeStream.format("memory").queryName(f"located_by_{either_join}")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert dict(spark.table(f"located_by_{either_join}").collect()) == {"1.0.0.5": 7, "junk": 0}
+
+
 def test_a_range_file_may_hold_ranges_that_are_no_blocks(spark):
     ranges = [(3, 3, 1), (4, 1000, 2), (1002, 2**31 + 5, 3)]
     table = small_frame(spark, ranges, "low_num bigint, high_num bigint, geoname_id bigint")

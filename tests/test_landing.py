@@ -1,6 +1,7 @@
 """The landing zone and the purchase table over it, including stops at the worst moments."""
 
 import os
+import random
 import subprocess
 import sys
 from pathlib import Path
@@ -64,6 +65,21 @@ def test_files_roll_at_the_line_limit_even_if_all_lines_are_equal(spark, zone):
     assert file_counts(zone) == {"2017-10-01": 11, "2017-10-02": 1}
 
 
+def test_a_repeated_task_deals_lines_to_the_same_files_in_any_order(spark, tmp_path):
+    """After the loss of an executor, files may be filled from different attempts of one task."""
+
+    def land(name, numbers):
+        zone = LandingZone(spark, str(tmp_path / name), TEXT)
+        lines = column_of(spark, [f"2017-10-01 {number}" for number in numbers])
+        zone.append(lines.coalesce(1), "first", lines_per_file=30)
+        files = tmp_path.glob(f"{name}/2017/10/01/events-*")
+        return {frozenset(file.read_text().splitlines()) for file in files}
+
+    in_order = land("first attempt", range(100))
+    assert len(in_order) == 4
+    assert land("second attempt", random.Random(9).sample(range(100), 100)) == in_order
+
+
 def test_a_backfill_replaces_only_its_days_and_deletes_nothing(spark, text_zone, lines, tmp_path):
     text_zone.backfill(lines)
     text_zone.backfill(column_of(spark, ["new 2017-10-01"]))
