@@ -4,16 +4,19 @@ import os
 import random
 import subprocess
 import sys
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from spendmap.operators import quality
+from spendmap.plans import landing as jobs
+from spendmap.plans.sql import statement_for
 from spendmap.sources.files import Files, unique_name
 from spendmap.sources.landing import LandingZone
 from spendmap.sources.line_files import FORMATS, TEXT, TextFiles, read_pattern
 from spendmap.sources.purchase_table import PurchaseTable
-from tests.support import PlannedStop, bag, column_of, stop_at_call
+from tests.support import PlannedStop, bag, column_of, duck, stop_at_call
 
 DATED = [
     ("2017-10-01", " 茶 🌿 ,1,2017-10-01 10:00:00 "),
@@ -155,6 +158,22 @@ def test_compaction_replaces_nothing_if_lines_go_missing(text_zone, lines, monke
     assert text_zone.files_by_day() == before
 
 
+def test_the_rolling_and_compacting_jobs_account_for_every_line(spark, awkward_dir):
+    counts, characters = Counter(), Counter()
+    for day, text in duck(awkward_dir).execute(statement_for("land_purchase_stream")).fetchall():
+        counts[day] += 1
+        characters[day] += len(text)
+
+    rolled = jobs.stream_roll_files(spark, awkward_dir).collect()
+    assert {row.dt: row.cnt for row in rolled} == counts
+    assert all(row.longest <= row.cnt <= row.files * row.longest for row in rolled)
+
+    compacted = jobs.compact_landed_files(spark, awkward_dir)
+    expected = [(day, counts[day], characters[day], 1) for day in counts]
+    assert bag(compacted.drop("files_before")) == bag(expected)
+    assert max(row.files_before for row in compacted.collect()) == 4
+
+
 def test_reconciling_finds_lost_doubled_and_misfiled_lines(text_zone, lines, tmp_path):
     text_zone.backfill(lines.where("line NOT IN ('no date', 'x,2,2017-09-31')"))
     # Made-up damage: a second empty line, and a dated line in the wrong folder.
