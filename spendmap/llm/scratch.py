@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spendmap.session import shared_folder, using_settings
 from spendmap.sources.files import Files
@@ -33,10 +33,9 @@ class Scratch:
         return stored
 
     def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-        """Like ``store``, with a whole-number aggregate taken on the way; 0 if it is null."""
-        observation = Observation()
-        stored = self.store(rows.observe(observation, measure.alias("measure")))
-        return stored, int(observation.get.get("measure") or 0)
+        """Like ``store``, with a whole-number aggregate of the stored rows; 0 if it is null."""
+        stored = self.store(rows)
+        return stored, int(stored.agg(measure).collect()[0][0] or 0)
 
     def discard(self, *tables: DataFrame) -> None:
         """Delete tables that this object stored and that no result reads any more."""
