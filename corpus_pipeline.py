@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmap.llm import jobs, near_duplicates, quality, repeated_passages
 from spendmap.llm.scratch import Scratch
+from spendmap.llm.suffix_index import Sampling
+
+# Fifty words of prose take about 300 bytes, so this catches such a passage even of short words.
+PASSAGES = Sampling(min_length=250, depth=32)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the long passages that still occur twice, and drop what that leaves blank."""
-    return repeated_passages.remove_repeated_passages(docs)
+    return repeated_passages.remove_repeated_passages(docs, PASSAGES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
