@@ -41,15 +41,19 @@ class CategoryModel:
     rules: DataFrame
 
     @classmethod
-    def train(cls, purchases: DataFrame) -> CategoryModel:
-        """Learn from the purchases that have a category. Prices are used only if they help."""
+    def train(cls, purchases: DataFrame, price_evidence: float | None = 3.0) -> CategoryModel:
+        """Learn from the purchases that have a category.
+
+        Prices are used if they get more held-out purchases right than names alone, by at least
+        ``price_evidence`` standard deviations of chance. With None they are always used.
+        """
         is_held_out = F.xxhash64(*purchases.columns) % HOLD_OUT_ONE_IN == 0
         counts = materialize(
             purchases.where(features.has_category())
             .groupBy("product", _band().alias("band"), "category")
             .agg(F.count("*").alias("votes"), F.count_if(is_held_out).alias("held_out"))
         )
-        with_prices = _prices_help(counts)
+        with_prices = price_evidence is None or _prices_help(counts, price_evidence)
         rules = empty_frame(purchases.sparkSession, _RULES)
         for kind, keys in _RULE_KEYS.items():
             if with_prices or "band" not in keys:
@@ -86,7 +90,7 @@ def _band() -> Column:
     return F.floor(features.log_price() / BAND_WIDTH)
 
 
-def _prices_help(counts: DataFrame) -> bool:
+def _prices_help(counts: DataFrame, deviations: float) -> bool:
     """Whether rules with prices get clearly more held-out purchases right than names alone."""
     trial = counts.withColumn("votes", F.col("votes") - F.col("held_out"))
 
@@ -94,7 +98,7 @@ def _prices_help(counts: DataFrame) -> bool:
         return _winners(trial, _RULE_KEYS[kind]).agg(F.lit(kind), F.sum("held_out")).fillna(0)
 
     right = dict(right_by("name_and_price").union(right_by("name")).collect())
-    return right["name_and_price"] > right["name"] + 3 * math.sqrt(right["name"])
+    return right["name_and_price"] > right["name"] + deviations * math.sqrt(right["name"])
 
 
 def _winners(counts: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Forecasting a day's hourly purchase counts per category.
 
 A forecast is the category's recent daily level, times the weekday's factor, times the hour's
-share of a day. The two rhythms are pooled over all categories and taken as medians over days,
-so a short sale or a silent hour does not carry over into the forecast.
+share of a day. The two rhythms are pooled over all categories and taken as medians over all
+earlier days, so a short sale or a silent hour does not carry over into the forecast. Days weigh as
+much as they sold, which silences those that only wrong clocks have filled.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmap.functions import times
@@ -19,7 +20,6 @@ from spendmap.operators import reports, trends
 from spendmap.session import materialize
 
 WEEK = 7
-RHYTHM_DAYS = 4 * WEEK
 
 
 def forecast_demand(purchases: DataFrame, day: date, k: int = reports.REPORT_SIZE) -> DataFrame:
@@ -37,7 +37,7 @@ def forecast_demand(purchases: DataFrame, day: date, k: int = reports.REPORT_SIZ
     levels = history.groupBy("category").agg(
         F.sum("cnt").alias("cnt"), F.sum(in_last_week).alias("last_week")
     )
-    weights = F.posexplode(F.lit(_hour_weights(_pooled_counts(history)).tolist()))
+    weights = F.posexplode(F.lit(_hour_weights(history).tolist()))
     hour = F.col("hour").cast("bigint") + first_hour
     return (
         reports.rank_categories(levels, k)
@@ -50,29 +50,33 @@ def forecast_demand(purchases: DataFrame, day: date, k: int = reports.REPORT_SIZ
     )
 
 
-def _pooled_counts(history: DataFrame) -> np.ndarray:
-    """The last four weeks' counts over all categories, as a row of 24 per day, oldest first."""
-    counts = np.zeros(RHYTHM_DAYS * HOURS_PER_DAY)
-    recent = history.where(F.col("hours_ago") <= counts.size)
-    for hours_ago, count in recent.groupBy("hours_ago").sum("cnt").collect():
-        counts[-hours_ago] = count
-    return counts.reshape(RHYTHM_DAYS, HOURS_PER_DAY)
-
-
-def _hour_weights(counts: np.ndarray) -> np.ndarray:
+def _hour_weights(history: DataFrame) -> np.ndarray:
     """For each hour of the next day, the expected purchases per purchase of the last week."""
-    daily = counts.sum(axis=1)
-    traded = daily > 0
-    if not traded[-WEEK:].any():
+    hours, total = range(HOURS_PER_DAY), F.col("total")
+    days = (
+        history.groupBy(F.ceil(F.col("hours_ago") / HOURS_PER_DAY).alias("days_ago"))
+        .agg(
+            F.sum("cnt").alias("total"),
+            F.array(*(_sum_at_hour(hour) / F.sum("cnt") for hour in hours)).alias("shares"),
+        )
+        .withColumn("week", F.ceil(F.col("days_ago") / WEEK))
+    )
+    # The forecast day's weekday opens each of the past weeks.
+    against_week = total / F.avg(total).over(Window.partitionBy("week"))
+    days = days.withColumn("factor", F.when(F.col("days_ago") % WEEK == 0, against_week))
+    shares = [F.col("shares")[hour] for hour in hours]
+    traded, factor, medians, means = days.agg(
+        F.count_if(F.col("week") == 1),
+        F.percentile("factor", 0.5, total),
+        F.array(*(F.percentile(share, 0.5, total) for share in shares)),
+        F.array(*(F.sum(share * total) / F.sum(total) for share in shares)),
+    ).first()
+    if not traded:
         return np.zeros(HOURS_PER_DAY)
+    # With so few purchases that most hours are empty, medians say little.
+    profile = np.array(medians if sum(medians) >= 0.5 else means)
+    return profile / profile.sum() * (factor or 1.0) / traded
 
-    shares = counts[traded] / daily[traded, None]
-    profile = np.median(shares, axis=0)
-    if profile.sum() < 0.5:
-        # With so few purchases that most hours are empty, medians say little.
-        profile = shares.mean(axis=0)
 
-    # The forecast day's weekday opens each of the past weeks.
-    weeks = [week for week in daily.reshape(-1, WEEK) if week[0] > 0]
-    weekday_factor = np.median([week[0] / week[week > 0].mean() for week in weeks] or [1.0])
-    return profile / profile.sum() * weekday_factor / traded[-WEEK:].sum()
+def _sum_at_hour(hour: int) -> Column:
+    return F.sum(F.when(F.pmod("hour", F.lit(HOURS_PER_DAY)) == hour, F.col("cnt")).otherwise(0))

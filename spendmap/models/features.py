@@ -1,19 +1,16 @@
-"""Fixed-width descriptions of how an address buys, however many purchases or categories it has."""
+"""Descriptions of how an address buys, however many purchases or categories it has."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendmap.functions import money, times
-from spendmap.operators import reports
-from spendmap.operators.derived import with_derived
-
-# The most frequent categories get a dimension each. All others share a few more, by hash.
-NAMED_CATEGORIES = 64
-SHARED_DIMENSIONS = 8
+from spendmap.operators import ranking
+from spendmap.operators.joins import Dimension
+from spendmap.session import materialize
 
 HOURS_PER_BAND = 4
 DAY_BANDS = [f"from_{hour:02d}h" for hour in range(0, times.HOURS_PER_DAY, HOURS_PER_BAND)]
@@ -29,25 +26,23 @@ def log_price() -> Column:
     return F.when((F.col("price") > 0) & money.is_finite("price"), F.ln("price"))
 
 
-def main_categories(purchases: DataFrame, count: int = NAMED_CATEGORIES) -> list[str]:
-    """The most frequent categories, most frequent first."""
-    leaders = reports.top_categories(purchases.where(has_category()), count)
-    return [row.category for row in leaders.collect()]
-
-
-def category_shares(purchases: DataFrame, key: str, named: Sequence[str]) -> DataFrame:
-    """Per ``key``, its number of purchases as ``basis`` and their ``shares`` by category."""
-    own_place = F.array_position(F.lit(list(named)).cast("array<string>"), F.col("category"))
-    shared_place = len(named) + 1 + F.pmod(F.xxhash64("category"), F.lit(SHARED_DIMENSIONS))
-    placed = purchases.withColumn("place", F.coalesce(F.nullif(own_place, F.lit(0)), shared_place))
-    places = list(range(1, len(named) + SHARED_DIMENSIONS + 1))
-    wide = placed.groupBy(key).pivot("place", places).count()
+def share_vectors(purchases: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, its number of purchases as ``basis`` and their ``shares`` by category.
 
-    counts = F.transform(F.array(*map(str, places)), lambda count: F.coalesce(count, F.lit(0)))
-    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-    totalled = with_derived(with_derived(wide, "counts", counts), "basis", total)
-    shares = F.transform("counts", lambda count: count / F.col("basis"))
-    return totalled.select(key, "basis", shares.alias("shares"))
+    Every category, the missing one too, has a dimension of its own in a sparse vector.
+    """
+    counts = materialize(purchases.groupBy(key, F.struct("category").alias("kind")).count())
+    kinds = ranking.number_rows(counts.select("kind").distinct(), ["kind"])
+    dimensions = Dimension.of(kinds, "kind")
+    entry = F.struct((F.col("pos") - 1).alias("place"), "count")
+    profiles = (
+        dimensions.attach(counts, "inner")
+        .groupBy(key)
+        .agg(F.sum("count").alias("basis"), F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+    shares = F.transform("entries.count", lambda count: count / F.col("basis"))
+    vector = _sparse_vector(max(dimensions.rows.count(), 1), F.col("entries.place"), shares)
+    return profiles.select(key, "basis", vector.alias("shares"))
 
 
 def habits(purchases: DataFrame, key: str) -> DataFrame:
@@ -76,3 +71,11 @@ def habits(purchases: DataFrame, key: str) -> DataFrame:
             for i, name in enumerate(DAY_BANDS)
         ],
     )
+
+
+def _sparse_vector(size: int, places: Column, values: Column) -> Column:
+    """SQL cannot construct a sparse vector, but it can read one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": places, "values": values}
+    vector = F.struct(*(field.alias(name) for name, field in fields.items())).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]

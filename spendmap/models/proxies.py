@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmap.functions import ipv4
 from spendmap.models import features
+from spendmap.models.training import Convergence
 from spendmap.operators import blocks
 from spendmap.operators.block_index import BlockIndex
 from spendmap.operators.derived import with_required
 from spendmap.session import materialize
 
 
-def score_proxies(purchases: DataFrame, networks: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
+def score_proxies(
+    purchases: DataFrame,
+    networks: DataFrame,
+    hold_out_one_in: int = 5,
+    until: Convergence = Convergence(1e-6),
+) -> DataFrame:
     """Every buying address with its label and a ``score`` from 0 to 1, by logistic regression.
 
     ``is_proxy`` comes from the flagged blocks. The model sees what was bought, at what price and
@@ -32,8 +39,12 @@ def score_proxies(purchases: DataFrame, networks: DataFrame, hold_out_one_in: in
     training = addresses.where(~F.col("held_out"))
     proxy_rate = training.agg(F.avg("label")).collect()[0][0] or 0.0
     if 0 < proxy_rate < 1:
-        model = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4).fit(training)
-        scored = model.transform(addresses).withColumn("score", vector_to_array("probability")[1])
+        assemble = VectorAssembler(inputCols=["habits", "shares"], outputCol="features").transform
+        learner = LogisticRegression(regParam=0.05, tol=until.tolerance)
+        model = learner.setMaxIter(until.max_iterations).fit(assemble(training))
+        until.check(model.summary.totalIterations)
+        score = vector_to_array("probability")[1]
+        scored = model.transform(assemble(addresses)).withColumn("score", score)
     else:
         scored = addresses.withColumn("score", F.lit(proxy_rate))
     return scored.select("ip_num", "is_proxy", "held_out", "score")
@@ -42,7 +53,7 @@ def score_proxies(purchases: DataFrame, networks: DataFrame, hold_out_one_in: in
 def _behaviour(purchases: DataFrame) -> DataFrame:
     numbered = with_required(purchases, "ip_num", ipv4.address_number("client_ip"))
     numbered = numbered.where(F.col("ip_num") != 0)
-    shares = features.category_shares(numbered, "ip_num", features.main_categories(purchases))
+    shares = features.share_vectors(numbered, "ip_num")
     habits = F.array(
         F.ln("cnt"),
         F.ln("peak_per_minute"),
@@ -52,5 +63,5 @@ def _behaviour(purchases: DataFrame) -> DataFrame:
     return (
         features.habits(numbered, "ip_num")
         .join(shares, "ip_num")
-        .select("ip_num", array_to_vector(F.concat(habits, "shares")).alias("features"))
+        .select("ip_num", array_to_vector(habits).alias("habits"), "shares")
     )

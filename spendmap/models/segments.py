@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmap.models import features
+from spendmap.models.training import Convergence
 from spendmap.operators import records
 from spendmap.session import materialize
 
 
 def segment_clients(
-    purchases: DataFrame, segments: int = 8, min_purchases: int = 5, seed: int = 0
+    purchases: DataFrame,
+    segments: int = 8,
+    min_purchases: int = 5,
+    seed: int = 0,
+    until: Convergence = Convergence(1e-4),
 ) -> DataFrame:
     """A ``segment`` for every client with ``min_purchases``, by k-means on its category shares."""
     used = records.from_clients(purchases).where(features.has_category())
     profiles = materialize(
-        features.category_shares(used, "client_ip", features.main_categories(used))
+        features.share_vectors(used, "client_ip")
         .where(F.col("basis") >= min_purchases)
-        .select("client_ip", array_to_vector("shares").alias("features"))
+        .select("client_ip", F.col("shares").alias("features"))
     )
     if profiles.isEmpty():
         return profiles.select("client_ip", F.lit(0).alias("segment"))
-    k_means = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment")
-    return k_means.fit(profiles).transform(profiles).select("client_ip", "segment")
+    k_means = KMeans(k=segments, seed=seed, tol=until.tolerance, maxIter=until.max_iterations)
+    model = k_means.setPredictionCol("segment").fit(profiles)
+    until.check(model.summary.numIter)
+    return model.transform(profiles).select("client_ip", "segment")

@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spendmap.models import anomalies, demand, proxies, recommendations
+from spendmap.models import anomalies, demand, proxies, recommendations, segments
 from spendmap.models.categories import CategoryModel
+from spendmap.models.training import Convergence
 from spendmap.operators import records
 from spendmap.plans import learning
 from spendmap.session import small_frame
@@ -194,3 +195,23 @@ def test_models_always_answer_on_dirty_data(spark, awkward_dir, job, answer):
     answers = job(spark, awkward_dir).toPandas()[answer]
     assert len(answers) > 0
     assert answers.notna().all()
+
+
+def test_clients_that_differ_only_in_rare_categories_get_their_own_segments(spark):
+    rows = [purchase(f"once {n}", category=f"common {n % 100}") for n in range(2000)]
+    rows += [purchase(f"client {n}", category=f"rare {n}") for n in range(12)] * 5
+    found = segments.segment_clients(purchases_of(spark, rows), segments=12)
+    assert len({row.segment for row in found.collect()}) == 12
+
+
+def test_training_that_runs_out_of_iterations_fails(sample):
+    with pytest.raises(RuntimeError, match="converge"):
+        segments.segment_clients(sample.purchases, until=Convergence(1e-4, max_iterations=2))
+
+
+def test_the_daily_rhythm_is_learned_from_all_earlier_days_by_their_volume(spark):
+    day = 86_400
+    rows = [purchase(after=-ago * day) for ago in range(40, 50)] * 20
+    rows += [purchase(after=-ago * day + 3600) for ago in (0, *range(1000, 1100))]
+    forecast = demand.forecast_demand(purchases_of(spark, rows), date(2017, 10, 3))
+    assert [row.hour_start.hour for row in forecast.where("forecast > 0").collect()] == [12]
