@@ -3,6 +3,9 @@
 A pair can only be frequent if both its products are, which removes the long tail. What remains
 is the product of the basket-by-product matrix with itself. Tasks add baskets straight into a
 band of that product held in a fixed amount of memory, and shuffle only its non-zero sums.
+
+The few giant baskets, such as a gateway's, are left out of that. There are fewer of them than the
+support, so every frequent pair also occurs in the other baskets, and is then looked up in them.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from spendmap.session import materialize
 # Counters that one task holds at a time: 32 MB.
 CELLS_PER_BAND = 1 << 22
 
+# A basket with more frequent products than this is cheaper to probe than to pair up.
+GIANT_SIZE = 256
+
 _BASKET = ["client_ip", "dt"]
 _PRODUCT = ["category", "product"]
 
@@ -32,6 +38,7 @@ def bought_together(
     min_baskets: int = 5,
     one_in: int = 1000,
     cells_per_band: int = CELLS_PER_BAND,
+    giant_size: int = GIANT_SIZE,
 ) -> DataFrame:
     """The product pairs in at least ``min_baskets`` baskets and in ``1/one_in`` of all, with lift.
 
@@ -44,15 +51,22 @@ def bought_together(
 
     counts = items.groupBy(*_PRODUCT).agg(F.count("*").alias("own")).where(F.col("own") >= support)
     frequent = Dimension.of(ranking.number_rows(counts, _PRODUCT), *_PRODUCT)
+    items = materialize(frequent.attach(items, "inner").select(*_BASKET, "pos"))
+    giants = _giants(items, giant_size, support // 2)
+    items, n_giants = giants.attach(items), giants.rows.count()
+
     # No list is longer than the number of frequent products: one_in times the mean basket size.
     baskets = (
-        frequent.attach(items, "inner")
+        items.where(F.col("giant").isNull())
         .groupBy(*_BASKET)
         .agg(F.sort_array(F.collect_list("pos")).alias("items"))
         .where(F.size("items") > 1)
     )
     pairs = _count_pairs(baskets, frequent.rows.count() + 1, cells_per_band)
-    pairs = materialize(pairs.where(F.col("baskets") >= support))
+    pairs = materialize(pairs.where(F.col("baskets") >= support - n_giants))
+    if n_giants:
+        pairs = _add_giants(pairs, items.where(F.col("giant").isNotNull()))
+        pairs = materialize(pairs.where(F.col("baskets") >= support))
 
     by_position = frequent.keyed_by("pos")
     for side in "ab":
@@ -64,6 +78,23 @@ def bought_together(
     )
 
 
+def _giants(items: DataFrame, size: int, at_most: int) -> Dimension:
+    """The largest baskets beyond ``size``, each with a number as ``giant``."""
+    large = items.groupBy(*_BASKET).count().where(F.col("count") > size)
+    largest = ranking.top_k(large, [F.desc("count"), *_BASKET], at_most)
+    numbered = largest.select(*_BASKET, F.monotonically_increasing_id().alias("giant"))
+    return Dimension.of(numbered, *_BASKET)
+
+
+def _add_giants(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Raise each pair's count by the giant baskets that hold both its products."""
+    holders = materialize(items.groupBy("pos").agg(F.collect_list("giant")))
+    for side in "ab":
+        pairs = pairs.join(holders.toDF(f"pos_{side}", side), f"pos_{side}", "left")
+    in_both = F.zeroifnull(F.array_size(F.array_intersect("a", "b")))
+    return pairs.select("pos_a", "pos_b", (F.col("baskets") + in_both).alias("baskets"))
+
+
 def _count_pairs(baskets: DataFrame, width: int, cells_per_band: int) -> DataFrame:
     """How many of the sorted ``items`` lists hold each ``pos_a < pos_b``, all below ``width``."""
     height = min(width, max(1, cells_per_band // width))

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +16,9 @@ from spendmap.session import materialize
 # HyperLogLog with 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# The frequent-items sketch never underestimates, and errs by at most 2.7 N over its tracked items.
+_TRACKED_PER_COUNTER = 3
+
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -66,37 +67,31 @@ def price_quantiles(
 
 
 def frequent_products(purchases: DataFrame, one_in: int = 200, counters: int = 2000) -> DataFrame:
-    """The products with at least ``1/one_in`` of the N purchases, by Misra-Gries summaries.
+    """The products with at least ``1/one_in`` of the N purchases, by Spark's frequent-items sketch.
 
-    Each task keeps ``counters`` counters, so the long tail is never shuffled. In any row order
-    ``est_cnt`` is at most ``N / counters`` too low and never too high; no qualifying product is
-    missed, and none is reported that falls short by more than that.
+    Each task keeps a fixed number of counters, so the long tail is never shuffled. In any row
+    order ``est_cnt`` is within ``N / counters`` of the truth; no qualifying product is missed, and
+    none is reported that falls short by more than that.
     """
     if counters <= one_in:
         raise ValueError("There must be more counters than one_in.")
-    product = ["category", "product"]
-    layout = pa.schema({"category": pa.string(), "product": pa.string(), "est_cnt": pa.int64()})
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, seen = layout.empty_table(), 0
-        for batch in batches:
-            seen += batch.num_rows
-            rows = pa.concat_tables([kept, pa.table(batch.columns, schema=layout)])
-            sums = rows.group_by(product, use_threads=False).aggregate([("est_cnt", "sum")])
-            counts = sums["est_cnt_sum"]
-            if len(counts) > counters:
-                counts = pc.subtract(counts, counts.sort("descending")[counters])
-            kept = pa.table([*sums.select(product).columns, counts], schema=layout)
-            kept = kept.filter(pc.greater(counts, 0))
-        yield from kept.to_batches()
-        # The row without a product carries the task's number of purchases.
-        yield pa.RecordBatch.from_pylist([{"est_cnt": seen}], layout)
-
-    ones = records.of_products(purchases).select(*product, F.lit(1).cast("bigint").alias("est_cnt"))
-    summaries = ones.mapInArrow(summarize, "category string, product string, est_cnt bigint")
-    merged = materialize(summaries.groupBy(*product).agg(F.sum("est_cnt").alias("est_cnt")))
-    total = sum(row.est_cnt for row in merged.where(F.col("product").isNull()).collect())
-    return records.of_products(merged).where(F.col("est_cnt") >= total / one_in - total / counters)
+    # The category's length in front makes the text unambiguous, whatever the names hold.
+    pair = F.concat(F.length("category").cast("string"), F.lit(":"), "category", "product")
+    sketch = F.expr(f"approx_top_k(pair, {counters}, {_TRACKED_PER_COUNTER * counters})")
+    found = (
+        records.of_products(purchases)
+        .select(pair.alias("pair"))
+        .agg(F.count("*").alias("total"), sketch.alias("leaders"))
+        .select("total", F.inline("leaders"))
+        .where(F.col("count") * one_in >= F.col("total"))
+    )
+    parts = F.split("item", ":", 2)
+    length, names = parts[0].cast("int"), parts[1]
+    return found.select(
+        F.left(names, length).alias("category"),
+        F.substr(names, length + 1).alias("product"),
+        F.col("count").alias("est_cnt"),
+    )
 
 
 def sampled_spend(

@@ -108,3 +108,21 @@ def test_a_gap_of_exactly_half_an_hour_continues_a_visit(spark):
     seconds = [1799, 3599, 5399, 7200, 7200]
     visits = clients.sessions(purchases_of(spark, [purchase(after=s) for s in seconds]))
     assert [row.cnt for row in visits.orderBy("session_start").collect()] == [3, 2]
+
+
+def test_a_basket_of_six_thousand_frequent_products_is_probed_and_not_paired(spark, monkeypatch):
+    """Each pair of neighbours shares four small baskets, and needs the giant one to reach five."""
+    names = [f"{number:04d}" for number in range(6000)]
+    rows = [purchase(f"{n // 2} {k}", name) for n, name in enumerate(names) for k in range(4)]
+    rows += [purchase("gateway", name) for name in names]
+    paired, count_pairs = [], baskets._count_pairs
+
+    def watched(*arguments):
+        paired.append(count_pairs(*arguments))
+        return paired[-1]
+
+    monkeypatch.setattr(baskets, "_count_pairs", watched)
+    found = baskets.bought_together(purchases_of(spark, rows), one_in=10_000)
+    expected = [(first, second, 5) for first, second in zip(names[::2], names[1::2])]
+    assert bag(found.select("product_a", "product_b", "baskets")) == bag(expected)
+    assert paired[0].count() == 3000
