@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+CATALOG_SETTING = "spark.sql.catalogImplementation"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,6 +38,34 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_hive_support(spark: SparkSession) -> SparkSession:
+    """The session itself if it has Hive support, or else one that has it on the same executors.
+
+    Spark reads SequenceFile tables only through Hive's classes. The second session's catalog is
+    embedded and lasts as long as the process, like the default one; no server is involved.
+    """
+    if spark.conf.get(CATALOG_SETTING) == "hive":
+        return spark
+    silence_derby(spark)
+    context, default = spark.sparkContext, SparkSession._instantiatedSession
+    hive = SparkSession(context, _hive_catalog(context).newSession())
+    # PySpark makes every session that it wraps the default one, which stays the caller's.
+    for make in ("setDefaultSession", "setActiveSession"):
+        getattr(spark._jvm.org.apache.spark.sql.classic.SparkSession, make)(spark._jsparkSession)
+    SparkSession._instantiatedSession, SparkSession._activeSession = default, spark
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.spendmap.") or hive.conf.isModifiable(key):
+            hive.conf.set(key, value)
+    return hive
+
+
+def silence_derby(spark: SparkSession) -> None:
+    """Keep the embedded database from leaving a log file in the working directory."""
+    spark._jvm.java.lang.System.getProperties().putIfAbsent(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share the application's own JVM, as with ``local[8]``."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -101,3 +134,12 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@cache
+def _hive_catalog(context: SparkContext) -> JavaObject:
+    """A JVM session with a catalog of its own, which sessions made from it share."""
+    options = context._jvm.java.util.HashMap()
+    options[CATALOG_SETTING] = "hive"
+    options["javax.jdo.option.ConnectionURL"] = f"jdbc:derby:memory:{uuid.uuid4()};create=true"
+    return context._jvm.org.apache.spark.sql.classic.SparkSession(context._jsc.sc(), options)

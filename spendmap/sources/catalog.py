@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# How Spark spells the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def quote_name(name: str) -> str:
     """A table or database name, dotted or not, as it is written in SQL."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -13,6 +15,9 @@ from pyspark.sql import SparkSession
 # Moves are calls to the storage service, not computation, so many can be under way at once.
 PARALLEL_MOVES = 16
 
+_SIZE_SAMPLE = 16
+_HIDDEN = ("_", ".")
+
 
 class Entry(NamedTuple):
     """A file or folder found by a pattern."""
@@ -54,9 +59,38 @@ class Files:
 
     def glob(self, pattern: str) -> list[Entry]:
         """What a pattern matches, in path order, without the hidden names that readers skip."""
+        return sorted(self.listing(pattern))
+
+    def listing(self, pattern: str) -> Iterator[Entry]:
+        """What a pattern matches now. An entry leaves the JVM only when it is asked for."""
         statuses = self._fs.globStatus(self._path(pattern)) or []
         entries = (Entry(status.getPath().toString(), status.getLen()) for status in statuses)
-        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+        return (entry for entry in entries if not entry.name.startswith(_HIDDEN))
+
+    def estimate_size(self, pattern: str) -> int | None:
+        """About how many bytes a pattern matches, judged by a few files; None if it matches none.
+
+        The listing stays in the JVM, so this costs the same few calls for any number of files.
+        """
+        statuses = self._fs.globStatus(self._path(pattern)) or []
+        count = len(statuses)
+        if all(statuses[n].getPath().getName().startswith(_HIDDEN) for n in range(count)):
+            return None
+        sample = range(0, count, math.ceil(count / _SIZE_SAMPLE))
+        return sum(statuses[n].getLen() for n in sample) * count // len(sample)
+
+    def is_filled(self, folder: str) -> bool:
+        """Whether a folder holds anything that a reader would open. It stops at the first find."""
+        entries = self._fs.listStatusIterator(self._path(folder))
+        while entries.hasNext():
+            if not entries.next().getPath().getName().startswith(_HIDDEN):
+                return True
+        return False
+
+    def starts_with(self, path: str, prefix: bytes) -> bool:
+        """Whether a file opens with these bytes."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
 
     def parts(self, path: str) -> list[Entry]:
         """The file at ``path``, or the files of the folder at ``path``. Fails if it is missing."""

@@ -3,9 +3,10 @@
 Spark's writers cannot produce this layout, so each change is made in three moves. One job
 writes all new files into a staging folder, a journal entry lists the renames that put them in
 place, and the renames are carried out. A change that stops before its journal entry has had no
-effect. One that stops after it is completed by the next run of the same kind.
+effect. One that stops after it is completed by the next run of the same kind, or by ``recover``.
+While files are being swapped, the zone refuses to be read rather than show a day in part or twice.
 
-Landed files are never deleted. Those that a backfill or compaction replaces are kept under
+Landed files are never deleted. Those that are replaced or archived are kept under
 ``<root>_work/retired`` for the zone's owner to expire.
 """
 
@@ -16,52 +17,42 @@ import math
 import posixpath
 import re
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmap.operators import records
-from spendmap.session import small_frame
-from spendmap.sources import line_files
-from spendmap.sources.files import Entry, Files
+from spendmap.sources import line_files, staging
+from spendmap.sources.files import Entry, Files, unique_name
 from spendmap.sources.line_files import SEQUENCE, LineFormat
+from spendmap.sources.staging import Day
 
 UNDATED = "undated"
-ALL_FILES = f"{{[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9],{UNDATED}}}/*"
+ALL_FOLDERS = f"{{[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9],{UNDATED}}}"
+ALL_FILES = f"{ALL_FOLDERS}/*"
 
 BULK_LINES_PER_FILE = 2_000_000
 COMPACT_FILE_BYTES = 128 * 1024 * 1024
 
-# A day with more than a core's share of the lines is split further, but not below this.
-_MIN_LINES_PER_TASK = 25_000
+_DAY_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-Day = str | None
 
-
-@dataclass(frozen=True)
-class _Staged:
-    """New files waiting in a folder of their own, and the day to which each belongs."""
-
-    folder: str
-    days: Mapping[Entry, Day]
-
-    @property
-    def name(self) -> str:
-        return posixpath.basename(self.folder)
+class UnfinishedSwap(RuntimeError):
+    """Files of a landing zone are being replaced, or were when their job stopped."""
 
 
 class LandingZone:
-    """Appends may run beside a backfill or a compaction, but those two not beside each other."""
+    """Appends may run beside a change that replaces files, but two such changes may not."""
 
     def __init__(self, spark: SparkSession, root: str, line_format: LineFormat = SEQUENCE) -> None:
         self.spark = spark
         self.line_format = line_format
         self._files = Files(spark, root)
         self.root = self._files.qualify(root)
-        # Beside the root rather than in it, so that no pattern over the zone meets staged files.
-        self._work = f"{self.root}_work"
+        self._work = _work_folder(self.root)
+        # Jobs that feed the zone share this by default, so none lands a file that another has.
+        self.progress = f"{self._work}/progress"
 
     def folder(self, day: Day) -> str:
         """The folder of a ``yyyy-MM-dd`` day, or of the undated lines."""
@@ -71,35 +62,83 @@ class LandingZone:
         """The full form of a pattern such as ``2017/10/*/*``."""
         return f"{self.root}/{relative}"
 
+    def days(self) -> list[Day]:
+        """The days that have data files, found from their folders without listing the files."""
+        folders = (entry.path for entry in self._files.glob(self.pattern(ALL_FOLDERS)))
+        return [_day_of(folder) for folder in folders if self._files.is_filled(folder)]
+
     def files_by_day(self, relative: str = ALL_FILES) -> dict[Day, list[Entry]]:
-        """The data files of every folder that has any, found from names alone."""
+        """The matching data files of every folder that has any."""
         found = defaultdict(list)
         for file in self._files.glob(self.pattern(relative)):
-            *_, year, month, day, _ = file.path.split("/")
-            found[None if day == UNDATED else f"{year}-{month}-{day}"].append(file)
+            found[_day_of(posixpath.dirname(file.path))].append(file)
         return dict(found)
 
+    def files_of(self, days: Iterable[Day]) -> list[Entry]:
+        """The data files of some days."""
+        return [file for day in days for file in self._files.glob(f"{self.folder(day)}/*")]
+
     def read(self, relative: str = ALL_FILES, with_path: bool = False) -> DataFrame:
         """Every ``line`` of the matching files, with the ``dt`` of the folder it lies in."""
         pattern = self.pattern(relative)
+        require_settled(self.spark, self.root)
         lines = _with_folder_day(line_files.read_pattern(self.spark, pattern, self.line_format))
         return lines if with_path else lines.drop("path")
 
+    def read_files(self, files: Sequence[Entry]) -> DataFrame:
+        """``dt`` and ``line`` of exactly these files."""
+        lines = line_files.read_files(self.spark, files, self.line_format)
+        return _with_folder_day(lines).drop("path")
+
     def append(
         self, lines: DataFrame, delivery: str, lines_per_file: int = BULK_LINES_PER_FILE
     ) -> None:
         """Add each line to its own day. A ``delivery`` lands once, however often it is offered."""
         self._finish_pending("append")
-        if not self._files.exists(self._journal("append", "done", delivery)):
-            self._commit("append", delivery, self._stage_rolled(lines, lines_per_file), {})
+        if not self._files.exists(_journal(self.root, "append", "done", delivery)):
+            folder, dated = self._new_stage(), records.with_event_day(lines.select("line"))
+            staged = staging.write_rolled(dated, self.line_format, folder, lines_per_file)
+            self._commit("append", delivery, staged, [])
+            self._files.discard_if_own(folder)
 
     def backfill(self, lines: DataFrame, lines_per_file: int = BULK_LINES_PER_FILE) -> None:
         """Replace the days that ``lines`` hold, and leave all other days as they are."""
+        self.replace(records.with_event_day(lines.select("line")), lines_per_file=lines_per_file)
+
+    def replace(
+        self,
+        dated: DataFrame,
+        days: Iterable[Day] = (),
+        change: str | None = None,
+        lines_per_file: int = BULK_LINES_PER_FILE,
+    ) -> None:
+        """Put each ``line`` into the folder of its ``dt``, in place of what that folder holds.
+
+        A ``dt`` that is not shaped like a day means the undated folder. The folders of ``days``
+        are replaced even if no line is left for them.
+        """
+        self._finish_pending("replace")
+        day = F.when(F.col("dt").rlike(_DAY_SHAPE), F.col("dt"))
+        folder, dated = self._new_stage(), dated.select(day.alias("dt"), "line")
+        # Listed first, since files that are appended meanwhile are not among those replaced.
+        listings = {day: self._files.listing(f"{self.folder(day)}/*") for day in self.days()}
+        staged = staging.write_rolled(dated, self.line_format, folder, lines_per_file)
+        replaced = [file for day in {*days, *staged.values()} for file in listings.get(day, ())]
+        self._commit("replace", change or unique_name(), staged, replaced)
+        self._files.discard_if_own(folder)
+
+    def retire(self, files: Sequence[Entry], change: str) -> None:
+        """Take files out of their folders."""
+        self._finish_pending("replace")
+        self._commit("replace", change, {}, files)
+
+    def has_made(self, change: str) -> bool:
+        """Whether the ``replace`` or ``retire`` of that name is complete."""
+        return self._files.exists(_journal(self.root, "replace", "done", change))
+
+    def recover(self) -> None:
+        """Complete a swap of files that a stopped job has left half done."""
         self._finish_pending("replace")
-        present = self.files_by_day()
-        staged = self._stage_rolled(lines, lines_per_file)
-        replaced = {day: present.get(day, []) for day in staged.days.values()}
-        self._commit("replace", staged.name, staged, replaced)
 
     def compact(self, target_bytes: int = COMPACT_FILE_BYTES, relative: str = ALL_FILES) -> None:
         """Rewrite every day that has more files than it needs as files of about ``target_bytes``.
@@ -112,115 +151,89 @@ class LandingZone:
             day: max(1, math.ceil(sum(file.size for file in files) / target_bytes))
             for day, files in present.items()
         }
-        crowded = {day: files for day, files in present.items() if len(files) > needed[day]}
-        if not crowded:
+        old = [file for day, files in present.items() if len(files) > needed[day] for file in files]
+        if not old:
             return
-        old_files = [file for files in crowded.values() for file in files]
-        lines = _with_folder_day(line_files.read_files(self.spark, old_files, self.line_format))
-        expected = _lines_per_day(lines)
-        staged = self._stage(lines, {day: needed[day] for day in expected})
+        expected: Counter[Day] = Counter()
+
+        def files_for(counts: Counter[Day]) -> dict[Day, int]:
+            expected.update(counts)
+            return {day: min(needed[day], count) for day, count in counts.items()}
+
+        folder = self._new_stage()
+        staged = staging.write_dealt(self.read_files(old), self.line_format, folder, files_for)
         found = self._count_lines(staged)
         if found != expected:
             raise RuntimeError(f"Compaction wrote {found} lines instead of {expected}.")
-        self._commit("replace", staged.name, staged, crowded)
+        self._commit("replace", unique_name(), staged, old)
+        self._files.discard_if_own(folder)
 
-    def _stage_rolled(self, lines: DataFrame, lines_per_file: int) -> _Staged:
-        """Stage files of at most ``lines_per_file`` lines.
+    def _new_stage(self) -> str:
+        return self._files.new_own_folder(f"{self._work}/staging")
 
-        Each task deals a day's lines out in turn, so it gives a file less than one line more
-        than its share. Leaving one line of room per task therefore makes the limit exact.
-        """
-        tasks = max(1, lines_per_file // 10)
-        dated = records.with_event_day(lines.select("line"))
-        counts = _lines_per_day(dated)
-        per_core = sum(counts.values()) / self.spark.sparkContext.defaultParallelism
-
-        def files_for(count: int) -> int:
-            to_fit = count / (lines_per_file - tasks + 1) if count > lines_per_file else 1
-            to_share_out = count / max(per_core, _MIN_LINES_PER_TASK)
-            return math.ceil(max(to_fit, to_share_out))
-
-        file_counts = {day: files_for(count) for day, count in counts.items()}
-        return self._stage(dated.coalesce(tasks), file_counts)
-
-    def _stage(self, dated: DataFrame, file_counts: Mapping[Day, int]) -> _Staged:
-        """Write all days in one shuffle, with one task per file, however large a day is."""
-        folder = self._files.new_own_folder(f"{self._work}/staging")
-        day_of_part: list[Day] = []
-        layout = []
-        for day, count in file_counts.items():
-            layout.append((day, len(day_of_part), count))
-            day_of_part += [day] * count
-        if not layout:
-            return _Staged(folder, {})
-
-        parts = small_frame(self.spark, layout, "day string, first_part int, parts int")
-        turn = F.monotonically_increasing_id() % F.col("parts")
-        dealt = (
-            dated.join(F.broadcast(parts), F.col("dt").eqNullSafe(F.col("day")))
-            # Sorted in full, so that a repeated task deals every line to the same file again.
-            .sortWithinPartitions("first_part", "line")
-            .withColumn("part", (F.col("first_part") + turn).cast("int"))
-        )
-        self.line_format.write(dealt.repartitionById(len(day_of_part), "part"), folder)
-        written = [file for file in self._files.glob(f"{folder}/part-*") if file.size]
-        return _Staged(folder, {file: day_of_part[_part_number(file)] for file in written})
-
-    def _count_lines(self, staged: _Staged) -> dict[Day, int]:
-        lines = line_files.read_files(self.spark, list(staged.days), self.line_format)
-        day_of_name = {file.name: day for file, day in staged.days.items()}
+    def _count_lines(self, staged: Mapping[Entry, Day]) -> Counter[Day]:
+        lines = line_files.read_files(self.spark, list(staged), self.line_format)
+        day_of_name = {file.name: day for file, day in staged.items()}
         counts: Counter[Day] = Counter()
         for name, count in lines.groupBy(F.substring_index("path", "/", -1)).count().collect():
             counts[day_of_name[name]] += count
-        return dict(counts)
+        return counts
 
     def _commit(
-        self, kind: str, name: str, staged: _Staged, replaced: Mapping[Day, Sequence[Entry]]
+        self, kind: str, name: str, staged: Mapping[Entry, Day], replaced: Sequence[Entry]
     ) -> None:
-        suffix = self.line_format.suffix
+        run, suffix = unique_name(), self.line_format.suffix
         retire = [
-            (file.path, f"{self._work}/retired/{staged.name}/{_relative_folder(day)}/{file.name}")
-            for day, files in replaced.items()
-            for file in files
+            (file.path, f"{self._work}/retired/{run}{file.path.removeprefix(self.root)}")
+            for file in replaced
         ]
         publish = [
-            (file.path, f"{self.folder(day)}/events-{staged.name}-{number}{suffix}")
-            for number, (file, day) in enumerate(staged.days.items())
+            (file.path, f"{self.folder(day)}/events-{run}-{number}{suffix}")
+            for number, (file, day) in enumerate(staged.items())
         ]
-        self._files.write_note(self._journal(kind, "pending", name), json.dumps(retire + publish))
+        note = json.dumps(retire + publish)
+        self._files.write_note(_journal(self.root, kind, "pending", name), note)
         self._finish(kind, name)
-        self._files.discard_if_own(staged.folder)
 
     def _finish_pending(self, kind: str) -> None:
-        for entry in self._files.glob(self._journal(kind, "pending", "*")):
+        for entry in self._files.glob(_journal(self.root, kind, "pending", "*")):
             self._finish(kind, entry.name)
 
     def _finish(self, kind: str, name: str) -> None:
-        pending = self._journal(kind, "pending", name)
+        pending = _journal(self.root, kind, "pending", name)
         self._files.move_all(json.loads(self._files.read_note(pending)))
-        self._files.move(pending, self._journal(kind, "done", name))
+        self._files.move(pending, _journal(self.root, kind, "done", name))
+
+
+def require_settled(spark: SparkSession, pattern: str) -> None:
+    """Raise ``UnfinishedSwap`` if a pattern lies in a zone whose files are being swapped."""
+    files = Files(spark, pattern)
+    root = re.sub(rf"(/([0-9]+|{UNDATED}))*/?$", "", re.sub(r"/[^/]*[*?\[{].*", "", pattern))
+    for candidate in {root, pattern}:
+        if files.glob(_journal(candidate, "replace", "pending", "*")):
+            raise UnfinishedSwap(
+                f"Files in {candidate} are being replaced. If no job is running, recover the zone."
+            )
+
+
+def _work_folder(root: str) -> str:
+    """Beside the root rather than in it, so that no pattern over the zone meets staged files."""
+    return f"{root}_work"
+
 
-    def _journal(self, kind: str, state: str, name: str) -> str:
-        return f"{self._work}/journal/{kind}/{state}/{name}"
+def _journal(root: str, kind: str, state: str, name: str) -> str:
+    return f"{_work_folder(root)}/journal/{kind}/{state}/{name}"
 
 
 def _relative_folder(day: Day) -> str:
     return UNDATED if day is None else day.replace("-", "/")
 
 
+def _day_of(folder: str) -> Day:
+    return None if folder.endswith(UNDATED) else "-".join(folder.split("/")[-3:])
+
+
 def _with_folder_day(lines: DataFrame) -> DataFrame:
     folder = F.substring_index(F.substring_index("path", "/", -4), "/", 3)
     day = F.when(~folder.endswith(UNDATED), F.replace(folder, F.lit("/"), F.lit("-")))
     return lines.select(day.alias("dt"), "line", "path")
-
-
-def _lines_per_day(dated: DataFrame) -> dict[Day, int]:
-    """One number per folder, which is less than the file listing that any read has to hold.
-
-    The smallest day comes first, because Spark computes the first SequenceFile of a job twice.
-    """
-    return dict(sorted(dated.groupBy("dt").count().collect(), key=lambda row: row["count"]))
-
-
-def _part_number(file: Entry) -> int:
-    return int(re.search("[0-9]+", file.name).group())

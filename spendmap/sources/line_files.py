@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmap.operators.dimension_lines import BYTE_ORDER_MARK
@@ -17,6 +17,7 @@ from spendmap.sources.files import Entry, Files
 BYTES_PER_TASK = 128 * 1024 * 1024
 TASKS_PER_CORE = 4
 
+_LINES = "path string, line string"
 _IDS_PER_PARTITION = 1 << 33
 _MAPREDUCE = "org.apache.hadoop.mapreduce.lib"
 
@@ -39,11 +40,29 @@ class TextFiles:
     suffix = ".txt"
 
     def write(self, lines: DataFrame, folder: str) -> None:
-        """Readers drop a byte-order mark that opens a file, so such a line gets a spare one."""
-        line = F.col("line")
-        opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-        spare = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-        lines.select(F.concat_ws("", spare, line)).write.text(folder, lineSep="\n")
+        lines.select(_guarded(opens_partition())).write.text(folder, lineSep="\n")
+
+    def write_rolled(self, dated: DataFrame, folder: str, lines_per_file: int) -> str:
+        """Write folders ``dt=<day>``, each task rolling through many files; give their pattern.
+
+        A line that starts with a byte-order mark has to know whether it opens a file. Such lines
+        are rare, so they are held back behind a space and get a second pass if there are any.
+        """
+
+        def roll(rows: DataFrame, name: str) -> None:
+            writer = rows.write.option("maxRecordsPerFile", lines_per_file)
+            writer.partitionBy("held", "dt").text(f"{folder}/{name}", lineSep="\n")
+
+        spark, held = dated.sparkSession, F.col("line").startswith(BYTE_ORDER_MARK).eqNullSafe(True)
+        line = F.concat_ws("", F.when(held, " "), "line")
+        roll(dated.select(held.alias("held"), "dt", line).hint("rebalance", "dt"), "first")
+        if Files(spark, folder).exists(waiting := f"{folder}/first/held=true"):
+            rows = spark.read.schema("value string, dt string").text(waiting, lineSep="\n")
+            number = F.row_number().over(Window.partitionBy("dt").orderBy("value")) - 1
+            rows = rows.select("dt", F.substr("value", F.lit(2)).alias("line"), number.alias("n"))
+            line = _guarded(F.col("n") % lines_per_file == 0)
+            roll(rows.select(F.lit(False).alias("held"), "dt", line), "second")
+        return f"{folder}/*/held=false/dt=*/part-*"
 
     def scan(self, spark: SparkSession, paths: Sequence[str], size: int) -> DataFrame:
         text = spark.read.text(list(paths), lineSep="\n")
@@ -59,12 +78,19 @@ class SequenceFiles:
     suffix = ".seq"
 
     def write(self, lines: DataFrame, folder: str) -> None:
-        lines.select("line").rdd.map(lambda row: (None, row[0])).saveAsNewAPIHadoopFile(
-            folder,
-            f"{_MAPREDUCE}.output.SequenceFileOutputFormat",
-            keyClass="org.apache.hadoop.io.NullWritable",
-            valueClass="org.apache.hadoop.io.Text",
-        )
+        """Calls Spark's own ``saveAsSequenceFile`` in the JVM. Every key is 0."""
+        jvm = lines.sparkSession._jvm
+        spark, tags = jvm.org.apache.spark, jvm.scala.reflect.ClassTag
+        encoders, writables = spark.sql.Encoders, spark.WritableFactory
+        pairs = lines.select(F.lit(0).cast("bigint"), F.coalesce("line", F.lit("")))._jdf
+        typed = getattr(pairs, "as")(encoders.tuple(encoders.LONG(), encoders.STRING()))
+        spark.rdd.RDD.rddToSequenceFileRDDFunctions(
+            typed.rdd(),
+            tags.Long(),
+            tags.AnyRef(),
+            writables.longWritableFactory(),
+            writables.stringWritableFactory(),
+        ).saveAsSequenceFile(folder, jvm.scala.Option.empty())
 
     def scan(self, spark: SparkSession, paths: Sequence[str], size: int) -> DataFrame:
         """Goes through Spark's Java API, so that no line passes through a Python worker.
@@ -98,20 +124,28 @@ def read_pattern(
     spark: SparkSession, pattern: str, line_format: LineFormat = SEQUENCE, required: bool = False
 ) -> DataFrame:
     """``path`` and ``line`` of every line in the files that match; no other file is opened."""
-    files = Files(spark, pattern).glob(pattern)
-    if required and not files:
+    size = Files(spark, pattern).estimate_size(pattern)
+    if size is not None:
+        return line_format.scan(spark, [pattern], size)
+    if required:
         raise FileNotFoundError(f"No file matches {pattern}.")
-    return _scan(spark, [pattern], files, line_format)
+    return empty_frame(spark, _LINES)
 
 
 def read_files(spark: SparkSession, files: Sequence[Entry], line_format: LineFormat) -> DataFrame:
     """``path`` and ``line`` of every line in exactly these files."""
-    return _scan(spark, [file.path for file in files], files, line_format)
+    if not files:
+        return empty_frame(spark, _LINES)
+    return line_format.scan(spark, [file.path for file in files], sum(file.size for file in files))
 
 
-def _scan(
-    spark: SparkSession, paths: Sequence[str], files: Sequence[Entry], line_format: LineFormat
-) -> DataFrame:
-    if not files:
-        return empty_frame(spark, "path string, line string")
-    return line_format.scan(spark, paths, sum(file.size for file in files))
+def opens_partition() -> Column:
+    """Whether a row is the first of its partition."""
+    return F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+
+
+def _guarded(opens_file: Column) -> Column:
+    """Readers drop a byte-order mark that opens a text file, so such a line gets a spare one."""
+    line = F.col("line")
+    spare = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    return F.concat_ws("", spare, line).alias("line")

@@ -12,12 +12,12 @@ from spendmap.functions import feed, money
 from spendmap.schemas import PURCHASE_FIELDS
 from spendmap.session import small_frame
 from spendmap.sources import catalog
-from spendmap.sources.catalog import quote_name, quote_text
-from spendmap.sources.landing import Day, LandingZone
+from spendmap.sources.catalog import NULL_PARTITION, quote_name, quote_text
+from spendmap.sources.landing import Day, LandingZone, require_settled
 from spendmap.sources.line_files import SequenceFiles
 
-# How catalogs spell the partition of a null value.
-_NULL_PARTITIONS = ("__HIVE_DEFAULT_PARTITION__", "null")
+# Hive reads a line with just this text as null.
+_HIVE_NULL = r"\N"
 
 
 class PurchaseTable:
@@ -25,7 +25,8 @@ class PurchaseTable:
 
     Spark's CSV reader would treat quotes and empty fields differently from the feed's format,
     hence the view. No data is ever copied, and only attached days are visible. Text folders
-    work in any session; SequenceFile folders need one with Hive support.
+    work in any session; SequenceFile folders need one with Hive support, such as
+    ``session.with_hive_support`` gives.
     """
 
     def __init__(self, zone: LandingZone, database: str, name: str = "purchases") -> None:
@@ -44,9 +45,11 @@ class PurchaseTable:
             f"PARTITIONED BY (dt STRING) LOCATION {quote_text(self.zone.root)}"
         )
         typed = ", ".join(f"{_field_sql(name)} AS `{name}`" for name in PURCHASE_FIELDS)
+        fields = f"split(coalesce(line, {quote_text(_HIVE_NULL)}), {quote_text(feed.SEPARATOR)})"
         self._spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self._view} AS SELECT {typed}, dt FROM "
-            f"(SELECT split(line, {quote_text(feed.SEPARATOR)}) AS fields, dt FROM {self._lines})"
+            f"CREATE VIEW IF NOT EXISTS {self._view} AS "
+            f"SELECT {typed}, nullif(dt, '{NULL_PARTITION}') AS dt "
+            f"FROM (SELECT {fields} AS fields, dt FROM {self._lines})"
         )
 
     def attach(self, days: Iterable[Day]) -> None:
@@ -59,11 +62,17 @@ class PurchaseTable:
             self._spark.sql(f"ALTER TABLE {self._lines} ADD IF NOT EXISTS {partitions}")
         self._spark.catalog.refreshTable(self._lines)
 
+    def detach(self, days: Iterable[str]) -> None:
+        """Hide these days, if they are attached. Their files stay."""
+        partitions = ", ".join(f"PARTITION (dt = {quote_text(day)})" for day in days)
+        if partitions:
+            self._spark.sql(f"ALTER TABLE {self._lines} DROP IF EXISTS {partitions}")
+
     def attached_days(self) -> set[Day]:
         """The days that the catalog knows."""
         listed = self._spark.sql(f"SHOW PARTITIONS {self._lines}").collect()
         values = (row.partition.removeprefix("dt=") for row in listed)
-        return {None if value in _NULL_PARTITIONS else value for value in values}
+        return {None if value in (NULL_PARTITION, "null") else value for value in values}
 
     def attach_new_days(self) -> DataFrame:
         """Attach every landed folder that is named after a real date, and report on each.
@@ -73,8 +82,8 @@ class PurchaseTable:
         """
         known = self.attached_days()
         statuses = [
-            (day, "known" if day in known else "added" if _is_real_date(day) else "rejected")
-            for day in self.zone.files_by_day()
+            (day, "known" if day in known else "added" if is_real_date(day) else "rejected")
+            for day in self.zone.days()
             if day is not None
         ]
         self.attach(day for day, status in statuses if status == "added")
@@ -86,6 +95,8 @@ class PurchaseTable:
 
     def read(self) -> DataFrame:
         """The five typed fields and ``dt`` of every line in an attached folder."""
+        require_settled(self._spark, self.zone.root)
+        self._spark.catalog.refreshTable(self._lines)
         return self._spark.table(self._view)
 
     def drop(self) -> None:
@@ -115,7 +126,8 @@ def _field_sql(name: str) -> str:
     return f"CASE WHEN {readable} THEN {number} END"
 
 
-def _is_real_date(day: str) -> bool:
+def is_real_date(day: str) -> bool:
+    """Whether a folder's ``yyyy-MM-dd`` is a day of the calendar."""
     try:
         date.fromisoformat(day)
     except ValueError:
