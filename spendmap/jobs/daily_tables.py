@@ -30,10 +30,16 @@ def refresh_daily_top_countries(
     folder: str,
     days: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Recompute the daily country ranking. Given ``days``, only those are read and replaced."""
+    """Recompute the daily country ranking. Given ``days``, only those are read and replaced.
+
+    A recomputed day that no longer has any country loses its stored rows.
+    """
     if days is not None:
         purchases = purchases.where(is_one_of(F.col("dt"), days))
-    return store_days(geo_reports.daily_top_countries(purchases, by_id, countries), folder)
+    ranking = geo_reports.daily_top_countries(purchases, by_id, countries)
+    table = DayTable(purchases.sparkSession, folder, ranking.schema.toNullable())
+    table.replace_days(ranking, table.days() if days is None else days)
+    return table.read()
 
 
 class DailyProductTotals(StreamJob):

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendmap.session import as_struct, cached, empty_frame
-from spendmap.sources.files import Files
+from spendmap.session import as_struct, cached, empty_frame, materialize
+from spendmap.sources.catalog import NULL_PARTITION
+from spendmap.sources.files import Entry, Files, unique_name
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -36,14 +38,25 @@ class DayTable:
             stored = stored.where(is_one_of(_unmarked(), days))
         return stored.withColumn("dt", _unmarked()).select(*self.schema.names)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that ``rows`` hold and leave the others untouched.
+    def replace_days(self, rows: DataFrame, days: Sequence[str | None] = ()) -> None:
+        """Replace the days that ``rows`` hold, and ``days`` even if they hold none.
 
-        Rebalancing gives a small day one file and spreads a large one over many tasks.
+        Rebalancing gives a small day one file and spreads a large one over many tasks. The folder
+        of a day that ends up empty moves to ``_cleared``, which readers skip.
         """
+        rows = materialize(rows) if days else rows
         stored = rows.to(self.schema).withColumn("dt", _marked()).hint("rebalance", "dt")
         writer = stored.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite", partitionBy="dt")
+        if days:
+            emptied = set(days) - {row.dt for row in rows.select("dt").distinct().collect()}
+            aside = f"{self.folder}/_cleared/{unique_name()}"
+            folders = (folder for day, folder in self._folders().items() if day in emptied)
+            self._files.move_all((folder.path, f"{aside}/{folder.name}") for folder in folders)
+
+    def days(self) -> list[str | None]:
+        """The days that are stored."""
+        return list(self._folders())
 
     def has_read(self, batch: str) -> bool:
         """Whether a merge of that name has got far enough not to read its changes again."""
@@ -72,6 +85,12 @@ class DayTable:
         self._files.move(self._note("staged", batch), self._note("applied", batch))
         self._files.discard_if_own(stage)
 
+    def _folders(self) -> dict[str | None, Entry]:
+        found = self._files.glob(f"{self.folder}/dt=*")
+        values = (unquote(folder.name.removeprefix("dt=")) for folder in found)
+        days = (None if value == NULL_PARTITION else value.removeprefix(_MARK) for value in values)
+        return dict(zip(days, found, strict=True))
+
     def _note(self, state: str, batch: str) -> str:
         return f"{self.folder}/_merges/{state}/{batch}"
 

@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spendmap.operators.dimension_lines import BYTE_ORDER_MARK
 from spendmap.sources.catalog import quote_name
 from spendmap.sources.files import Files
 
 # Quotes are doubled, as other CSV tools expect, and spaces and line breaks are kept.
-_WRITE_OPTIONS = {
+_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Readers drop a byte-order mark that opens a file. The writer quotes a first field that starts
+# with its comment character, which keeps the mark inside the text.
+_WRITE_OPTIONS = _OPTIONS | {"comment": BYTE_ORDER_MARK}
+
 # A null is written as nothing and empty text as "". Spark's reader only keeps the two apart if
 # its null marker is some other text, so it is given one that no file holds.
-_READ_OPTIONS = _WRITE_OPTIONS | {"nullValue": "\uffffnull\uffff", "multiLine": "true"}
+_READ_OPTIONS = _OPTIONS | {"nullValue": "\uffffnull\uffff", "multiLine": "true"}
 
 
 def write_folder(rows: DataFrame, folder: str) -> None:

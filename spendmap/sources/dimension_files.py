@@ -5,12 +5,17 @@ Each of these is one file, or a folder of parts that follow one another in name
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmap import schemas
 from spendmap.operators import blocks, dimension_lines, ranking
+from spendmap.operators.dimension_lines import BYTE_ORDER_MARK
+from spendmap.session import empty_frame
 from spendmap.sources.files import Files
+from spendmap.sources.line_files import opens_partition
 
 
 def restore_file(numbered_lines: DataFrame, folder: str) -> None:
@@ -19,13 +24,29 @@ def restore_file(numbered_lines: DataFrame, folder: str) -> None:
 
 
 def read_raw(spark: SparkSession, path: str) -> tuple[DataFrame, str | None]:
-    """All of a file's lines, in column ``line``, and the text of its first line."""
-    filled = [part for part in Files(spark, path).parts(path) if part.size]
-    header = None
-    if filled:
-        opening = spark.read.text(filled[0].path).where(F.col("_metadata.file_block_start") == 0)
-        header = next((row.value for row in opening.take(1)), None)
-    return spark.read.text(path).toDF("line"), header
+    """All of a file's lines, in column ``line``, and the text of its first line.
+
+    A line ends at a line feed, less one carriage return before it. Other carriage returns are
+    text, and so is a byte-order mark that opens the file.
+    """
+    files = Files(spark, path)
+    parts = [part.path for part in files.parts(path) if part.size]
+    if not parts:
+        return empty_frame(spark, "line string"), None
+    marked = [part for part in parts if files.starts_with(part, BYTE_ORDER_MARK.encode())]
+    plain = [part for part in parts if part not in marked]
+
+    def read(paths: list[str]) -> DataFrame:
+        """Spark drops an opening mark, so a part that has one is read alone and gets it back."""
+        opens_file = opens_partition() & (F.col("_metadata.file_block_start") == 0)
+        text = spark.read.text(paths, lineSep="\n").withColumn("opens_file", opens_file)
+        mark = F.when(F.col("opens_file") & F.lit(paths[0] in marked), BYTE_ORDER_MARK)
+        line = F.concat_ws("", mark, F.regexp_replace("value", r"\r\z", ""))
+        return text.select(line.alias("line"))
+
+    groups = [[part] for part in marked] + [plain] * bool(plain)
+    header = next((row.line for row in read(parts[:1]).take(1)), None)
+    return reduce(DataFrame.union, map(read, groups)), header
 
 
 def read_networks(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,9 @@ from spendmap.sources.files import Files
 # A reader may still be scanning an older snapshot when the next one is committed.
 SNAPSHOTS_KEPT = 10
 
+# Commit notes are filed in folders of so many, so finding the latest never lists them all.
+NOTES_PER_SHELF = 1000
+
 
 class Ledger:
     """Two Parquet tables that change together: a growing *log* and a replaceable *snapshot*.
@@ -33,8 +36,11 @@ class Ledger:
 
     def last_step(self) -> int | None:
         """The latest committed step, if there is one."""
-        notes = self._files.glob(f"{self.folder}/commits/*")
-        return max((int(note.name) for note in notes), default=None)
+        shelves = self._files.glob(f"{self.folder}/commits/*")
+        for shelf in sorted(shelves, key=lambda shelf: -int(shelf.name)):
+            if notes := self._files.glob(f"{shelf.path}/*"):
+                return max(int(note.name) for note in notes)
+        return None
 
     def commit(
         self, step: int, log: DataFrame | None = None, snapshot: DataFrame | None = None
@@ -73,4 +79,4 @@ class Ledger:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/snapshots/{name}")
 
     def _note(self, step: int) -> str:
-        return f"{self.folder}/commits/{step}"
+        return f"{self.folder}/commits/{step // NOTES_PER_SHELF}/{step}"

@@ -188,3 +188,45 @@ def test_the_block_history_resumes_and_ignores_repeats(spark, awkward_dir, tmp_p
     assert bag(stopped.read()) == bag(unbroken.read())
     with pytest.raises(ValueError, match="older than the last"):
         stopped.merge(networks_of(spark, []), date(2017, 10, 3))
+
+
+@pytest.mark.parametrize("days", [["2017-10-02"], None])
+def test_a_recomputed_day_without_countries_loses_its_rows(spark, tmp_path, days):
+    purchases = purchases_of(spark, [purchase(), purchase("2.0.0.5", after=NEXT_DAY)])
+
+    def refresh(networks, days):
+        by_id = geolocation.geo_id_locator(networks_of(spark, [(block, 1) for block in networks]))
+        countries, folder = countries_of(spark, {1: "Alba"}), str(tmp_path / "daily")
+        stored = daily_tables.refresh_daily_top_countries(purchases, by_id, countries, folder, days)
+        return sorted(row.dt for row in stored.collect())
+
+    assert refresh(["1.0.0.0/8", "2.0.0.0/8"], None) == ["2017-10-02", "2017-10-03"]
+    assert refresh(["2.0.0.0/8"], days) == ["2017-10-03"]
+
+
+def test_a_report_keeps_a_byte_order_mark_in_its_first_field(spark, warehouse):
+    rows = [("\ufefftoys", 2), ("toys", 1)]
+    report = small_frame(spark, rows, "category string, cnt bigint").coalesce(1)
+    assert bag(warehouse.rebuild("top_categories", report)) == bag(rows)
+
+
+def test_only_a_line_feed_ends_a_line_of_a_dimension_file(spark, tmp_path):
+    file = tmp_path / "locations.csv"
+    file.write_bytes(b'header\r\n1,en,EU,Europe,AL,Al\rba\r\n2,en,EU,Europe,BO,"Bo\rra"\nheader\n')
+    names = dimension_files.read_countries(spark, str(file)).select("geoname_id", "country_name")
+    assert bag(names) == bag([(1, "Al\rba"), (2, "Bo\rra")])
+
+
+def test_the_mark_that_opens_a_dimension_file_belongs_to_its_header(spark, tmp_path):
+    blocks_file, locations_file = tmp_path / "blocks.csv", tmp_path / "locations.csv"
+    blocks_file.write_text("header\n1.0.0.0/24,id,,,0,0\n")
+    locations_file.write_text("\ufeffid,,,,,name\nid,,,,,name\n\ufeffid,,,,,name\n", "utf-8")
+    named = dimension_files.read_named_networks(spark, str(blocks_file), str(locations_file))
+    assert named.collect() == [("1.0.0.0/24", "name")]
+
+
+def test_a_ledger_finds_its_latest_step_across_shelves(spark, tmp_path):
+    steps = ledger.Ledger(spark, str(tmp_path))
+    for step in (999, 2000, 10_000):
+        steps.commit(step)
+        assert steps.last_step() == step
