@@ -7,15 +7,16 @@ rows. Tasks therefore only ever fill a table that can be started afresh, and its
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spendmap.session import empty_frame, materialize, runs_in_one_process
+from spendmap.session import empty_frame, materialize, runs_in_one_process, silence_derby
 from spendmap.sources import delimited
 from spendmap.sources.files import unique_name
 
@@ -55,10 +56,7 @@ class Database:
             raise RuntimeError(
                 f"Executors cannot reach an embedded database. Set {URL_SETTING} to a shared one."
             )
-        # Derby would otherwise leave a log file in the working directory.
-        spark._jvm.java.lang.System.getProperties().putIfAbsent(
-            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        )
+        silence_derby(spark)
         # Derby keeps text as CLOB, which it cannot compare, so filters stay with Spark.
         return cls(spark, f"jdbc:derby:memory:{name};create=true", {"pushDownPredicate": "false"})
 
@@ -67,17 +65,16 @@ class Database:
         self._write(empty_frame(self.spark, schema), table, "ignore", writers=1)
 
     def replace(self, rows: DataFrame, table: str, writers: int = DEFAULT_WRITERS) -> None:
-        """Drop and recreate a table with ``rows``, so that a rerun leaves the same contents.
+        """Make ``rows`` a table's whole contents, so that a rerun leaves the same.
 
-        The rows are computed first. A report that fails, or takes hours, leaves the old table up.
+        They are staged first and swapped in by one transaction. A report or an insert that fails,
+        or takes hours, leaves the old rows up. A table with other columns is created anew.
         """
-        rows = materialize(rows)
-        expected = rows.count()
-        for _ in range(WRITE_ATTEMPTS):
-            self._write(rows, table, "overwrite", writers)
-            if self.read(table).count() == expected:
-                return
-        raise RuntimeError(f"Table {table} does not hold the {expected} rows written to it.")
+        with self._staged(rows, writers) as staging:
+            self.create_table(table, rows.schema)
+            if self.read(table).dtypes != self.read(staging).dtypes:
+                self._write(empty_frame(self.spark, rows.schema), table, "overwrite", writers=1)
+            self._execute(f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {staging}")
 
     def append(self, rows: DataFrame, table: str, writers: int = DEFAULT_WRITERS) -> None:
         """Insert into a table that must exist, keeping its definition and its rows.
@@ -90,16 +87,10 @@ class Database:
         if missing:
             raise ValueError(f"Table {table} has no column {', '.join(missing)}.")
         names = [present[name.lower()] for name in rows.columns]
-        staging = f"spendmap_{unique_name()}"
-        self.replace(rows.toDF(*names), staging, writers)
-        with closing(self._connect()) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            columns = ", ".join(quote + name.replace(quote, 2 * quote) + quote for name in names)
-            run = connection.createStatement().executeUpdate
-            try:
-                run(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-            finally:
-                run(f"DROP TABLE {staging}")
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        columns = ", ".join(dialect.quoteIdentifier(name) for name in names)
+        with self._staged(rows.toDF(*names), writers) as staging:
+            self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
 
     def export_folder(
         self, folder: str, schema: str | StructType, table: str, replace: bool = False
@@ -113,6 +104,34 @@ class Database:
         """A published report table."""
         return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
 
+    @contextmanager
+    def _staged(self, rows: DataFrame, writers: int) -> Iterator[str]:
+        """A new table that holds exactly ``rows``. It is dropped afterwards, whatever happens."""
+        rows, staging = materialize(rows), f"spendmap_{unique_name()}"
+        expected = rows.count()
+        try:
+            for _ in range(WRITE_ATTEMPTS):
+                self._write(rows, staging, "overwrite", writers)
+                if self.read(staging).count() == expected:
+                    yield staging
+                    return
+            raise RuntimeError(f"Table {staging} does not hold the {expected} rows written to it.")
+        finally:
+            # A write that failed early has left nothing to drop.
+            with suppress(Py4JJavaError):
+                self._execute(f"DROP TABLE {staging}")
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _connect(self) -> JavaObject:
         properties = self.spark._jvm.java.util.Properties()
         properties.update(self.properties)

@@ -173,3 +173,19 @@ def test_the_command_line_lists_and_runs_ready_made_jobs(spark, sample_dir, tmp_
     assert "count_by_category" in capsys.readouterr().out
     cli.main(["run", "best_sellers", sample_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
+
+
+def test_a_failed_replacement_leaves_the_old_rows_and_nothing_else(spark, database, monkeypatch):
+    def report(*rows):
+        return small_frame(spark, rows, schemas.CATEGORY_REPORT)
+
+    database.replace(report(("old", 1)), "categories")
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        stop_at_call(patch, jdbc.Database, "_write", after=True)
+        database.replace(report(("new", 1)), "categories")
+    database._execute('ALTER TABLE categories ADD CHECK ("cnt" > 0)')
+    with pytest.raises(Py4JJavaError):
+        database.replace(report(("new", 1), ("refused", 0)), "categories")
+    assert database.read("categories").collect() == [("old", 1)]
+    tables = database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    assert tables.collect() == [("CATEGORIES",)]
