@@ -100,7 +100,8 @@ class LiveSessions(StreamJob):
     A visit is appended to the table of closed visits when the watermark passes it, and leaves
     the state store then. Visits that are still open are copied from the state store into a table
     of their own every ``publish_every`` batches and whenever a run ends. The result reads both
-    as of the same batch, so it never shows a visit beside its successor.
+    as of the same batch, so it never shows a visit beside its successor. By default it is one
+    batch behind a running stream; copying less often saves work and lets it lag further.
     """
 
     _SESSIONS = (
@@ -108,7 +109,7 @@ class LiveSessions(StreamJob):
     )
 
     def __init__(
-        self, spark: SparkSession, folder: str, gap: int = VISIT_GAP, publish_every: int = 30
+        self, spark: SparkSession, folder: str, gap: int = VISIT_GAP, publish_every: int = 1
     ) -> None:
         super().__init__(spark, folder)
         self.gap = gap

@@ -6,7 +6,7 @@ from bisect import bisect_right
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,8 +19,8 @@ from spendmap.streaming.job import StreamJob, unless_committed
 class LiveGeolocation(StreamJob):
     """Appends each line's geo id by the release in force on the day it was received.
 
-    ``read_releases`` is called for every batch, so a release added to the table is taken up
-    without a restart. The index is rebuilt only then, and written rows never change.
+    ``read_releases`` is called for every batch, so a release that is added or corrected is taken
+    up without a restart. The index is rebuilt only then, and written rows never change.
     """
 
     _LOCATED = "line_no bigint, client_ip string, release_date date, geo_id bigint"
@@ -32,6 +32,7 @@ class LiveGeolocation(StreamJob):
         self._read_releases = read_releases
         self._located = Ledger(spark, f"{folder}/located")
         self._locator: ReleaseLocator | None = None
+        self._contents: Row | None = None
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         day = F.col("received_at").cast("date")
@@ -51,6 +52,7 @@ class LiveGeolocation(StreamJob):
         releases = self._read_releases()
         dates = release_dates(releases)
         needed = dates[max(bisect_right(dates, first_day) - 1, 0) :]
-        if self._locator is None or self._locator.dates[-len(needed) :] != needed:
-            self._locator = ReleaseLocator(releases, needed)
+        contents = releases.agg(F.sum(F.xxhash64(*releases.columns).cast("decimal(20,0)"))).first()
+        if contents != self._contents or self._locator.dates[-len(needed) :] != needed:
+            self._locator, self._contents = ReleaseLocator(releases, needed), contents
         return self._locator

@@ -171,7 +171,7 @@ def test_a_late_line_joins_two_visits_and_old_visits_are_forgotten(spark, tmp_pa
 
 
 def test_visits_are_published_while_the_stream_is_still_running(spark, sample, tmp_path):
-    job = LiveSessions(spark, str(tmp_path / "job"), publish_every=1)
+    job = LiveSessions(spark, str(tmp_path / "job"))
     replay = FeedReplay(sample.purchase_lines, str(tmp_path / "replay"), batches=2)
     replay.release()
     (query,) = job.start(replay.stream(), "1 second")
@@ -201,3 +201,16 @@ def test_a_flood_raises_one_alert_and_leaves_little_state(spark, tmp_path, deliv
         (5, at(1000.04), at(1000)),
         (3006, at(2060), at(2000)),
     ]
+
+
+def test_a_release_corrected_under_its_own_date_is_taken_up(spark, tmp_path, deliver):
+    geo_ids = [1]
+
+    def releases():
+        row = (date(2017, 10, 1), "1.0.0.0/24", geo_ids[-1], None, None, 0, 0)
+        return small_frame(spark, [row], schemas.NETWORK_RELEASES)
+
+    job = LiveGeolocation(spark, releases, str(tmp_path / "job"))
+    deliver(job, (0, line()))
+    geo_ids.append(2)
+    assert sorted(row.geo_id for row in deliver(job, (1, line())).collect()) == geo_ids
