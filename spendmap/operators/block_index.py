@@ -11,6 +11,7 @@ The index has at most eight cells per block, plus the 65,536 cells of the widest
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 
 from spendmap.functions import ipv4
 from spendmap.functions.columns import ColumnOrName, as_column
-from spendmap.operators.joins import Dimension
+from spendmap.operators.joins import Dimension, broadcast_limit, measure_by
 from spendmap.session import materialize
 
 LEVEL_STEP = 4
 WIDEST_LEVEL = 16
 LEVELS = tuple(range(ipv4.ADDRESS_BITS, WIDEST_LEVEL - 1, -LEVEL_STEP))
 
+# The bits of a cell's key that hold its level.
+_LEVEL_BITS = 0b111100
+
 
 @dataclass(frozen=True)
 class BlockIndex:
@@ -76,10 +80,24 @@ class BlockIndex:
             labelled = self._probe_distinct_addresses(materialize(probes) if costly else probes)
         return labelled.drop("_address").withColumnRenamed("_label", name)
 
-    def as_sql(self, view: str, address: str) -> str:
-        """Publish the cells as a temporary view; return SQL for the label of an address number."""
-        self._joinable_cells().createOrReplaceTempView(view)
-        probes = [f"(SELECT max(label) FROM {view} WHERE cell = {k})" for k in self._keys(address)]
+    def levels(self) -> Iterator[tuple[int, DataFrame, str | None]]:
+        """Each level, its cells, and the hint for joining them, which is None if there are none.
+
+        Each is measured on its own, so one that outgrows a broadcast does not make all shuffle.
+        """
+        level_of_cell = F.col("cell").bitwiseAND(_LEVEL_BITS)
+        sizes = measure_by(self.cells.rows, level_of_cell)
+        limit = broadcast_limit(self.cells.rows.sparkSession)
+        hints = {level: "broadcast" if size < limit else "merge" for level, size in sizes.items()}
+        for level in LEVELS:
+            yield level, self.cells.rows.where(level_of_cell == level), hints.get(level)
+
+    def as_sql(self, views: str, address: str) -> str:
+        """SQL for the label of an address number, given the ``levels`` as ``<views>_<level>``."""
+        probes = (
+            f"(SELECT max(label) FROM {views}_{level} WHERE cell = {key})"
+            for level, key in zip(LEVELS, self._keys(address), strict=True)
+        )
         return f"coalesce({', '.join(probes)})"
 
     def _probe_in_place(self, probes: DataFrame) -> DataFrame:

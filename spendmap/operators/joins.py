@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -76,9 +76,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Spark's own estimates are unreliable after an explode, so this counts the actual bytes.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = _size(F.struct(*rows.columns), rows.schema)
-    return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) < limit
+    return (rows.agg(_total_size(rows)).collect()[0][0] or 0) < broadcast_limit(rows.sparkSession)
+
+
+def measure_by(rows: DataFrame, part: Column) -> dict[object, int]:
+    """The bytes of ``rows`` for each of the few values of ``part``."""
+    return dict(rows.groupBy(part).agg(_total_size(rows)).collect())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes from which a table is no longer broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _total_size(rows: DataFrame) -> Column:
+    return F.sum(_size(F.struct(*rows.columns), rows.schema))
 
 
 def _size(value: Column, kind: DataType) -> Column:

@@ -6,12 +6,18 @@ code like any built-in and no row passes through Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmap.functions import ipv4
 from spendmap.operators import geolocation
+from spendmap.operators.block_index import BlockIndex
+from spendmap.sources.catalog import create_database, quote_name
+from spendmap.sources.files import Files, unique_name
 
-GEO_CELLS_VIEW = "spendmap_geo_cells"
+GEO_CELLS = "spendmap_geo_cells"
+_STORED_CELLS = "spendmap_stored_cells"
 
 # Each function may call those above it.
 _ADDRESS_FUNCTIONS = {
@@ -43,24 +49,60 @@ _ADDRESS_FUNCTIONS = {
 
 def register_ip_functions(spark: SparkSession) -> None:
     """Register ``ipToNum``, ``ipToLong``, ``numToIp``, ``blockSize``, ``lowIp`` and ``highIp``."""
-    for signature, body in _ADDRESS_FUNCTIONS.items():
-        _define(spark, signature, body)
+    _define(spark, _ADDRESS_FUNCTIONS)
 
 
 def register_ip_to_geo(networks: DataFrame) -> None:
     """Register ``ipToGeo``, the id rule over ``networks`` as they are now; a miss gives 0.
 
-    Its body probes the block index in subqueries, which Spark plans as the same hash joins that
-    the DataFrame lookup uses. If the index is too large to broadcast these joins shuffle, so
-    group by address before calling it. Register it again to take up a changed block table.
+    Its body probes each level of the block index in a subquery, which Spark plans as a hash join.
+    A level that is too large to broadcast is joined by a shuffle, so with such a block list group
+    by address before calling it. Register it again to take up a changed block table.
+    """
+    index = geolocation.geo_id_locator(networks).index
+    for level, cells, hint in index.levels():
+        view = cells.hint(hint) if hint else cells.limit(0)
+        view.createOrReplaceTempView(f"{GEO_CELLS}_{level}")
+    _define(networks.sparkSession, _ADDRESS_FUNCTIONS | _geo_functions(index, GEO_CELLS))
+
+
+def install(networks: DataFrame, database: str, folder: str) -> None:
+    """Make all the functions permanent in a catalog database, over ranges stored in ``folder``.
+
+    Any session that shares the catalog can then call them. Installing again takes up a changed
+    block table, also in running sessions: those remember a function's body, so it names only
+    views, and the views turn to the new tables. The earlier tables' files stay for running queries.
     """
-    spark = networks.sparkSession
-    register_ip_functions(spark)
-    lookup = geolocation.geo_id_locator(networks).index.as_sql(GEO_CELLS_VIEW, "num")
-    found_or_unknown = f"coalesce({lookup}, {geolocation.UNKNOWN_GEO_ID})"
-    _define(spark, "numToGeo(num BIGINT) RETURNS BIGINT", found_or_unknown)
-    _define(spark, "ipToGeo(ip STRING) RETURNS BIGINT", "numToGeo(ipToNum(ip))")
+    spark, prefix = networks.sparkSession, f"{quote_name(database)}."
+    folder = Files(spark, folder).qualify(folder)
+    create_database(spark, database, folder)
+    earlier = spark.sql(f"SHOW TABLES IN {quote_name(database)} LIKE '{_STORED_CELLS}_*'").collect()
+
+    index, views = geolocation.geo_id_locator(networks).index, {}
+    for level, cells, hint in index.levels():
+        views[level] = "SELECT 0L AS cell, 0L AS label LIMIT 0"
+        if hint:
+            table = f"{_STORED_CELLS}_{unique_name()}"
+            cells.write.saveAsTable(prefix + table, "parquet", path=f"{folder}/{table}")
+            views[level] = f"SELECT /*+ {hint}({table}) */ cell, label FROM {prefix}{table}"
+    for level, query in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{GEO_CELLS}_{level} AS {query}")
+    _define(spark, _ADDRESS_FUNCTIONS | _geo_functions(index, prefix + GEO_CELLS), prefix)
+    for table in earlier:
+        spark.sql(f"DROP TABLE {prefix}{table.tableName}")
+
+
+def _geo_functions(index: BlockIndex, views: str) -> dict[str, str]:
+    found_or_unknown = f"coalesce({index.as_sql(views, 'num')}, {geolocation.UNKNOWN_GEO_ID})"
+    return {
+        "numToGeo(num BIGINT) RETURNS BIGINT": found_or_unknown,
+        "ipToGeo(ip STRING) RETURNS BIGINT": "numToGeo(ipToNum(ip))",
+    }
 
 
-def _define(spark: SparkSession, signature: str, body: str) -> None:
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+def _define(spark: SparkSession, functions: dict[str, str], prefix: str = "") -> None:
+    """Create temporary functions, or permanent ones that call each other by their full names."""
+    names = "|".join(signature.partition("(")[0] for signature in functions)
+    for signature, body in functions.items():
+        definition = re.sub(rf"\b(?=({names})\()", lambda _: prefix, f"{signature} RETURN {body}")
+        spark.sql(f"CREATE OR REPLACE {'' if prefix else 'TEMPORARY '}FUNCTION {definition}")

@@ -7,7 +7,9 @@ import pytest
 
 from spendmap import sql_functions
 from spendmap.operators import address_space, block_audit, blocks, geolocation, reports
-from spendmap.session import small_frame
+from spendmap.operators.joins import BROADCAST_LIMIT_SETTING
+from spendmap.session import small_frame, using_settings
+from spendmap.sources.files import unique_name
 from spendmap.streaming.feeds import text_feed
 from tests.support import (
     bag,
@@ -184,3 +186,22 @@ def test_a_strict_check_accepts_neighbours_and_rejects_nesting(spark, either_joi
     assert block_audit.find_overlaps(networks_of(spark, neighbours), strict=True).isEmpty()
     with pytest.raises(block_audit.OverlappingBlocksError, match="1.0.0.0/25 overlaps 1.0.0.4/30"):
         block_audit.find_overlaps(networks_of(spark, [*neighbours, ("1.0.0.5/30", 1)]), strict=True)
+
+
+def test_only_a_level_beyond_the_broadcast_limit_is_shuffled(spark, sample, capsys):
+    single_addresses = [(f"3.0.0.{host}/32", 3) for host in range(200)]
+    networks = networks_of(spark, [("1.0.0.0/16", 1), ("2.0.0.0/20", 2), *single_addresses])
+    limits = {BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with using_settings(spark, limits):
+        sql_functions.register_ip_to_geo(networks)
+        plan = plan_of(spark.sql("SELECT ipToGeo(client_ip) FROM {p}", p=sample.purchases), capsys)
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
+
+
+def test_installed_functions_serve_other_sessions_and_follow_a_new_block_list(spark, tmp_path):
+    other, database = spark.newSession(), f"shop_{unique_name()}"
+    for geo_id in (1, 2):
+        sql_functions.install(networks_of(spark, [("1.0.0.0/24", geo_id)]), database, str(tmp_path))
+        calls = ["ipToGeo('1.0.0.255')", "ipToGeo('1.0.1.0')", "ipToLong('0.0.1.0')", "lowIp('x')"]
+        answers = other.sql("SELECT " + ", ".join(f"{database}.{call}" for call in calls))
+        assert answers.collect() == [(geo_id, 0, 256, "")]
