@@ -6,14 +6,17 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
-from spendmap import plans
+from pyspark.sql import DataFrame, SparkSession
+
+from spendmap import plans, sql_functions
 from spendmap.jobs.daily_tables import DailyProductTotals
 from spendmap.jobs.report_runner import REPORT_SCHEMAS, ReportRequest, run_report
-from spendmap.jobs.warehouse import Warehouse, publish_feed
-from spendmap.operators import geolocation, records
-from spendmap.session import build_session
+from spendmap.jobs.upkeep import DayArchive, DayRestorer
+from spendmap.jobs.warehouse import REPORT_TABLES, Warehouse, publish_feed
+from spendmap.operators import geolocation, quality, records
+from spendmap.session import CATALOG_SETTING, build_session, with_hive_support
 from spendmap.sources import dimension_files, synthetic
 from spendmap.sources.inputs import Inputs
 from spendmap.sources.jdbc import PASSWORD_VARIABLE, Database
@@ -71,13 +74,13 @@ def _land(options: Namespace) -> None:
     """Stream the text files that appear in a folder into the landing zone."""
     zone = _zone(options)
     feed = text_feed(zone.spark, options.inbox, options.files_per_batch)
-    job = LandFeed(zone, options.progress, options.lines_per_file)
+    job = LandFeed(zone, options.progress or zone.progress, options.lines_per_file)
     job.run(feed, None if options.once else options.interval)
 
 
 def _publish(options: Namespace) -> None:
     """Land what has arrived, rebuild the three report tables and export them to a database."""
-    zone = _zone(options)
+    zone = _zone(options, _catalog_session())
     tables = Inputs(zone.spark, options.tables)
     publish_feed(
         text_feed(zone.spark, options.inbox),
@@ -86,6 +89,7 @@ def _publish(options: Namespace) -> None:
         tables.countries,
         Warehouse(zone.spark, options.database, options.warehouse),
         Database.at(zone.spark, options.url, options.user),
+        options.progress,
     )
 
 
@@ -101,7 +105,7 @@ def _stream(options: Namespace) -> None:
 def _backfill(options: Namespace) -> None:
     """Replace days of the landing zone with the lines of some text files."""
     zone = _zone(options)
-    zone.backfill(zone.spark.read.text(options.source, lineSep="\n").toDF("line"))
+    zone.backfill(_source_lines(zone, options))
 
 
 def _compact(options: Namespace) -> None:
@@ -111,10 +115,63 @@ def _compact(options: Namespace) -> None:
 
 def _attach(options: Namespace) -> None:
     """Declare the purchase table over the landing zone and attach the days it lacks."""
-    table = PurchaseTable(_zone(options), options.database, options.table)
-    table.declare()
-    for day, status, count in table.attach_new_days().orderBy("dt").toLocalIterator():
-        print(day, status, count)
+    _print_by_day(_purchase_table(options).attach_new_days())
+
+
+def _reconcile(options: Namespace) -> None:
+    """Count each day's lines sent, landed, missing and surplus, against the feed's archive."""
+    zone = _zone(options)
+    _print_by_day(quality.reconcile_landing(_source_lines(zone, options), zone.read()))
+
+
+def _restore(options: Namespace) -> None:
+    """Mend the day folders that differ from the feed's archive, and count the changed lines."""
+    zone = _zone(options)
+    changes = DayRestorer(zone, options.changes).restore(_source_lines(zone, options))
+    _print_by_day(changes.groupBy("dt").count())
+
+
+def _archive(options: Namespace) -> None:
+    """Move the days before a date out of the purchase table into a compressed archive."""
+    for day in DayArchive(_purchase_table(options), options.to).retire_before(options.before):
+        print(day)
+
+
+def _recover(options: Namespace) -> None:
+    """Complete a swap of files that a stopped job has left half done."""
+    _zone(options).recover()
+
+
+def _load(options: Namespace) -> None:
+    """Append a CSV file of blocks or locations to its table."""
+    warehouse = _warehouse(options)
+    load = warehouse.load_networks if options.table == "networks" else warehouse.load_countries
+    load(options.file)
+
+
+def _ranges(options: Namespace) -> None:
+    """Rebuild the range table from the loaded blocks."""
+    warehouse = _warehouse(options)
+    warehouse.rebuild_ip_ranges(warehouse.read("networks"))
+
+
+def _functions(options: Namespace) -> None:
+    """Install ipToGeo over the loaded blocks, and the other address functions, in the catalog."""
+    warehouse = _warehouse(options)
+    sql_functions.install(warehouse.read("networks"), options.database, warehouse.path("functions"))
+
+
+def _store(options: Namespace) -> None:
+    """Rebuild a report table from the purchase table and the other stored tables."""
+    warehouse = _warehouse(options)
+    warehouse.rebuild_report(options.report, warehouse.read(options.table))
+
+
+def _export(options: Namespace) -> None:
+    """Copy a stored report's folder into the database table of its name, through one writer."""
+    warehouse = _warehouse(options)
+    database = Database.at(warehouse.spark, options.url, options.user)
+    warehouse.export(options.report, database, options.replace)
 
 
 def _generate(options: Namespace) -> None:
@@ -141,8 +198,33 @@ def _run(options: Namespace) -> None:
         result.show(truncate=60)
 
 
-def _zone(options: Namespace) -> LandingZone:
-    return LandingZone(build_session(), options.root, FORMATS[options.format])
+def _catalog_session() -> SparkSession:
+    """Hive's catalog keeps tables from one command to the next, and can read SequenceFiles."""
+    running = SparkSession.getActiveSession()
+    return with_hive_support(running or build_session(settings={CATALOG_SETTING: "hive"}))
+
+
+def _zone(options: Namespace, spark: SparkSession | None = None) -> LandingZone:
+    return LandingZone(spark or build_session(), options.root, FORMATS[options.format])
+
+
+def _purchase_table(options: Namespace) -> PurchaseTable:
+    table = PurchaseTable(_zone(options, _catalog_session()), options.database, options.table)
+    table.declare()
+    return table
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(_catalog_session(), options.database, options.warehouse)
+
+
+def _source_lines(zone: LandingZone, options: Namespace) -> DataFrame:
+    return zone.spark.read.text(options.source, lineSep="\n").toDF("line")
+
+
+def _print_by_day(rows: DataFrame) -> None:
+    for row in rows.orderBy("dt").toLocalIterator():
+        print(*row)
 
 
 def _parser() -> ArgumentParser:
@@ -160,6 +242,17 @@ def _parser() -> ArgumentParser:
         added.add_argument("--format", choices=FORMATS, default="sequence")
         return added
 
+    def table_command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
+        added = zone_command(name, action)
+        added.add_argument("--database", required=True, help="the catalog database")
+        added.add_argument("--table", default="purchases")
+        return added
+
+    def warehouse_command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
+        added = command(name, action)
+        _add_warehouse_options(added)
+        return added
+
     report = command("report", _report)
     report.add_argument("name", nargs="?", help=", ".join(REPORT_SCHEMAS))
     report.add_argument("pattern", nargs="?", help="such as /events/2017/10/*/*")
@@ -172,15 +265,15 @@ def _parser() -> ArgumentParser:
 
     land = zone_command("land", _land)
     _add_stream_options(land)
-    land.add_argument("--progress", required=True, help="where to save progress for restarts")
     land.add_argument("--lines-per-file", type=int, default=ROLL_AFTER_LINES)
 
     publish = zone_command("publish", _publish)
     publish.add_argument("--inbox", required=True, help="the folder that the collector fills")
     publish.add_argument("--tables", default=".", help="the folder with networks and countries")
-    publish.add_argument("--database", required=True, help="the catalog database")
-    publish.add_argument("--warehouse", required=True, help="the folder for its tables")
+    _add_warehouse_options(publish)
     _add_login_options(publish, required=True)
+    for feeder in (land, publish):
+        feeder.add_argument("--progress", help="where to save progress; by default beside the zone")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAM_JOBS)
@@ -194,9 +287,34 @@ def _parser() -> ArgumentParser:
     compact.add_argument("--target-bytes", type=int, default=COMPACT_FILE_BYTES)
     compact.add_argument("--only", default=ALL_FILES, help="such as 2017/10/*/*")
 
-    attach = zone_command("attach", _attach)
-    attach.add_argument("--database", required=True)
-    attach.add_argument("--table", default="purchases")
+    zone_command("recover", _recover)
+    zone_command("reconcile", _reconcile).add_argument("source", help="the archive's text files")
+
+    restore = zone_command("restore", _restore)
+    restore.add_argument("source", help="the archive's text files, which must hold all days")
+    restore.add_argument("--changes", required=True, help="where to keep the removed lines")
+
+    table_command("attach", _attach)
+
+    archive = table_command("archive", _archive)
+    archive.add_argument("--before", required=True, type=date.fromisoformat)
+    archive.add_argument("--to", required=True, help="the archive's folder")
+
+    load = warehouse_command("load", _load)
+    load.add_argument("table", choices=["networks", "countries"])
+    load.add_argument("file")
+
+    warehouse_command("ranges", _ranges)
+    warehouse_command("functions", _functions)
+
+    store = warehouse_command("store", _store)
+    store.add_argument("report", choices=REPORT_TABLES)
+    store.add_argument("--table", default="purchases", help="the table to report on")
+
+    export = warehouse_command("export", _export)
+    export.add_argument("report", choices=REPORT_TABLES)
+    export.add_argument("--replace", action="store_true", help="do not keep the table's rows")
+    _add_login_options(export, required=True)
 
     generate = command("generate", _generate)
     generate.add_argument("count", type=int)
@@ -222,6 +340,11 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--once", action="store_true", help="stop after the files that are there")
 
 
+def _add_warehouse_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--database", required=True, help="the catalog database")
+    parser.add_argument("--warehouse", required=True, help="the folder for its tables")
+
+
 def _add_login_options(parser: ArgumentParser, required: bool) -> None:
     parser.add_argument("--url", required=required, help="the JDBC address to publish to")
     parser.add_argument("--user", help=f"its password is read from {PASSWORD_VARIABLE}")

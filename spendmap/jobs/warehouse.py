@@ -42,6 +42,10 @@ class Warehouse:
         """A table's full catalog name."""
         return f"{self.database}.{name}{self.suffix}"
 
+    def read(self, name: str) -> DataFrame:
+        """A table as an earlier stage has stored it."""
+        return self.spark.table(self.table(name))
+
     def purchase_table(self, zone: LandingZone) -> PurchaseTable:
         """Declare the purchase table over a landing zone, unless it is declared already."""
         self._create_database()
@@ -53,7 +57,7 @@ class Warehouse:
         """Add rows to a Parquet table, creating it unless it exists, and return the table."""
         self._create_database()
         rows.write.saveAsTable(self.table(name), "parquet", "append", path=self.path(name))
-        return self.spark.table(self.table(name))
+        return self.read(name)
 
     def load_networks(self, csv_path: str) -> DataFrame:
         """Append a block file to the ``networks`` table and return the table."""
@@ -73,14 +77,19 @@ class Warehouse:
         ranges = blocks.ip_ranges(networks)
         return self.rebuild("ip_ranges", blocks.sort_ranges_within_files(ranges))
 
-    def rebuild_reports(
-        self, purchases: DataFrame, ranges: DataFrame, countries: DataFrame
-    ) -> None:
-        """Recreate the three ``REPORT_TABLES``."""
-        by_id = address_space.range_locator(ranges)
-        self.rebuild("top_categories", reports.top_categories(purchases))
-        self.rebuild("top_products", reports.top_products(purchases))
-        self.rebuild("top_countries", reports.top_countries(purchases, by_id, countries))
+    def rebuild_report(
+        self, name: str, purchases: DataFrame, countries: DataFrame | None = None
+    ) -> DataFrame:
+        """Recreate one of the ``REPORT_TABLES`` and return it.
+
+        The country report uses the stored ranges and, unless given others, the loaded locations.
+        """
+        if name == "top_countries":
+            by_id = address_space.range_locator(self.read("ip_ranges"))
+            countries = self.read("countries") if countries is None else countries
+            return self.rebuild(name, reports.top_countries(purchases, by_id, countries))
+        ranking = {"top_categories": reports.top_categories, "top_products": reports.top_products}
+        return self.rebuild(name, ranking[name](purchases))
 
     def export(self, name: str, database: Database, replace: bool = False) -> DataFrame:
         """Copy one of the ``REPORT_TABLES`` to a database table of its name, and return that."""
@@ -101,14 +110,17 @@ def publish_feed(
     countries: DataFrame,
     warehouse: Warehouse,
     database: Database,
+    progress: str | None = None,
 ) -> dict[str, DataFrame]:
     """Land what has arrived on a ``line`` stream, rebuild the reports and export them.
 
     Landing resumes from its saved progress and every later stage replaces its output, so the
     chain can be run again after a stop anywhere. Returns the database tables by report name.
     """
-    LandFeed(zone, warehouse.path("landing")).run(feed)
+    LandFeed(zone, progress or zone.progress).run(feed)
     purchases = warehouse.purchase_table(zone)
-    purchases.attach(zone.files_by_day())
-    warehouse.rebuild_reports(purchases.read(), warehouse.rebuild_ip_ranges(networks), countries)
+    purchases.attach(zone.days())
+    warehouse.rebuild_ip_ranges(networks)
+    for name in REPORT_TABLES:
+        warehouse.rebuild_report(name, purchases.read(), countries)
     return {name: warehouse.export(name, database, replace=True) for name in REPORT_TABLES}

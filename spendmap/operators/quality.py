@@ -101,23 +101,29 @@ def midnight_rankings(lines: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     return compared.select("event_date", "category", "cnt", "pos", "midnight_cnt", "midnight_pos")
 
 
-def reconcile_landing(sent: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per day, the lines ``sent`` and ``landed``, and how many are ``missing`` or ``surplus``.
+def copies_per_line(sent: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per day and line, how many copies were ``sent`` and how many ``landed``.
 
-    ``landed`` has the ``dt`` of each line's folder, so a misfiled line is missing from one day
-    and surplus in another. Copies of a line are counted, not merged.
+    ``landed`` has the ``dt`` of each line's folder, so a misfiled line has a row in two days.
     """
 
     def side(lines: DataFrame, is_sent: bool) -> DataFrame:
         return lines.select("dt", "line", F.lit(is_sent).alias("is_sent"))
 
-    per_line = (
+    return (
         side(records.with_event_day(sent), True)
         .union(side(landed, False))
         .groupBy("dt", "line")
         .agg(F.count_if("is_sent").alias("sent"), F.count_if(~F.col("is_sent")).alias("landed"))
     )
-    matched = F.least("sent", "landed")
+
+
+def reconcile_landing(sent: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per day, the lines ``sent`` and ``landed``, and how many are ``missing`` or ``surplus``.
+
+    A misfiled line is missing from one day and surplus in another. Copies count, each on its own.
+    """
+    per_line, matched = copies_per_line(sent, landed), F.least("sent", "landed")
     return per_line.groupBy("dt").agg(
         F.sum("sent").alias("sent"),
         F.sum("landed").alias("landed"),

@@ -54,6 +54,36 @@ def sql_ip_to_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def permanent_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Install the address functions, and total each /24 block and geo id from another session."""
+    workspace = new_workspace(spark)
+    database = workspace.database + workspace.suffix
+    sql_functions.install(Inputs(spark, data_dir).networks, database, workspace.path("functions"))
+
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    other.catalog.setCurrentDatabase(database)
+    return other.sql(
+        """
+        WITH addresses AS (
+            SELECT client_ip, count(*) AS cnt, sum(try_cast(price AS DECIMAL(18, 2))) AS spend
+            FROM {purchases}
+            GROUP BY client_ip
+        ), located AS (
+            SELECT lowIp(client_ip || '/24') AS low, highIp(client_ip || '/24') AS high,
+                   ipToGeo(client_ip) AS geo_id, cnt, spend
+            FROM addresses
+        ), totals AS (
+            SELECT low, high, geo_id, sum(cnt) AS cnt, double(sum(spend)) AS spend
+            FROM located
+            GROUP BY low, high, geo_id
+        )
+        SELECT low, high, ipToNum(low) AS low_num, geo_id, cnt, spend FROM totals
+        """,
+        purchases=Inputs(other, data_dir).purchases,
+    )
+
+
 def geo_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and spend by country, by continent and overall."""
     inputs = Inputs(spark, data_dir)

@@ -1,15 +1,18 @@
-"""Landing the feed in day folders, and declaring, scanning and compacting those folders."""
+"""Landing the feed in day folders, and declaring, scanning and looking after those folders."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmap.jobs.upkeep import DayArchive, DayRestorer
+from spendmap.jobs.warehouse import Warehouse
 from spendmap.operators import quality
 from spendmap.plans._workspace import land, new_workspace, replay_with_restart
-from spendmap.session import small_frame
+from spendmap.session import small_frame, with_hive_support
 from spendmap.sources.inputs import Inputs
 from spendmap.sources.landing import LandingZone
 from spendmap.sources.line_files import SEQUENCE, TEXT, read_pattern
@@ -31,9 +34,11 @@ def land_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the feed in from a collector's text files, a bounded number of files per batch."""
     workspace = new_workspace(spark)
-    TEXT.write(Inputs(spark, data_dir).purchase_lines, workspace.path("spool"))
+    cores = spark.sparkContext.defaultParallelism
+    spooled = Inputs(spark, data_dir).purchase_lines.repartition(2 * cores, "line_no")
+    TEXT.write(spooled, workspace.path("spool"))
     job = LandFeed(LandingZone(spark, workspace.path("events"), TEXT), workspace.path("landing"))
-    job.run(text_feed(spark, workspace.path("spool")))
+    job.run(text_feed(spark, workspace.path("spool"), files_per_batch=cores))
     return job.result().select("line")
 
 
@@ -75,9 +80,48 @@ def scan_sequencefile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the feed, then check every day folder against it for lost and surplus lines."""
-    lines = Inputs(spark, data_dir).purchase_lines
-    return quality.reconcile_landing(lines, land(lines, new_workspace(spark), SEQUENCE).read())
+    """Check a collector's day folders against the feed's archive for lost and surplus lines."""
+    inputs = Inputs(spark, data_dir)
+    zone = _collectors_zone(inputs, new_workspace(spark))
+    return quality.reconcile_landing(inputs.purchase_lines, zone.read())
+
+
+def restore_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a collector's damaged day folders from the feed's archive, and list every change."""
+    inputs, workspace = Inputs(spark, data_dir), new_workspace(spark)
+    restorer = DayRestorer(_collectors_zone(inputs, workspace), workspace.path("changes"))
+    return restorer.restore(inputs.purchase_lines)
+
+
+def archive_old_days(
+    spark: SparkSession, data_dir: str, cutoff: date = date.fromisoformat(FIRST_WEEK[0])
+) -> DataFrame:
+    """Move the days before a cutoff from the purchase table to an archive, and count both."""
+    table = _declare_table(spark, data_dir)
+    table.attach(table.zone.days())
+    archive = DayArchive(table, new_workspace(spark).path("archive"))
+    archive.retire_before(cutoff)
+    return archive.inventory()
+
+
+def feed_to_sequencefile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into SequenceFiles, and total days and categories in SQL over them."""
+    spark = with_hive_support(spark)
+    workspace = new_workspace(spark)
+    zone = LandingZone(spark, workspace.path("events"))
+    replay = FeedReplay(Inputs(spark, data_dir).purchase_lines, workspace.path("replay"), batches=2)
+    replay.play(LandFeed(zone, workspace.path("landing")))
+    table = workspace.purchase_table(zone)
+    table.attach(zone.days())
+    return spark.sql(
+        """
+        SELECT dt, category, count(*) AS cnt,
+               double(sum(try_cast(price AS DECIMAL(18, 2)))) AS spend
+        FROM IDENTIFIER(:purchases)
+        GROUP BY dt, category
+        """,
+        args={"purchases": table.name},
+    )
 
 
 def register_purchase_table(
@@ -97,7 +141,7 @@ def add_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase table with every landed folder attached, the undated one too."""
     table = _declare_table(spark, data_dir)
-    table.attach(table.zone.files_by_day())
+    table.attach(table.zone.days())
     return table.read()
 
 
@@ -125,6 +169,12 @@ def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(file_counts, F.col("dt").eqNullSafe(F.col("folder"))).drop("folder")
 
 
+def _collectors_zone(inputs: Inputs, workspace: Warehouse) -> LandingZone:
+    zone = LandingZone(inputs.spark, workspace.path("events"))
+    zone.replace(inputs.landed_lines)
+    return zone
+
+
 def _stream_to_text(spark: SparkSession, data_dir: str, batches: int) -> LandingZone:
     workspace = new_workspace(spark)
     zone = LandingZone(spark, workspace.path("events"), TEXT)

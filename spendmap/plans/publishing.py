@@ -94,6 +94,18 @@ def export_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.export("top_countries", database)
 
 
+def load_files_and_export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both raw files, rebuild the ranges, store the country report, and export its folder."""
+    database, workspace = Database.configured(spark), new_workspace(spark)
+    inputs = Inputs(spark, data_dir)
+    blocks_file, locations_file = _dimension_files(inputs, workspace)
+    workspace.load_networks(blocks_file)
+    workspace.load_countries(locations_file)
+    workspace.rebuild_ip_ranges(workspace.read("networks"))
+    workspace.rebuild_report("top_countries", inputs.purchases)
+    return workspace.export("top_countries", database)
+
+
 def sink_jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's top categories to a database, then replace them with the purchases'."""
     database, table = Database.configured(spark), "categories" + new_workspace(spark).suffix

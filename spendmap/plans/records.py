@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmap.jobs import daily_tables
 from spendmap.jobs.quarantine import ValidatedFeed
 from spendmap.operators import geolocation, records, repair
 from spendmap.plans._workspace import new_workspace
-from spendmap.sources import synthetic
 from spendmap.sources.inputs import Inputs
 
 
@@ -61,14 +58,3 @@ def enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     enriched = geolocation.enrich_lines(inputs.purchase_lines, inputs.networks, inputs.countries)
     return daily_tables.store_days(enriched, new_workspace(spark).path("enriched"))
-
-
-def generate_purchases(
-    spark: SparkSession,
-    data_dir: str,
-    start: datetime = datetime(2017, 10, 1),
-    end: datetime = datetime(2017, 10, 7, 23, 59, 59),
-) -> DataFrame:
-    """A synthetic stand-in for the purchase table: as many rows, drawn from the loaded blocks."""
-    inputs = Inputs(spark, data_dir)
-    return synthetic.generate_purchases(inputs.networks, inputs.purchases.count(), start, end)

@@ -18,6 +18,7 @@ FROM (
             SELECT network FROM networks
             UNION SELECT network FROM network_releases
             UNION SELECT fields[1] FROM complete_lines
+            UNION SELECT network FROM loaded_networks
         )
         WHERE regexp_full_match(network, '(\d{1,3}\.){3}\d{1,3}/\d{1,3}')
     )

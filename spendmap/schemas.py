@@ -11,6 +11,7 @@ PURCHASES = (
 )
 FEED = "line_no bigint, received_at timestamp_ntz, line string"
 NUMBERED_LINES = "line_no bigint, line string"
+LANDED_LINES = "dt string, line string"
 NETWORKS = (
     "network string, geoname_id bigint, registered_country_geoname_id bigint, "
     "represented_country_geoname_id bigint, is_anonymous_proxy int, is_satellite_provider int"

@@ -26,6 +26,11 @@ class Inputs:
         """The archive of the raw feed, with each line's number and time of arrival."""
         return self._read("purchase_lines", schemas.FEED)
 
+    @property
+    def landed_lines(self) -> DataFrame:
+        """What a collector has stored, each line with the day of the folder it lies in."""
+        return self._read("landed_lines", schemas.LANDED_LINES)
+
     @property
     def networks(self) -> DataFrame:
         """The loaded address blocks, which may repeat, nest or be malformed."""

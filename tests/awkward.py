@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ TABLE_SCHEMAS = {
     "network_releases": schemas.NETWORK_RELEASES,
     "countries": schemas.COUNTRIES,
     "country_lines": schemas.NUMBERED_LINES,
+    "landed_lines": schemas.LANDED_LINES,
 }
 
 GATEWAY = "10.1.2.3"
@@ -111,9 +113,9 @@ COUNTRY_LINES = [
 
 
 def tables(seed=7):
-    """The rows of all seven tables."""
+    """The rows of all tables."""
     rng = random.Random(seed)
-    return {
+    rows = {
         "purchases": _purchases(rng),
         "purchase_lines": _feed(rng),
         "networks": NETWORKS,
@@ -125,10 +127,11 @@ def tables(seed=7):
         ],
         "country_lines": _numbered(COUNTRY_LINES, rng),
     }
+    return rows | {"landed_lines": _badly_landed(rows["purchase_lines"], rng)}
 
 
 def write_tables(folder, rows_by_table):
-    """Write all seven tables as Parquet; those not given are empty."""
+    """Write all tables as Parquet; those not given are empty."""
     for table, ddl in TABLE_SCHEMAS.items():
         schema = to_arrow_schema(as_struct(ddl))
         rows = [dict(zip(schema.names, row, strict=True)) for row in rows_by_table.get(table, [])]
@@ -186,6 +189,16 @@ def _feed(rng):
     return rows
 
 
+def _badly_landed(feed, rng):
+    """Some lines are lost, doubled or misfiled; one day stays sound."""
+    rows = []
+    for _, _, text in feed:
+        day = next(iter(re.findall("[0-9]{4}-[0-9]{2}-[0-9]{2}", text)), None)
+        faulty = [(_mostly(rng, day, ODD_DAYS), text)] * _mostly(rng, 1, [0, 2, 3])
+        rows += [(day, text)] if day == "2017-10-02" else faulty
+    return rows
+
+
 def _releases(rng):
     listed = [row for row in NETWORKS if row[0] is not None]
     return [

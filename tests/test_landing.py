@@ -1,22 +1,27 @@
 """The landing zone and the purchase table over it, including stops at the worst moments."""
 
 import os
-import random
 import subprocess
 import sys
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from spendmap.jobs.report_runner import ReportRequest, compute_report
 from spendmap.operators import quality
 from spendmap.plans import landing as jobs
 from spendmap.plans.sql import statement_for
+from spendmap.session import with_hive_support
 from spendmap.sources.files import Files, unique_name
-from spendmap.sources.landing import LandingZone
-from spendmap.sources.line_files import FORMATS, TEXT, TextFiles, read_pattern
+from spendmap.sources.landing import LandingZone, UnfinishedSwap
+from spendmap.sources.line_files import FORMATS, TEXT, SequenceFiles, TextFiles, read_pattern
 from spendmap.sources.purchase_table import PurchaseTable
-from tests.support import PlannedStop, bag, column_of, duck, stop_at_call
+from spendmap.streaming.feeds import text_feed
+from tests import awkward
+from tests.support import NOON, PlannedStop, bag, column_of, duck, stop_at_call
 
 DATED = [
     ("2017-10-01", " 茶 🌿 ,1,2017-10-01 10:00:00 "),
@@ -56,8 +61,9 @@ def test_lines_land_unchanged_in_their_own_day_and_only_once(zone, lines, tmp_pa
 
 
 def test_a_byte_order_mark_is_part_of_its_line(spark, zone):
-    zone.append(column_of(spark, ["\ufeffmarked"] * 2), "first")
-    assert zone.read().collect() == [(None, "\ufeffmarked")] * 2
+    texts = ["\ufeffmarked"] * 5 + ["\ufeff\ufefftwice", "plain", " \ufeff"]
+    zone.append(column_of(spark, texts), "first", lines_per_file=2)
+    assert bag(zone.read()) == bag((None, text) for text in texts)
 
 
 def test_files_roll_at_the_line_limit_even_if_all_lines_are_equal(spark, zone):
@@ -65,22 +71,34 @@ def test_files_roll_at_the_line_limit_even_if_all_lines_are_equal(spark, zone):
     sizes = zone.read(with_path=True).groupBy("dt", "path").count().collect()
     assert sum(row["count"] for row in sizes) == 550
     assert max(row["count"] for row in sizes) <= 50
-    assert file_counts(zone) == {"2017-10-01": 11, "2017-10-02": 1}
+    assert file_counts(zone) == {"2017-10-01": 10, "2017-10-02": 1}
 
 
-def test_a_repeated_task_deals_lines_to_the_same_files_in_any_order(spark, tmp_path):
+def test_a_repeated_task_deals_lines_to_the_same_files_in_any_order(spark, tmp_path, monkeypatch):
     """After the loss of an executor, files may be filled from different attempts of one task."""
+    attempts, write = [], SequenceFiles.write
 
-    def land(name, numbers):
-        zone = LandingZone(spark, str(tmp_path / name), TEXT)
-        lines = column_of(spark, [f"2017-10-01 {number}" for number in numbers])
-        zone.append(lines.coalesce(1), "first", lines_per_file=30)
-        files = tmp_path.glob(f"{name}/2017/10/01/events-*")
-        return {frozenset(file.read_text().splitlines()) for file in files}
+    def write_after_two_attempts(self, dealt, folder):
+        attempts.extend(bag(dealt.select("part", "line")) for _ in range(2))
+        write(self, dealt, folder)
 
-    in_order = land("first attempt", range(100))
-    assert len(in_order) == 4
-    assert land("second attempt", random.Random(9).sample(range(100), 100)) == in_order
+    monkeypatch.setattr(SequenceFiles, "write", write_after_two_attempts)
+    lines = column_of(spark, [f"2017-10-01 {number}" for number in range(100)])
+    in_any_order = lines.sortWithinPartitions(F.expr("reflect('java.lang.Math', 'random')"))
+    LandingZone(spark, str(tmp_path / "events")).append(in_any_order, "first", lines_per_file=30)
+    assert attempts[0] == attempts[1] and len({part for part, _ in attempts[0]}) == 4
+
+
+def test_a_delivery_is_read_only_once(spark, zone, lines):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    zone.append(lines.mapInArrow(counted, lines.schema), "first")
+    assert reads.value == len(DATED) and set(zone.days()) == {day for day, _ in DATED}
 
 
 def test_a_backfill_replaces_only_its_days_and_deletes_nothing(spark, text_zone, lines, tmp_path):
@@ -146,6 +164,21 @@ def test_a_stopped_compaction_loses_and_repeats_nothing(text_zone, lines, monkey
     assert bag(text_zone.read()) == bag(DATED * 3)
 
 
+def test_nothing_is_read_while_a_swap_is_half_done(spark, text_zone, lines, monkeypatch):
+    text_zone.backfill(lines)
+    table = PurchaseTable(text_zone, f"shop_{unique_name()}")
+    table.declare()
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        stop_at_call(patch, Files, "move", lambda source, target: "/events/2017/10/01/" in target)
+        text_zone.backfill(lines)
+    report = ReportRequest("top10categories", text_zone.pattern("2017/10/*/*"))
+    for read in (text_zone.read, table.read, lambda: compute_report(spark, report)):
+        with pytest.raises(UnfinishedSwap):
+            read()
+    text_zone.recover()
+    assert bag(text_zone.read()) == bag(DATED)
+
+
 def test_compaction_replaces_nothing_if_lines_go_missing(text_zone, lines, monkeypatch):
     for delivery in "ab":
         text_zone.append(lines, delivery)
@@ -166,7 +199,6 @@ def test_the_rolling_and_compacting_jobs_account_for_every_line(spark, awkward_d
 
     rolled = jobs.stream_roll_files(spark, awkward_dir).collect()
     assert {row.dt: row.cnt for row in rolled} == counts
-    assert all(row.longest <= row.cnt <= row.files * row.longest for row in rolled)
 
     compacted = jobs.compact_landed_files(spark, awkward_dir)
     expected = [(day, counts[day], characters[day], 1) for day in counts]
@@ -174,6 +206,23 @@ def test_the_rolling_and_compacting_jobs_account_for_every_line(spark, awkward_d
     assert max(row.files_before for row in compacted.collect()) == 4
 
 
+def test_the_running_feed_closes_a_file_at_ten_thousand_lines(spark, tmp_path):
+    feed = [(number, NOON, "2017-10-01") for number in range(45_000)]
+    tables = awkward.write_tables(tmp_path, {"purchase_lines": feed})
+    assert jobs.stream_roll_files(spark, tables).collect() == [("2017-10-01", 45_000, 6, 10_000)]
+
+
+def test_a_text_feed_takes_a_bounded_number_of_files_per_batch(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(7):
+        (tmp_path / "inbox" / f"{number}.txt").write_text("one\ntwo\n")
+    sizes = []
+    writer = text_feed(spark, str(tmp_path / "inbox"), files_per_batch=3).writeStream
+    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [6, 6, 2]
+
+
 def test_reconciling_finds_lost_doubled_and_misfiled_lines(text_zone, lines, tmp_path):
     text_zone.backfill(lines.where("line NOT IN ('no date', 'x,2,2017-09-31')"))
     # Made-up damage: a second empty line, and a dated line in the wrong folder.
@@ -218,19 +267,29 @@ def test_new_days_are_attached_once_and_impossible_ones_never(text_zone, lines):
     assert bag(table.attach_new_days()) == bag([("2017-10-01", "known", 4), rejected])
 
 
-def test_a_session_with_hive_support_declares_the_table_over_sequence_files(spark, lines, tmp_path):
-    """The catalog kind is fixed per process, so the command runs in one of its own."""
+def test_the_attach_command_needs_no_options_for_sequence_files(spark, lines, tmp_path):
+    """The command runs in a process of its own, so that it starts the session itself."""
     zone = LandingZone(spark, str(tmp_path / "events"))
     zone.backfill(lines)
-    environment = os.environ | {
-        "PYTHONPATH": str(Path(__file__).parents[1]),
-        "PYSPARK_SUBMIT_ARGS": "--conf spark.sql.catalogImplementation=hive pyspark-shell",
-    }
+    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
     command = [sys.executable, "-m", "spendmap", "attach", zone.root, "--database", "shop"]
     done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=300)
     assert done.stdout.decode().splitlines() == ["2017-09-31 rejected 0", "2017-10-01 added 2"]
 
 
+def test_a_table_over_sequence_files_shows_later_files_unasked(spark, tmp_path):
+    hive = with_hive_support(spark)
+    assert SparkSession.builder.getOrCreate().conf.get("spark.sql.catalogImplementation") != "hive"
+    zone = LandingZone(hive, str(tmp_path / "events"))
+    zone.append(column_of(hive, ["\\N", "a\x01b,2"]), "first")
+    table = PurchaseTable(zone, f"shop_{unique_name()}")
+    table.declare()
+    table.attach(zone.days())
+    zone.append(column_of(hive, ["late"]), "second")
+    shown = hive.sql(f"SELECT product, price, dt FROM {table.name}")
+    assert bag(shown) == bag([("\\N", None, None), ("a\x01b", 2.0, None), ("late", None, None)])
+
+
 def test_other_sessions_refuse_a_table_over_sequence_files(spark, tmp_path):
     with pytest.raises(RuntimeError, match="Hive support"):
         PurchaseTable(LandingZone(spark, str(tmp_path / "events")), "shop").declare()

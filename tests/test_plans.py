@@ -1,35 +1,44 @@
 """Every ready-made job that SQL can state returns what its DuckDB statement returns."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from spendmap.plans import all_jobs
 from spendmap.plans.sql import checked_jobs, statement_for
+from spendmap.session import as_struct
 from tests.support import bag, duck
 
 JOBS_AT_ONCE = 4
 
+_DECLARED = Path(__file__).with_name("result_columns.txt").read_text().splitlines()[1:]
+RESULT_COLUMNS = dict(line.split(": ", 1) for line in _DECLARED)
+
 # One job for each way of storing, iterating or learning, which is where no rows could break it.
 JOBS_WITH_STATE = [
     "approx_frequent_products",
     "approx_rolling_clients",
+    "archive_old_days",
     "attach_new_days",
     "compact_landed_files",
     "export_ip_range_file",
     "feed_to_reports",
+    "feed_to_sequencefile_table",
     "flag_unusual_clients",
     "forecast_category_demand",
-    "generate_purchases",
     "heavy_subnets",
     "load_countries",
+    "load_files_and_export_report",
     "merge_daily_product_totals",
     "merge_network_history",
+    "permanent_sql_functions",
     "predict_missing_category",
     "product_families",
     "product_flow_rank",
     "products_bought_together",
     "recommend_products",
+    "restore_landed_days",
     "run_report_countries",
     "score_proxy_clients",
     "segment_clients",
@@ -51,6 +60,8 @@ def outcomes(request, spark):
 
     def run(job, data_dir):
         result = all_jobs()[job](spark.newSession(), data_dir)
+        if job in RESULT_COLUMNS:
+            assert result.schema.simpleString() == as_struct(RESULT_COLUMNS[job]).simpleString()
         return result.columns, result.collect()
 
     selected = [item for item in request.session.items if item.module is request.module]
