@@ -1,7 +1,7 @@
 """From suffixes that agree on their first bytes to the exact bytes that long matches cover.
 
 Around each such suffix a *piece* is cut: the ``core`` on which it agrees with others, and a
-``left`` and ``right`` flank as long as a shortest match can reach. Pieces with one core are sorted
+``left`` and ``right`` flank out to the strings that picked it. Pieces with one core are sorted
 by each flank, and the common prefixes of neighbours show which strings around the core repeat.
 
 A core with too many pieces for one task is dealt out in slices, and each piece is replaced by
@@ -60,10 +60,10 @@ def extend_matches(
 ) -> DataFrame:
     """``key, start, end`` of byte ranges, overlapping or not, that make up all long matches.
 
-    ``texts`` has ``key`` and the binary ``text``; ``matches`` has ``key`` and ``position``.
+    ``texts`` has ``key`` and the binary ``text``; ``matches`` has ``key`` and ``place``.
     """
     is_open = F.col("core").isNotNull()
-    places = scratch.store(matches.groupBy("key").agg(F.collect_set("position").alias("positions")))
+    places = scratch.store(matches.groupBy("key").agg(F.collect_set("place").alias("places")))
     rows = texts.join(places, "key").mapInArrow(partial(_cut, sampling=sampling), _PIECES)
     reach, settled = sampling.reach, []
     while True:
@@ -90,9 +90,8 @@ def _cut(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterator[pa.R
         for chunk in text_chunks(batches):
             for row in chunk.to_pylist():
                 text = row["text"]
-                for at in sorted(row["positions"]):
-                    start, after = max(at - sampling.reach, 0), at + sampling.depth
-                    end = min(at + sampling.min_length, len(text))
+                for at, start, end in sorted(tuple(place.values()) for place in row["places"]):
+                    after = at + sampling.depth
                     parts = text[at:after], text[start:at], text[after:end]
                     yield Piece(row["key"], start, end, *parts)
 
@@ -178,6 +177,23 @@ def _collapse(pieces: Iterable[Piece]) -> Iterator[Piece]:
         yield Piece(*piece[:3])
 
 
-def _to_batches(pieces: Iterator[Piece]) -> Iterator[pa.RecordBatch]:
+def _joined(pieces: Iterable[Piece]) -> Iterator[Piece]:
+    """Unite repeated ranges that overlap and come one after the other."""
+    held = None
+    for piece in pieces:
+        if piece.core is not None:
+            yield piece
+        elif held and held.key == piece.key and held.start <= piece.start <= held.end:
+            held = Piece(held.key, held.start, max(held.end, piece.end))
+        else:
+            if held:
+                yield held
+            held = piece
+    if held:
+        yield held
+
+
+def _to_batches(pieces: Iterable[Piece]) -> Iterator[pa.RecordBatch]:
+    pieces = _joined(pieces)
     while rows := list(islice(pieces, _BATCH_ROWS)):
         yield pa.record_batch(list(map(pa.array, zip(*rows), _ARROW_TYPES)), list(Piece._fields))

@@ -41,7 +41,8 @@ _RUN_BYTES = 16 << 20
 _BLOCK_BYTES = 32 << 10
 
 _GRAM_BYTES = 8
-_PLACE = np.uint64(0xFFFFFFFF)
+_POSITION = np.uint64(0xFFFFFFFF)
+_LAST_RESORT = np.uint64(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -71,11 +72,13 @@ class Level(NamedTuple):
 def sorted_runs(documents: DataFrame, sampling: Sampling) -> DataFrame:
     """The sampled suffixes of ``doc_id, text`` rows, sorted in runs, without a shuffle.
 
-    The columns are ``prefix``, ``key``, ``position`` and ``count``. Of equal neighbours the first
-    has their number as its count, and the others have 0.
+    The columns are ``prefix``, ``key``, ``place`` and ``count``. A place has the suffix's
+    ``position``, and the ``start`` and ``end`` of the strings that picked it. Of equal neighbours
+    the first has their number as its count, and the others have 0.
     """
     texts = documents.select(document_key(), whole_text().cast("binary").alias("text"))
-    schema = f"prefix binary, key {KEY_TYPE}, position bigint, count bigint"
+    place = "struct<position:int,start:int,end:int>"
+    schema = f"prefix binary, key {KEY_TYPE}, place {place}, count bigint"
     return texts.mapInArrow(partial(_sort_suffixes, sampling=sampling), schema)
 
 
@@ -99,7 +102,7 @@ class SuffixIndex:
         self.levels = self._stored_levels()
 
     def add(self, runs: DataFrame, scratch: Scratch) -> DataFrame:
-        """Index one batch's ``sorted_runs``, and give the ``key`` and ``position`` of its matches.
+        """Index one batch's ``sorted_runs``, and give the ``key`` and ``place`` of its matches.
 
         These are the suffixes, new or old, that now agree with another for the first time. Some
         that matched earlier may be among them again.
@@ -112,7 +115,7 @@ class SuffixIndex:
                 self._spark.table(self._table(new)).where("newly_matched"),
                 *(self.merge_scan(new, level) for level in self.levels),
             ]
-            places = (part.select("key", "position") for part in found)
+            places = (part.select("key", "place") for part in found)
             matches = scratch.store(reduce(DataFrame.union, places))
             self.levels.append(new)
             while len(self.levels) > 1 and self.levels[-2].batches <= self.levels[-1].batches:
@@ -131,7 +134,7 @@ class SuffixIndex:
 
     def _suffix_array(self, runs: DataFrame) -> DataFrame:
         """Merge the runs. However common a prefix is, each run sends one row for it."""
-        equal = Window.partitionBy("prefix").orderBy("position", "key")
+        equal = Window.partitionBy("prefix").orderBy("place.position", "key")
         total = F.sum("count").over(
             equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
@@ -139,7 +142,7 @@ class SuffixIndex:
         return heads.select(
             "prefix",
             "key",
-            "position",
+            "place",
             F.when(F.row_number().over(equal) == 1, total).otherwise(0).alias("count"),
             ((F.col("count") == 1) & (total > 1)).alias("newly_matched"),
         )
@@ -150,15 +153,15 @@ class SuffixIndex:
         both = both.join(self._entries(new, "new"), "prefix", "full")
         entry = F.coalesce("old", "new")
         count = F.zeroifnull("old.count") + F.zeroifnull("new.count")
-        rows = both.select("prefix", entry["key"], entry["position"], count, F.lit(False))
-        self._write(merged, rows.toDF("prefix", "key", "position", "count", "newly_matched"))
+        rows = both.select("prefix", entry["key"], entry["place"], count, F.lit(False))
+        self._write(merged, rows.toDF("prefix", "key", "place", "count", "newly_matched"))
         self._drop(old)
         self._drop(new)
         return merged
 
     def _entries(self, level: Level, name: str) -> DataFrame:
         rows = self._spark.table(self._table(level)).where(F.col("count") > 0)
-        return rows.select("prefix", F.struct("key", "position", "count").alias(name))
+        return rows.select("prefix", F.struct("key", "place", "count").alias(name))
 
     def _write(self, level: Level, rows: DataFrame) -> None:
         folder = self._own_folders[level] = self._files.new_own_folder(self._folder)
@@ -189,51 +192,71 @@ def _sort_suffixes(
     for chunk in text_chunks(batches, _RUN_BYTES):
         texts = chunk["text"].to_pylist()
         bounds = offsets_of(np.array([len(text) for text in texts]))
+        if np.diff(bounds).max() < sampling.min_length:
+            continue
         data = np.frombuffer(b"".join(texts), np.uint8)
         places = _sample(data, bounds, sampling)
-        if not len(places):
-            continue
-        prefixes = sliding_window_view(data, sampling.depth)[places]
+        prefixes = sliding_window_view(data, sampling.depth)[places[0]]
         prefixes = prefixes.view(f"V{sampling.depth}").ravel()
         order = np.argsort(prefixes, kind="stable")
-        places, prefixes = places[order], prefixes[order]
-        heads = np.flatnonzero(np.concatenate([[True], prefixes[1:] != prefixes[:-1]]))
-        counts = np.zeros(len(places), np.int64)
-        counts[heads] = np.diff(heads, append=len(places))
-        owners = np.searchsorted(bounds, places, "right") - 1
+        places, prefixes = places[:, order], prefixes[order]
+        heads = _run_starts(prefixes)
+        counts = np.zeros(len(order), np.int64)
+        counts[heads] = np.diff(heads, append=len(order))
+        owners = np.searchsorted(bounds, places[0], "right") - 1
+        in_text = list((places - bounds[owners]).astype(np.int32))
         yield pa.record_batch(
             {
                 "prefix": pa.array(prefixes.tolist(), pa.binary()),
                 "key": chunk["key"].take(owners),
-                "position": places - bounds[owners],
+                "place": pa.StructArray.from_arrays(in_text, ["position", "start", "end"]),
                 "count": counts,
             }
         )
 
 
 def _sample(data: np.ndarray, bounds: np.ndarray, sampling: Sampling) -> np.ndarray:
-    """The places in ``data`` that some string of the match length inside one text picks."""
-    picked = [np.empty(0, np.int64)]
+    """The positions that strings inside one text pick, above those strings' starts and ends."""
+    picked = []
     for start in range(0, len(data) - sampling.min_length + 1, _BLOCK_BYTES):
-        block = data[start : start + _BLOCK_BYTES + sampling.reach + _GRAM_BYTES - 1]
-        lowest = _lowest_grams(block, sampling.reach + 1)
-        first = np.flatnonzero(np.concatenate([[True], lowest[1:] != lowest[:-1]]))
+        block = data[start : start + _BLOCK_BYTES + sampling.min_length - 1]
+        lowest = _window_minima(_ranks(block, sampling.depth), sampling.reach + 1)
+        first = _run_starts(lowest)
         last = np.append(first[1:], len(lowest)) - 1
-        places = start + (lowest[first] & _PLACE).astype(np.int64)
-        after = np.searchsorted(bounds, places, "right")
-        earliest = np.maximum(start + first, bounds[after - 1])
-        latest = np.minimum(start + last, bounds[after] - sampling.min_length)
-        picked.append(places[earliest <= latest])
-    return np.unique(np.concatenate(picked))
+        positions = start + (lowest[first] & _POSITION).astype(np.int64)
+        after = np.searchsorted(bounds, positions, "right")
+        starts = np.maximum(start + first, bounds[after - 1])
+        ends = np.minimum(start + last + sampling.min_length, bounds[after])
+        picked.append(np.stack([positions, starts, ends])[:, ends - starts >= sampling.min_length])
+    positions, starts, ends = np.hstack(picked)
+    first = _run_starts(positions)
+    return np.stack([positions[first], starts[first], np.maximum.reduceat(ends, first)])
 
 
-def _lowest_grams(block: np.ndarray, window: int) -> np.ndarray:
-    """For each run of ``window`` places, the lowest hash of the bytes there, and its place."""
+def _ranks(block: np.ndarray, depth: int) -> np.ndarray:
+    """A hash of each suffix's first bytes, followed by its position.
+
+    Where those bytes recur at once, as in "ha ha ha", every period would tie for the lowest hash.
+    Such suffixes are picked only by strings that have no others.
+    """
     grams = np.ndarray(len(block) - _GRAM_BYTES + 1, "<u8", block, strides=(1,))
     hashes = (grams ^ GOLDEN_GAMMA) * GOLDEN_GAMMA
-    lowest = hashes & ~_PLACE | np.arange(len(grams), dtype=np.uint64)
+    count, tops = len(block) - depth + 1, (hashes >> 48).astype(np.uint16)
+    recurs = np.zeros(count, bool)
+    for period in range(1, depth - _GRAM_BYTES + 1):
+        recurs |= tops[:count] == tops[period : period + count]
+    ranks = hashes[:count] >> 1 & ~_POSITION | np.arange(count, dtype=np.uint64)
+    ranks[recurs] |= _LAST_RESORT
+    return ranks
+
+
+def _window_minima(values: np.ndarray, window: int) -> np.ndarray:
     covered = 1
     while covered < window:
         step = min(covered, window - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    return lowest
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
