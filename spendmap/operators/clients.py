@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from spendmap.functions import money, times
 from spendmap.operators import records
 from spendmap.operators.derived import with_required
-from spendmap.operators.totals import address_totals
 
 # The longest pause within one shopping visit.
 VISIT_GAP = 30 * times.MINUTE
@@ -51,32 +50,25 @@ def sessions(purchases: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
 
 def profiles(purchases: DataFrame) -> DataFrame:
     """One row per client: how often, how much and when it buys, and its favourite category."""
-    own = records.from_clients(purchases)
-    rank = F.when(F.col("category").isNotNull(), F.struct(-F.col("cnt"), "category"))
-    buying = (
-        address_totals(own, "category")
-        .groupBy("client_ip")
-        .agg(
-            F.sum("cnt").alias("cnt"),
-            money.amount(F.sum("cents")).alias("spend"),
-            F.min(rank)["category"].alias("top_category"),
-        )
+    own = records.from_clients(purchases).withColumn("seconds", times.parse_seconds())
+    own = own.withColumn("day", times.slot("seconds", times.DAY))
+    # One scan gives a client's rows per category and its rows per day side by side.
+    sets = [["client_ip", "category"], ["client_ip", "day"]]
+    parts = own.groupingSets(sets, "client_ip", "category", "day").agg(
+        (F.grouping("day") == 1).alias("per_category"),
+        F.count("*").alias("cnt"),
+        money.sum_cents().alias("cents"),
+        F.min("seconds").alias("earliest"),
+        F.max("seconds").alias("latest"),
     )
-    timing = (
-        records.with_seconds(own)
-        .groupBy("client_ip", times.slot("seconds", times.DAY))
-        .agg(F.min("seconds").alias("earliest"), F.max("seconds").alias("latest"))
-        .groupBy("client_ip")
-        .agg(
-            times.from_seconds(F.min("earliest")).alias("first_at"),
-            times.from_seconds(F.max("latest")).alias("last_at"),
-            F.count("*").alias("active_days"),
-        )
-    )
-    return (
-        buying.join(timing, "client_ip", "left")
-        .fillna(0, ["active_days"])
-        .select("client_ip", "cnt", "spend", "first_at", "last_at", "active_days", "top_category")
+    rank = F.when(F.col("category").isNotNull(), F.struct(-F.col("cnt"), "category"))
+    return parts.groupBy("client_ip").agg(
+        F.sum(F.when(F.col("per_category"), F.col("cnt"))).alias("cnt"),
+        money.amount(F.sum(F.when(F.col("per_category"), F.col("cents")))).alias("spend"),
+        times.from_seconds(F.min("earliest")).alias("first_at"),
+        times.from_seconds(F.max("latest")).alias("last_at"),
+        F.count("day").alias("active_days"),
+        F.min(rank)["category"].alias("top_category"),
     )
 
 

@@ -175,7 +175,7 @@ def test_the_narrowest_block_with_hosts_has_four_addresses(run):
 
 
 def test_a_header_with_a_mark_is_not_the_header_without(run):
-    lines = ["﻿h,h,h,h,h,n", "h,h,h,h,h,n", '1,,,,,"a, b"', '2,,,,,"c"']
+    lines = ["\ufeffh,h,h,h,h,n", "h,h,h,h,h,n", '1,,,,,"a, b"', '2,,,,,"c"']
     tables = {"network_lines": BLOCK_LINES, "country_lines": list(enumerate(lines))}
     assert run("clean_dimension_lines", **tables) == bag(
         [("networks", 6, "", "a"), ("countries", 1, "h", "n"), ("countries", 3, "2", '"c"')]
