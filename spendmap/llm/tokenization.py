@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import filterfalse, pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -19,11 +22,14 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 ID_TYPE = np.dtype("<u4")
 
-# What a worker may spend on remembered words, and what an entry costs besides its content.
+# What a worker may spend on remembered words, and roughly what an entry costs.
 _MEMORY_BYTES = 160 << 20
 _ENTRY_BYTES = 120
+_BYTES_PER_LETTER = 3
 
 _WORDS_PER_CALL = 200
+_LATIN_END = 0x180
+_STOPS = ".,"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,7 +57,7 @@ class TextEncoder:
         encoded = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
         places = ranges(offsets_of(lengths)[words.codes], lengths[words.codes])
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[places]
+        ids = np.frombuffer(b"".join(encoded), np.uint32)[places].astype(ID_TYPE, copy=False)
         return ids, words.sum_per_text(lengths[words.codes])
 
     @cached_property
@@ -66,25 +72,55 @@ class TextEncoder:
         """Whether white space only separates words, so that they can be encoded on their own."""
         return self._ids(" one two\t\n three ") == sum(map(self._ids, ["one", "two", "three"]), [])
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """What the tokenizer's first steps make of each Latin letter inside a word.
+
+        Words of such letters can go straight to its model, which is several times faster. The
+        table is empty unless that gives the tokenizer's own ids for every letter in every place.
+        """
+        tokenizer, table = self._tokenizer, {}
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if not tokenizer.pre_tokenizer or not all(text.startswith(("<", "[")) for text in added):
+            return {}
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        for letter in filter(str.isalpha, map(chr, range(_LATIN_END))):
+            (piece, _), *others = tokenizer.pre_tokenizer.pre_tokenize_str(normalize(f"a{letter}a"))
+            if not others:
+                table[ord(letter)] = piece[1:-1]
+        words = (f"{c}a{c}{c}a{c}{stop}" for c in map(chr, table) for stop in ("", *_STOPS))
+        agree = (self._by_model(word, table) == self._ids(word) for word in words)
+        return table if all(agree) else {}
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _by_model(self, word: str, spelling: dict[int, str]) -> list[int]:
+        tokenize = self._tokenizer.model.tokenize
+        if word[-1] in _STOPS:
+            return [t.id for t in tokenize(word[:-1].translate(spelling)) + tokenize(word[-1])]
+        return [token.id for token in tokenize(word.translate(spelling))]
+
     def _look_up(self, words: list[str]) -> list[bytes]:
         state = self._state.value
         if state.memory > _MEMORY_BYTES:
             state.known, state.memory = {}, 0
         encoded = list(map(state.known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing])):
-            encoded[place] = state.known[words[place]] = ids
-        return encoded
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        new = dict(self._encode_words([word for word, ids in zip(words, encoded) if ids is None]))
+        state.known.update(new)
+        state.memory += _ENTRY_BYTES * len(new) + _BYTES_PER_LETTER * sum(map(len, new))
+        return list(map(new.get, words, encoded))
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        if spelling := self._spelling:
+            is_plain = re.compile(f"[{''.join(map(chr, spelling))}]+[{_STOPS}]?").fullmatch
+            for word in filter(is_plain, words):
+                yield word, array("I", self._by_model(word, spelling)).tobytes()
+            words = list(filterfalse(is_plain, words))
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
+            ids = array("I", encoding.ids)
             counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            ends = (offsets_of(counts) * ID_TYPE.itemsize).tolist()
-            self._state.value.memory += len(ids) + sum(map(len, some)) + _ENTRY_BYTES * len(some)
-            yield from [ids[first:last] for first, last in zip(ends, ends[1:])]
+            ends = offsets_of(counts).tolist()
+            yield from zip(some, (ids[first:last].tobytes() for first, last in pairwise(ends)))
