@@ -49,10 +49,10 @@ def turn_by_turn(turns, budget):
 
 @pytest.mark.parametrize("budget", [Budget(120, 50, 3), Budget(90, 0, 100)])
 def test_windows_equal_those_made_turn_by_turn(spark, budget):
-    draw = random.Random(1)
+    draw, lengths = random.Random(1), [0, 3, 9, 30, 55, 130]
     chats = {
         n: [
-            (draw.choice(["system", "user", "assistant"]), "x" * draw.choice([0, 3, 9, 30, 55, 130]))
+            (draw.choice(["system", "user", "assistant"]), "x" * draw.choice(lengths))
             for _ in range(draw.randint(1, 25) if n else 2500)
         ]
         for n in range(60)

@@ -60,7 +60,7 @@ def test_swaps_empty_bins_that_best_fit_leaves():
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_texts_are_packed_with_the_tokenizers_own_ids(spark, file):
-    texts = [None, "", " \n", "a " * 63, "a " * 64, "It's 12<|endoftext|> ΟΔΟΣ é ́ x"]
+    texts = [None, "", " \n", "a " * 63, "a " * 64, "It's 12<|endoftext|> ΟΔΟΣ e\u0301 \u0301\u2003x"]
     rows = [*enumerate([*texts, prose(0, 30_000)]), (None, "no id"), (3, texts[3])]
     rows += [(100 + n, prose(n, n % 17)) for n in range(300)]
     documents = with_clashing_columns(frame(spark, rows), "length", "handle", "ids")

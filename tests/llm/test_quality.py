@@ -31,7 +31,7 @@ def test_statistics_of_odd_texts(spark):
         None,
         "",
         " \t\r\n\x0b\x0c",
-        "a b\x1cc 😀 #*$%&|<>",
+        "a\xa0b\x1cc 😀 #*$%&|<>",
         "x\nx\n x\n\n\nx\r\nx",
         "la " * 8,
         "la " * 9,

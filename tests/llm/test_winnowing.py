@@ -41,7 +41,8 @@ def test_eleven_shared_words_always_match_in_place_and_three_never_do(spark):
     shared = [(n, prose(n, 11 if n % 2 else 3)) for n in range(200)]
     rows = [(n, around("a", n % 13, text), around("b", 20, text.upper())) for n, text in shared]
     pairs = frame(spark, rows, "n int, first string, second string")
-    for n, first, second in pairs.select("n", *map(winnowing.winnow, ["first", "second"])).collect():
+    prints = pairs.select("n", winnowing.winnow("first"), winnowing.winnow("second"))
+    for n, first, second in prints.collect():
         shifts = {b.position - a.position for a in first for b in second if a.hash == b.hash}
         assert shifts == ({20 - n % 13} if n % 2 else set())
 
