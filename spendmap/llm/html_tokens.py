@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
@@ -62,11 +63,19 @@ class Token(NamedTuple):
     words: int = 0
 
 
+class Part(NamedTuple):
+    """The places of an element's tokens, and whether it calls itself the page's content."""
+
+    span: range
+    name: str
+    is_marked: bool
+
+
 class Page(NamedTuple):
-    """The tokens, and the places of those that the markup calls the article, if it does so."""
+    """The tokens, and in page order the layout elements that are no furniture."""
 
     tokens: list[Token]
-    marked: range | None
+    parts: list[Part]
 
 
 @dataclass(slots=True)
@@ -90,7 +99,7 @@ def read_page(html: str) -> Page:
 
     kept: list[Token] = []
     places = [0] * (len(tokens) + 1)
-    candidates, done, article_end = [], 0, 0
+    layout, done, article_end = [], 0, 0
     for element in elements:
         if element.start < done:
             continue
@@ -106,18 +115,26 @@ def read_page(html: str) -> Page:
             places[done:through] = range(len(kept), len(kept) + through - done)
             kept += [*tokens[done : element.start], Token(FURNITURE, element.name in _BLOCK_TAGS)]
             done = element.end
-        elif role == TEXT:
-            candidates.append(element)
+        elif element.name in LAYOUT_TAGS:
+            layout.append((element, role == TEXT))
             if element.name == "article":
                 article_end = max(article_end, element.end)
     places[done:] = range(len(kept), len(kept) + len(tokens) + 1 - done)
     kept += tokens[done:]
-    spans = [(range(places[e.start] + 1, places[e.end]), e.name) for e in candidates]
-    return Page(kept, _marked_article(kept, spans))
+    parts = [Part(range(places[e.start] + 1, places[e.end]), e.name, mark) for e, mark in layout]
+    return Page(kept, parts)
+
+
+def blocks(tokens: list[Token]) -> Iterator[tuple[range, str]]:
+    """The places and the text, spaced as it came, of every block that has any."""
+    ends = [place for place, token in enumerate(tokens) if token.breaks]
+    for before, end in zip([-1, *ends], [*ends, len(tokens)]):
+        if (text := "".join(token.text for token in tokens[before + 1 : end])).strip():
+            yield range(before + 1, end), text
 
 
 def _scan(html: str) -> tuple[list[Token], list[_Element]]:
-    """All tokens, and in page order the elements that have attributes or a telling name."""
+    """All tokens, and in page order the elements that may be furniture or layout."""
     tokens: list[Token] = []
     elements: list[_Element] = []
     stack: list[_Element] = []
@@ -150,7 +167,7 @@ def _scan(html: str) -> tuple[list[Token], list[_Element]]:
             if name not in _VOID_TAGS and (name in _TAG_TOKENS or not attributes.endswith("/")):
                 stack.append(_Element(name, attributes, len(tokens)))
                 depth[name] += 1
-                if attributes or name in _FURNITURE_TAGS or name in ("article", "main"):
+                if attributes or name in _FURNITURE_TAGS or name in LAYOUT_TAGS:
                     elements.append(stack[-1])
         tokens.append(_TAG_TOKENS.get(name) or Token(OTHER))
     for element in stack:
@@ -172,27 +189,4 @@ def _role(element: _Element, within_article: bool) -> str | None:
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if hidden or is_furniture_tag or hints & _FURNITURE_WORDS:
         return FURNITURE
-    is_container = element.name in LAYOUT_TAGS and bool(hints & _MAIN_WORDS)
-    return TEXT if is_container or element.name in ("article", "main") else None
-
-
-def _marked_article(tokens: list[Token], spans: list[tuple[range, str]]) -> range | None:
-    """The wordiest marked element, narrowed to any marked element that makes up most of it."""
-    words = list(accumulate((t.words if t.name == TEXT else 0 for t in tokens), initial=0))
-    titles = list(accumulate((t.name == "h1" for t in tokens), initial=0))
-
-    def size(span: range) -> int:
-        return words[span.stop] - words[span.start]
-
-    def has_title(span: range) -> bool:
-        return titles[span.stop] > titles[span.start]
-
-    if not spans:
-        return None
-    best, kind = max(spans, key=lambda candidate: size(candidate[0]))
-    for span, name in spans:
-        inside = span.start in best and has_title(span) == has_title(best)
-        titled_article = name == "article" and has_title(span)
-        if inside and kind != "article" and (titled_article or 2 * size(span) > size(best)):
-            best, kind = span, name
-    return best if 4 * size(best) >= words[-1] or kind == "article" and has_title(best) else None
+    return TEXT if hints & _MAIN_WORDS or element.name in ("article", "main") else None

@@ -6,8 +6,8 @@ pages. A tag costs ``TAG_COST`` times the share of its kind that lay outside. On
 the contiguous region with the highest total.
 
 A token's kind is its name, together with whether it lies in the element that the page marks as its
-article. On a page without such a mark it is the name alone. Both forms are learned from every
-labelled page. Extraction is a map over the pages, without a shuffle.
+article or, failing that, in its densest container. On a page with neither it is the name alone.
+All three forms are learned from every labelled page. Extraction is a map, without a shuffle.
 """
 
 from __future__ import annotations
@@ -22,23 +22,22 @@ from pyspark.sql import functions as F
 
 from spendmap.functions.columns import ColumnOrName
 from spendmap.llm import html_tokens
-from spendmap.llm.html_tokens import FURNITURE, LINK, OTHER, TEXT, Page, Token, read_page
+from spendmap.llm.html_tokens import FURNITURE, LINK, OTHER, TEXT, Page, blocks, read_page
+from spendmap.llm.page_zones import dense_zone, marked_zone
 
 # How many words a tag outweighs if it is never found in an article.
 TAG_COST = 3.25
 
 # The assumed share inside the article, and how many labelled tokens that assumption is worth.
 PRIOR_TOKENS = 20
-_MARKED, _UNMARKED = "marked ", "unmarked "
 _PRIOR_BY_NAME = (
     dict.fromkeys(html_tokens.INLINE_TAGS | html_tokens.PROSE_TAGS, 0.9)
     | dict.fromkeys(html_tokens.LAYOUT_TAGS, 0.3)
     | {TEXT: 0.9, LINK: 0.1, FURNITURE: 0.1, OTHER: 0.5}
 )
+_PRIOR_BY_ZONE = {"marked ": 0.99, "not marked ": 0.001, "dense ": 0.9, "not dense ": 0.1}
 _PRIOR = _PRIOR_BY_NAME | {
-    zone + name: share
-    for zone, share in ((_MARKED, 0.99), (_UNMARKED, 0.001))
-    for name in _PRIOR_BY_NAME
+    zone + name: share for zone, share in _PRIOR_BY_ZONE.items() for name in _PRIOR_BY_NAME
 }
 
 
@@ -67,7 +66,7 @@ def label_by_markup(pages: DataFrame, sample_pages: int = 5000) -> DataFrame:
 
     def marked_text(pages: pa.Array) -> pa.Array:
         parsed = (read_page(html.as_py() or "") for html in pages)
-        texts = [_text(page.tokens, page.marked) if page.marked else None for page in parsed]
+        texts = [_text(page, span) if (span := marked_zone(page)) else None for page in parsed]
         return pa.array(texts, pa.string())
 
     sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(max(pages.count(), 1))) < sample_pages)
@@ -103,8 +102,8 @@ def main_text(html: ColumnOrName, weights: TokenWeights) -> Column:
 def extract_text(html: str, weights: TokenWeights) -> str:
     """``main_text`` of one page."""
     page = read_page(html)
-    scores = (weights.scores[kind] * amount for kind, amount in _kinds(page))
-    return _text(page.tokens, best_region(scores))
+    kinds = _kinds(page, *next(_zones(page)))
+    return _text(page, best_region(weights.scores[kind] * amount for kind, amount in kinds))
 
 
 def best_region(scores: Iterable[float]) -> range:
@@ -119,26 +118,26 @@ def best_region(scores: Iterable[float]) -> range:
     return best
 
 
-def _kinds(page: Page) -> Iterator[tuple[str, int]]:
-    """Each token's kind, and how many words or tags it stands for."""
-    for place, token in enumerate(page.tokens):
-        zone = "" if page.marked is None else _MARKED if place in page.marked else _UNMARKED
-        yield zone + token.name, token.words if token.name in (TEXT, LINK) else 1
+def _zones(page: Page) -> Iterator[tuple[str, range]]:
+    """The zones that a page has, the most telling first. The last is the whole page."""
+    for name, find in (("marked ", marked_zone), ("dense ", dense_zone)):
+        if span := find(page):
+            yield name, span
+    yield "", range(len(page.tokens))
 
 
-def _blocks(tokens: list[Token]) -> Iterator[tuple[range, str]]:
-    """The places and the text of every block that has any."""
-    ends = [place for place, token in enumerate(tokens) if token.breaks]
-    for before, end in zip([-1, *ends], [*ends, len(tokens)]):
-        if words := "".join(token.text for token in tokens[before + 1 : end]).split():
-            yield range(before + 1, end), " ".join(words)
+def _kinds(page: Page, zone: str, span: range) -> Iterator[tuple[str, int]]:
+    """Each token's kind, and how many words or tags it stands for."""
+    for place, token in enumerate(page.tokens):
+        kind = zone + token.name if place in span else f"not {zone}{token.name}"
+        yield kind, token.words if token.name in (TEXT, LINK) else 1
 
 
-def _text(tokens: list[Token], region: range) -> str:
+def _text(page: Page, region: range) -> str:
     """The whole blocks that a region touches."""
     return "\n\n".join(
-        text
-        for block, text in _blocks(tokens)
+        " ".join(text.split())
+        for block, text in blocks(page.tokens)
         if block.start < region.stop and region.start < block.stop
     )
 
@@ -149,14 +148,14 @@ def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for html, label in zip(*batch.to_pydict().values()):
             page = read_page(html)
-            wanted = {" ".join(block.split()) for block in label.split("\n\n")}
-            found = [block for block, text in _blocks(page.tokens) if text in wanted]
+            wanted = {tuple(block.split()) for block in label.split("\n\n")}
+            found = [block for block, text in blocks(page.tokens) if tuple(text.split()) in wanted]
             if not found:
                 continue
             # The tags that open its first block and close its last belong to the article too.
             article = range(found[0].start - 1, found[-1].stop + 1)
-            for marked in {page.marked, None}:
-                for place, (kind, amount) in enumerate(_kinds(Page(page.tokens, marked))):
+            for zone in _zones(page):
+                for place, (kind, amount) in enumerate(_kinds(page, *zone)):
                     total[kind] += amount
                     inside[kind] += amount * (place in article)
     if total:

@@ -24,16 +24,39 @@ BODY = prose(1, 40)
 
 
 def unmarked_page(seed):
-    """A page of bare table cells and divisions, which gives no hint of where its article is."""
+    """A flat page, whose markup and layout give no hint of where its article is."""
     draw = random.Random(seed)
     blocks = [prose(draw.random(), draw.randint(2, 60)) for _ in range(draw.randint(3, 6))]
 
     def clutter():
         cells = (f"<div>{prose(draw.random(), draw.randint(1, 4))}</div>" for _ in range(5))
-        return f"<td><a href=/>{prose(draw.random(), 9)}</a>{''.join(cells)}</td>"
+        return f"<tr><a href=/>{prose(draw.random(), 9)}</a>{''.join(cells)}</tr>"
 
     article = "".join(f"<li>{block}</li>" for block in blocks)
-    return f"<table><tr>{clutter()}<td>{article}</td>{clutter()}</table>", "\n\n".join(blocks)
+    return f"<table>{clutter()}<tr>{article}</tr>{clutter()}</table>", "\n\n".join(blocks)
+
+
+def blog_page(seed):
+    """Long notices, sidebars and comments. Only every other page names its parts."""
+    draw, named = random.Random(seed), seed % 2
+
+    def text(least, most):
+        return prose(draw.random(), draw.randint(least, most))
+
+    def part(name, html):
+        return f"<div class={name if named else f'c{draw.randrange(99)}'}>{html}</div>"
+
+    blocks = [text(3, 9), *(text(3, 90) for _ in range(draw.randint(2, 9)))]
+    article = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
+    comments = [f"<div><h4>{text(1, 2)}</h4><p>{text(5, 60)}</p></div>" for _ in range(seed % 7)]
+    parts = [
+        part("menu", "".join(f"<a href=/>{text(1, 2)}</a> " for _ in range(8))),
+        part("notice", f"<p>{text(20, 40)}</p>"),
+        part("wrap", part("post", article) + part("comments", "".join(comments))),
+        part("sidebar", f"<h3>{text(1, 3)}</h3><p>{text(20, 60)}</p>"),
+        part("footer", text(5, 20)),
+    ]
+    return f"<body>{''.join(parts)}</body>", "\n\n".join(blocks)
 
 
 @given(st.lists(st.integers(-5, 5), max_size=15))
@@ -84,6 +107,12 @@ def test_learned_weights_find_the_article_of_held_out_pages(spark):
     assert weights.scores["#text"] > 0 > weights.scores["li"] > weights.scores["div"]
 
 
+def test_pages_that_mark_their_article_teach_enough_for_those_that_do_not(spark):
+    pages = frame(spark, [(n, blog_page(n)[0]) for n in range(200)], "page_id bigint, html string")
+    weights, held_out = fit_weights(label_by_markup(pages)), map(blog_page, range(1000, 1400, 2))
+    assert sum(extract_text(html, weights) == article for html, article in held_out) / 200 > 0.95
+
+
 def test_odd_rows_and_empty_tables(spark):
     schema = "page_id bigint, html string"
     rows = [(1, None), (None, "<article>x</article>"), (2, "<p>y"), (2, "<p>y")]
