@@ -23,11 +23,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmap.functions.columns import ColumnOrName
-from spendmap.llm.batches import offsets_of
+from spendmap.llm.batches import offsets_of, text_chunks
+from spendmap.llm.documents import whole_text
 
 # The split pattern that goes with the 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,6 +40,9 @@ _MEMORY_BYTES = 64 << 20
 _ENTRY_BYTES = 120
 _BYTES_PER_ITEM = 4
 
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
+
 Tokens = tuple[int, ...]
 
 
@@ -53,37 +56,44 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class BytePairCodec:
-    """Column functions for one vocabulary, which is read once and broadcast. Neither shuffles."""
+    """Maps over whole tables for one vocabulary, which is read once and broadcast.
+
+    Nothing is shuffled. Every row gives one row, whether its id is null or recurs, and columns
+    that are not named are ignored.
+    """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
         self._pattern = pattern
 
-    def encode(self, text: ColumnOrName) -> Column:
-        """The ids of a text, without special tokens. A null text has none."""
-
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tree, split = TokenTree(self._ranks.value), regex.compile(self._pattern).findall
-            packed = _Memo(lambda match: array("i", tree.encode(match.encode())).tobytes())
-            for texts in batches:
-                each = [b"".join(map(packed.__getitem__, split(t.as_py() or ""))) for t in texts]
-                ids = np.frombuffer(b"".join(each), np.int32)
-                ends = offsets_of(np.array([len(one) for one in each])) // ids.itemsize
-                del each
-                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+    def encode(self, documents: DataFrame) -> DataFrame:
+        """From ``doc_id, text`` to ``doc_id, ids``, without special tokens. Null has no ids."""
+        return _texts(documents).mapInArrow(self._encode, _ENCODED)
 
-        return F.arrow_udf(encode_texts, "array<int>")(text)
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """``doc_id``, ``ids`` and their ``decoded`` bytes. Null gives none; an unknown id fails."""
+        rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
+        return rows.mapInArrow(self._decode, _DECODED)
 
-    def decode(self, ids: ColumnOrName) -> Column:
-        """The bytes that ids stand for. Null gives none, and an unknown id fails the job."""
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """``decode(encode(documents))`` with one Python worker per task instead of two."""
+        return _texts(documents).mapInArrow(lambda rows: self._decode(self._encode(rows)), _DECODED)
 
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tree = TokenTree(self._ranks.value)
-            for rows in batches:
-                lists = (row.values.to_numpy().tolist() if row.is_valid else [] for row in rows)
-                yield pa.array(map(tree.decode, lists), pa.binary(), size=len(rows))
+    def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, split = TokenTree(self._ranks.value), regex.compile(self._pattern).findall
+        packed = _Memo(lambda match: array("i", tree.encode(match.encode())).tobytes())
+        for chunk in text_chunks(batches):
+            each = [b"".join(map(packed.__getitem__, split(t))) for t in chunk["text"].to_pylist()]
+            ids = np.frombuffer(b"".join(each), np.int32)
+            ends = offsets_of(np.array([len(one) for one in each])) // ids.itemsize
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": lists})
 
-        return F.arrow_udf(decode_ids, "binary")(ids)
+    def _decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = TokenTree(self._ranks.value)
+        for batch in batches:
+            lists = (row.values.to_numpy().tolist() if row.is_valid else [] for row in batch["ids"])
+            yield batch.append_column("decoded", pa.array([*map(tree.decode, lists)], pa.binary()))
 
 
 class TokenTree:
@@ -159,3 +169,7 @@ class _Memo(dict):
         self._memory += _ENTRY_BYTES + _BYTES_PER_ITEM * len(key)
         value = self[key] = self._compute(key)
         return value
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))

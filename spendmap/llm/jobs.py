@@ -108,10 +108,9 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of their decoded bytes."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_RANKS))
-    documents = read_table(spark, data_dir, "documents")
-    return documents.select("doc_id", codec.encode("text").alias("ids")).select(
+    return codec.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendmap.llm import jobs
 from spendmap.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, TokenTree, read_ranks
 from spendmap.llm.tokenization import tokenizer_file
-from tests.llm.support import frame, in_order, prose
+from tests.llm.support import frame, in_order, prose, with_clashing_columns
 
 
 def library(file, pattern=SPLIT_PATTERN):
@@ -46,7 +46,7 @@ def test_odd_texts_encode_like_the_library_and_decode_to_themselves(spark, file)
     texts = [
         None,
         "",
-        "I'm  here \x1c\x85 \n\n it's 2024 ½ <|endoftext|> 😀 é 中文 \t",
+        "I'm  here\xa0\x1c\x85 \n\n it's 2024 ½ <|endoftext|> 😀 e\u0301 中文 \t",
         "a" * 50_001,
         "-" * 9999 + " " * 3000 + "x",
         prose(1, 10_000).replace(" ", ""),
@@ -54,15 +54,15 @@ def test_odd_texts_encode_like_the_library_and_decode_to_themselves(spark, file)
     ]
     rows = [*enumerate(texts), (None, "no id"), (2, texts[2])]
     codec, encode = BytePairCodec(spark, tokenizer_file(file)), library(file)
-    encoded = frame(spark, rows).select("doc_id", codec.encode("text").alias("ids"))
-    found = encoded.withColumn("back", codec.decode("ids").cast("string")).collect()
+    encoded = codec.encode(with_clashing_columns(frame(spark, rows), "ids", "decoded"))
+    found = codec.decode(encoded).withColumn("decoded", F.col("decoded").cast("string")).collect()
     assert in_order(found) == in_order((n, encode(text or ""), text or "") for n, text in rows)
 
 
 def test_nothing_decodes_to_nothing(spark):
     codec = BytePairCodec(spark, tokenizer_file(jobs.BYTE_RANKS))
-    assert spark.range(1).select(codec.decode(F.lit(None).cast("array<int>"))).first()[0] == b""
-    assert frame(spark, []).select(codec.encode("text")).collect() == []
+    assert codec.decode(spark.sql("SELECT 1 AS doc_id, NULL AS ids")).first().decoded == b""
+    assert codec.round_trip(frame(spark, [])).collect() == []
 
 
 def test_the_sample_matches_the_library(spark, sample_dir):
