@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from spendmap.functions.columns import ColumnOrName, as_column
 from spendmap.llm.expressions import let
 
-# Thai, Chinese and Japanese are written without spaces, so each of their characters is a word.
-_UNSPACED = r"\x{0E00}-\x{0E7F}\x{2E80}-\x{9FFF}"
-WORD_PATTERN = rf"[^\x00-\x2F\x3A-\x60\x7B-\x7F{_UNSPACED}]+|[{_UNSPACED}]"
+# Thai, Chinese and Japanese are written without spaces, so a word ends with each such character.
+WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+|(?<=[\x{0E00}-\x{0E7F}\x{2E80}-\x{9FFF}])"
 
 # Appending to an SQL array copies it, so the hash is rolled in strides of this many grams.
 _STRIDE = 16
@@ -34,7 +33,7 @@ def winnow(text: ColumnOrName, gram: int = 4, window: int = 8) -> Column:
         raise ValueError("A gram has 1 to 63 words, and a window at least one gram.")
     text = F.coalesce(as_column(text), F.lit(""))
     words = let(
-        F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0),
+        F.array_remove(F.split(F.lower(text), WORD_BREAK), ""),
         lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(text)),
     )
     codes = F.transform(words, lambda word: F.xxhash64(word))
@@ -62,16 +61,23 @@ def rolling_hashes(codes: Column, gram: int) -> Column:
 
 
 def window_minima(hashes: Column, window: int) -> Column:
-    """``position`` and ``hash`` of each window's rightmost minimum, each position once."""
+    """``position`` and ``hash`` of each window's rightmost minimum, each position once.
 
-    def rightmost_minimum(start: Column) -> Column:
-        seen = F.slice(hashes, start + 1, window)
-        from_end = F.array_position(F.reverse(seen), F.array_min(seen))
-        return (F.least(start + window, F.size(hashes)) - from_end).cast("int")
+    The windows double in width from pass to pass, each taking the better of two narrower ones.
+    """
+
+    def better(left: Column, right: Column) -> Column:
+        return F.when(hashes[right] <= hashes[left], right).otherwise(left)
+
+    def widened(positions: Column, step: int) -> Column:
+        return let(positions, lambda at: F.zip_with(at, F.slice(at, step + 1, F.size(at)), better))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - window, F.lit(0)))
+    best, width = F.sequence(F.lit(0), F.size(hashes) - 1), 1
+    while width < window:
+        step = min(width, window - width)
+        best, width = widened(best, step), width + step
     return F.transform(
-        F.array_distinct(F.transform(starts, rightmost_minimum)),
+        F.array_distinct(F.slice(best, 1, F.greatest(F.size(hashes) - window + 1, F.lit(1)))),
         lambda position: F.struct(position.alias("position"), hashes[position].alias("hash")),
     )
 
