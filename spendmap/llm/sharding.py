@@ -29,6 +29,8 @@ from spendmap.session import small_frame
 # What a record takes besides its text: the id.
 RECORD_OVERHEAD = 8
 
+_BLOCK_BITS = 8
+
 # Pairs of a group size and the number of groups that have it, largest size first.
 Histogram = Sequence[tuple[int, int]]
 
@@ -68,22 +70,22 @@ def assign_shards(
     runs = small_frame(spark, runs, "group_size bigint, first bigint, end bigint, shard int")
 
     numbered = number_within(groups, "group_size", ["digest"], "number")
-    placed = Dimension.of(runs, "group_size").attach(numbered, "inner", costly=True)
-    placed = placed.where((F.col("first") <= F.col("number")) & (F.col("number") < F.col("end")))
-    rows = rows.join(scratch.store(placed.select("digest", "shard")), "digest").drop("digest")
-    rows = number_within(scratch.store(rows), "shard", ["doc_id", "size", "text_crc32"], "slot")
+    placed = scratch.store(_in_their_runs(numbered, runs).select("digest", "shard"))
+    rows = scratch.store(rows.join(placed, "digest").drop("digest"))
+    scratch.keep_only(rows)
+    rows = number_within(rows, "shard", ["doc_id", "size", "text_crc32"], "slot")
     return rows.select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def write_shards(documents: DataFrame, manifest: DataFrame, path: str) -> None:
-    """Write the documents to a new ``path``, each shard as one Parquet file in slot order.
+    """Write the documents to a new ``path``, each shard as Parquet files in slot order.
 
     The folders are named ``shard=<n>``, which replaces a column ``shard`` of the documents.
     """
     places = manifest.select(F.struct("doc_id", "size", "text_crc32").alias("key"), "shard", "slot")
     places = places.groupBy("key", "shard").agg(F.min("slot").alias("slot"))
     rows = packed(documents.drop("shard"), F.struct(*_identity())).join(places, "key")
-    rows = rows.repartition("shard").sortWithinPartitions("shard", "slot")
+    rows = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     rows = rows.withColumn("row", F.col("row").withField("shard", F.col("shard")))
     unpacked(rows).write.partitionBy("shard").parquet(path)
 
@@ -121,6 +123,15 @@ def least_capacity(histogram: Histogram, shards: int) -> int:
     return even + bisect_left(range(slack), True, lo=short + 1, key=is_enough)
 
 
+def _in_their_runs(groups: DataFrame, runs: DataFrame) -> DataFrame:
+    """Join by blocks of numbers, so that a group meets few runs even if its size has many."""
+    first, number, end = F.col("first"), F.col("number"), F.col("end")
+    blocks = F.sequence(F.shiftright(first, _BLOCK_BITS), F.shiftright(end - 1, _BLOCK_BITS))
+    by_block = Dimension.of(runs.withColumn("block", F.explode(blocks)), "group_size", "block")
+    groups = groups.withColumn("block", F.shiftright(number, _BLOCK_BITS))
+    return by_block.attach(groups, "inner", costly=True).where((first <= number) & (number < end))
+
+
 def _identity() -> list[Column]:
     return [
         F.col("doc_id").cast("bigint").alias("doc_id"),

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendmap.llm import jobs, sharding
+from spendmap.llm import sharding
+from spendmap.llm.__main__ import main
 from spendmap.llm.balanced_tree import BalancedTree
 from tests.llm.support import frame, in_order, prose, with_clashing_columns
 
@@ -85,8 +86,9 @@ def test_odd_rows_and_a_hot_group_are_placed_and_written(spark, tmp_path):
     assert len({(row.text or "", row.shard) for row in written}) == len(groups)
 
 
-def test_the_sample_fills_all_shards_evenly(spark, sample_dir):
-    loads = loads_of(jobs.shard_manifest(spark, sample_dir).collect())
+def test_the_sample_fills_all_shards_evenly(spark, sample_dir, tmp_path):
+    main(["shard_manifest", sample_dir, str(tmp_path / "manifest")])
+    loads = loads_of(spark.read.parquet(str(tmp_path / "manifest")).collect())
     assert sorted(loads) == list(range(24))
     assert max(loads.values()) < 1.01 * min(loads.values())
 
