@@ -8,21 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmap.functions.columns import ColumnOrName
-from spendmap.llm.scratch import Scratch
+from spendmap.llm.scratch import Scratch, shuffle_partitions
 
 # An aggregate that can also merge its own partial results (sum, min, max), and its input.
 Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The parallelism that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
     """Add ``salt``, a slice number that follows from the given columns."""
     slices = shuffle_partitions(rows.sparkSession)

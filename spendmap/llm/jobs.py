@@ -56,8 +56,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passage_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in repeated 400-byte strings, and a digest of the rest."""
-    documents = read_table(spark, data_dir, "documents")
-    rows = repeated_passages.cut_spans(documents, repeated_passages.find_repeated_spans(documents))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    texts = repeated_passages.stored_texts(documents)
+    rows = repeated_passages.cut_spans(texts, repeated_passages.find_repeated_spans(texts))
     return rows.select(
         "doc_id",
         "n_bytes",

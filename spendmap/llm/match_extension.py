@@ -64,7 +64,8 @@ def extend_matches(
     """
     is_open = F.col("core").isNotNull()
     places = scratch.store(matches.groupBy("key").agg(F.collect_set("place").alias("places")))
-    rows = texts.join(places, "key").mapInArrow(partial(_cut, sampling=sampling), _PIECES)
+    rows = texts.select("key", "text").join(places, "key")
+    rows = rows.mapInArrow(partial(_cut, sampling=sampling), _PIECES)
     reach, settled = sampling.reach, []
     while True:
         rows, n_open = scratch.store_measured(rows, F.count("core"))

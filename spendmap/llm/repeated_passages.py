@@ -25,17 +25,26 @@ from spendmap.llm.suffix_index import Sampling, SuffixIndex, sorted_runs
 from spendmap.sources.files import unique_name
 
 
+def stored_texts(documents: DataFrame) -> DataFrame:
+    """``key``, the caller's ``row`` and its ``text`` as bytes, for the steps below.
+
+    They join to the texts twice. Stored in buckets by key, the texts are shuffled only here.
+    """
+    rows = Scratch(documents.sparkSession).store_bucketed(packed(documents, document_key()), "key")
+    return rows.withColumn("text", F.coalesce("row.text", F.lit("")).cast("binary"))
+
+
 def find_repeated_spans(
-    documents: DataFrame, sampling: Sampling = Sampling(), batches: int = 4, slice_size: int = 512
+    texts: DataFrame, sampling: Sampling = Sampling(), batches: int = 4, slice_size: int = 512
 ) -> DataFrame:
     """``key`` and ``spans``, the maximal repeated byte ranges, of each document that has any.
 
     The input's partitions enter the index in up to ``batches`` batches. About ``slice_size``
     matches are compared with each other at most. Neither number changes the result.
     """
-    spark = documents.sparkSession
+    spark = texts.sparkSession
     scratch = Scratch(spark)
-    runs = sorted_runs(documents, sampling).withColumn("batch", F.spark_partition_id() % batches)
+    runs = sorted_runs(texts, sampling).withColumn("batch", F.spark_partition_id() % batches)
     runs, last = scratch.store_measured(runs, F.max("batch"))
     index = SuffixIndex(spark, f"suffixes_{unique_name()}", scratch.root)
     try:
@@ -43,34 +52,36 @@ def find_repeated_spans(
     finally:
         index.drop()
     scratch.discard(runs)
-    return spans_of(documents, reduce(DataFrame.union, matches), sampling, slice_size)
+    spans = spans_of(texts, reduce(DataFrame.union, matches), sampling, slice_size)
+    scratch.discard(*matches)
+    return spans
 
 
 def spans_of(
-    documents: DataFrame, matches: DataFrame, sampling: Sampling, slice_size: int = 512
+    texts: DataFrame, matches: DataFrame, sampling: Sampling, slice_size: int = 512
 ) -> DataFrame:
     """Like ``find_repeated_spans``, from all the ``matches`` that a ``SuffixIndex`` has given."""
-    scratch = Scratch(documents.sparkSession)
-    texts = documents.select(document_key(), whole_text().cast("binary").alias("text"))
+    scratch = Scratch(texts.sparkSession)
     parts = extend_matches(texts, matches, sampling, slice_size, scratch).distinct()
 
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.withColumn("after_gap", F.col("start") > reached)
-    return scratch.store(
+    spans = scratch.store(
         parts.withColumn("span", F.count_if("after_gap").over(in_order))
         .groupBy("key", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
+    scratch.keep_only(spans)
+    return spans
 
 
-def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``spans`` and ``kept``, the remaining bytes, for every row."""
-    rows = documents.select(document_key(), whole_text().cast("binary").alias("text"))
-    rows = rows.join(spans, "key", "left")
-    kept = F.arrow_udf(_kept_bytes, "binary")(*_cut_arguments(F.col("text")))
+    rows = texts.join(spans, "key", "left")
+    kept = F.arrow_udf(_kept_bytes, "binary")(*_cut_arguments())
     return rows.select(
         "key.doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
@@ -84,16 +95,16 @@ def remove_repeated_passages(documents: DataFrame, sampling: Sampling = Sampling
 
     A character that a cut goes through is dropped, and so is a document that was cut to blanks.
     """
-    rows = packed(documents, document_key())
-    rows = rows.join(find_repeated_spans(documents, sampling), "key", "left")
-    kept = F.arrow_udf(_kept_text, "string")(*_cut_arguments(F.col("row.text").cast("binary")))
+    texts = stored_texts(documents)
+    rows = texts.join(find_repeated_spans(texts, sampling), "key", "left")
+    kept = F.arrow_udf(_kept_text, "string")(*_cut_arguments())
     rows = rows.withColumn("kept", kept)
     return unpacked(rows.where(F.col("kept").isNull() | F.col("kept").rlike(r"\S")), F.col("kept"))
 
 
-def _cut_arguments(text: Column) -> tuple[Column, Column]:
+def _cut_arguments() -> tuple[Column, Column]:
     """Only the texts that have something to cut are sent to Python."""
-    return F.when(F.col("spans").isNotNull(), text), F.col("spans")
+    return F.when(F.col("spans").isNotNull(), F.col("text")), F.col("spans")
 
 
 def _gaps(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes] | None]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from spendmap.session import shared_folder, using_settings
-from spendmap.sources.files import Files
+from spendmap.sources.files import Files, unique_name
 
 # Once a table is written nothing reads the shuffles behind it again, so they can go at once.
 WRITE_SETTINGS = {
@@ -14,6 +14,11 @@ WRITE_SETTINGS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The parallelism that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class Scratch:
     """The tables that one run of an operator writes in order to cut its lineage."""
 
@@ -32,6 +37,19 @@ class Scratch:
         self._folders[stored] = folder
         return stored
 
+    def store_bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        """Like ``store``, laid out so that joins on ``key`` do not shuffle these rows again."""
+        folder, table = self._files.new_own_folder(self.root), f"scratch_{unique_name()}"
+        buckets = shuffle_partitions(self.spark)
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        with using_settings(self.spark, WRITE_SETTINGS):
+            writer.saveAsTable(table, "parquet", path=folder)
+        stored = self.spark.table(table)
+        # Only the catalog can describe buckets, but the plan that has read it needs it no longer.
+        self.spark.sql(f"DROP TABLE {table}")
+        self._folders[stored] = folder
+        return stored
+
     def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
         """Like ``store``, with a whole-number aggregate of the stored rows; 0 if it is null."""
         stored = self.store(rows)
@@ -41,3 +59,7 @@ class Scratch:
         """Delete tables that this object stored and that no result reads any more."""
         for table in tables:
             self._files.discard_if_own(self._folders.pop(table))
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Delete all other tables that this object stored."""
+        self.discard(*(self._folders.keys() - set(tables)))

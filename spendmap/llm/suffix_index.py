@@ -28,9 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmap.llm.batches import GOLDEN_GAMMA, offsets_of, text_chunks
-from spendmap.llm.documents import KEY_TYPE, document_key, whole_text
-from spendmap.llm.groups import shuffle_partitions
-from spendmap.llm.scratch import WRITE_SETTINGS, Scratch
+from spendmap.llm.documents import KEY_TYPE
+from spendmap.llm.scratch import WRITE_SETTINGS, Scratch, shuffle_partitions
 from spendmap.session import using_settings
 from spendmap.sources.files import Files
 
@@ -69,17 +68,17 @@ class Level(NamedTuple):
     batches: int
 
 
-def sorted_runs(documents: DataFrame, sampling: Sampling) -> DataFrame:
-    """The sampled suffixes of ``doc_id, text`` rows, sorted in runs, without a shuffle.
+def sorted_runs(texts: DataFrame, sampling: Sampling) -> DataFrame:
+    """The sampled suffixes of rows of ``key`` and binary ``text``, sorted in runs, without a shuffle.
 
     The columns are ``prefix``, ``key``, ``place`` and ``count``. A place has the suffix's
     ``position``, and the ``start`` and ``end`` of the strings that picked it. Of equal neighbours
     the first has their number as its count, and the others have 0.
     """
-    texts = documents.select(document_key(), whole_text().cast("binary").alias("text"))
     place = "struct<position:int,start:int,end:int>"
     schema = f"prefix binary, key {KEY_TYPE}, place {place}, count bigint"
-    return texts.mapInArrow(partial(_sort_suffixes, sampling=sampling), schema)
+    sort = partial(_sort_suffixes, sampling=sampling)
+    return texts.select("key", "text").mapInArrow(sort, schema)
 
 
 class SuffixIndex:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from spendmap.llm import jobs, repeated_passages
+from spendmap.llm.repeated_passages import stored_texts
 from spendmap.llm.scratch import Scratch
 from spendmap.llm.suffix_index import Level, Sampling, SuffixIndex, sorted_runs
 from tests.llm.support import frame, in_order, prose, with_clashing_columns
@@ -30,8 +31,8 @@ def by_counting(rows, length):
     return results
 
 
-def cut(documents, spans):
-    rows = repeated_passages.cut_spans(documents, spans).collect()
+def cut(texts, spans):
+    rows = repeated_passages.cut_spans(texts, spans).collect()
     return in_order((row.doc_id, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
 
 
@@ -55,9 +56,9 @@ def tangled_rows(length):
 )
 def test_spans_are_exact_however_the_work_is_cut(spark, sampling, batches, slice_size):
     rows = tangled_rows(sampling.min_length)
-    documents = frame(spark, rows, partitions=5)
-    spans = repeated_passages.find_repeated_spans(documents, sampling, batches, slice_size)
-    assert cut(documents, spans) == in_order(by_counting(rows, sampling.min_length))
+    texts = stored_texts(frame(spark, rows))
+    spans = repeated_passages.find_repeated_spans(texts, sampling, batches, slice_size)
+    assert cut(texts, spans) == in_order(by_counting(rows, sampling.min_length))
 
 
 def test_the_sample_is_exact(spark, sample_dir):
@@ -74,7 +75,8 @@ def test_levels_count_in_binary_across_restarts_and_scan_without_a_shuffle(spark
     rows, shapes, matches = tangled_rows(40), [], []
     for batch in range(5):
         index = SuffixIndex(spark, "growing", str(tmp_path), buckets=2)
-        matches.append(index.add(sorted_runs(frame(spark, rows[batch::5]), sampling), scratch))
+        runs = sorted_runs(stored_texts(frame(spark, rows[batch::5])), sampling)
+        matches.append(index.add(runs, scratch))
         shapes.append([level.batches for level in index.levels])
     assert shapes == [[1], [2], [2, 1], [4], [4, 1]]
 
@@ -82,9 +84,9 @@ def test_levels_count_in_binary_across_restarts_and_scan_without_a_shuffle(spark
     assert "SortMergeJoin" in plan.toString() and "Exchange" not in plan.toString()
     index.drop()
 
-    documents = frame(spark, rows)
-    spans = repeated_passages.spans_of(documents, reduce(DataFrame.union, matches), sampling)
-    assert cut(documents, spans) == in_order(by_counting(rows, 40))
+    texts = stored_texts(frame(spark, rows))
+    spans = repeated_passages.spans_of(texts, reduce(DataFrame.union, matches), sampling)
+    assert cut(texts, spans) == in_order(by_counting(rows, 40))
 
 
 def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
