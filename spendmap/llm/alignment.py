@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 
-def within_edits(first: Sequence[int], second: Sequence[int], limit: int) -> bool:
+def within_edits(first: Sequence[int], second: Sequence[int], limit: int, band: int = 0) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other.
 
-    The band starts at the number of items without a counterpart, which is a lower bound, and
-    doubles up to ``limit``. No alignment of that cost can leave a band that wide.
+    The band starts at ``band``, best a lower bound of the distance, and doubles up to ``limit``.
+    No alignment of that cost can leave a band that wide.
     """
-    band = max(len(first), len(second)) - (Counter(first) & Counter(second)).total()
+    band = max(min(band, limit), abs(len(first) - len(second)))
     if band > limit:
         return False
     while banded_distance(first, second, band) > limit:

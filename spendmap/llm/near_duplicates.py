@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmap.llm.documents import packed, unpacked, whole_text
-from spendmap.llm.groups import components, salted, with_group_totals
+from spendmap.llm.groups import Total, components, salted, with_group_totals
 from spendmap.llm.order_minhash import OrderMinHash
 from spendmap.llm.scratch import Scratch
 
-_SKETCHED = "doc_id bigint, digest binary, size bigint, needed bigint, sketches array<bigint>"
+_SKETCHED = "doc_id bigint, digest binary, size bigint, sketches array<bigint>"
 
 
 def near_duplicate_classes(
@@ -46,7 +46,7 @@ def near_duplicate_classes(
     texts = scratch.store(named.join(buckets, "doc_id", "semi").distinct())
 
     spokes = buckets.where(F.col("doc_id") != F.col("hub.doc_id"))
-    fit = (F.col("size") >= F.col("hub.needed")) & (F.col("hub.size") >= F.col("needed"))
+    fit = method.is_enough(F.least("size", "hub.size"), F.col("size"), F.col("hub.size"))
     pairs = spokes.where(fit).select(F.col("hub.doc_id").alias("hub"), "doc_id")
     early = components(_aligned(pairs, texts, method, scratch), scratch)
 
@@ -54,7 +54,7 @@ def near_duplicate_classes(
     pairs = _overlapping(unsettled.join(texts, "doc_id"), method, scratch)
     links = _aligned(pairs, texts, method, scratch)
     late = components(_follow(_follow(links, early, "hub"), early, "doc_id"), scratch)
-    scratch.discard(sketched, texts)
+    scratch.keep_only(copies, early, late)
 
     classes = copies.select("doc_id", F.col("original").alias("class_id"))
     classes = _follow(_follow(classes, early), late)
@@ -81,13 +81,13 @@ def _buckets(originals: DataFrame, scratch: Scratch) -> DataFrame:
     The hub is the member with the most company over all sketches. Among edited copies that is
     the least edited one, and so the likeliest to be similar to all the others.
     """
-    entries = originals.select("doc_id", "size", "needed", F.explode("sketches").alias("sketch"))
+    entries = originals.select("doc_id", "size", F.explode("sketches").alias("sketch"))
     shared = with_group_totals(
         entries, "sketch", "doc_id", having=F.col("members") > 1, members=(F.sum, F.lit(1))
     )
     company = F.sum("members").over(Window.partitionBy("doc_id"))
     shared = scratch.store(shared.withColumn("company", company).drop("members"))
-    hub = (F.max, F.struct("company", "doc_id", "size", "needed"))
+    hub = (F.max, F.struct("company", "doc_id", "size"))
     buckets = scratch.store(with_group_totals(shared, "sketch", "doc_id", hub=hub).drop("company"))
     scratch.discard(shared)
     return buckets
@@ -109,8 +109,8 @@ def _follow(rows: DataFrame, roots: DataFrame, column: str = "class_id") -> Data
     return joined.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
 
 
-def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    """The rows of the groups that span more than one ``class_id``, with the group's size."""
+def _in_several_classes(rows: DataFrame, key: str, **totals: Total) -> DataFrame:
+    """The rows of the groups that span more than one ``class_id``, with their ``totals``."""
     return with_group_totals(
         rows,
         key,
@@ -118,35 +118,35 @@ def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
         having=F.col("lowest") != F.col("highest"),
         lowest=(F.min, "class_id"),
         highest=(F.max, "class_id"),
-        members=(F.sum, F.lit(1)),
+        **totals,
     ).drop("lowest", "highest")
 
 
 def _unsettled(spokes: DataFrame) -> DataFrame:
     """The documents that share a bucket with another class without having been aligned with it."""
-    return _in_several_classes(spokes, "sketch").select("doc_id", "class_id", "needed").distinct()
+    return _in_several_classes(spokes, "sketch").select("doc_id", "class_id", "size").distinct()
 
 
 def _overlapping(documents: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
     """``hub, doc_id`` pairs from different classes, among them all that are similar.
 
     Only k-mers found in several classes can be common to such a pair. With those listed rarest
-    first, at least ``needed`` of them lie ``ahead`` of the pair's first common one, itself
-    included. So a text with enough words of its own pairs with nothing, however widely the rest
-    of it is shared.
+    first, the pair has no more in common than lie ``ahead`` from its first common one on. So a text
+    with enough words of its own pairs with nothing, however widely the rest of it is shared.
     """
+    size, ahead = F.col("size"), F.col("ahead")
     spelled = scratch.store(
-        documents.select("doc_id", "class_id", "needed", "text").mapInArrow(
-            method.spell_out, "doc_id bigint, class_id bigint, needed bigint, kmers array<bigint>"
+        documents.select("doc_id", "class_id", "size", "text").mapInArrow(
+            method.spell_out, "doc_id bigint, class_id bigint, size bigint, kmers array<bigint>"
         )
     )
     kmers = spelled.withColumn("kmer", F.explode("kmers")).drop("kmers")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("members"), "kmer")
     prefixes = scratch.store(
-        _in_several_classes(kmers, "kmer")
+        _in_several_classes(kmers, "kmer", members=(F.sum, F.lit(1)), shortest=(F.min, "size"))
         .withColumn("ahead", F.row_number().over(commonest_first))
-        .where(F.col("ahead") >= F.col("needed"))
-        .drop("members")
+        .where(method.is_enough(ahead, size, F.greatest("shortest", ahead)))
+        .drop("members", "shortest")
     )
     scratch.discard(spelled)
 
@@ -160,9 +160,9 @@ def _overlapping(documents: DataFrame, method: OrderMinHash, scratch: Scratch) -
     probes = (
         prefixes.join(scratch.store(largest), "kmer")
         .where(F.col("class_id") != F.col("largest"))
-        .select("kmer", "largest", F.struct("doc_id", "class_id", "needed", "ahead").alias("probe"))
+        .select("kmer", "largest", F.struct("doc_id", "class_id", "size", "ahead").alias("probe"))
     )
     once = (F.col("class_id") == F.col("largest")) | (F.col("class_id") < F.col("probe.class_id"))
-    enough = (F.col("ahead") >= F.col("probe.needed")) & (F.col("probe.ahead") >= F.col("needed"))
+    enough = method.is_enough(F.least(ahead, "probe.ahead"), size, F.col("probe.size"))
     pairs = scratch.store(probes).join(prefixes, "kmer").where(once & enough)
     return pairs.select(F.col("probe.doc_id").alias("hub"), "doc_id")

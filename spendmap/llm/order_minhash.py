@@ -8,6 +8,7 @@ texts with the same k-mers in another order or number get other sketches.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,21 +16,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
 
 from spendmap.llm.alignment import within_edits
 from spendmap.llm.batches import Words, mix, occurrences, offsets_of, text_chunks
 
 _PLACE = np.uint64(0xFFFFFFFF)
 
+# Keeps a pair that is exactly at the threshold from being lost to floating point.
+_ROUNDING = 1e-6
+
+Count = Column | int
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """What counts as similar, and how thoroughly it is looked for.
 
-    The similarity of two texts is 1 less the edit distance of their k-mer sequences over the
-    longer sequence's length. Texts of similarity s agree on a sketch with probability at least
-    (s / (2 - s)) ** ``minima``. With the defaults a pair at 0.8 is found 9,997 times in 10,000,
-    and one whose k-mer sets have a Jaccard index of 0.8 is missed 3 times in 100 million.
+    Two texts are similar if two measures reach ``threshold``. The Jaccard index of their labelled
+    k-mers says that they have the same content. The edit similarity of their k-mer sequences, 1
+    less the edit distance over the longer length, says that they have it in the same order.
+
+    With the defaults a pair at the threshold is missed 3 times in 100 million if its common k-mers
+    are all in order, and about once in 100,000 at worst.
     """
 
     shingle_words: int = 5
@@ -42,10 +51,7 @@ class OrderMinHash:
             raise ValueError("The threshold must lie in (0, 1], and all counts be positive.")
 
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From ``doc_id, text`` to ``doc_id, digest, size, needed, sketches``.
-
-        ``size`` counts the k-mers, and a similar text has at least ``needed`` of them too.
-        """
+        """From ``doc_id, text`` to ``doc_id, digest, size, sketches``; ``size`` counts k-mers."""
         multipliers = mix(np.arange(self.sketches, dtype=np.uint64)) | np.uint64(1)
         for chunk in text_chunks(batches):
             labelled, sizes = self._labelled(chunk["text"])
@@ -57,7 +63,6 @@ class OrderMinHash:
                     "doc_id": chunk["doc_id"],
                     "digest": [xxhash.xxh3_128_digest(k) for k in np.split(labelled, bounds[1:-1])],
                     "size": sizes,
-                    "needed": self._needed(sizes),
                     "sketches": pa.ListArray.from_arrays(rows, table.ravel().view(np.int64)),
                 }
             )
@@ -75,16 +80,19 @@ class OrderMinHash:
         for chunk in text_chunks(batches):
             kmers, sizes = self._kmers(pa.concat_arrays([chunk["hub_text"], chunk["text"]]))
             sequences = np.split(kmers, offsets_of(sizes)[1:-1])
-            longer = np.maximum(*np.split(sizes, 2))
-            limits = (longer - self._needed(longer)).tolist()
-            similar = [
-                within_edits(first.tolist(), second.tolist(), limit)
-                for first, second, limit in zip(sequences, sequences[len(chunk) :], limits)
-            ]
+            pairs = zip(sequences, sequences[len(chunk) :])
+            similar = [self._similar(first.tolist(), second.tolist()) for first, second in pairs]
             yield chunk.select(["hub", "doc_id"]).filter(pa.array(similar))
 
-    def _needed(self, sizes: np.ndarray) -> np.ndarray:
-        return np.ceil(self.threshold * sizes - 1e-6).astype(np.int64)
+    def is_enough(self, common: Count, size: Count, other_size: Count) -> Column | bool:
+        """Whether so many common k-mers bring texts of these sizes to the Jaccard threshold."""
+        return common + _ROUNDING >= self.threshold * (size + other_size - common)
+
+    def _similar(self, first: list[int], second: list[int]) -> bool:
+        common, longer = (Counter(first) & Counter(second)).total(), max(len(first), len(second))
+        limit = int((1 - self.threshold) * longer + _ROUNDING)
+        enough = self.is_enough(common, len(first), len(second))
+        return enough and within_edits(first, second, limit, band=longer - common)
 
     def _kmers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return Words.of(pc.utf8_lower(texts)).shingles(self.shingle_words)

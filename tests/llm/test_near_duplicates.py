@@ -1,6 +1,7 @@
 """Near-duplicate classes against all pairs compared by plain dynamic programming."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -28,11 +29,12 @@ def edit_distance(first, second):
 def classes_by_all_pairs(texts):
     words = {n: text.lower().split() for n, text in texts.items()}
     kmers = {n: [tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))] for n, w in words.items()}
-    classes = {n: n for n in texts}
+    bags, classes = {n: Counter(kmers[n]) for n in texts}, {n: n for n in texts}
     for a, b in combinations(texts, 2):
         longer = max(len(kmers[a]), len(kmers[b]))
-        possible = classes[a] != classes[b] and 2 * len({*kmers[a]} & {*kmers[b]}) >= longer
-        if possible and 5 * edit_distance(kmers[a], kmers[b]) <= longer:
+        apart = classes[a] != classes[b]
+        alike = apart and 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total()
+        if alike and 5 * edit_distance(kmers[a], kmers[b]) <= longer:
             low, high = sorted([classes[a], classes[b]])
             classes = {n: low if c == high else c for n, c in classes.items()}
     return classes
@@ -75,7 +77,7 @@ def test_classes_equal_those_of_all_pairs(spark):
         base = prose(100 + group, 120)
         texts += [edited(base, 10 * group + n, edits=n) for n in range(9)]
     for step in range(12):
-        texts.append(edited(texts[-1] if step else prose(200, 150), 500 + step, edits=4))
+        texts.append(edited(texts[-1] if step else prose(200, 150), 500 + step, edits=3))
     # A common passage fills buckets with texts that are not similar; a few pairs among them are.
     passage = prose(300, 90)
     texts += [f"{passage} {prose(400 + n, 40)}" for n in range(60)]
