@@ -28,6 +28,7 @@ LAYOUT_TAGS = frozenset(
 )
 _BLOCK_TAGS = PROSE_TAGS | LAYOUT_TAGS
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_MAIN_TAGS = ("article", "main")
 _SIBLING_TAGS = frozenset("dd dt li option td th tr".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg video".split()
@@ -106,9 +107,9 @@ def read_page(html: str) -> Page:
         role = _role(element, within_article=element.start < article_end)
         # A class like "has-sidebar", a page-wide form or a missing end tag can wrap the article.
         certain = element.closed and element.name in _FURNITURE_TAGS and element.name != "form"
-        wraps_article = (
-            titles[element.end] > titles[element.start]
-            and 2 * (words[element.end] - words[element.start]) > words[-1]
+        wraps_article = titles[element.end] > titles[element.start] and (
+            element.name in _MAIN_TAGS
+            or 2 * (words[element.end] - words[element.start]) > words[-1]
         )
         if role == FURNITURE and (certain or not wraps_article):
             through = element.start + 1
@@ -189,4 +190,4 @@ def _role(element: _Element, within_article: bool) -> str | None:
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if hidden or is_furniture_tag or hints & _FURNITURE_WORDS:
         return FURNITURE
-    return TEXT if hints & _MAIN_WORDS or element.name in ("article", "main") else None
+    return TEXT if hints & _MAIN_WORDS or element.name in _MAIN_TAGS else None

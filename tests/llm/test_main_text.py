@@ -82,6 +82,7 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
             f"Title\n\n{BODY}\n\nOne\n\nTwo",
         ),
         (f"<form><div class='has-sidebar'><h1>Title</h1>{BODY}</div></form>", f"Title\n\n{BODY}"),
+        (f"<article class=comments-open><h1>Title</h1></article><div id=comments>{BODY}", "Title"),
         (f"<nav><a>Home</a><article><h1>Title</h1><p>{BODY}", f"Title\n\n{BODY}"),
         (f"<article>Teaser</article><article>{BODY}<p hidden>No<p>Yes", f"{BODY}\n\nYes"),
     ],
