@@ -207,13 +207,12 @@ class LandingZone:
 
 def require_settled(spark: SparkSession, pattern: str) -> None:
     """Raise ``UnfinishedSwap`` if a pattern lies in a zone whose files are being swapped."""
-    files = Files(spark, pattern)
-    root = re.sub(rf"(/([0-9]+|{UNDATED}))*/?$", "", re.sub(r"/[^/]*[*?\[{].*", "", pattern))
-    for candidate in {root, pattern}:
-        if files.glob(_journal(candidate, "replace", "pending", "*")):
-            raise UnfinishedSwap(
-                f"Files in {candidate} are being replaced. If no job is running, recover the zone."
-            )
+    files, root = Files(spark, pattern), re.sub(r"/[^/]*[*?\[{].*", "", pattern)
+    while not files.glob(_journal(root, "replace", "pending", "*")):
+        root, name = posixpath.split(root)
+        if not name.isdigit() and name != UNDATED:
+            return
+    raise UnfinishedSwap(f"Files in {root} are being replaced. If no job is running, recover it.")
 
 
 def _work_folder(root: str) -> str:
