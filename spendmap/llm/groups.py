@@ -49,14 +49,15 @@ def number_within(rows: DataFrame, key: str, order: Sequence[str], name: str) ->
     return numbered.drop("salt")
 
 
-def components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node connected to it, for all nodes but the roots.
 
     ``links`` has two bigint columns. The steps are the large and small stars of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). Each change lowers the sum of all link
     ends, so an unchanged sum means that only stars are left.
     """
-    high, low = F.col("high"), F.col("low")
+    scratch, high, low = Scratch(links.sparkSession), F.col("high"), F.col("low")
+    # The offset makes every link count for more than nothing, also between negative ids.
     sum_of_ends = F.sum(high.cast("decimal(28,0)") + low + F.lit(2.0**65).cast("decimal(28,0)"))
     ordered = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     stars, current = scratch.store_measured(ordered.where(high != low), sum_of_ends)

@@ -48,13 +48,13 @@ def near_duplicate_classes(
     spokes = buckets.where(F.col("doc_id") != F.col("hub.doc_id"))
     fit = method.is_enough(F.least("size", "hub.size"), F.col("size"), F.col("hub.size"))
     pairs = spokes.where(fit).select(F.col("hub.doc_id").alias("hub"), "doc_id")
-    early = components(_aligned(pairs, texts, method, scratch), scratch)
+    early = components(_aligned(pairs, texts, method, scratch))
 
     unsettled = _unsettled(_follow(spokes.withColumn("class_id", F.col("doc_id")), early))
     pairs = _overlapping(unsettled.join(texts, "doc_id"), method, scratch)
     links = _aligned(pairs, texts, method, scratch)
-    late = components(_follow(_follow(links, early, "hub"), early, "doc_id"), scratch)
-    scratch.keep_only(copies, early, late)
+    late = components(_follow(_follow(links, early, "hub"), early, "doc_id"))
+    scratch.keep_only(copies)
 
     classes = copies.select("doc_id", F.col("original").alias("class_id"))
     classes = _follow(_follow(classes, early), late)

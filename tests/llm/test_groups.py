@@ -29,7 +29,7 @@ def test_a_hot_group_is_totalled_and_numbered_in_slices(spark):
 def test_components_follow_long_chains_and_any_ids(spark):
     chain = random.Random(1).sample(range(-40, 40), 40)
     links = [*zip(chain, chain[1:]), (2**63 - 1, -(2**63)), (100, 100), (201, 200), (200, 201)]
-    roots = groups.components(frame(spark, links, "a bigint, b bigint"), Scratch(spark))
+    roots = groups.components(frame(spark, links, "a bigint, b bigint"))
     expected = {node: min(chain) for node in chain if node != min(chain)}
     assert dict(roots.collect()) == expected | {2**63 - 1: -(2**63), 201: 200}
 
