@@ -8,7 +8,6 @@ texts with the same k-mers in another order or number get other sketches.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,12 +32,12 @@ Count = Column | int
 class OrderMinHash:
     """What counts as similar, and how thoroughly it is looked for.
 
-    Two texts are similar if two measures reach ``threshold``. The Jaccard index of their labelled
+    Two texts are similar if two measures reach ``threshold``. The Jaccard index of their sets of
     k-mers says that they have the same content. The edit similarity of their k-mer sequences, 1
     less the edit distance over the longer length, says that they have it in the same order.
 
-    With the defaults a pair at the threshold is missed 3 times in 100 million if its common k-mers
-    are all in order, and about once in 100,000 at worst.
+    With the defaults a pair at the threshold is missed 3 times in 100 million if its k-mers are
+    distinct and in order, and 2 times in 10,000 at worst.
     """
 
     shingle_words: int = 5
@@ -51,29 +50,34 @@ class OrderMinHash:
             raise ValueError("The threshold must lie in (0, 1], and all counts be positive.")
 
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From ``doc_id, text`` to ``doc_id, digest, size, sketches``; ``size`` counts k-mers."""
+        """From ``doc_id, text`` to ``doc_id, digest, size, sketches``.
+
+        ``size`` counts the distinct k-mers.
+        """
         multipliers = mix(np.arange(self.sketches, dtype=np.uint64)) | np.uint64(1)
         for chunk in text_chunks(batches):
-            labelled, sizes = self._labelled(chunk["text"])
-            bounds = offsets_of(sizes)
+            kmers, counts = self._kmers(chunk["text"])
+            labels, bounds = occurrences(kmers, counts)[0], offsets_of(counts)
+            labelled = mix(kmers + labels)
             table = np.column_stack([self._one_sketch(labelled, bounds, m) for m in multipliers])
             rows = np.arange(0, table.size + 1, self.sketches, dtype=np.int32)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "digest": [xxhash.xxh3_128_digest(k) for k in np.split(labelled, bounds[1:-1])],
-                    "size": sizes,
+                    "size": np.diff(offsets_of(labels == 0)[bounds]),
                     "sketches": pa.ListArray.from_arrays(rows, table.ravel().view(np.int64)),
                 }
             )
 
     def spell_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace ``text`` by ``kmers``, the list of its labelled k-mers."""
+        """Replace ``text`` by ``kmers``, the list of its distinct k-mers."""
         for chunk in text_chunks(batches):
-            labelled, sizes = self._labelled(chunk["text"])
-            bounds = offsets_of(sizes).astype(np.int32)
-            kmers = pa.ListArray.from_arrays(bounds, labelled.view(np.int64))
-            yield chunk.drop_columns("text").append_column("kmers", kmers)
+            kmers, counts = self._kmers(chunk["text"])
+            is_first = occurrences(kmers, counts)[0] == 0
+            bounds = offsets_of(is_first)[offsets_of(counts)].astype(np.int32)
+            lists = pa.ListArray.from_arrays(bounds, kmers[is_first].view(np.int64))
+            yield chunk.drop_columns("text").append_column("kmers", lists)
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From ``hub, doc_id, hub_text, text`` to the ``hub, doc_id`` of the similar pairs."""
@@ -89,18 +93,16 @@ class OrderMinHash:
         return common + _ROUNDING >= self.threshold * (size + other_size - common)
 
     def _similar(self, first: list[int], second: list[int]) -> bool:
-        common, longer = (Counter(first) & Counter(second)).total(), max(len(first), len(second))
-        limit = int((1 - self.threshold) * longer + _ROUNDING)
-        enough = self.is_enough(common, len(first), len(second))
-        return enough and within_edits(first, second, limit, band=longer - common)
+        sets = set(first), set(second)
+        common, sizes = len(sets[0] & sets[1]), list(map(len, sets))
+        if not self.is_enough(common, *sizes):
+            return False
+        limit = int((1 - self.threshold) * max(len(first), len(second)) + _ROUNDING)
+        return within_edits(first, second, limit, band=max(sizes) - common)
 
     def _kmers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return Words.of(pc.utf8_lower(texts)).shingles(self.shingle_words)
 
-    def _labelled(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        kmers, sizes = self._kmers(texts)
-        return mix(kmers + occurrences(kmers, sizes)[0]), sizes
-
     def _one_sketch(self, labelled: np.ndarray, bounds: np.ndarray, seed: np.uint64) -> np.ndarray:
         # Each rank carries its k-mer's place in the low half, so a minimum also says where it is.
         ranks = labelled * seed & ~_PLACE | np.arange(len(labelled), dtype=np.uint64)

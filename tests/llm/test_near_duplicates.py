@@ -1,7 +1,6 @@
 """Near-duplicate classes against all pairs compared by plain dynamic programming."""
 
 import random
-from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -29,11 +28,11 @@ def edit_distance(first, second):
 def classes_by_all_pairs(texts):
     words = {n: text.lower().split() for n, text in texts.items()}
     kmers = {n: [tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))] for n, w in words.items()}
-    bags, classes = {n: Counter(kmers[n]) for n in texts}, {n: n for n in texts}
+    sets, classes = {n: set(kmers[n]) for n in texts}, {n: n for n in texts}
     for a, b in combinations(texts, 2):
         longer = max(len(kmers[a]), len(kmers[b]))
         apart = classes[a] != classes[b]
-        alike = apart and 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total()
+        alike = apart and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
         if alike and 5 * edit_distance(kmers[a], kmers[b]) <= longer:
             low, high = sorted([classes[a], classes[b]])
             classes = {n: low if c == high else c for n, c in classes.items()}
@@ -83,6 +82,7 @@ def test_classes_equal_those_of_all_pairs(spark):
     texts += [f"{passage} {prose(400 + n, 40)}" for n in range(60)]
     texts += [f"{passage} {edited(prose(400 + n, 40), n, 2)}" for n in range(6)]
     texts += [f"{prose(1, 60)} {prose(2, 60)}", f"{prose(2, 60)} {prose(1, 60)}"]
+    texts += [f"{prose(3, 50)} " * copies for copies in (1, 2, 9, 10)]
     texts += [texts[25].upper().replace(" ", "\n ")] * 80
     by_id = dict(zip(random.Random(3).sample(range(-500, 500), len(texts)), texts))
 
