@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmap.llm.batches import offsets_of, text_chunks
-from spendmap.llm.documents import whole_text
+from spendmap.llm.documents import readable_texts
 
 # The split pattern that goes with the 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,7 +68,7 @@ class BytePairCodec:
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """From ``doc_id, text`` to ``doc_id, ids``, without special tokens. Null has no ids."""
-        return _texts(documents).mapInArrow(self._encode, _ENCODED)
+        return readable_texts(documents).mapInArrow(self._encode, _ENCODED)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id``, ``ids`` and their ``decoded`` bytes. Null gives none; an unknown id fails."""
@@ -77,7 +77,8 @@ class BytePairCodec:
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """``decode(encode(documents))`` with one Python worker per task instead of two."""
-        return _texts(documents).mapInArrow(lambda rows: self._decode(self._encode(rows)), _DECODED)
+        texts = readable_texts(documents)
+        return texts.mapInArrow(lambda batches: self._decode(self._encode(batches)), _DECODED)
 
     def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, split = TokenTree(self._ranks.value), regex.compile(self._pattern).findall
@@ -169,7 +170,3 @@ class _Memo(dict):
         self._memory += _ENTRY_BYTES + _BYTES_PER_ITEM * len(key)
         value = self[key] = self._compute(key)
         return value
-
-
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))

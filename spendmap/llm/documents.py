@@ -17,6 +17,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def readable_texts(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and the whole ``text`` with broken UTF-8 replaced, which Python cannot read."""
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    return documents.select(F.col("doc_id").cast("bigint"), text)
+
+
 def document_key(*context: Column) -> Column:
     """A join key that is never null and tells apart different rows under one ``doc_id``."""
     content = F.xxhash64(whole_text(), *context).alias("content")

@@ -25,6 +25,8 @@ from spendmap.llm import html_tokens
 from spendmap.llm.html_tokens import FURNITURE, LINK, OTHER, TEXT, Page, blocks, read_page
 from spendmap.llm.page_zones import dense_zone, marked_zone
 
+_LABELLED = ("html", "main_text")
+
 # How many words a tag outweighs if it is never found in an article.
 TAG_COST = 3.25
 
@@ -71,7 +73,7 @@ def label_by_markup(pages: DataFrame, sample_pages: int = 5000) -> DataFrame:
 
     sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(max(pages.count(), 1))) < sample_pages)
     label = F.arrow_udf(marked_text, "string").asNondeterministic()
-    return sample.select("html", label("html").alias("main_text")).dropna()
+    return sample.select("html", label(F.make_valid_utf8("html")).alias("main_text")).dropna()
 
 
 def fit_weights(labelled: DataFrame) -> TokenWeights:
@@ -80,7 +82,7 @@ def fit_weights(labelled: DataFrame) -> TokenWeights:
     The article runs from the first to the last block of the page that the text holds. Rows with a
     null are skipped, and without any rows the priors remain.
     """
-    counts = labelled.select("html", "main_text").dropna()
+    counts = labelled.select(*(F.make_valid_utf8(name).alias(name) for name in _LABELLED)).dropna()
     counts = counts.mapInArrow(_count_kinds, "kind string, inside bigint, total bigint")
     totals = counts.groupBy("kind").agg(F.sum("inside"), F.sum("total")).collect()
     return TokenWeights.from_counts({kind: (inside, total) for kind, inside, total in totals})
@@ -96,7 +98,7 @@ def main_text(html: ColumnOrName, weights: TokenWeights) -> Column:
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array([extract_text(page.as_py() or "", weights) for page in pages], pa.string())
 
-    return F.arrow_udf(extract, "string")(html)
+    return F.arrow_udf(extract, "string")(F.make_valid_utf8(html))
 
 
 def extract_text(html: str, weights: TokenWeights) -> str:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmap.llm.documents import packed, unpacked, whole_text
+from spendmap.llm.documents import packed, readable_texts, unpacked
 from spendmap.llm.groups import Total, components, salted, with_group_totals
 from spendmap.llm.order_minhash import OrderMinHash
 from spendmap.llm.scratch import Scratch
@@ -34,8 +34,7 @@ def near_duplicate_classes(
     the links of each count for it. Columns besides ``doc_id`` and ``text`` are ignored.
     """
     scratch = Scratch(documents.sparkSession)
-    rows = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()))
-    rows = rows.toDF("doc_id", "text")
+    rows = readable_texts(documents)
     named = rows.where(F.col("doc_id").isNotNull())
 
     sketched = scratch.store(named.mapInArrow(method.sketch, _SKETCHED))

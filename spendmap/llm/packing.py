@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmap.llm.batches import offsets_of, ranges, text_chunks
-from spendmap.llm.documents import whole_text
+from spendmap.llm.documents import readable_texts
 from spendmap.llm.scratch import Scratch
 from spendmap.llm.swap_search import SwapSearch, best_fit_decreasing
 from spendmap.llm.tokenization import TextEncoder
@@ -42,8 +42,7 @@ def pack_documents(
     if min(capacity, group_size) < 1:
         raise ValueError("The capacity and the group size must be positive.")
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    pieces = texts.mapInArrow(
+    pieces = readable_texts(documents).mapInArrow(
         partial(_cut, encoder=TextEncoder(spark, tokenizer_path), capacity=capacity, end_id=end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )

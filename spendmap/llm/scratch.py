@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from spendmap.session import shared_folder, using_settings
@@ -13,6 +17,8 @@ WRITE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+_in_scope: ContextVar[list[Scratch]] = ContextVar("scratch_in_scope")
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session is sized for."""
@@ -27,6 +33,7 @@ class Scratch:
         self.root = f"{shared_folder(spark)}/spendmap"
         self._files = Files(spark, self.root)
         self._folders: dict[DataFrame, str] = {}
+        _in_scope.get([]).append(self)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a new folder and read them from there."""
@@ -63,3 +70,16 @@ class Scratch:
     def keep_only(self, *tables: DataFrame) -> None:
         """Delete all other tables that this object stored."""
         self.discard(*(self._folders.keys() - set(tables)))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete what operators store inside the block at its end. Write their results before that."""
+    made: list[Scratch] = []
+    token = _in_scope.set(made)
+    try:
+        yield
+    finally:
+        _in_scope.reset(token)
+        for scratch in made:
+            scratch.keep_only()
