@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmap.llm import jobs, near_duplicates, quality, repeated_passages
-from spendmap.llm.scratch import Scratch
+from spendmap.llm.scratch import Scratch, scratch_scope
 from spendmap.llm.suffix_index import Sampling
 
 # Fifty words of prose take about 300 bytes, so this catches such a passage even of short words.
@@ -50,7 +50,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     scratch = Scratch(spark)
     docs = source = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        spent, docs = docs, scratch.store(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            spent, docs = docs, scratch.store(stage(spark, docs, sf_dir))
         if spent is not source:
             scratch.discard(spent)
     return docs
