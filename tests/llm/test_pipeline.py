@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spendmap.llm import chat, jobs, licenses, winnowing
+from spendmap.llm.scratch import Scratch
+from spendmap.sources.files import Files
 from tests.llm.support import frame, in_order, prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -30,8 +32,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
     )
 
 
-def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
+def test_an_empty_corpus_passes_every_stage_and_leaves_only_its_result(spark, tmp_path):
+    root = Scratch(spark).root
+    before = len(Files(spark, root).glob(f"{root}/*"))
     assert run(spark, tmp_path, []).collect() == []
+    assert len(Files(spark, root).glob(f"{root}/*")) == before + 1
+
+
+def test_broken_utf8_stops_no_stage(spark, tmp_path):
+    # Made-up damage: a byte that starts no character.
+    text = F.concat(F.lit(prose(1, 100).encode()), F.lit(b" \xff")).cast("string")
+    documents = spark.range(1).toDF("doc_id").withColumns({"text": text, "source": F.lit("")})
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert jobs.token_round_trip(spark, str(tmp_path)).first().n_tokens > 100
 
 
 @pytest.mark.parametrize("operator", ["chat", "licenses", "winnowing"])
