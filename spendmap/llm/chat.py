@@ -72,19 +72,30 @@ def format_windows(
     null role or text is empty, rows with a null ``conv_id`` are one conversation, and other columns
     are ignored.
     """
-    segments = _segments(_with_prefix_sums(_rendered(turns, count_tokens)), budget)
+    return format_segments(turns, budget, count_tokens).select("conv_id", F.inline("windows"))
+
+
+def format_segments(
+    turns: DataFrame,
+    budget: Budget = Budget(),
+    count_tokens: Callable[[Column], Column] = estimate_tokens,
+) -> DataFrame:
+    """The same ``windows`` in one array per segment, and whether that ``is_whole`` conversation.
+
+    A conversation within one block is complete where its prefix sums are taken. Only the turns of
+    longer ones are shuffled a second time.
+    """
+    turns = _rendered(turns, count_tokens)
+    blocks = _block_sums(turns)
+
+    def segments(blocks: DataFrame, gathered_by: str) -> DataFrame:
+        return _segments(_with_prefix_sums(turns, blocks), gathered_by, budget)
+
+    short, long = blocks.where("is_only"), blocks.where(~F.col("is_only"))
+    rows = segments(short, "part").union(segments(long, "part.conv_id"))
     windows = let(F.col("turns"), lambda turns: _windows(turns, F.col("origin"), budget))
-    rows = segments.select("conv_id", F.explode(windows).alias("turns"))
-    n_tokens = _total(F.col("turns.tokens"))
-    return rows.select(
-        "conv_id",
-        F.filter("turns", lambda turn: turn["is_new"])[0]["place"].alias("first_turn"),
-        F.size(F.filter("turns", lambda turn: ~turn["is_new"])).alias("n_repeated"),
-        n_tokens.alias("n_tokens"),
-        (n_tokens > budget.tokens).alias("over_budget"),
-        F.array_join(F.transform("turns", _written), "").alias("text"),
-        _loss_spans(F.col("turns")).alias("loss_spans"),
-    )
+    formatted = F.transform(windows, lambda window: _formatted(window, budget))
+    return rows.select("conv_id", "is_whole", formatted.alias("windows"))
 
 
 def parse_turns(text: Column) -> Column:
@@ -119,20 +130,25 @@ def _rendered(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Dat
     return rows.withColumn("tokens", tokens.cast("bigint"))
 
 
-def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add ``place`` and ``start``, the turns and tokens before each, and the ``whole`` tokens."""
+def _block_sums(turns: DataFrame) -> DataFrame:
+    """``place`` and ``start``, the turns and tokens before each block, and the ``whole`` tokens."""
     conversation = Window.partitionBy("part.conv_id")
     blocks_so_far = conversation.orderBy(F.asc_nulls_last("part.block"))
     blocks = turns.groupBy("part").agg(F.count("*").alias("n"), F.sum("tokens").alias("tokens"))
-    blocks = blocks.select(
+    return blocks.select(
         "part",
         (F.sum("n").over(blocks_so_far) - F.col("n")).alias("place"),
         (F.sum("tokens").over(blocks_so_far) - F.col("tokens")).alias("start"),
         F.sum("tokens").over(conversation).alias("whole"),
+        (F.count("*").over(conversation) == 1).alias("is_only"),
     )
+
+
+def _with_prefix_sums(turns: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The turns of some blocks, with ``place`` and ``start`` carried on to each turn."""
     so_far = Window.partitionBy("part").orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return turns.join(blocks, "part").withColumns(
+    return turns.join(blocks.hint("merge"), "part").withColumns(
         {
             "place": F.col("place") + F.row_number().over(so_far) - 1,
             "start": F.col("start") + F.sum("tokens").over(so_far) - F.col("tokens"),
@@ -140,7 +156,7 @@ def _with_prefix_sums(turns: DataFrame) -> DataFrame:
     )
 
 
-def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
+def _segments(turns: DataFrame, gathered_by: str, budget: Budget) -> DataFrame:
     """The ``turns`` that start from token ``origin`` on, after those that they may repeat."""
     span, start = budget.tokens * budget.segment_windows, F.col("start")
     is_system = (start == 0) & (F.col("role") == "system") & (2 * F.col("tokens") <= budget.tokens)
@@ -148,9 +164,14 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
     origins = F.sequence(start - start % span, needed_until, F.lit(span).cast("bigint"))
     turn = F.struct("start", "place", "tokens", is_system.alias("is_system"), "role", "text")
     return (
-        turns.select("part.conv_id", F.explode(origins).alias("origin"), turn.alias("turn"))
-        .groupBy("conv_id", "origin")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        turns.select("part", "whole", F.explode(origins).alias("origin"), turn.alias("turn"))
+        .groupBy(F.col(gathered_by).alias("gathered"), "origin")
+        .agg(
+            F.first("part.conv_id").alias("conv_id"),
+            (F.first("whole") <= span).alias("is_whole"),
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+        )
+        .drop("gathered")
     )
 
 
@@ -186,8 +207,16 @@ def _windows(turns: Column, origin: Column, budget: Budget) -> Column:
     )
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+def _formatted(turns: Column, budget: Budget) -> Column:
+    n_tokens = F.aggregate(turns["tokens"], F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return F.struct(
+        F.filter(turns, lambda turn: turn["is_new"])[0]["place"].alias("first_turn"),
+        F.size(F.filter(turns, lambda turn: ~turn["is_new"])).alias("n_repeated"),
+        n_tokens.alias("n_tokens"),
+        (n_tokens > budget.tokens).alias("over_budget"),
+        F.array_join(F.transform(turns, _written), "").alias("text"),
+        _loss_spans(turns).alias("loss_spans"),
+    )
 
 
 def _written(turn: Column) -> Column:
