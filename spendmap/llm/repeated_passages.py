@@ -11,19 +11,23 @@ may be null or recur.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmap.llm.documents import document_key, packed, unpacked, whole_text
+from spendmap.llm.documents import document_key, packed, unpacked
+from spendmap.llm.expressions import let
 from spendmap.llm.match_extension import extend_matches
 from spendmap.llm.scratch import Scratch
 from spendmap.llm.suffix_index import Sampling, SuffixIndex, sorted_runs
 from spendmap.sources.files import unique_name
 
+# In UTF-8: the bytes that continue a character, and the most bytes that one has.
+_CONTINUATION = b"\x80", b"\xbf"
+_LONGEST_CHARACTER = 4
+
 
 def stored_texts(documents: DataFrame) -> DataFrame:
     """``key``, the caller's ``row`` and its ``text`` as bytes, for the steps below.
@@ -80,13 +84,12 @@ def spans_of(
 
 def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``spans`` and ``kept``, the remaining bytes, for every row."""
-    rows = texts.join(spans, "key", "left")
-    kept = F.arrow_udf(_kept_bytes, "binary")(*_cut_arguments())
-    return rows.select(
+    kept = _between_spans(_part)
+    return texts.join(spans, "key", "left").select(
         "key.doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.coalesce(kept, "text").alias("kept"),
+        F.coalesce(kept.cast("binary"), "text").alias("kept"),
     )
 
 
@@ -97,29 +100,34 @@ def remove_repeated_passages(documents: DataFrame, sampling: Sampling = Sampling
     """
     texts = stored_texts(documents)
     rows = texts.join(find_repeated_spans(texts, sampling), "key", "left")
-    kept = F.arrow_udf(_kept_text, "string")(*_cut_arguments())
-    rows = rows.withColumn("kept", kept)
-    return unpacked(rows.where(F.col("kept").isNull() | F.col("kept").rlike(r"\S")), F.col("kept"))
+    rows = rows.withColumn("kept", _between_spans(_whole_characters))
+    return unpacked(rows.where(F.col("spans").isNull() | F.col("kept").rlike(r"\S")), F.col("kept"))
+
 
+def _between_spans(take: Callable[[Column, Column, Column], Column]) -> Column:
+    """What ``take`` makes of each gap between the ``spans``, joined; null if there are no spans.
+
+    Only strings can be joined in one go, but Spark's strings hold any bytes unchanged.
+    """
 
-def _cut_arguments() -> tuple[Column, Column]:
-    """Only the texts that have something to cut are sent to Python."""
-    return F.when(F.col("spans").isNotNull(), F.col("text")), F.col("spans")
+    def joined(text: Column) -> Column:
+        starts = F.array_prepend("spans.end", F.lit(0).cast("bigint"))
+        ends = F.array_append("spans.start", F.octet_length(text).cast("bigint"))
+        gaps = F.zip_with(starts, ends, lambda start, end: take(text, start, end).cast("string"))
+        return F.array_join(gaps, "")
 
+    return F.when(F.col("spans").isNotNull(), let(F.col("text"), joined))
 
-def _gaps(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes] | None]:
-    for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
-        edges = [0, *(cut[edge] for cut in cuts or () for edge in ("start", "end")), None]
-        yield cuts and [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
 
+def _part(text: Column, start: Column, end: Column) -> Column:
+    return F.substr(text, (start + 1).cast("int"), (end - start).cast("int"))
 
-def _kept_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array([gaps and b"".join(gaps) for gaps in _gaps(texts, spans)], pa.binary())
 
+def _whole_characters(text: Column, start: Column, end: Column) -> Column:
+    def boundary(place: Column, step: int) -> Column:
+        """The nearest place in that direction whose byte continues no character."""
+        nearby = [place + step * distance for distance in range(_LONGEST_CHARACTER)]
+        found = [F.when(~_part(text, at, at + 1).between(*_CONTINUATION), at) for at in nearby]
+        return F.coalesce(*found, place)
 
-def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = [
-        gaps and "".join(gap.decode(errors="ignore") for gap in gaps)
-        for gaps in _gaps(texts, spans)
-    ]
-    return pa.array(kept, pa.string())
+    return _part(text, boundary(start, 1), boundary(end, -1))

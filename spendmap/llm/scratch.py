@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from spendmap.session import shared_folder, using_settings
 from spendmap.sources.files import Files, unique_name
 
-# Once a table is written nothing reads the shuffles behind it again, so they can go at once.
 WRITE_SETTINGS = {
+    # Once a table is written nothing reads the shuffles behind it again, so they can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

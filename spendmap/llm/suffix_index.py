@@ -36,7 +36,7 @@ from spendmap.sources.files import Files
 _SCAN_SETTINGS = WRITE_SETTINGS | {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 # A task sorts the suffixes of so much text at a time, and samples them in cache-sized blocks.
-_RUN_BYTES = 16 << 20
+_RUN_BYTES = 8 << 20
 _BLOCK_BYTES = 32 << 10
 
 _GRAM_BYTES = 8

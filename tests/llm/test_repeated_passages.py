@@ -91,8 +91,8 @@ def test_levels_count_in_binary_across_restarts_and_scan_without_a_shuffle(spark
 
 def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
     passage, long = prose(1, 100), prose(2, 200_000)
-    # The two accented letters share their first byte, so the match ends inside a character.
-    rows = [(1, f"A{passage}é!"), (2, f"B{passage}è?"), (3, f" {passage}"), (4, None), (5, long)]
+    # The characters around it share some bytes, so the match starts and ends inside one.
+    rows = [(1, f"Aé{passage}😀!"), (2, f"Bĩ{passage}😁?"), (3, f" {passage}"), (4, None), (5, long)]
     documents = frame(spark, rows).selectExpr("*", "-1L AS n_chars")
     cleaned = repeated_passages.remove_repeated_passages(
         with_clashing_columns(documents, "spans", "kept")
