@@ -46,13 +46,14 @@ def rank_geo_ids(totals: DataFrame, countries: DataFrame, k: int = REPORT_SIZE)
     """The ``k`` ids with the most ``cents``, named.
 
     Ids compete before they are named. Unlocated spend and ids that ``countries`` does not list
-    take up places and then drop out, so fewer than ``k`` rows may remain.
+    take up places and then drop out, so fewer than ``k`` rows may remain. An id that is listed
+    under two names gives two rows.
     """
     order = [F.desc("cents"), "geo_id"]
     leaders = ranking.top_k(totals, order, k)
     named = geolocation.with_place_names(leaders, countries, "country_name", how="inner")
-    in_order = ranking.top_k(named, order, k).select("geo_id", "country_name", "cents")
-    return as_spend(in_order, "value")
+    in_order = named.repartition(1).sortWithinPartitions(*order)
+    return as_spend(in_order.select("geo_id", "country_name", "cents"), "value")
 
 
 def top_categories(purchases: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
