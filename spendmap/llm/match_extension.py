@@ -32,6 +32,9 @@ from spendmap.operators.joins import Dimension
 # Narrowing divides the length of the flanks by this.
 NARROWING = 20
 
+# A crowded core's slices are so many times smaller than they have to be, which evens out tasks.
+_FINER = 8
+
 # How many distinct pieces a task remembers in order to collapse their copies.
 _REMEMBERED = 30_000
 _BATCH_ROWS = 4096
@@ -79,8 +82,9 @@ def extend_matches(
 
 def _in_bounded_groups(pieces: DataFrame, slice_size: int) -> DataFrame:
     """Sorted by ``group``, which stands for a core, or for a slice of a ``crowded`` one."""
-    sizes = pieces.groupBy("core").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
-    pieces = Dimension.of(sizes.where(F.col("slices") > 1), "core").attach(pieces)
+    crowded = pieces.groupBy("core").count().where(F.col("count") > slice_size)
+    slices = F.ceil(_FINER * F.col("count") / slice_size).alias("slices")
+    pieces = Dimension.of(crowded.select("core", slices), "core").attach(pieces)
     group = F.xxhash64("core", F.pmod(F.xxhash64("key", "start"), "slices"))
     pieces = pieces.withColumns({"group": group, "crowded": F.col("slices").isNotNull()})
     return pieces.drop("slices").repartition("group").sortWithinPartitions("group")
