@@ -69,7 +69,7 @@ class Level(NamedTuple):
 
 
 def sorted_runs(texts: DataFrame, sampling: Sampling) -> DataFrame:
-    """The sampled suffixes of rows of ``key`` and binary ``text``, sorted in runs, without a shuffle.
+    """The sampled suffixes of each ``key``'s binary ``text``, sorted in runs without a shuffle.
 
     The columns are ``prefix``, ``key``, ``place`` and ``count``. A place has the suffix's
     ``position``, and the ``start`` and ``end`` of the strings that picked it. Of equal neighbours

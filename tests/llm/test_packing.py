@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from spendmap.llm import jobs
 from spendmap.llm.packing import assemble_sequences, pack_documents
 from spendmap.llm.swap_search import SwapSearch, best_fit_decreasing
-from spendmap.llm.tokenization import tokenizer_file
+from spendmap.llm.tokenization import TextEncoder, tokenizer_file
 from tests.llm.support import frame, in_order, prose, with_clashing_columns
 
 
@@ -60,7 +61,8 @@ def test_swaps_empty_bins_that_best_fit_leaves():
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_texts_are_packed_with_the_tokenizers_own_ids(spark, file):
-    texts = [None, "", " \n", "a " * 63, "a " * 64, "It's 12<|endoftext|> ΟΔΟΣ e\u0301 \u0301\u2003x"]
+    texts = [None, "", " \n", "a " * 63, "a " * 64]
+    texts.append("It's 12<|endoftext|> ΟΔΟΣ e\u0301 \u0301\u2003x")
     rows = [*enumerate([*texts, prose(0, 30_000)]), (None, "no id"), (3, texts[3])]
     rows += [(100 + n, prose(n, n % 17)) for n in range(300)]
     documents = with_clashing_columns(frame(spark, rows), "length", "handle", "ids")
@@ -73,6 +75,20 @@ def test_odd_texts_are_packed_with_the_tokenizers_own_ids(spark, file):
     assert all(sequences[p.sequence_id][4 * p.offset :].startswith(p.ids) for p in pieces)
 
 
+@pytest.fixture(scope="module")
+def encoders(spark):
+    path = tokenizer_file(jobs.PACKING_TOKENIZER)
+    return TextEncoder(spark, path), Tokenizer.from_file(path)
+
+
+@settings(max_examples=300, deadline=None)
+@given(text=st.text(st.sampled_from("aeT .,'\n") | st.characters(max_codepoint=0x3FF)))
+def test_words_encoded_one_by_one_give_the_whole_texts_ids(encoders, text):
+    ours, library = encoders
+    ids, _ = ours.encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_the_sample_needs_hardly_more_than_the_fewest_sequences(spark, sample_dir):
     rows = jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     pieces = jobs.packing_manifest(spark, sample_dir).collect()
