@@ -2,10 +2,17 @@
 
 import random
 
+from hypothesis import HealthCheck, settings
+
 from spendmap.session import empty_frame, small_frame
 
 DOCUMENTS = "doc_id bigint, text string"
 
+# The same examples on every run, however busy the machine is.
+many_examples = settings(
+    max_examples=400, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+
 
 def prose(seed, words):
     """Words that no other seed gives in this order."""

@@ -4,14 +4,14 @@ import hashlib
 
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spendmap.llm import jobs
 from spendmap.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, TokenTree, read_ranks
 from spendmap.llm.tokenization import tokenizer_file
-from tests.llm.support import frame, in_order, prose, with_clashing_columns
+from tests.llm.support import frame, in_order, many_examples, prose, with_clashing_columns
 
 
 def library(file, pattern=SPLIT_PATTERN):
@@ -34,7 +34,7 @@ RUNS = st.lists(st.tuples(st.sampled_from("aeht -=.0é中"), st.integers(1, 40))
 TEXTS = st.text("aehinst é", min_size=1) | RUNS.map(lambda runs: "".join(c * n for c, n in runs))
 
 
-@settings(max_examples=500, deadline=None)
+@many_examples
 @given(left=TEXTS, right=TEXTS)
 def test_joining_two_encodings_gives_the_encoding_of_both(tree, unsplit, left, right):
     assert list(tree.encode((left + right).encode())) == unsplit(left + right)

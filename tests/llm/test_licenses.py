@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from spendmap.llm import jobs
 from spendmap.llm.licenses import Signature, default_signatures, scan_licenses
-from tests.llm.support import frame, in_order, prose
+from tests.llm.support import frame, in_order, many_examples, prose
 
 NOTICES = {
     None: [],
@@ -59,7 +59,7 @@ def examples():
     found = set()
     for rule in default_signatures():
 
-        @settings(max_examples=6, database=None, derandomize=True, phases=[Phase.generate])
+        @settings(many_examples, max_examples=6, phases=[Phase.generate])
         @given(st.from_regex(rule.pattern.replace(r"\S+", "w").replace(r"\d", "4"), fullmatch=True))
         def collect(text):
             found.add((rule, text))

@@ -17,7 +17,7 @@ from spendmap.llm.main_text import (
     label_by_markup,
     main_text,
 )
-from tests.llm.support import frame, in_order, prose, with_clashing_columns
+from tests.llm.support import frame, in_order, many_examples, prose, with_clashing_columns
 
 PRIORS = TokenWeights.from_counts({})
 BODY = prose(1, 40)
@@ -59,6 +59,7 @@ def blog_page(seed):
     return f"<body>{''.join(parts)}</body>", "\n\n".join(blocks)
 
 
+@many_examples
 @given(st.lists(st.integers(-5, 5), max_size=15))
 def test_the_scan_finds_the_best_of_all_regions(scores):
     best = max(sum(scores[a:b]) for a in range(len(scores) + 1) for b in range(len(scores) + 1))

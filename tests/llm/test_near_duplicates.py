@@ -5,13 +5,13 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from spendmap.llm.alignment import banded_distance, within_edits
 from spendmap.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from spendmap.llm.order_minhash import OrderMinHash
-from tests.llm.support import frame, in_order, prose, with_clashing_columns
+from tests.llm.support import frame, in_order, many_examples, prose, with_clashing_columns
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=24)
 
@@ -52,7 +52,7 @@ def sketches(*texts, method=OrderMinHash(sketches=200)):
     return next(method.sketch([batch]))["sketches"].to_pylist()
 
 
-@settings(max_examples=400, deadline=None)
+@many_examples
 @given(SEQUENCES, SEQUENCES, st.integers(0, 12))
 def test_banded_alignment_is_exact_within_its_band(first, second, band):
     distance = edit_distance(first, second)

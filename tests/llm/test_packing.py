@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -15,7 +15,7 @@ from spendmap.llm import jobs
 from spendmap.llm.packing import assemble_sequences, pack_documents
 from spendmap.llm.swap_search import SwapSearch, best_fit_decreasing
 from spendmap.llm.tokenization import TextEncoder, tokenizer_file
-from tests.llm.support import frame, in_order, prose, with_clashing_columns
+from tests.llm.support import frame, in_order, many_examples, prose, with_clashing_columns
 
 
 def pieces_of(rows, file, capacity):
@@ -36,7 +36,7 @@ def fills_of(pieces, capacity):
     return fills
 
 
-@settings(max_examples=300, deadline=None)
+@many_examples
 @given(st.lists(st.integers(1, 30), max_size=40))
 def test_the_search_keeps_every_item_and_never_loses_ground(sizes):
     start = best_fit_decreasing(sizes, 30)
@@ -81,7 +81,7 @@ def encoders(spark):
     return TextEncoder(spark, path), Tokenizer.from_file(path)
 
 
-@settings(max_examples=300, deadline=None)
+@many_examples
 @given(text=st.text(st.sampled_from("aeT .,'\n") | st.characters(max_codepoint=0x3FF)))
 def test_words_encoded_one_by_one_give_the_whole_texts_ids(encoders, text):
     ours, library = encoders

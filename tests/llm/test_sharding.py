@@ -4,13 +4,13 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from spendmap.llm import sharding
 from spendmap.llm.__main__ import main
 from spendmap.llm.balanced_tree import BalancedTree
-from tests.llm.support import frame, in_order, prose, with_clashing_columns
+from tests.llm.support import frame, in_order, many_examples, prose, with_clashing_columns
 
 SIZES = st.lists(st.integers(1, 25), max_size=60)
 
@@ -34,7 +34,7 @@ def loads_of(manifest):
     return loads
 
 
-@settings(deadline=None)
+@many_examples
 @given(st.lists(st.tuples(st.booleans(), st.integers(0, 50)), max_size=200))
 def test_the_tree_acts_like_a_sorted_list(steps):
     tree, keys = BalancedTree(), []
@@ -57,7 +57,7 @@ def test_the_tree_stays_balanced():
     assert tree.height <= 1.45 * math.log2(1002)
 
 
-@settings(max_examples=300, deadline=None)
+@many_examples
 @given(SIZES, st.integers(1, 60), st.integers(1, 8))
 def test_runs_equal_the_packing_of_single_groups(sizes, capacity, shards):
     histogram, loads = sorted(Counter(sizes).items(), reverse=True), Counter()
