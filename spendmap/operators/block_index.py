@@ -101,12 +101,18 @@ class BlockIndex:
         return f"coalesce({', '.join(probes)})"
 
     def _probe_in_place(self, probes: DataFrame) -> DataFrame:
-        """One join per level. A small index is broadcast once and the rows are not shuffled."""
-        cells, joined, labels = self._joinable_cells(), probes, []
-        for level, key in zip(LEVELS, self._keys("_address"), strict=True):
-            labels.append(f"_label_{level}")
-            level_cells = cells.toDF(f"_cell_{level}", labels[-1])
-            joined = joined.join(level_cells, F.expr(f"_cell_{level} = {key}"), "left")
+        """One join per level. A small index is broadcast once and the rows are not shuffled.
+
+        Of a large one, only the levels that are too large themselves shuffle the rows.
+        """
+        whole = [(level, self.cells.rows, "broadcast") for level in LEVELS]
+        joined, labels = probes, [F.lit(None).cast(self.cells.rows.schema["label"].dataType)]
+        for level, cells, hint in whole if self.cells.is_small else self.levels():
+            if hint:
+                labels.append(f"_label_{level}")
+                level_cells = cells.hint(hint).toDF(f"_cell_{level}", labels[-1])
+                key = _cell_key("_address", level, self.hosts_only)
+                joined = joined.join(level_cells, F.expr(f"_cell_{level} = {key}"), "left")
         return joined.select(*probes.columns, F.coalesce(*labels).alias("_label"))
 
     def _probe_distinct_addresses(self, probes: DataFrame) -> DataFrame:
@@ -116,15 +122,12 @@ class BlockIndex:
             probes.select("_address")
             .distinct()
             .select("_address", cells_around.alias("width", "cell"))
-            .join(self._joinable_cells(), "cell")
+            .join(self.cells.rows.hint("merge"), "cell")
             .groupBy("_address")
             .agg(F.min_by("label", "width").alias("_label"))
         )
         return Dimension.of(labels, "_address").attach(probes)
 
-    def _joinable_cells(self) -> DataFrame:
-        return self.cells.rows.hint("broadcast" if self.cells.is_small else "merge")
-
     def _keys(self, address: str) -> list[str]:
         return [_cell_key(address, level, self.hosts_only) for level in LEVELS]
 

@@ -53,11 +53,14 @@ class Dimension:
 
         A small dimension is broadcast. Of a large one only the rows of the hottest keys are, and
         just the other facts are shuffled. That reads the facts three times, so ``costly`` ones,
-        which come from more than a scan, are stored first.
+        which come from more than a scan, are stored first. A stream cannot be sampled for its
+        hottest keys, so all of it is shuffled; attach to its batches to avoid that.
         """
         keys = list(self.keys)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
+        if facts.isStreaming:
+            return facts.join(self.rows.hint("merge"), keys, how)
 
         facts = materialize(facts) if costly else facts
         key_hash = F.xxhash64(*keys)

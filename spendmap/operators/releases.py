@@ -13,6 +13,7 @@ from spendmap.functions import ipv4
 from spendmap.operators import blocks
 from spendmap.operators.block_index import BlockIndex
 from spendmap.operators.geolocation import UNKNOWN_GEO_ID
+from spendmap.operators.joins import Dimension, fits_broadcast
 from spendmap.schemas import FLAG_FIELDS, GEO_ID_FIELDS
 from spendmap.session import small_frame
 
@@ -46,12 +47,8 @@ def with_release_in_force(rows: DataFrame, day: Column, dates: Sequence[date]) -
         F.explode(F.sequence("release_date", last_day)).alias("_day"), "release_date"
     )
     newest = F.lit(dates[-1])
-    return (
-        rows.withColumn("_day", day)
-        .withColumn("_day", F.when(F.col("_day") > newest, newest).otherwise(F.col("_day")))
-        .join(F.broadcast(calendar), "_day", "left")
-        .drop("_day")
-    )
+    dated = rows.withColumn("_day", F.when(day > newest, newest).otherwise(day))
+    return Dimension(calendar, ["_day"], fits_broadcast(calendar)).attach(dated).drop("_day")
 
 
 class ReleaseLocator:
@@ -92,7 +89,7 @@ def diff_releases(releases: DataFrame) -> DataFrame:
         releases.sparkSession, roles, "release_date date, compared date, is_later boolean"
     )
     variants = (
-        releases.join(F.broadcast(sides), "release_date")
+        releases.join(sides.hint("broadcast" if fits_broadcast(sides) else "merge"), "release_date")
         .groupBy("compared", "network", *GEO_ID_FIELDS, *FLAG_FIELDS)
         .agg(F.bool_or(~F.col("is_later")).alias("before"), F.bool_or("is_later").alias("after"))
     )

@@ -2,11 +2,13 @@
 
 import ipaddress
 import random
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendmap import sql_functions
-from spendmap.operators import address_space, block_audit, blocks, geolocation, reports
+from spendmap.operators import address_space, block_audit, blocks, geolocation, releases, reports
 from spendmap.operators.joins import BROADCAST_LIMIT_SETTING
 from spendmap.session import small_frame, using_settings
 from spendmap.sources.files import unique_name
@@ -95,6 +97,38 @@ def test_a_stream_is_located_like_a_table(spark, either_join, tmp_path):
     assert dict(spark.table(f"located_by_{either_join}").collect()) == {"1.0.0.5": 7, "junk": 0}
 
 
+def test_a_stream_is_shuffled_only_for_the_levels_too_large_to_broadcast(spark, tmp_path, capsys):
+    (tmp_path / "addresses.txt").write_text("1.0.7.5\n2.0.0.1\n3.0.0.1\n")
+    networks = networks_of(spark, [("2.0.0.0/16", 2), *((f"1.0.{n}.0/24", 1) for n in range(200))])
+    with using_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        by_id = geolocation.geo_id_locator(networks)
+        located = by_id.locate(text_feed(spark, str(tmp_path)).toDF("client_ip"))
+    writer = located.writeStream.format("memory").queryName("located_by_level")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert plan.count("Join") == 2 and plan.count("SortMergeJoin") == 1
+    assert bag(spark.table(query.name)) == bag([("1.0.7.5", 1), ("2.0.0.1", 2), ("3.0.0.1", 0)])
+
+
+def test_a_calendar_of_any_size_gives_tables_and_streams_their_release(
+    spark, either_join, tmp_path
+):
+    dates = [date(1970, 1, 1), date(2017, 10, 3)]
+    expected = {"1969-12-31": None, "2017-10-02": dates[0], "2030-01-01": dates[1], "junk": None}
+    (tmp_path / "days.txt").write_text("".join(f"{day}\n" for day in expected))
+
+    def in_force(lines):
+        day = F.col("line").try_cast("date")
+        return releases.with_release_in_force(lines.toDF("line"), day, dates)
+
+    assert dict(in_force(spark.read.text(str(tmp_path))).collect()) == expected
+    writer = in_force(text_feed(spark, str(tmp_path))).writeStream.trigger(availableNow=True)
+    writer.format("memory").queryName(f"dated_by_{either_join}").start().awaitTermination()
+    assert dict(spark.table(f"dated_by_{either_join}").collect()) == expected
+
+
 def test_a_range_file_may_hold_ranges_that_are_no_blocks(spark):
     ranges = [(3, 3, 1), (4, 1000, 2), (1002, 2**31 + 5, 3)]
     table = small_frame(spark, ranges, "low_num bigint, high_num bigint, geoname_id bigint")
