@@ -22,6 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,23 @@ from spendmap.llm.documents import readable_texts
 # The split pattern that goes with the 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16. The tiktoken library does not know
+# them, so they have to split like any unassigned character although ``regex`` does.
+_RECENT = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    "\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 LEAF_BYTES = 4
 LEAF_IDS = 2048
 
@@ -55,6 +73,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+def split_texts(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> Iterator[list[str]]:
+    """The matches of a split pattern in each text, by the character classes of Unicode 16."""
+    compiled, has_recent = regex.compile(pattern), pc.match_substring_regex(texts, _RECENT)
+    for text, is_recent in zip(texts.to_pylist(), has_recent.to_pylist()):
+        if is_recent:
+            matches = compiled.finditer(regex.sub(_RECENT, _NEVER_ASSIGNED, text))
+            yield [text[match.start() : match.end()] for match in matches]
+        else:
+            yield compiled.findall(text)
+
+
 class BytePairCodec:
     """Maps over whole tables for one vocabulary, which is read once and broadcast.
 
@@ -81,10 +110,11 @@ class BytePairCodec:
         return texts.mapInArrow(lambda batches: self._decode(self._encode(batches)), _DECODED)
 
     def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, split = TokenTree(self._ranks.value), regex.compile(self._pattern).findall
+        tree = TokenTree(self._ranks.value)
         packed = _Memo(lambda match: array("i", tree.encode(match.encode())).tobytes())
         for chunk in text_chunks(batches):
-            each = [b"".join(map(packed.__getitem__, split(t))) for t in chunk["text"].to_pylist()]
+            split = split_texts(chunk["text"], self._pattern)
+            each = [b"".join(map(packed.__getitem__, matches)) for matches in split]
             ids = np.frombuffer(b"".join(each), np.int32)
             ends = offsets_of(np.array([len(one) for one in each])) // ids.itemsize
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)

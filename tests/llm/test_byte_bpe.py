@@ -1,7 +1,9 @@
 """The tree reduction against the tiktoken library."""
 
 import hashlib
+import sys
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spendmap.llm import jobs
-from spendmap.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, TokenTree, read_ranks
+from spendmap.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, TokenTree, read_ranks, split_texts
 from spendmap.llm.tokenization import tokenizer_file
 from tests.llm.support import frame, in_order, many_examples, prose, with_clashing_columns
 
@@ -48,6 +50,7 @@ def test_odd_texts_encode_like_the_library_and_decode_to_themselves(spark, file)
         "",
         "I'm  here\xa0\x1c\x85 \n\n it's 2024 ½ <|endoftext|> 😀 e\u0301 中文 \t",
         "a" * 50_001,
+        "a\U000323b0's 1\U00011de0'll",
         "-" * 9999 + " " * 3000 + "x",
         prose(1, 10_000).replace(" ", ""),
         prose(2, 50_000),
@@ -59,6 +62,15 @@ def test_odd_texts_encode_like_the_library_and_decode_to_themselves(spark, file)
     assert in_order(found) == in_order((n, encode(text or ""), text or "") for n, text in rows)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_same_kind_as_in_the_library(kind):
+    characters = [chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n <= 0xDFFF]
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    encoding = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    (found,) = split_texts(pa.array(["".join(characters)]), kind)
+    assert set(found) == set(encoding.decode(encoding.encode_ordinary("".join(characters))))
+
+
 def test_nothing_decodes_to_nothing(spark):
     codec = BytePairCodec(spark, tokenizer_file(jobs.BYTE_RANKS))
     assert codec.decode(spark.sql("SELECT 1 AS doc_id, NULL AS ids")).first().decoded == b""
