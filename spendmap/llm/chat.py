@@ -6,7 +6,8 @@ turns as fit. Every window opens with the system turn and repeats the latest ear
 its history allowance. The loss mask covers an assistant's text only where it is new.
 
 A conversation of any length is safe: its prefix sums are taken in blocks, and it is cut in
-segments of a few dozen windows that are worked on apart.
+segments of a few dozen windows that are worked on apart. Where turn numbers make poor blocks,
+being missing, repeated or far apart, the sums are taken in even slices of the sorted turns.
 """
 
 from __future__ import annotations
@@ -18,12 +19,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmap.llm.expressions import let
+from spendmap.operators.joins import Dimension
+from spendmap.operators.ranking import with_running_totals
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 # A turn's two markers and two line breaks.
 MARKER_TOKENS = 4
 
+# The most turns of a block, and blocks of a conversation, that one task sums.
+TASK_ROWS = 65_536
+
 _BLOCK_TURNS = 1024
 
 
@@ -59,6 +65,7 @@ def format_windows(
     turns: DataFrame,
     budget: Budget = Budget(),
     count_tokens: Callable[[Column], Column] = estimate_tokens,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """One row per window for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -70,15 +77,17 @@ def format_windows(
 
     Turns go by ``turn`` with nulls last, and ties by role and text. Repeated rows are all kept. A
     null role or text is empty, rows with a null ``conv_id`` are one conversation, and other columns
-    are ignored.
+    are ignored. ``task_rows`` changes how the work is spread, never the result.
     """
-    return format_segments(turns, budget, count_tokens).select("conv_id", F.inline("windows"))
+    segments = format_segments(turns, budget, count_tokens, task_rows)
+    return segments.select("conv_id", F.inline("windows"))
 
 
 def format_segments(
     turns: DataFrame,
     budget: Budget = Budget(),
     count_tokens: Callable[[Column], Column] = estimate_tokens,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """The same ``windows`` in one array per segment, and whether that ``is_whole`` conversation.
 
@@ -86,13 +95,14 @@ def format_segments(
     longer ones are shuffled a second time.
     """
     turns = _rendered(turns, count_tokens)
-    blocks = _block_sums(turns)
-
-    def segments(blocks: DataFrame, gathered_by: str) -> DataFrame:
-        return _segments(_with_prefix_sums(turns, blocks), gathered_by, budget)
-
-    short, long = blocks.where("is_only"), blocks.where(~F.col("is_only"))
-    rows = segments(short, "part").union(segments(long, "part.conv_id"))
+    unwieldy = _unwieldy(turns, task_rows)
+    if unwieldy.isEmpty():
+        rows = _segments_by_blocks(turns, budget)
+    else:
+        turns = turns.withColumn("conversation", F.struct("part.conv_id"))
+        turns = Dimension.of(unwieldy, "conversation").attach(turns)
+        rows = _segments_by_blocks(turns.where(F.col("load").isNull()), budget)
+        rows = rows.union(_segments_by_slices(turns.where(F.col("load").isNotNull()), budget))
     windows = let(F.col("turns"), lambda turns: _windows(turns, F.col("origin"), budget))
     formatted = F.transform(windows, lambda window: _formatted(window, budget))
     return rows.select("conv_id", "is_whole", formatted.alias("windows"))
@@ -130,6 +140,35 @@ def _rendered(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Dat
     return rows.withColumn("tokens", tokens.cast("bigint"))
 
 
+def _unwieldy(turns: DataFrame, task_rows: int) -> DataFrame:
+    """Each ``conversation`` whose blocks would put too large a ``load`` of rows on one task."""
+    blocks = turns.groupBy("part").count()
+    conversations = blocks.groupBy(F.struct("part.conv_id").alias("conversation"))
+    loads = conversations.agg(F.greatest(F.max("count"), F.count("*")).alias("load"))
+    return loads.where(F.col("load") > task_rows)
+
+
+def _segments_by_blocks(turns: DataFrame, budget: Budget) -> DataFrame:
+    blocks = _block_sums(turns)
+    short = _with_prefix_sums(turns, blocks.where("is_only"))
+    long = _with_prefix_sums(turns, blocks.where(~F.col("is_only")))
+    return _segments(short, "part", budget).union(_segments(long, "part.conv_id", budget))
+
+
+def _segments_by_slices(turns: DataFrame, budget: Budget) -> DataFrame:
+    summed = with_running_totals(turns, ["conversation"], _order(), turns=F.lit(1), tokens="tokens")
+    sums = {
+        "place": F.col("running_turns") - 1,
+        "start": F.col("running_tokens") - F.col("tokens"),
+        "whole": F.col("total_tokens"),
+    }
+    return _segments(summed.withColumns(sums), "part.conv_id", budget)
+
+
+def _order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
 def _block_sums(turns: DataFrame) -> DataFrame:
     """``place`` and ``start``, the turns and tokens before each block, and the ``whole`` tokens."""
     conversation = Window.partitionBy("part.conv_id")
@@ -146,7 +185,7 @@ def _block_sums(turns: DataFrame) -> DataFrame:
 
 def _with_prefix_sums(turns: DataFrame, blocks: DataFrame) -> DataFrame:
     """The turns of some blocks, with ``place`` and ``start`` carried on to each turn."""
-    so_far = Window.partitionBy("part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    so_far = Window.partitionBy("part").orderBy(*_order())
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return turns.join(blocks.hint("merge"), "part").withColumns(
         {
