@@ -1,4 +1,4 @@
-"""Totals, numbering and components for groups of any size, without one task per group.
+"""Totals, joins, numbering and components for groups of any size, without one task per group.
 
 A group's rows are spread over as many slices as there are shuffle partitions. Only the slices'
 partial results meet in one place. Nothing is broadcast, and keys must not be null.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendmap.functions.columns import ColumnOrName
 from spendmap.llm.scratch import Scratch, shuffle_partitions
+from spendmap.operators.joins import JoinType
 
 # An aggregate that can also merge its own partial results (sum, min, max), and its input.
 Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
@@ -39,6 +40,15 @@ def with_group_totals(
     return rows.join(whole if having is None else whole.where(having), [key, "salt"]).drop("salt")
 
 
+def join_in_slices(
+    rows: DataFrame, per_group: DataFrame, key: str, spread_by: str, how: JoinType = "inner"
+) -> DataFrame:
+    """Join a table with one row per group, by copying that row to each of the group's slices."""
+    rows = salted(rows, spread_by)
+    copies = rows.select(key, "salt").distinct().join(per_group, key)
+    return rows.join(copies, [key, "salt"], how).drop("salt")
+
+
 def number_within(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, in a shuffled order that ``order`` fixes."""
     rows = salted(rows, *order)

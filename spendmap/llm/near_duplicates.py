@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmap.llm.documents import packed, readable_texts, unpacked
-from spendmap.llm.groups import Total, components, salted, with_group_totals
+from spendmap.llm.groups import Total, components, join_in_slices, salted, with_group_totals
 from spendmap.llm.order_minhash import OrderMinHash
 from spendmap.llm.scratch import Scratch
 
@@ -49,14 +49,16 @@ def near_duplicate_classes(
     pairs = spokes.where(fit).select(F.col("hub.doc_id").alias("hub"), "doc_id")
     early = components(_aligned(pairs, texts, method, scratch))
 
-    unsettled = _unsettled(_follow(spokes.withColumn("class_id", F.col("doc_id")), early))
-    pairs = _overlapping(unsettled.join(texts, "doc_id"), method, scratch)
-    links = _aligned(pairs, texts, method, scratch)
-    late = components(_follow(_follow(links, early, "hub"), early, "doc_id"))
-    scratch.keep_only(copies)
+    class_id = F.coalesce("root", "doc_id").alias("class_id")
+    classed = spokes.join(early.toDF("doc_id", "root"), "doc_id", "left").select("*", class_id)
+    pairs = _overlapping(_unsettled(classed).join(texts, "doc_id"), method, scratch)
+    links = scratch.store(_aligned(pairs, texts, method, scratch))
+    late = components(_follow(_follow(links, early, "hub", "doc_id"), early, "doc_id", "hub"))
+    roots = scratch.store(_follow(early, late, "root", "node").union(late))
+    scratch.keep_only(copies, roots)
 
     classes = copies.select("doc_id", F.col("original").alias("class_id"))
-    classes = _follow(_follow(classes, early), late)
+    classes = _follow(classes, roots, "class_id", "doc_id")
     return classes.union(rows.where(F.col("doc_id").isNull()).select("doc_id", "doc_id"))
 
 
@@ -102,10 +104,10 @@ def _aligned(
     return both.mapInArrow(method.verify, "hub bigint, doc_id bigint")
 
 
-def _follow(rows: DataFrame, roots: DataFrame, column: str = "class_id") -> DataFrame:
-    """Replace the ids in ``column`` by their roots. Spark splits the join for a large class."""
-    joined = rows.join(roots.toDF(column, "root"), column, "left")
-    return joined.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
+def _follow(rows: DataFrame, roots: DataFrame, column: str, spread_by: str) -> DataFrame:
+    """Replace the ids in ``column`` by their roots, however many rows share an id."""
+    joined = join_in_slices(rows, roots.toDF(column, "followed"), column, spread_by, "left")
+    return joined.withColumn(column, F.coalesce("followed", column)).select(*rows.columns)
 
 
 def _in_several_classes(rows: DataFrame, key: str, **totals: Total) -> DataFrame:

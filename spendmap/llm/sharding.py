@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spendmap.llm.balanced_tree import BalancedTree
 from spendmap.llm.documents import packed, unpacked, whole_text
-from spendmap.llm.groups import number_within
+from spendmap.llm.groups import join_in_slices, number_within
 from spendmap.llm.scratch import Scratch
 from spendmap.operators.joins import Dimension
 from spendmap.session import small_frame
@@ -71,7 +71,7 @@ def assign_shards(
 
     numbered = number_within(groups, "group_size", ["digest"], "number")
     placed = scratch.store(_in_their_runs(numbered, runs).select("digest", "shard"))
-    rows = scratch.store(rows.join(placed, "digest").drop("digest"))
+    rows = scratch.store(join_in_slices(rows, placed, "digest", "doc_id").drop("digest"))
     scratch.keep_only(rows)
     rows = number_within(rows, "shard", ["doc_id", "size", "text_crc32"], "slot")
     return rows.select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -2,12 +2,14 @@
 
 import os
 import random
+from collections import Counter
 from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
 from spendmap.llm import groups
 from spendmap.llm.scratch import Scratch
+from spendmap.session import using_settings
 from tests.llm.support import frame
 
 
@@ -26,6 +28,16 @@ def test_a_hot_group_is_totalled_and_numbered_in_slices(spark):
     assert {row.number for row in numbered if row.key} == {0}
 
 
+def test_a_hot_group_is_joined_in_many_tasks(spark, many_partitions):
+    rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, 0).otherwise(F.col("id")))
+    names = frame(spark, [(0, "hot"), (2500, "rare"), (-1, "unused")], "key bigint, name string")
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = groups.join_in_slices(rows, names, "key", "id", "left")
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.name for row in found) == {"hot": 2000, "rare": 1, None: 999}
+    assert max(Counter(row.task for row in found if row.key == 0).values()) < 1000
+
+
 def test_components_follow_long_chains_and_any_ids(spark):
     chain = random.Random(1).sample(range(-40, 40), 40)
     links = [*zip(chain, chain[1:]), (2**63 - 1, -(2**63)), (100, 100), (201, 200), (200, 201)]
