@@ -70,16 +70,13 @@ def passage_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies among sequences of 2,048 tokens."""
-    return place_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+    return packing.pack_pieces(_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def place_pieces(documents: DataFrame) -> DataFrame:
     """The packed pieces of ``documents`` with their ids and a checksum of them."""
-    pieces = packing.pack_documents(documents, tokenizer_file(PACKING_TOKENIZER))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
-    )
+    placed = packing.pack_pieces(_pieces(documents))
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +112,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
+    pieces = packing.cut_documents(documents, tokenizer_file(PACKING_TOKENIZER))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -3,7 +3,7 @@
 Only a document longer than a sequence is cut. The pieces' lengths, not their tokens, are dealt at
 random into groups of a bounded size, so each group sees the corpus's mix of lengths. A task packs
 one group by ``swap_search``, which wastes about one sequence per group. The tokens move once, when
-the placements are joined back.
+the placements are joined back, and not at all for a caller who packs the pieces without them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmap.llm.batches import offsets_of, ranges, text_chunks
-from spendmap.llm.documents import readable_texts
+from spendmap.llm.documents import packed, readable_texts
 from spendmap.llm.scratch import Scratch
 from spendmap.llm.swap_search import SwapSearch, best_fit_decreasing
 from spendmap.llm.tokenization import TextEncoder
@@ -39,25 +39,43 @@ def pack_documents(
     A null or empty text is the end id alone. Every row is packed, whether its id is null or
     recurs. Other columns are ignored.
     """
-    if min(capacity, group_size) < 1:
-        raise ValueError("The capacity and the group size must be positive.")
-    spark = documents.sparkSession
-    pieces = readable_texts(documents).mapInArrow(
-        partial(_cut, encoder=TextEncoder(spark, tokenizer_path), capacity=capacity, end_id=end_id),
+    pieces = cut_documents(documents, tokenizer_path, capacity, end_id)
+    return pack_pieces(pieces, capacity, group_size)
+
+
+def cut_documents(
+    documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
+) -> DataFrame:
+    """The pieces of ``pack_documents``, not yet placed. Nothing is shuffled."""
+    if capacity < 1:
+        raise ValueError("The capacity must be positive.")
+    encoder = TextEncoder(documents.sparkSession, tokenizer_path)
+    return readable_texts(documents).mapInArrow(
+        partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
-    pieces, count = Scratch(spark).store_measured(
-        pieces.withColumn("handle", F.monotonically_increasing_id()), F.count("*")
-    )
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 20_000) -> DataFrame:
+    """Give rows of ``doc_id``, ``piece`` and ``length`` a new ``sequence_id`` and ``offset``.
+
+    Other columns pass through, and repeated rows each get a place. A length that is null or lies
+    outside 1 to ``capacity`` fails the job.
+    """
+    if min(capacity, group_size) < 1:
+        raise ValueError("The capacity and the group size must be positive.")
+    rows = packed(pieces.drop("sequence_id", "offset"), F.monotonically_increasing_id())
+    rows, count = Scratch(pieces.sparkSession).store_measured(rows, F.count("*"))
     group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(count // group_size + 1))
     placements = (
-        pieces.select(group.alias("group"), "doc_id", "piece", "length", "handle")
+        rows.select("row.doc_id", "row.piece", "row.length", "key")
+        .withColumn("group", group)
         .groupBy("group")
         .applyInArrow(
-            lambda rows: _place(rows, capacity), "handle bigint, sequence_id bigint, offset bigint"
+            lambda group: _place(group, capacity), "key bigint, sequence_id bigint, offset bigint"
         )
     )
-    return pieces.join(placements, "handle").drop("handle")
+    return rows.join(placements, "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -97,15 +115,17 @@ def _cut(
 
 
 def _place(pieces: pa.Table, capacity: int) -> pa.Table:
-    pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "piece", "handle")])
+    pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "piece", "key")])
     sizes = pieces["length"].to_pylist()
+    if not all(size and 0 < size <= capacity for size in sizes):
+        raise ValueError(f"Every piece must have 1 to {capacity} tokens.")
     bins = SwapSearch(best_fit_decreasing(sizes, capacity), sizes, capacity).run()
     order, counts = np.concatenate(bins), np.array([len(items) for items in bins])
     before = offsets_of(np.array(sizes)[order])[:-1]
     numbers = (pieces["group"][0].as_py() << 32) + np.arange(len(bins))
     return pa.table(
         {
-            "handle": pieces["handle"].take(order),
+            "key": pieces["key"].take(order),
             "sequence_id": np.repeat(numbers, counts),
             "offset": before - np.repeat(before[offsets_of(counts)[:-1]], counts),
         }

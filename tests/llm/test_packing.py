@@ -9,14 +9,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from spendmap.llm import jobs
-from spendmap.llm.packing import assemble_sequences, pack_documents
+from spendmap.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from spendmap.llm.swap_search import SwapSearch, best_fit_decreasing
 from spendmap.llm.tokenization import TextEncoder, tokenizer_file
 from tests.llm.support import frame, in_order, many_examples, prose, with_clashing_columns
 
+PIECES = "doc_id bigint, piece int, length bigint"
+
 
 def pieces_of(rows, file, capacity):
     tokenizer = Tokenizer.from_file(tokenizer_file(file))
@@ -100,3 +103,17 @@ def test_the_sample_needs_hardly_more_than_the_fewest_sequences(spark, sample_di
 
 def test_an_empty_table_has_no_pieces(spark):
     assert jobs.place_pieces(frame(spark, [])).collect() == []
+
+
+def test_pieces_are_packed_without_their_ids_and_keep_other_columns(spark):
+    rows = [(1, 0, 4), (1, 0, 4), (None, None, 3), (2, 0, 3), (3, 0, 3), (4, 0, 3), (5, 0, 10)]
+    pieces = with_clashing_columns(frame(spark, rows, PIECES), "key", "row", "group", "offset")
+    placed = pack_pieces(pieces, capacity=10).collect()
+    assert in_order(p[:6] for p in placed) == in_order((*row, *["mine"] * 3) for row in rows)
+    assert list(fills_of(placed, 10).values()) == [10, 10, 10]
+
+
+@pytest.mark.parametrize("length", [None, 0, 11])
+def test_a_piece_that_cannot_be_placed_fails_the_job(spark, length):
+    with pytest.raises(PythonException, match="1 to 10 tokens"):
+        pack_pieces(frame(spark, [(1, 0, length)], PIECES), capacity=10).collect()
