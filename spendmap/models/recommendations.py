@@ -20,7 +20,7 @@ from spendmap.models import features
 from spendmap.operators import ranking, records
 from spendmap.operators.derived import with_derived
 from spendmap.operators.joins import Dimension
-from spendmap.session import materialize
+from spendmap.operators.task_sizes import materialize_groups, tasks_for
 
 _PRODUCT = ["category", "product"]
 _CHOICE = ["client_ip", *_PRODUCT]
@@ -35,9 +35,14 @@ _PAGE = 64
 def recommend(purchases: DataFrame, k: int = 10, smoothing: float = 3.0) -> DataFrame:
     """For every client, the ``k`` best products it has not bought; ``pos`` 1 is the best."""
     named = purchases.where(features.has_category() & (F.col("product") != ""))
-    bought = materialize(records.from_clients(named).select(*_CHOICE).distinct())
+    choices = records.from_clients(named).select(*_CHOICE)
+    bought = materialize_groups(choices.distinct(), purchases.count())
     products = Dimension.of(_shelved_products(bought), *_PRODUCT)
 
+    # Each product that a client has bought can open another shelf, with k offers on it.
+    all_buyers = products.rows.agg(F.sum("buyers")).collect()[0][0] or 0
+    tasks = tasks_for(purchases.sparkSession, all_buyers * k)
+
     spots = F.expr(
         "inline(array(struct(category_shelf AS shelf, category_place AS place), "
         f"struct({_OVERALL_SHELF}L AS shelf, id AS place)))"
@@ -45,7 +50,7 @@ def recommend(purchases: DataFrame, k: int = 10, smoothing: float = 3.0) -> Data
     taken = products.attach(bought, "inner").select("client_ip", spots)
     on_shelves = products.rows.select(spots, "id", "category_share", "overall_share")
     offers = Dimension(on_shelves, ["shelf", "place"], products.is_small).attach(
-        _first_free_places(taken, k), "inner", costly=True
+        _first_free_places(taken, k, tasks), "inner", costly=True
     )
 
     # Only a category's shelf gives the full score. A product of one of the client's categories
@@ -59,15 +64,20 @@ def recommend(purchases: DataFrame, k: int = 10, smoothing: float = 3.0) -> Data
 
 
 def with_hits(recommendations: DataFrame, later_purchases: DataFrame) -> DataFrame:
-    """Add ``hit``: whether the client went on to buy the recommended product."""
+    """Add ``hit``: whether the client went on to buy the recommended product.
+
+    A task holds a bounded share of the later purchases, and the recommendations stream past it.
+    """
+    tasks = tasks_for(later_purchases.sparkSession, later_purchases.count())
     choices = with_derived(later_purchases, "choice", F.struct(*_CHOICE))
     hits = choices.select("choice.*").distinct().withColumn("hit", F.lit(True))
-    marked = recommendations.join(hits, _CHOICE, "left").fillna(False, ["hit"])
-    return marked.select(*recommendations.columns, "hit")
+    lookup = hits.repartition(tasks, *_CHOICE).hint("shuffle_hash")
+    marked = recommendations.repartition(tasks, *_CHOICE).join(lookup, _CHOICE, "left")
+    return marked.fillna(False, ["hit"]).select(*recommendations.columns, "hit")
 
 
 def _shelved_products(bought: DataFrame) -> DataFrame:
-    """Each product's place and share of buyers, in its category and, as ``id``, overall."""
+    """Each product's ``buyers``, and its place and share by category and, as ``id``, overall."""
     buyers = bought.groupBy(*_PRODUCT).agg(F.count("*").alias("buyers"))
     numbered = ranking.number_rows(buyers, [F.desc("buyers"), *_PRODUCT])
     overall = numbered.withColumnRenamed("pos", "id")
@@ -79,6 +89,7 @@ def _shelved_products(bought: DataFrame) -> DataFrame:
     return ranked.join(shelves, "category").select(
         *_PRODUCT,
         "id",
+        "buyers",
         (F.col("buyers") / F.lit(all_buyers)).alias("overall_share"),
         "category_shelf",
         F.col("running_place").alias("category_place"),
@@ -86,11 +97,12 @@ def _shelved_products(bought: DataFrame) -> DataFrame:
     )
 
 
-def _first_free_places(taken: DataFrame, k: int) -> DataFrame:
+def _first_free_places(taken: DataFrame, k: int, tasks: int) -> DataFrame:
     """Each client's first ``k`` unbought places per shelf, and how many it has ``taken`` there.
 
     Even a client that bought everything is only one row per page by the time it is shuffled.
     Each page answers for the places up to the client's next page, as far as they can be needed.
+    That multiplies the rows after the shuffle, so Spark cannot choose the number of ``tasks``.
     """
     bit = F.expr(f"shiftleft(1L, int(place % {_PAGE}))")
     page = (F.col("place") - F.col("place") % _PAGE).alias("page")
@@ -105,7 +117,7 @@ def _first_free_places(taken: DataFrame, k: int) -> DataFrame:
         "stop": F.least(F.lead("page").over(along) - 1, bought.over(along) + k),
     }
     return (
-        pages.repartition("client_ip")
+        pages.repartition(tasks, "client_ip")
         .withColumns(stretch)
         .where("start <= stop")
         .withColumn("place", F.explode(F.sequence("start", "stop")))
