@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendmap import sql_functions
 from spendmap.operators import address_space, block_audit, blocks, geolocation, releases, reports
+from spendmap.operators.block_index import LEVELS, BlockIndex
 from spendmap.operators.joins import BROADCAST_LIMIT_SETTING
 from spendmap.session import small_frame, using_settings
 from spendmap.sources.files import unique_name
@@ -147,6 +148,20 @@ def test_purchases_are_located_by_hash_joins_without_a_shuffle(sample, capsys):
         assert unwanted not in plan
 
 
+@pytest.mark.parametrize("hosts_only", [False, True])
+def test_each_join_of_a_larger_index_gets_only_its_level(
+    spark, monkeypatch, capsys, tangled_blocks, edge_addresses, hosts_only
+):
+    monkeypatch.setattr("spendmap.operators.block_index.SHARED_BROADCAST_BYTES", 0)
+    listed = blocks.located_blocks(networks_of(spark, tangled_blocks))
+    index, ranges = BlockIndex.build(listed, "geo_id", hosts_only), spans(tangled_blocks)
+    found = index.attach(column_of(spark, edge_addresses, "ip_num bigint"), "ip_num", "geo_id")
+    assert bag(found) == bag((n, search(ranges, n, int(hosts_only), None)) for n in edge_addresses)
+    plan = plan_of(found, capsys).partition("Initial Plan")[0]
+    assert plan.count("+- BroadcastExchange") == plan.count("Join") == len(LEVELS)
+    assert "ReusedExchange" not in plan and "hashpartitioning" not in plan
+
+
 def test_the_two_country_reports_follow_their_own_rules(spark):
     listed = [("1.0.0.0/24", 1), ("2.0.0.0/24", 2), ("3.0.0.0/31", 3), ("4.0.0.0/24", 99)]
     networks = networks_of(spark, listed)
