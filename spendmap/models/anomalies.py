@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spendmap.models import features
 from spendmap.operators import geolocation, records
-from spendmap.session import materialize
 
 # The 90th percentile of a normal distribution lies this many deviations above its median.
 _DEVIATIONS_TO_P90 = 1.2816
@@ -28,7 +27,7 @@ def flag_unusual_clients(
     which the few extreme ones cannot shift. ``score`` is the most deviations by which a client
     exceeds any median, and ``reason`` names that signal. ``geo_id`` and ``access`` are context.
     """
-    clients = materialize(features.habits(records.from_clients(purchases), "client_ip"))
+    clients = features.habits(records.from_clients(purchases), "client_ip")
     signals = _signals()
     spreads = [F.percentile_approx(signal, [0.5, 0.9]) for signal in signals.values()]
     learned = clients.agg(*spreads).collect()[0]

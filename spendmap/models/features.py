@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from spendmap.functions import money, times
 from spendmap.operators import ranking
 from spendmap.operators.joins import Dimension
+from spendmap.operators.task_sizes import materialize_groups
 from spendmap.session import materialize
 
 HOURS_PER_BAND = 4
@@ -49,7 +50,7 @@ def habits(purchases: DataFrame, key: str) -> DataFrame:
     """Per ``key``: how much it buys, at what prices, how fast and at which times of day.
 
     ``hurried`` counts the purchases that followed another within the same clock minute, and each
-    of the ``DAY_BANDS`` those made in that part of the day.
+    of the ``DAY_BANDS`` those made in that part of the day. The result is computed once and stored.
     """
     minute = times.slot(times.parse_seconds(), times.MINUTE)
     minutes = purchases.groupBy(key, minute.alias("minute")).agg(
@@ -60,7 +61,7 @@ def habits(purchases: DataFrame, key: str) -> DataFrame:
     )
     timed = F.when(F.col("minute").isNotNull(), F.col("n")).otherwise(1)
     band = F.pmod(times.slot("minute", HOURS_PER_BAND * 60), F.lit(len(DAY_BANDS)))
-    return minutes.groupBy(key).agg(
+    per_key = minutes.groupBy(key).agg(
         F.sum("n").alias("cnt"),
         money.amount(F.sum("cents")).alias("spend"),
         F.try_divide(F.sum("log_prices"), F.sum("priced")).alias("mean_log_price"),
@@ -71,6 +72,7 @@ def habits(purchases: DataFrame, key: str) -> DataFrame:
             for i, name in enumerate(DAY_BANDS)
         ],
     )
+    return materialize_groups(per_key, purchases.count())
 
 
 def _sparse_vector(size: int, places: Column, values: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from spendmap.models import recommendations
+from spendmap.models import features, recommendations
 from spendmap.operators.task_sizes import ROWS_PER_TASK_SETTING
 from spendmap.session import using_settings
 from tests.support import bag, purchase, purchases_of
@@ -33,3 +33,12 @@ def test_hits_are_looked_up_in_more_tasks_as_they_grow(spark):
     assert max(partition_sizes(marked)) <= 200
     expected = [(f"client {n}", n % 40 < 20) for n in range(4000)]
     assert bag(marked.select("client_ip", "hit")) == bag(expected)
+
+
+def test_habits_are_summed_in_more_tasks_as_they_grow(spark):
+    purchases, settings = one_purchase_each(spark, 4000), spark.conf.getAll
+    with using_settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        habits = features.habits(purchases, "client_ip")
+    assert max(partition_sizes(habits)) <= 200
+    assert bag(habits) == bag(features.habits(purchases, "client_ip"))
+    assert spark.conf.getAll == settings
