@@ -11,6 +11,7 @@ from tests.support import bag, duck
 JOBS = [
     "compare_country_rules",
     "range_join_country",
+    "geo_lookup_coverage",
 ]
 
 
