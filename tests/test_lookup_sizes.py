@@ -12,6 +12,7 @@ JOBS = [
     "compare_country_rules",
     "range_join_country",
     "geo_lookup_coverage",
+    "aggregate_cidr_blocks",
 ]
 
 
