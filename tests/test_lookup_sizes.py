@@ -13,6 +13,7 @@ JOBS = [
     "range_join_country",
     "geo_lookup_coverage",
     "aggregate_cidr_blocks",
+    "uncovered_address_ranges",
 ]
 
 
