@@ -15,6 +15,7 @@ JOBS = [
     "aggregate_cidr_blocks",
     "uncovered_address_ranges",
     "top_countries_by_name",
+    "restate_spend_for_release",
 ]
 
 
