@@ -16,6 +16,7 @@ JOBS = [
     "uncovered_address_ranges",
     "top_countries_by_name",
     "restate_spend_for_release",
+    "top_networks_by_country",
 ]
 
 
