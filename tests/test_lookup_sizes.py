@@ -17,6 +17,7 @@ JOBS = [
     "top_countries_by_name",
     "restate_spend_for_release",
     "top_networks_by_country",
+    "flatten_ip_ranges",
 ]
 
 
