@@ -18,6 +18,7 @@ JOBS = [
     "restate_spend_for_release",
     "top_networks_by_country",
     "flatten_ip_ranges",
+    "spend_by_country",
 ]
 
 
