@@ -19,6 +19,7 @@ JOBS = [
     "top_networks_by_country",
     "flatten_ip_ranges",
     "spend_by_country",
+    "proxy_satellite_spend",
 ]
 
 
