@@ -60,7 +60,7 @@ def register_ip_to_geo(networks: DataFrame) -> None:
     by address before calling it. Register it again to take up a changed block table.
     """
     index = geolocation.geo_id_locator(networks).index
-    for level, cells, hint in index.levels():
+    for level, cells, hint in index.sql_levels():
         view = cells.hint(hint) if hint else cells.limit(0)
         view.createOrReplaceTempView(f"{GEO_CELLS}_{level}")
     _define(networks.sparkSession, _ADDRESS_FUNCTIONS | _geo_functions(index, GEO_CELLS))
@@ -79,12 +79,12 @@ def install(networks: DataFrame, database: str, folder: str) -> None:
     earlier = spark.sql(f"SHOW TABLES IN {quote_name(database)} LIKE '{_STORED_CELLS}_*'").collect()
 
     index, views = geolocation.geo_id_locator(networks).index, {}
-    for level, cells, hint in index.levels():
-        views[level] = "SELECT 0L AS cell, 0L AS label LIMIT 0"
+    for level, cells, hint in index.sql_levels():
+        views[level] = "SELECT 0L AS cell, array(0L) AS labels LIMIT 0"
         if hint:
             table = f"{_STORED_CELLS}_{unique_name()}"
             cells.write.saveAsTable(prefix + table, "parquet", path=f"{folder}/{table}")
-            views[level] = f"SELECT /*+ {hint}({table}) */ cell, label FROM {prefix}{table}"
+            views[level] = f"SELECT /*+ {hint}({table}) */ cell, labels FROM {prefix}{table}"
     for level, query in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {prefix}{GEO_CELLS}_{level} AS {query}")
     _define(spark, _ADDRESS_FUNCTIONS | _geo_functions(index, prefix + GEO_CELLS), prefix)

@@ -90,3 +90,9 @@ def test_broadcasts_are_decided_by_measured_bytes(spark):
         assert not fits_broadcast(column_of(spark, ["x" * 2000]))
     with using_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
         assert not fits_broadcast(column_of(spark, ["x"]))
+
+
+def test_the_items_of_an_array_count_towards_the_broadcast_limit(spark):
+    with using_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        assert fits_broadcast(column_of(spark, [["x", None], [], None], "names array<string>"))
+        assert not fits_broadcast(column_of(spark, [["x" * 400] * 3, None], "names array<string>"))
