@@ -95,10 +95,11 @@ def access_spend(purchases: DataFrame, networks: DataFrame) -> DataFrame:
 
 def lookup_coverage(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:
     """Daily purchases and spend by ``outcome``: named, or the first reason for having no name."""
-    any_block = BlockIndex.build(blocks.valid_blocks(networks), F.lit(True))
+    without_id = blocks.valid_blocks(networks.where(blocks.best_geo_id().isNull()))
+    unlocated = BlockIndex.build(without_id, F.lit(True))
     by_id = geolocation.geo_id_locator(networks).index
     addresses = records.with_ip_number(address_totals(purchases, "dt"))
-    listed = any_block.attach(addresses, "ip_num", "listed", costly=True)
+    listed = unlocated.attach(addresses, "ip_num", "unlocated", costly=True)
     located = by_id.attach(listed, "ip_num", "geo_id", costly=True)
 
     address = F.coalesce("client_ip", F.lit(""))
@@ -106,7 +107,7 @@ def lookup_coverage(purchases: DataFrame, networks: DataFrame, countries: DataFr
         F.when(address == "", "missing")
         .when(address == ipv4.PLACEHOLDER_ADDRESS, "placeholder")
         .when(F.col("ip_num").isNull(), "malformed")
-        .when(F.col("listed").isNull(), "no_block")
+        .when(F.col("geo_id").isNull() & F.col("unlocated").isNull(), "no_block")
         .when(F.col("geo_id").isNull(), "no_geo_id")
     )
     per_id = roll_up(located.withColumn("fault", lookup_fault), "dt", "fault", "geo_id")

@@ -12,6 +12,7 @@ from tests.support import bag, dotted, duck, purchase
 
 JOBS = [
     "range_join_country",
+    "geo_lookup_coverage",
 ]
 
 BLOCKS = 2048
@@ -54,3 +55,9 @@ def test_an_index_has_at_most_one_row_per_block(spark, half_blocks_dir, probed_r
     rows = all_jobs()[job](spark, half_blocks_dir)
     assert bag(rows) == bag(duck(half_blocks_dir).execute(statement_for(job)).fetchall())
     assert max(probed_rows) <= BLOCKS + WIDEST_CELLS
+
+
+def test_coverage_indexes_the_located_blocks_only_once(spark, half_blocks_dir, probed_rows):
+    rows = all_jobs()["geo_lookup_coverage"](spark, half_blocks_dir).collect()
+    assert {row.outcome for row in rows} == {"named", "no_block", "no_geo_id", "unknown_location"}
+    assert sum(probed_rows) == BLOCKS
