@@ -16,6 +16,7 @@ JOBS = [
     "aggregate_cidr_blocks",
     "flatten_ip_ranges",
     "uncovered_address_ranges",
+    "spend_by_country",
 ]
 
 BLOCKS = 2048
