@@ -16,6 +16,7 @@ JOBS = {
         jobs.license_report,
         jobs.duplicate_classes,
         jobs.passage_removal_report,
+        jobs.repeated_passage_report,
         jobs.token_round_trip,
         jobs.packing_manifest,
         jobs.shard_manifest,

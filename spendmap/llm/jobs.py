@@ -56,16 +56,17 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passage_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in repeated 400-byte strings, and a digest of the rest."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    texts = repeated_passages.stored_texts(documents)
-    rows = repeated_passages.cut_spans(texts, repeated_passages.find_repeated_spans(texts))
-    return rows.select(
-        "doc_id",
-        "n_bytes",
-        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-        F.size("spans").cast("bigint").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    return _removals(_stored_texts(spark, data_dir)).drop("key")
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``passage_removal_report``, and how many words lie in repeated passages of over 50 words.
+
+    Such a passage counts in ``n_repeated_words`` even if it has too few bytes to be removed.
+    """
+    texts = _stored_texts(spark, data_dir)
+    rows = _removals(texts).join(repeated_passages.count_repeated_words(texts), "key", "left")
+    return rows.drop("key").fillna(0, "n_repeated_words")
 
 
 def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +115,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_passages.stored_texts(documents)
+
+
+def _removals(texts: DataFrame) -> DataFrame:
+    rows = repeated_passages.cut_spans(texts, repeated_passages.find_repeated_spans(texts))
+    return rows.select(
+        "key",
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _pieces(documents: DataFrame) -> DataFrame:
     pieces = packing.cut_documents(documents, tokenizer_file(PACKING_TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -3,7 +3,7 @@
 A byte goes if a string of ``min_length`` UTF-8 bytes that covers it also starts anywhere else, in
 the same document or another. All occurrences go, overlapping ones count, and strings are judged
 on the input. Matches never cross documents. ``suffix_index`` finds them and ``match_extension``
-measures them.
+measures them. ``count_repeated_words`` applies the same rule to runs of words.
 
 Every row is a document, so repeated rows remove each other. A null text is empty, and ``doc_id``
 may be null or recur.
@@ -21,7 +21,7 @@ from spendmap.llm.documents import document_key, packed, unpacked
 from spendmap.llm.expressions import let
 from spendmap.llm.match_extension import extend_matches
 from spendmap.llm.scratch import Scratch
-from spendmap.llm.suffix_index import Sampling, SuffixIndex, sorted_runs
+from spendmap.llm.suffix_index import Sampling, SuffixIndex, WordSampling, sorted_runs
 from spendmap.sources.files import unique_name
 
 # In UTF-8: the bytes that continue a character, and the most bytes that one has.
@@ -44,7 +44,8 @@ def find_repeated_spans(
     """``key`` and ``spans``, the maximal repeated byte ranges, of each document that has any.
 
     The input's partitions enter the index in up to ``batches`` batches. About ``slice_size``
-    matches are compared with each other at most. Neither number changes the result.
+    matches are compared with each other at most. Neither number changes the result. With a
+    ``WordSampling`` the ranges count words.
     """
     spark = texts.sparkSession
     scratch = Scratch(spark)
@@ -82,14 +83,26 @@ def spans_of(
     return spans
 
 
+def count_repeated_words(texts: DataFrame, sampling: WordSampling = WordSampling()) -> DataFrame:
+    """``key`` and ``n_repeated_words`` of each document that has a long run of words found twice.
+
+    This sees the passages of short words that stay under a limit in bytes. Nothing is added to
+    its index later, so the corpus enters it as one batch.
+    """
+    spans = find_repeated_spans(texts, sampling, batches=1)
+    total = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return spans.select("key", total.alias("n_repeated_words"))
+
+
 def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``spans`` and ``kept``, the remaining bytes, for every row."""
+    """``doc_id``, ``n_bytes``, ``spans``, the remaining bytes ``kept`` and ``key`` of every row."""
     kept = _between_spans(_part)
     return texts.join(spans, "key", "left").select(
         "key.doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce(kept.cast("binary"), "text").alias("kept"),
+        "key",
     )
 
 
@@ -98,6 +111,8 @@ def remove_repeated_passages(documents: DataFrame, sampling: Sampling = Sampling
 
     A character that a cut goes through is dropped, and so is a document that was cut to blanks.
     """
+    if isinstance(sampling, WordSampling):
+        raise ValueError("Passages are cut by their length in bytes, not in words.")
     texts = stored_texts(documents)
     rows = texts.join(find_repeated_spans(texts, sampling), "key", "left")
     rows = rows.withColumn("kept", _between_spans(_whole_characters))

@@ -6,13 +6,14 @@ import re
 from collections import Counter
 from functools import reduce
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from spendmap.llm import jobs, repeated_passages
 from spendmap.llm.repeated_passages import stored_texts
 from spendmap.llm.scratch import Scratch
-from spendmap.llm.suffix_index import Level, Sampling, SuffixIndex, sorted_runs
+from spendmap.llm.suffix_index import Level, Sampling, SuffixIndex, WordSampling, sorted_runs
 from tests.llm.support import frame, in_order, prose, with_clashing_columns
 
 
@@ -31,6 +32,20 @@ def by_counting(rows, length):
     return results
 
 
+def word_spans_by_counting(rows, length):
+    """``doc_id`` and the spans, in words, of each row."""
+    texts = [(n, tuple((text or "").encode().split())) for n, text in rows]
+    counts = Counter(t[k : k + length] for _, t in texts for k in range(len(t) - length + 1))
+    results = []
+    for n, words in texts:
+        covered = bytearray(len(words))
+        for start in range(len(words) - length + 1):
+            if counts[words[start : start + length]] > 1:
+                covered[start : start + length] = b"x" * length
+        results.append((n, [found.span() for found in re.finditer(b"x+", covered)]))
+    return results
+
+
 def cut(texts, spans):
     rows = repeated_passages.cut_spans(texts, spans).collect()
     return in_order((row.doc_id, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
@@ -70,6 +85,69 @@ def test_the_sample_is_exact(spark, sample_dir):
     )
 
 
+@pytest.mark.parametrize(
+    ("sampling", "batches", "slice_size"),
+    [(WordSampling(), 1, 512), (WordSampling(), 1, 2), (WordSampling(12, 9), 3, 3)],
+)
+def test_word_spans_are_exact_however_the_work_is_cut(spark, sampling, batches, slice_size):
+    length, draw = sampling.min_length, random.Random(slice_size)
+    passages = [prose(n, 3 * length).split() for n in range(3)]
+    bodies = [None, "", " \n", "ha " * length, "ho " * (length + 1), *[prose(8, length)] * 9]
+    for n in range(60):
+        start = draw.randrange(2 * length)
+        fragment = draw.choice(passages)[start : start + draw.randint(length - 3, length + 6)]
+        words = [prose(100 + n, draw.randint(0, 9)), *fragment, prose(200 + n, draw.randint(0, 9))]
+        bodies.append(draw.choice([" ", "\n", " \t"]).join(words))
+    rows = [*enumerate(bodies), (None, prose(8, length)), *[(3, prose(9, length))] * 2]
+    texts = stored_texts(frame(spark, rows))
+    spans = repeated_passages.find_repeated_spans(texts, sampling, batches, slice_size)
+    found = texts.join(spans, "key", "left").select("key.doc_id", "spans").collect()
+    assert in_order((n, list(map(tuple, some or []))) for n, some in found) == in_order(
+        word_spans_by_counting(rows, length)
+    )
+
+
+def test_over_fifty_repeated_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    def words(stem, count):
+        return " ".join(f"{stem}{n}" for n in range(count)).encode()
+
+    over, fifty, long = words("a", 51), words("b", 50), words("lengthy", 60)
+    # The byte that is no valid UTF-8 is made up for the test.
+    texts = [b"\xff " + over, over.replace(b" ", b"\n") + b" end", fifty, fifty, None, long, long]
+    documents = frame(spark, enumerate(texts), "doc_id bigint, text binary")
+    documents = documents.withColumn("text", documents.text.cast("string"))
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+
+    def whole(n, repeated_words):
+        text = texts[n] or b""
+        return n, len(text), 0, 0, hashlib.sha256(text).hexdigest(), repeated_words
+
+    report = jobs.repeated_passage_report(spark, str(tmp_path))
+    assert report.schema.simpleString() == (
+        "struct<doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,"
+        "kept_sha256:string,n_repeated_words:bigint>"
+    )
+    assert in_order(report.collect()) == [
+        *(whole(n, repeated_words) for n, repeated_words in enumerate([51, 51, 0, 0, 0])),
+        *((n, len(long), len(long), 1, hashlib.sha256().hexdigest(), 60) for n in (5, 6)),
+    ]
+
+
+def test_words_that_differ_in_any_byte_are_different_symbols():
+    plain = [b"a" * size for size in range(1, 40)]
+    words = plain + [word[:k] + b"\0" + word[k + 1 :] for word in plain for k in range(len(word))]
+    texts = pa.array([b" ".join(words), b"", b"\t\n\v\f\r".join(words)])
+    symbols, bounds = WordSampling().symbols(texts)
+    assert bounds.tolist() == [0, len(words), len(words), 2 * len(words)]
+    assert symbols[: len(words)].tolist() == symbols[len(words) :].tolist()
+    assert len(set(symbols)) == len(words)
+
+
+def test_word_positions_are_not_taken_for_bytes_to_cut(spark):
+    with pytest.raises(ValueError, match="in bytes"):
+        repeated_passages.remove_repeated_passages(frame(spark, []), WordSampling())
+
+
 def test_levels_count_in_binary_across_restarts_and_scan_without_a_shuffle(spark, tmp_path):
     sampling, scratch = Sampling(40, 8), Scratch(spark)
     rows, shapes, matches = tangled_rows(40), [], []
