@@ -10,11 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from spendmap.llm import jobs, repeated_passages
+from spendmap.llm import jobs, match_extension, repeated_passages
 from spendmap.llm.repeated_passages import stored_texts
 from spendmap.llm.scratch import Scratch
 from spendmap.llm.suffix_index import Level, Sampling, SuffixIndex, WordSampling, sorted_runs
 from tests.llm.support import frame, in_order, prose, with_clashing_columns
+from tests.support import plan_of
 
 
 def by_counting(rows, length):
@@ -76,6 +77,45 @@ def test_spans_are_exact_however_the_work_is_cut(spark, sampling, batches, slice
     assert cut(texts, spans) == in_order(by_counting(rows, sampling.min_length))
 
 
+def test_copies_and_short_shared_phrases_are_settled_without_shuffling_text(spark, monkeypatch):
+    phrase = prose(0, 40).encode()[:120].decode(errors="ignore")
+    bodies = [prose(1 + n % 3, 300) for n in range(30)]
+    bodies += [f"{prose(100 + n, 80)} {phrase} {prose(200 + n, 80)}" for n in range(30)]
+    rows = [*enumerate([*bodies, None, ""]), (None, bodies[0]), *[(3, prose(4, 300))] * 2]
+    compared, in_bounded_groups = [], match_extension._in_bounded_groups
+
+    def watched(pieces, slice_size):
+        compared.append(pieces.count())
+        return in_bounded_groups(pieces, slice_size)
+
+    monkeypatch.setattr(match_extension, "_in_bounded_groups", watched)
+    texts = stored_texts(frame(spark, rows))
+    spans = repeated_passages.find_repeated_spans(texts, batches=1)
+    assert cut(texts, spans) == in_order(by_counting(rows, 400))
+    assert compared == []
+
+
+@pytest.mark.parametrize("sampling", [Sampling(8, 8), Sampling(12, 8), Sampling(13, 8)])
+def test_sifting_keeps_every_shortest_match_and_moves_no_piece(
+    spark, monkeypatch, capsys, sampling
+):
+    length, draw = sampling.min_length, random.Random(1)
+    strings = [draw.randbytes(length).hex()[:length] for _ in range(200)]
+    around = [(string, draw.randbytes(8).hex()) for string in strings * 2]
+    rows = [(n, other[:8] + string + other[8:]) for n, (string, other) in enumerate(around)]
+    plans, store = [], Scratch.store
+
+    def watched(scratch, table):
+        plans.append(plan_of(table, capsys))
+        return store(scratch, table)
+
+    monkeypatch.setattr(Scratch, "store", watched)
+    texts = stored_texts(frame(spark, rows))
+    spans = repeated_passages.find_repeated_spans(texts, sampling, batches=1)
+    assert cut(texts, spans) == in_order(by_counting(rows, length))
+    assert ["Exchange" in plan for plan in plans if "ShuffledHashJoin" in plan] == [False]
+
+
 def test_the_sample_is_exact(spark, sample_dir):
     rows = jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     sizes = {n: len(text.encode()) for n, text in rows}
