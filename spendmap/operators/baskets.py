products_bought_together: gather baskets in one narrow shuffle

Symptom: 47 MB of purchases caused 299 MB of shuffle writes and 303 MB of reads.
Evidence: Addresses and days were shuffled four times: with full product names to drop repeats (132 MB), to count baskets (46 MB), to find giant ones (40 MB) and to list their products (63 MB).
Fix: Number the products that are bought often enough to be frequent, gather each basket once as a set of those numbers, and derive the rest from these sets. The numbered list is bounded by the support and is broadcast only while it measures small. Counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 563 s, shuffle 3.19 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.84 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 503 -> 138 MB; at 6 GB of input CPU 3553 -> 1959 s, shuffle 19.92 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 5.07 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 638 -> 340 MB; with hot keys, at 1 GB of input CPU 708 -> 466 s, shuffle 2.66 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.78 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 436 -> 120 MB.

@@ -4,6 +4,9 @@ A pair can only be frequent if both its products are, which removes the long tai
 is the product of the basket-by-product matrix with itself. Tasks add baskets straight into a
 band of that product held in a fixed amount of memory, and shuffle only its non-zero sums.
 
+Purchases are shuffled by basket just once. By then the long tail is gone and the other products
+are numbers: one that is bought less often than the support cannot be in that many baskets.
+
 The few giant baskets, such as a gateway's, are left out of that. There are fewer of them than the
 support, so every frequent pair also occurs in the other baskets, and is then looked up in them.
 """
@@ -29,6 +32,9 @@ CELLS_PER_BAND = 1 << 22
 # A basket with more frequent products than this is cheaper to probe than to pair up.
 GIANT_SIZE = 256
 
+# A distinct count is hardly ever below this share of Spark's estimate, whose error is about 5 %.
+_SAFE_SHARE = 0.8
+
 _BASKET = ["client_ip", "dt"]
 _PRODUCT = ["category", "product"]
 
@@ -45,27 +51,40 @@ def bought_together(
     A basket is what one client buys on one day.
     """
     dated = records.of_products(records.from_clients(purchases)).where(F.col("dt").isNotNull())
-    items = materialize(dated.select(*_BASKET, *_PRODUCT).distinct())
-    basket_count = items.select(*_BASKET).distinct().count()
-    support = max(min_baskets, math.ceil(basket_count / one_in))
 
-    counts = items.groupBy(*_PRODUCT).agg(F.count("*").alias("own")).where(F.col("own") >= support)
-    frequent = Dimension.of(ranking.number_rows(counts, _PRODUCT), *_PRODUCT)
-    items = materialize(frequent.attach(items, "inner").select(*_BASKET, "pos"))
-    giants = _giants(items, giant_size, support // 2)
-    items, n_giants = giants.attach(items), giants.rows.count()
+    def support_among(basket_count: float) -> int:
+        return max(min_baskets, math.ceil(basket_count / one_in))
+
+    # The estimate only decides how much of the long tail is left out early, never the result.
+    assumed = support_among(_SAFE_SHARE * _estimate_baskets(dated))
+    candidates, gathered = _gather(dated, assumed)
+    basket_count = gathered.count()
+    support = support_among(basket_count)
+    if support < assumed:
+        candidates, gathered = _gather(dated, support)
+
+    counts = _contents(gathered).groupBy("candidate").agg(F.count("*").alias("own"))
+    counts = candidates.attach(counts.where(F.col("own") >= support), "inner", costly=True)
+    frequent = Dimension.of(ranking.number_rows(counts, _PRODUCT), "candidate")
+
+    def frequent_items(larger_than: int) -> DataFrame:
+        return frequent.attach(_contents(gathered, larger_than), "inner").select("basket", "pos")
+
+    giants = _giants(frequent_items(giant_size), giant_size, support // 2)
+    n_giants = giants.rows.count()
 
     # No list is longer than the number of frequent products: one_in times the mean basket size.
     baskets = (
-        items.where(F.col("giant").isNull())
-        .groupBy(*_BASKET)
+        giants.attach(frequent_items(larger_than=1))
+        .where(F.col("giant").isNull())
+        .groupBy("basket")
         .agg(F.sort_array(F.collect_list("pos")).alias("items"))
         .where(F.size("items") > 1)
     )
     pairs = _count_pairs(baskets, frequent.rows.count() + 1, cells_per_band)
     pairs = materialize(pairs.where(F.col("baskets") >= support - n_giants))
     if n_giants:
-        pairs = _add_giants(pairs, items.where(F.col("giant").isNotNull()))
+        pairs = _add_giants(pairs, giants.attach(frequent_items(giant_size), "inner"))
         pairs = materialize(pairs.where(F.col("baskets") >= support))
 
     by_position = frequent.keyed_by("pos")
@@ -78,12 +97,41 @@ def bought_together(
     )
 
 
+def _estimate_baskets(purchases: DataFrame) -> int:
+    return purchases.agg(F.approx_count_distinct(F.xxhash64(*_BASKET))).collect()[0][0]
+
+
+def _gather(purchases: DataFrame, min_purchases: int) -> tuple[Dimension, DataFrame]:
+    """The products bought that often, each numbered as ``candidate``, and the baskets.
+
+    Every basket has a row with its number as ``basket`` and its set of ``candidates``, even an
+    empty one. Sets are united map-side, so a gateway's basket arrives as one row per task.
+    """
+    common = purchases.groupBy(*_PRODUCT).count().where(F.col("count") >= min_purchases)
+    numbered = common.select(*_PRODUCT, F.monotonically_increasing_id().alias("candidate"))
+    # About one_in times the mean purchases per basket at most, however many baskets there are.
+    candidates = Dimension.of(numbered, *_PRODUCT)
+    gathered = (
+        candidates.attach(purchases.select(*_BASKET, *_PRODUCT))
+        .groupBy(*_BASKET)
+        .agg(F.collect_set("candidate").alias("candidates"))
+        .select(F.monotonically_increasing_id().alias("basket"), "candidates")
+    )
+    return candidates.keyed_by("candidate"), materialize(gathered)
+
+
+def _contents(gathered: DataFrame, larger_than: int = 0) -> DataFrame:
+    """A row per ``basket`` and ``candidate``, for the baskets with more than so many of them."""
+    large = gathered.where(F.size("candidates") > larger_than)
+    return large.select("basket", F.explode("candidates").alias("candidate"))
+
+
 def _giants(items: DataFrame, size: int, at_most: int) -> Dimension:
     """The largest baskets beyond ``size``, each with a number as ``giant``."""
-    large = items.groupBy(*_BASKET).count().where(F.col("count") > size)
-    largest = ranking.top_k(large, [F.desc("count"), *_BASKET], at_most)
-    numbered = largest.select(*_BASKET, F.monotonically_increasing_id().alias("giant"))
-    return Dimension.of(numbered, *_BASKET)
+    large = items.groupBy("basket").count().where(F.col("count") > size)
+    largest = ranking.top_k(large, [F.desc("count"), "basket"], at_most)
+    numbered = largest.select("basket", F.monotonically_increasing_id().alias("giant"))
+    return Dimension.of(numbered, "basket")
 
 
 def _add_giants(pairs: DataFrame, items: DataFrame) -> DataFrame:
@@ -129,12 +177,12 @@ def _count_pairs(baskets: DataFrame, width: int, cells_per_band: int) -> DataFra
             yield flush(current)
 
     bands = F.array_distinct(F.transform("items", lambda item: F.floor(item / height)))
-    work = baskets.select(F.explode(bands).alias("band"), "items", *_BASKET)
+    work = baskets.select(F.explode(bands).alias("band"), "items", "basket")
     if height < width:
         # Gather each band in a few tasks, and spread the bands of one huge basket over many.
         tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shards = math.ceil(4 * tasks * height / width)
-        work = work.repartition(tasks, "band", F.pmod(F.xxhash64(*_BASKET), F.lit(shards)))
+        work = work.repartition(tasks, "band", F.pmod(F.xxhash64("basket"), F.lit(shards)))
     return (
         work.select("band", "items")
         .sortWithinPartitions("band")
