license_report: normalise gaps instead of extracting every word

Symptom: The scan took 195 CPU seconds per GB, although most texts hold no keyword and meet no signature.
Evidence: 192 of those seconds were JVM time in the single scan stage. Profiling put most of it in regexp_extract_all, which made one match per word; the words were then joined into a line again.
Fix: Build the line directly by replacing only the gaps that are not already a single space, and split it at spaces for the keyword filter and the word count. Signatures and results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 370 -> 215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2692 -> 1085 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 66 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 207 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import partial
 from importlib.resources import files
+from string import ascii_lowercase, digits
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -21,8 +23,11 @@ from pyspark.sql import functions as F
 from spendmap.functions.columns import ColumnOrName, as_column
 from spendmap.llm.expressions import let, places_where
 
-# In lower-cased text: ASCII letters and digits, and everything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# In lower-cased text, words are made of ASCII letters and digits, and everything beyond ASCII.
+_SEPARATORS = "".join(rf"\x{n:02X}" for n in range(128) if chr(n) not in ascii_lowercase + digits)
+
+# Any gap between words but a single space. Most gaps are that, and need no replacing.
+_IRREGULAR_GAP = f"[{_SEPARATORS}](?:[{_SEPARATORS}]+|(?<! ))"
 
 _RULES = "array<struct<signature:int,label:string,priority:int,keyword:string,pattern:string>>"
 
@@ -65,15 +70,25 @@ def scan_licenses(text: ColumnOrName, signatures: Sequence[Signature] | None = N
     table = F.from_json(F.lit(json.dumps(rules)), _RULES)
     keywords = F.array_distinct(table["keyword"])
 
-    def scan(words: Column) -> Column:
+    def scan(line: Column, words: Column) -> Column:
         detections = let(
             F.array_intersect(words, keywords),
-            lambda present: let(_detect(words, _gated(table, present)), _resolve),
+            lambda present: let(_detect(line, _gated(table, present)), _resolve),
         )
         return let(detections, lambda detections: _summary(words, detections))
 
-    lowered = F.lower(F.coalesce(as_column(text), F.lit("")))
-    return let(F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0), scan)
+    return let(_line(as_column(text)), lambda line: let(_words(line), partial(scan, line)))
+
+
+def _line(text: Column) -> Column:
+    """The lower-case words, with one space before, between and after them."""
+    padded = F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit(""))), F.lit(" "))
+    return F.regexp_replace(padded, _IRREGULAR_GAP, " ")
+
+
+def _words(line: Column) -> Column:
+    """Splitting at spaces costs a fraction of extracting every word as a pattern's match."""
+    return F.when(line != " ", F.split(F.trim(line), " ")).otherwise(F.array())
 
 
 def _gated(table: Column, present: Column) -> Column:
@@ -81,10 +96,10 @@ def _gated(table: Column, present: Column) -> Column:
     return F.when(F.size(present) > 0, passing).otherwise(F.array())
 
 
-def _detect(words: Column, rules: Column) -> Column:
+def _detect(line: Column, rules: Column) -> Column:
     """All matches of the rules, by start. Brackets cannot occur in words, so they mark matches."""
 
-    def matches(line: Column, rule: Column) -> Column:
+    def matches(rule: Column) -> Column:
         def pair_up(marked: Column) -> Column:
             return F.zip_with(
                 places_where(marked, lambda word: word.startswith("[")),
@@ -99,11 +114,8 @@ def _detect(words: Column, rules: Column) -> Column:
         bracketed = F.regexp_replace(line, rule["pattern"], F.lit(" [$1]"))
         return let(F.split(F.trim(bracketed), " "), pair_up)
 
-    def search(line: Column) -> Column:
-        firing = F.filter(rules, lambda rule: F.regexp_like(line, rule["pattern"]))
-        return F.sort_array(F.flatten(F.transform(firing, lambda rule: matches(line, rule))))
-
-    return let(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), search)
+    firing = F.filter(rules, lambda rule: F.regexp_like(line, rule["pattern"]))
+    return F.sort_array(F.flatten(F.transform(firing, matches)))
 
 
 def _resolve(found: Column) -> Column:

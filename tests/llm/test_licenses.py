@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from spendmap.llm import jobs
 from spendmap.llm.licenses import Signature, default_signatures, scan_licenses
 from tests.llm.support import frame, in_order, many_examples, prose
+from tests.support import plan_of
 
 NOTICES = {
     None: [],
@@ -87,6 +88,29 @@ def test_notices_worked_out_by_hand(spark):
     assert scanned(spark, []) == {}
 
 
+def test_words_are_not_extracted_match_by_match_and_joined_again(spark, capsys):
+    texts = spark.range(1).selectExpr("string(id) AS text")
+    plan = plan_of(texts.select(scan_licenses("text").alias("scan")), capsys)
+    assert plan.count("lower(") == 1
+    assert "regexp_extract_all" not in plan and "array_join" not in plan
+
+
+def test_every_kind_of_gap_parts_words_alike(spark):
+    gaps = [*map(chr, range(128)), "  ", " .", ". ", "\r\n", " - " * 5000, "\x85", "\xa0", "😀"]
+    texts = [None, "", *gaps, *(gap.join(["", "See", "CC", "BY", "é", ""]) for gap in gaps)]
+    found, signatures = scanned(spark, texts * 2), default_signatures()
+    for text in texts:
+        assert found[text].n_words == len(words_of(text))
+        assert found[text].detections == without_prefilter(text, signatures)
+
+
+def test_broken_utf8_belongs_to_words(spark):
+    # The bytes that are no valid UTF-8 are made up for the test.
+    rows = frame(spark, [(b"\xff cc by, cc by\xc3",)], "text binary")
+    ((scan,),) = rows.select(scan_licenses(rows.text.cast("string"))).collect()
+    assert (scan.n_words, [found[:2] for found in scan.detections]) == (5, [(1, 2)])
+
+
 def test_of_equal_detections_the_earlier_signature_wins(spark):
     rules = [Signature("first", 50, "a", "a b"), Signature("second", 50, "b", "a b|b c")]
     found = scanned(spark, ["a b", "a b b c"], rules)
